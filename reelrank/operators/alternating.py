@@ -1,0 +1,185 @@
+"""Alternating least squares, step by step, for what Spark ML's ALS doesn't offer.
+
+That is: starting from given vectors, stopping and looking after any iteration, double precision,
+and users or movies with more ratings than one task can hold.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import BLOCK_ROWS
+from reelrank.model import MOVIE, USER, FactorModel
+from reelrank.operators.arrays import column, ids_and_vectors, numbers, unnest
+from reelrank.operators.joins import measure
+from reelrank.operators.least_squares import (
+    SOLUTION_SCHEMA,
+    solution_batch,
+    solve,
+    solve_side,
+    solve_terms,
+    term_names,
+    triangle,
+)
+from reelrank.sources.scratch import materialize
+
+# A prime that spreads consecutive ids over many starting directions.
+_START_MODULUS = 1009
+
+_MIN_CELLS_PER_TASK = 50_000
+
+
+def starting_vectors(cells: DataFrame, rank: int, known: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """A vector for every user of the cells: the ``known`` one, or else one derived from the id."""
+    angle = f"pmod(pmod(id, {_START_MODULUS}) + {seed}, {_START_MODULUS})"
+    derived = F.expr(f"array({', '.join(f'cos({k} * {angle})' for k in range(1, rank + 1))})")
+    users = cells.select(F.col("user_id").alias("id")).distinct()
+    if known is None:
+        return users.withColumn("features", derived)
+    return users.join(known, "id", "left").select("id", F.coalesce("features", derived).alias("features"))
+
+
+class Trainer(ABC):
+    """A training in progress. An iteration solves first for all movies, then for all users."""
+
+    def __init__(self, cells: DataFrame, rank: int, reg: float, background: float):
+        self.cells = cells
+        self.rank = rank
+        self.reg = reg
+        self.background = background
+
+    @abstractmethod
+    def step(self) -> None:
+        """Run one more iteration."""
+
+    @abstractmethod
+    def users(self) -> DataFrame:
+        """The users after the latest iteration, by ``SOLUTION_SCHEMA``. Later steps don't change it."""
+
+    @abstractmethod
+    def movies(self) -> DataFrame:
+        """The movies after the latest iteration, likewise."""
+
+    def model(self) -> FactorModel:
+        return FactorModel(self.users(), self.movies(), self.rank)
+
+
+def first_iteration(cells: DataFrame, users: DataFrame, rank: int, reg: float, background: float = 0.0) -> Trainer:
+    """Run one iteration over stored ``rating_cells``, from a vector for each of their users."""
+    movies = materialize(solve_side(cells, MOVIE, users, rank, reg, background))
+    cell_size, movie_size = measure(cells, movies)
+    if movie_size.rows and movie_size.fits_broadcast:
+        return _BroadcastTrainer(cells, rank, reg, background, movies, cell_size.rows)
+    return _JoinTrainer(cells, rank, reg, background, movies)
+
+
+class _JoinTrainer(Trainer):
+    """For any size: each half of an iteration joins the cells with the other side and is stored."""
+
+    def __init__(self, cells: DataFrame, rank: int, reg: float, background: float, movies: DataFrame):
+        super().__init__(cells, rank, reg, background)
+        self._movies = movies
+        self._users = self._solve(USER, movies)
+
+    def step(self) -> None:
+        self._movies = self._solve(MOVIE, self._users)
+        self._users = self._solve(USER, self._movies)
+
+    def users(self) -> DataFrame:
+        return self._users
+
+    def movies(self) -> DataFrame:
+        return self._movies
+
+    def _solve(self, side: str, partners: DataFrame) -> DataFrame:
+        return materialize(solve_side(self.cells, side, partners, self.rank, self.reg, self.background))
+
+
+class _BroadcastTrainer(Trainer):
+    """For movies that fit a broadcast: an iteration is one pass that shuffles no ratings and no users.
+
+    The cells are grouped by user once; a history is no longer than the list of movies. A task solves
+    its users against the movies' vectors and at once adds them to the sums for the movies' next ones.
+    """
+
+    def __init__(
+        self, cells: DataFrame, rank: int, reg: float, background: float, movies: DataFrame, n_cells: int
+    ):
+        super().__init__(cells, rank, reg, background)
+        self._spark = cells.sparkSession
+        busy_cores = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_cells / _MIN_CELLS_PER_TASK))
+        tasks = max(busy_cores, math.ceil(n_cells / BLOCK_ROWS.of(self._spark)))
+        history = F.collect_list(F.struct("movie_id", "n", "total")).alias("history")
+        self._histories = cells.repartition(tasks, "user_id").groupBy("user_id").agg(history).checkpoint()
+        self._share(movies)
+
+    def step(self) -> None:
+        shared, reg, background = self._shared, self.reg, self.background
+        schema = "id bigint, n_ratings bigint, " + ", ".join(f"{name} double" for name in term_names(self.rank))
+        terms = self._histories.mapInArrow(lambda rows: _movie_terms(rows, shared.value, reg, background), schema)
+        self._share(solve_terms(terms, self.rank, reg))
+
+    def users(self) -> DataFrame:
+        shared, reg, background = self._shared, self.reg, self.background
+        return self._histories.mapInArrow(
+            lambda rows: _user_solutions(rows, shared.value, reg, background), SOLUTION_SCHEMA
+        )
+
+    def movies(self) -> DataFrame:
+        return self._spark.createDataFrame(self._shared.value, SOLUTION_SCHEMA)
+
+    def _share(self, movies: DataFrame) -> None:
+        self._shared = self._spark.sparkContext.broadcast(movies.toArrow().sort_by("id"))
+
+
+class _Cells:
+    """The cells in a batch of histories, with their user and movie as row numbers."""
+
+    def __init__(self, histories: pa.RecordBatch, movie_ids: np.ndarray):
+        user_rows, cells = unnest(column(histories, "history"))
+        self.rows = {USER: user_rows, MOVIE: np.searchsorted(movie_ids, cells.field("movie_id").to_numpy())}
+        self.sizes = {USER: histories.num_rows, MOVIE: len(movie_ids)}
+        self.n = cells.field("n").to_numpy().astype(float)
+        self.total = cells.field("total").to_numpy()
+
+    def sums(self, side: str, partner: str, partner_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rating counts and the summed terms of one side's equations."""
+
+        def add_up(values: np.ndarray) -> np.ndarray:
+            return np.bincount(self.rows[side], values, self.sizes[side])
+
+        v = np.take(partner_vectors.T, self.rows[partner], axis=1)
+        weighted = v * self.n
+        terms = [add_up(weighted[i] * v[j]) for i, j in triangle(len(v))] + [add_up(self.total * x) for x in v]
+        return add_up(self.n).astype(np.int64), np.array(terms)
+
+
+def _user_solutions(
+    histories: Iterator[pa.RecordBatch], movies: pa.Table, reg: float, background: float
+) -> Iterator[pa.RecordBatch]:
+    movie_ids, movie_vectors = ids_and_vectors(movies)
+    rank, shared = movie_vectors.shape[1], background * movie_vectors.T @ movie_vectors
+    for batch in histories:
+        counts, sums = _Cells(batch, movie_ids).sums(USER, MOVIE, movie_vectors)
+        yield solution_batch(numbers(batch, "user_id"), counts, sums, rank, reg, shared)
+
+
+def _movie_terms(
+    histories: Iterator[pa.RecordBatch], movies: pa.Table, reg: float, background: float
+) -> Iterator[pa.RecordBatch]:
+    movie_ids, movie_vectors = ids_and_vectors(movies)
+    rank, shared = movie_vectors.shape[1], background * movie_vectors.T @ movie_vectors
+    counts, sums = np.zeros(len(movie_ids), np.int64), np.zeros((len(term_names(rank)), len(movie_ids)))
+    for batch in histories:
+        cells = _Cells(batch, movie_ids)
+        user_vectors = solve(*cells.sums(USER, MOVIE, movie_vectors), rank, reg, shared)
+        more_counts, more_sums = cells.sums(MOVIE, USER, user_vectors)
+        counts += more_counts
+        sums += more_sums
+        sums[:-rank] += (background * user_vectors.T @ user_vectors)[np.triu_indices(rank)][:, None]
+    yield pa.record_batch({"id": movie_ids, "n_ratings": counts, **dict(zip(term_names(rank), sums))})

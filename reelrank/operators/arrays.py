@@ -1,0 +1,48 @@
+"""Moving vectors between Arrow and numpy inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+Rows = pa.Table | pa.RecordBatch
+
+
+def column(rows: Rows, name: str) -> pa.Array:
+    values = rows.column(name)
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+
+
+def numbers(rows: Rows, name: str) -> np.ndarray:
+    return column(rows, name).to_numpy()
+
+
+def ids_and_vectors(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    """The columns ``id`` and ``features`` of at least one row, the latter as a matrix."""
+    return numbers(rows, "id"), column(rows, "features").flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
+def unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """All elements of some lists, and before them the row that each comes from."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
+
+
+def nest(elements: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Cut elements into consecutive lists of the given lengths."""
+    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, elements)
+
+
+def nest_rows(matrix: np.ndarray) -> pa.ListArray:
+    return nest(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def exact_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Dot products along the last axis, summed left to right.
+
+    They equal Spark's to the last bit. A matrix product is faster, but its last bits can depend on
+    where in the matrix a pair stands, which would let equal vectors get different scores.
+    """
+    total = left[..., 0] * right[..., 0]
+    for i in range(1, left.shape[-1]):
+        total += left[..., i] * right[..., i]
+    return total

@@ -1,0 +1,86 @@
+"""The model seen from the movies' side: whom to promote them to, and how widely they are shown."""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import TILE_VECTORS
+from reelrank.model import FactorModel
+from reelrank.operators.arrays import exact_dots, ids_and_vectors, nest_rows
+from reelrank.operators.joins import measure
+from reelrank.operators.ranking import top_per_group, with_running_sum
+from reelrank.operators.sweep import sweep_tiles
+from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.sources.scratch import materialize
+
+_SORTED_CELLS_PER_TASK = 500_000_000
+_CELLS_AT_ONCE = 1 << 16
+
+
+def capped_audiences(
+    model: FactorModel, ratings: DataFrame, offers_per_user: int = 3, audience_size: int = 100
+) -> DataFrame:
+    """A promotion audience per movie, in which no user is offered more than a few movies.
+
+    Each user is a candidate for their best unrated movies, and each movie keeps its best candidates.
+    ``n_candidates`` is their number before that cut.
+    """
+    offers = ranked_rows(top_movies(model.users, model.movies, offers_per_user, skip=ratings))
+    offers = materialize(offers.drop("rank"))
+    kept = top_per_group(offers, ["movie_id"], [F.desc("score"), "user_id"], audience_size)
+    demand = offers.groupBy("movie_id").agg(F.count("*").alias("n_candidates"))
+    return kept.join(demand, "movie_id").select("movie_id", "rank", "user_id", "score", "n_candidates")
+
+
+def exposure(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Per modelled movie, how many top-``k`` lists hold it and where, next to its number of raters.
+
+    ``cumulative_share`` is the share of all list places held by it and by the movies listed more often.
+    """
+    places = ranked_rows(top_movies(model.users, model.movies, k))
+    listed = places.groupBy("movie_id").agg(F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank"))
+    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
+    movies = model.ids("movie").join(listed, "movie_id", "left").join(raters, "movie_id", "left")
+    movies = materialize(movies.fillna({"n_lists": 0, "n_raters": 0}))
+    all_places = movies.agg(F.sum("n_lists")).scalar()
+    summed = with_running_sum(movies, "cumulative_share", F.col("n_lists"), [F.desc("n_lists"), "movie_id"])
+    return summed.withColumn("cumulative_share", F.try_divide("cumulative_share", all_places))
+
+
+def score_quantiles(
+    model: FactorModel, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.005
+) -> DataFrame:
+    """Per movie, quantiles of its scores over all users, as columns such as ``p90``.
+
+    A tile sorts each movie's scores and passes on one from the middle of every ``stride``, so all
+    that are passed on stand for equally many users. Spark's quantile sketch then merges the tiles.
+    The two steps share ``rank_error``, the most by which the share of users below an estimate is off.
+    """
+    spark = model.users.sparkSession
+    n_users, n_movies = (size.rows for size in measure(model.ids("user"), model.ids("movie")))
+    user_blocks = max(1, math.ceil(n_users / TILE_VECTORS.of(spark)))
+    tiles = max(spark.sparkContext.defaultParallelism, n_users * n_movies / _SORTED_CELLS_PER_TASK)
+    movie_blocks = math.ceil(max(tiles / user_blocks, n_movies / TILE_VECTORS.of(spark)))
+    stride = max(1, int(0.7 * rank_error * n_users / user_blocks))
+    kernel = partial(_thinned_scores, stride=stride)
+    thinned = sweep_tiles(
+        model.users, model.movies, kernel, "movie_id bigint, scores array<double>", user_blocks, movie_blocks
+    )
+    sketch = F.percentile_approx("score", [percent / 100 for percent in percents], math.ceil(10 / rank_error))
+    merged = thinned.select("movie_id", F.explode("scores").alias("score")).groupBy("movie_id").agg(sketch.alias("q"))
+    return merged.select("movie_id", *(F.col("q")[i].alias(f"p{percent}") for i, percent in enumerate(percents)))
+
+
+def _thinned_scores(users: Iterator[pa.RecordBatch], movies: pa.Table, stride: int) -> Iterator[pa.RecordBatch]:
+    user_vectors = np.asfortranarray(ids_and_vectors(pa.Table.from_batches(users))[1])
+    movie_ids, movie_vectors = ids_and_vectors(movies)
+    step = max(1, _CELLS_AT_ONCE // len(user_vectors))
+    for start in range(0, len(movie_ids), step):
+        scores = np.sort(exact_dots(movie_vectors[start : start + step, None], user_vectors), axis=1)
+        kept = nest_rows(scores[:, stride // 2 :: stride])
+        yield pa.record_batch({"movie_id": movie_ids[start : start + step], "scores": kept})

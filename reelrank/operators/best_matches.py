@@ -1,0 +1,114 @@
+"""The in-task step of a top-k search: the highest dot products within one piece of the matrix."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from reelrank.functions.numbers import COMPARISON_SCALE
+from reelrank.operators.arrays import exact_dots
+
+# Scores computed at a time; few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 17
+
+# More than a matrix product can differ from the exact score, relative to the vectors' lengths.
+_RELATIVE_ERROR = 1e-12
+
+
+class Matches(NamedTuple):
+    """Parallel arrays: a query's row, a candidate's id and their score."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+def keep_best(parts: list[Matches], k: int, rounded: bool) -> Matches:
+    """The ``k`` best matches of each row, sorted by row, falling score and rising id."""
+    rows, ids, scores = map(np.concatenate, zip(*parts))
+    order = np.lexsort((ids, -_sort_key(scores, rounded), rows))
+    counts = np.bincount(rows)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    kept = order[place < k]
+    return Matches(rows[kept], ids[kept], scores[kept])
+
+
+def best_matches(
+    queries: np.ndarray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    rounded: bool,
+    barred: tuple[np.ndarray, np.ndarray],
+    to_beat: np.ndarray | None = None,
+) -> Matches:
+    """Each query's ``k`` best candidates, exactly, leaving out the ``barred`` (query, candidate) places.
+
+    No score exceeds the product of the two lengths. So the longest candidates are tried first, and
+    the search widens only for queries whose k-th best a shorter one could still reach. Matches
+    below a query's ``to_beat`` may be left out.
+    """
+    lengths, query_lengths = np.linalg.norm(candidates, axis=1), np.linalg.norm(queries, axis=1)
+    longest_first = np.argsort(-lengths)
+    ids, candidates, lengths = ids[longest_first], candidates[longest_first], lengths[longest_first]
+    by_query = np.argsort(barred[0], kind="stable")
+    barred_rows, barred_columns = barred[0][by_query], np.argsort(longest_first)[barred[1][by_query]]
+    margin = query_lengths * lengths[0] * _RELATIVE_ERROR + (2 / COMPARISON_SCALE if rounded else 0)
+    if to_beat is None:
+        to_beat = np.full(len(queries), -np.inf)
+
+    found = []
+    is_open = np.ones(len(queries), bool)
+    width = 8 * k
+    while is_open.any():
+        width = min(3 * width, len(ids))
+        open_rows = np.flatnonzero(is_open)
+        applies = is_open[barred_rows] & (barred_columns < width)
+        bar_rows, bar_columns = np.searchsorted(open_rows, barred_rows[applies]), barred_columns[applies]
+        step = max(1, _CELLS_AT_ONCE // width)
+        for start in range(0, len(open_rows), step):
+            rows = open_rows[start : start + step]
+            estimates = queries[rows] @ candidates[:width].T
+            bars = slice(*np.searchsorted(bar_rows, (start, start + step)))
+            estimates[bar_rows[bars] - start, bar_columns[bars]] = -np.inf
+            floor = np.maximum(_at_most_kth_best(estimates, k), to_beat[rows]) - margin[rows]
+            if width < len(ids):
+                settled = query_lengths[rows] * lengths[width] < floor
+                rows, estimates, floor = rows[settled], estimates[settled], floor[settled]
+            is_open[rows] = False
+            near = estimates >= np.maximum(floor, np.finfo(float).min)[:, None]
+            if np.count_nonzero(near) > len(rows) * max(4 * k, width // 16):
+                near = _without_surplus_ties(near, queries[rows], ids[:width], candidates[:width], k, rounded)
+            places, columns = np.divmod(np.flatnonzero(near), width)
+            scores = exact_dots(queries[rows[places]], candidates[columns])
+            found.append(keep_best([Matches(places, ids[columns], scores)], k, rounded))
+            found[-1] = found[-1]._replace(rows=rows[found[-1].rows])
+    rows, ids, scores = map(np.concatenate, zip(*found))
+    by_row = np.argsort(rows, kind="stable")
+    return Matches(rows[by_row], ids[by_row], scores[by_row])
+
+
+def _sort_key(scores: np.ndarray, rounded: bool) -> np.ndarray:
+    return np.rint(scores * COMPARISON_SCALE) if rounded else scores
+
+
+def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """A close lower bound on each row's k-th best score: the k-th best of a few groups' maxima."""
+    height, width = scores.shape
+    if width < k:
+        return np.full(height, -np.inf)
+    groups = min(width, max(32, 4 * k))
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    return np.partition(maxima, groups - k, axis=1)[:, groups - k]
+
+
+def _without_surplus_ties(
+    near: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int, rounded: bool
+) -> np.ndarray:
+    """Of a crowd that ties for the last places, as copies of one vector do, keep the lowest ids."""
+    by_id = np.argsort(ids)
+    near = near[:, by_id]
+    keys = np.where(near, _sort_key(exact_dots(queries[:, None], candidates[by_id]), rounded), -np.inf)
+    kth_best = np.partition(keys, -k, axis=1)[:, -k, None]
+    ties = keys == kth_best
+    near &= (keys > kth_best) | (ties & (np.cumsum(ties, axis=1) <= k))
+    return near[:, np.argsort(by_id)]

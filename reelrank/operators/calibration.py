@@ -1,0 +1,62 @@
+"""From raw scores to the chance that a user will like a movie."""
+
+import math
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.times import midnight
+from reelrank.model import FactorModel
+from reelrank.operators.prediction import with_score
+from reelrank.operators.rating_log import PAIR, is_like
+from reelrank.sources.scratch import materialize
+
+_BIN_WIDTH = 0.01
+
+# Log odds are cut off here, so that a chance is never exactly 0 or 1.
+_MAX_LOG_ODDS = 30.0
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve that never falls."""
+
+    slope: float
+    intercept: float
+
+    def probability(self, score: Column) -> Column:
+        log_odds = score * self.slope + self.intercept
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))))
+
+
+def fit_calibration(examples: DataFrame) -> Calibration:
+    """Fit the chance of ``liked`` given ``score`` by logistic regression (Platt scaling).
+
+    The examples are first counted in narrow score bins, so they are read once and the optimizer
+    iterates over some hundred rows. If scores say nothing, or the opposite, the curve is flat.
+    """
+    bin_centre = F.rint(F.col("score") / _BIN_WIDTH) * _BIN_WIDTH
+    bins = materialize(examples.groupBy(bin_centre.alias("score"), F.col("liked").cast("double").alias("label")).count())
+    totals = dict(bins.groupBy("label").sum("count").collect())
+    flat = Calibration(0.0, math.log((totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)))
+    if len(totals) < 2:
+        return flat
+    fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(
+        bins.withColumn("features", array_to_vector(F.array("score")))
+    )
+    slope = float(fitted.coefficients[0])
+    return Calibration(slope, fitted.intercept) if slope > 0 else flat
+
+
+def like_probabilities(model: FactorModel, ratings: DataFrame, since: date) -> DataFrame:
+    """Calibrate on the pairs rated before a day, and give those rated from then on a ``probability``."""
+    is_later = (F.col("rated_at") >= midnight(since)).alias("is_later")
+    pairs = ratings.groupBy(*PAIR, is_later).agg(F.max(is_like()).alias("liked"))
+    scored = with_score(pairs, model).where("knows_user AND knows_movie")
+    calibration = fit_calibration(scored.where("NOT is_later"))
+    probability = calibration.probability(F.col("score"))
+    return scored.where("is_later").select(*PAIR, "score", "liked", probability.alias("probability"))

@@ -1,0 +1,92 @@
+"""The movie catalogue: one movie per line, with fields between ``|``.
+
+The fields are id, title, release date, video date, URL and one 0/1 flag per genre. Input has the
+columns ``line`` and ``line_no``, which may be of any type that sorts like the lines.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import parse_decimal, parse_integer
+from reelrank.functions.times import parse_release_date
+from reelrank.operators.joins import lookup
+from reelrank.operators.rating_lines import OK, is_ok, require_status
+
+GENRES = 19
+_ID, _TITLE, _RELEASE_DATE, _URL, _FIRST_GENRE = 0, 1, 2, 4, 5
+
+
+def parse_catalogue(lines: DataFrame, strict: bool = False, ids_within: str = "int") -> DataFrame:
+    """Type every line. ``status`` is ``field_count``, ``bad_id`` or ``ok``; only the last has values.
+
+    Trailing ``|`` are dropped first. A date that isn't real and an empty URL become null, and so do
+    the genres of a line with the wrong number of fields.
+    """
+    fields = F.col("fields")
+    split = lines.withColumn("fields", F.split(F.rtrim("line", F.lit("|")), r"\|"))
+    checked = _with_status(split, parse_integer(fields[_ID], ids_within), strict)
+    values = {
+        "movie_id": F.col("movie_id"),
+        "title": fields[_TITLE],
+        "release_date": parse_release_date(F.get(fields, _RELEASE_DATE)),
+        "url": F.nullif(F.get(fields, _URL), F.lit("")),
+        "genres": _genres(fields),
+    }
+    return checked.select(
+        "line_no", "status", *(F.when(is_ok(), value).alias(name) for name, value in values.items())
+    )
+
+
+def joined_titles(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Per ``movie_id``, ``n_lines`` and its titles run together in line order, as reports print them."""
+    entries = parse_catalogue(lines, strict, ids_within="bigint").where(is_ok())
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "title")))
+    return entries.groupBy("movie_id").agg(
+        F.count("*").alias("n_lines"), F.array_join(in_order["title"], "").alias("title")
+    )
+
+
+def last_titles(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Per ``movie_id``, ``n_lines`` and the ``line_no`` and ``title`` of its last line.
+
+    This is the lenient reading: an id is any decimal number with a whole value, such as ``12.0``,
+    and a title may be empty.
+    """
+    split = lines.withColumn("fields", F.split("line", r"\|", 3))
+    number = parse_decimal(F.col("fields")[_ID])
+    whole = number.try_cast("int")
+    entries = _with_status(split, F.when(whole == number, whole).cast("bigint"), strict).where(is_ok())
+    return entries.groupBy("movie_id").agg(
+        F.count("*").alias("n_lines"),
+        F.max("line_no").alias("line_no"),
+        F.max_by(F.get("fields", _TITLE), "line_no").alias("title"),
+    )
+
+
+def movie_genres(lines: DataFrame) -> DataFrame:
+    """Per ``movie_id`` with any, the sorted ``genres`` that at least one of its complete lines flags."""
+    fields = F.col("fields")
+    flagged = lines.select(F.split("line", r"\|").alias("fields")).select(
+        parse_integer(fields[_ID], "bigint").alias("movie_id"), F.explode(_genres(fields)).alias("genre")
+    )
+    return flagged.dropna().groupBy("movie_id").agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+
+
+def with_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add the ``title`` of each row's ``movie_id``; it is empty for a movie without one."""
+    titled = lookup(rows, titles.select("movie_id", "title"), "movie_id", "left")
+    return titled.select(*rows.columns, F.coalesce("title", F.lit("")).alias("title"))
+
+
+def _with_status(split: DataFrame, movie_id: Column, strict: bool) -> DataFrame:
+    status = F.when(F.size("fields") <= _TITLE, "field_count").when(F.isnull("movie_id"), "bad_id")
+    checked = split.withColumn("movie_id", movie_id).withColumn("status", status.otherwise(OK))
+    if strict:
+        require_status(checked.select("line_no", "line", "status"), "catalogue line")
+    return checked
+
+
+def _genres(fields: Column) -> Column:
+    genres = F.sequence(F.lit(0), F.lit(GENRES - 1))
+    flagged = F.filter(genres, lambda genre: F.get(fields, genre + _FIRST_GENRE) == "1")
+    return F.when(F.size(fields) == _FIRST_GENRE + GENRES, flagged)

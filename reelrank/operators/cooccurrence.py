@@ -1,0 +1,135 @@
+"""What movies have in common through their raters, without listing the pairs of a user's movies.
+
+This is the product of the rating matrix with its own transpose. Users are hashed into shards of
+bounded size. A task multiplies one shard and emits, per movie, one sparse row of sums; a second
+step adds up each movie's rows and keeps only the partners that the caller chooses. So a blockbuster
+is spread over all shards, and a user who rated thousands of movies adds arithmetic, not rows.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import BLOCK_ROWS
+from reelrank.operators.arrays import column, numbers
+
+_PARTNER = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
+_MIN_CELLS_PER_TASK = 20_000
+_BYTES_PER_BATCH = 8 << 20
+
+
+class Partners(NamedTuple):
+    """One movie's number of raters, and the other movies that share any of them, by rising id."""
+
+    n_raters: int
+    ids: np.ndarray
+    n_common: np.ndarray
+    product: np.ndarray
+
+
+def common_raters(cells: DataFrame, choose: Callable[[Partners], np.ndarray]) -> DataFrame:
+    """Pairs of ``movie_id`` and ``other_id`` from stored cells of ``user_id``, ``movie_id``, ``weight``.
+
+    ``n_common`` counts the users who have both movies, ``product`` sums the products of their two
+    weights, and ``n_raters`` counts the users of ``movie_id``. ``choose`` runs in the tasks and
+    returns the places of the partners to keep; ``rank`` numbers them in that order.
+    """
+    spark = cells.sparkSession
+    n_cells = cells.count()
+    shards = max(1, math.ceil(n_cells / BLOCK_ROWS.of(spark)))
+    # With fewer shards than cores, several tasks share a shard, each for its own stripe of movies.
+    stripes = max(1, min(spark.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK) // shards)
+    first_task = (F.pmod(F.xxhash64("user_id"), F.lit(shards)) * stripes).cast("int")
+    copies = cells.select(
+        "user_id", "movie_id", "weight", F.explode(F.sequence(first_task, first_task + stripes - 1)).alias("task")
+    )
+    in_stripe = F.pmod(F.xxhash64("movie_id"), F.lit(stripes)) == F.col("task") % stripes
+    partial_rows = (
+        copies.withColumn("in_stripe", in_stripe)
+        .repartitionById(shards * stripes, "task")
+        .mapInArrow(_multiply_shard, "movie_id bigint, partners binary")
+    )
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for movie_id, row in _add_up_rows(batches):
+            is_own = row["id"] == movie_id
+            n_raters, others = row["n_common"][is_own][0], row[~is_own]
+            chosen = others[choose(Partners(n_raters, others["id"], others["n_common"], others["product"]))]
+            if len(chosen):
+                yield pa.record_batch(
+                    {
+                        "movie_id": np.full(len(chosen), movie_id),
+                        "n_raters": np.full(len(chosen), n_raters),
+                        "rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
+                        "other_id": chosen["id"],
+                        "n_common": chosen["n_common"],
+                        "product": chosen["product"],
+                    }
+                )
+
+    schema = "movie_id bigint, n_raters bigint, rank int, other_id bigint, n_common bigint, product double"
+    return partial_rows.repartition("movie_id").sortWithinPartitions("movie_id").mapInArrow(finish, schema)
+
+
+def _multiply_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each movie of the task's stripe, its sums with all movies over the shard's users."""
+    batches = list(batches)
+    if not batches:
+        return
+    shard = pa.Table.from_batches(batches).sort_by("user_id")
+    _, starts, users, degrees = np.unique(
+        numbers(shard, "user_id"), return_index=True, return_inverse=True, return_counts=True
+    )
+    movie_ids, movies = np.unique(numbers(shard, "movie_id"), return_inverse=True)
+    weights = numbers(shard, "weight")
+    own = np.flatnonzero(shard.column("in_stripe").to_numpy())
+    own = own[np.argsort(movies[own], kind="stable")]
+    own_movies, bounds = np.unique(movies[own], return_index=True)
+
+    rows, size = {}, 0
+    for movie, cells in zip(own_movies, np.split(own, bounds[1:])):
+        lengths = degrees[users[cells]]
+        ends = np.cumsum(lengths)
+        their_cells = np.repeat(starts[users[cells]] - ends + lengths, lengths) + np.arange(ends[-1])
+        products = weights[their_cells] * np.repeat(weights[cells], lengths)
+        row = _sparse_row(movie_ids, movies[their_cells], None, products)
+        rows[movie_ids[movie]] = row.tobytes()
+        size += row.nbytes
+        if size >= _BYTES_PER_BATCH or movie == own_movies[-1]:
+            yield pa.record_batch({"movie_id": list(rows), "partners": list(rows.values())})
+            rows, size = {}, 0
+
+
+def _add_up_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each movie's complete row, from partial rows sorted by movie. One running sum is held at a time."""
+    current, total = None, None
+    for batch in batches:
+        for movie_id, partners in zip(numbers(batch, "movie_id"), column(batch, "partners")):
+            row = np.frombuffer(partners.as_buffer(), _PARTNER)
+            if movie_id == current:
+                both = np.concatenate((total, row))
+                total = _sparse_row(*np.unique(both["id"], return_inverse=True), both["n_common"], both["product"])
+                continue
+            if current is not None:
+                yield current, total
+            current, total = movie_id, row
+    if current is not None:
+        yield current, total
+
+
+def _sparse_row(ids: np.ndarray, places: np.ndarray, counts: np.ndarray | None, products: np.ndarray) -> np.ndarray:
+    """Sum counts (1 each if None) and products by their place in ``ids``."""
+    if len(places) * 16 < len(ids):
+        used, places = np.unique(places, return_inverse=True)
+        ids = ids[used]
+    n_common = np.bincount(places, counts, len(ids))
+    present = np.flatnonzero(n_common)
+    row = np.empty(len(present), _PARTNER)
+    row["id"], row["n_common"] = ids[present], n_common[present]
+    row["product"] = np.bincount(places, products, len(ids))[present]
+    return row

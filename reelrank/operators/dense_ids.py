@@ -1,0 +1,27 @@
+"""Dense numbers for ids, so that 64-bit ids fit tools that take 32 bits."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.model import FactorModel
+from reelrank.operators.ranking import Order, with_row_number
+from reelrank.operators.rating_log import both_sides
+
+
+def with_dense_id(ids: DataFrame, order_by: Order = ("id",), group: Sequence[str] = ()) -> DataFrame:
+    """Number each group's rows from 0 without gaps, in the int column ``dense_id``."""
+    numbered = with_row_number(ids, "dense_id", order_by, group)
+    return numbered.withColumn("dense_id", (F.col("dense_id") - 1).cast("int"))
+
+
+def id_index(log: DataFrame, model: FactorModel) -> DataFrame:
+    """Number every id of the log and the model per ``side``.
+
+    The model's ids come first, so that more ratings never change their numbers.
+    """
+    logged = log.select(both_sides(), F.lit(False).alias("in_model")).where(F.isnotnull("id"))
+    modelled = model.vectors().select("side", "id", F.lit(True).alias("in_model"))
+    ids = logged.unionByName(modelled).groupBy("side", "id").agg(F.max("in_model").alias("in_model"))
+    return with_dense_id(ids, [F.desc("in_model"), "id"], ["side"])

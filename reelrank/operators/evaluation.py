@@ -1,0 +1,188 @@
+"""How good a model is: its gaps, its error on ratings it hasn't seen, and the quality of its lists."""
+
+import operator
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.times import midnight
+from reelrank.functions.vectors import is_zero, squared_length
+from reelrank.model import MOVIE, USER, FactorModel, stack_sides
+from reelrank.operators.alternating import first_iteration, starting_vectors
+from reelrank.operators.catalogue import with_titles
+from reelrank.operators.joins import lookup
+from reelrank.operators.prediction import with_score, with_scores
+from reelrank.operators.rating_log import PAIR, is_like, rating_cells, rating_counts
+from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.operators.training import Settings, fit
+from reelrank.sources.scratch import materialize
+
+_HOLDOUT_FOLDS = 5
+
+
+def tally(ratings: DataFrame, *more_keys: Column | str) -> DataFrame:
+    """Fold equal ratings of a pair into one row with their number ``n``, ahead of any join."""
+    return ratings.groupBy(*PAIR, "rating", *more_keys).agg(F.count("*").alias("n"))
+
+
+def count_where(condition: Column) -> Column:
+    """Aggregate over tallies: the number of ratings that meet a condition."""
+    return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+
+def mean_of(value: Column) -> Column:
+    """Aggregate over tallies: the mean over the ratings for which ``value`` isn't null."""
+    return F.try_divide(F.sum(F.col("n") * value), count_where(value.isNotNull()))
+
+
+def rmse_of(prediction: Column) -> Column:
+    error = F.col("rating") - prediction
+    return F.sqrt(mean_of(error * error))
+
+
+def is_held_out() -> Column:
+    """Holds back a fifth of the pairs, spread over all users and movies and the same in every run."""
+    return F.pmod("user_id", F.lit(_HOLDOUT_FOLDS)) == F.pmod("movie_id", F.lit(_HOLDOUT_FOLDS))
+
+
+def with_movie_mean(rows: DataFrame, ratings: DataFrame, name: str) -> DataFrame:
+    """Add the mean of the movie's ``ratings``, null if it has none."""
+    return lookup(rows, materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias(name))), "movie_id", "left")
+
+
+def coverage_gaps(model: FactorModel, ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """One row per ``side``, ``id`` and ``gap`` between ratings, model and catalogue."""
+    movies = with_titles(model.movies.withColumnRenamed("id", "movie_id"), titles)
+    modelled = stack_sides(
+        model.users.withColumn("title", F.lit(None).cast("string")), movies.withColumnRenamed("movie_id", "id")
+    ).select("side", "id", is_zero("features").alias("is_zero"), (F.col("title") == "").alias("is_untitled"))
+    gaps = {
+        "no_vector": F.isnull("is_zero"),
+        "no_ratings": F.isnull("n_ratings"),
+        "zero_vector": F.col("is_zero"),
+        "no_title": F.col("is_untitled"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, gap) for gap, applies in gaps.items())))
+    return modelled.join(rating_counts(ratings), ["side", "id"], "full").select(
+        "side", "id", F.explode(found).alias("gap"), F.coalesce("n_ratings", F.lit(0)).alias("n_ratings")
+    )
+
+
+def error_by_activity(model: FactorModel, ratings: DataFrame, since: date) -> DataFrame:
+    """Coverage and error on the timed ratings from a day on, by how many the user had given before."""
+    is_test = F.col("rated_at") >= midnight(since)
+    history = materialize(ratings.where(~is_test).groupBy("user_id").agg(F.count("*").alias("earlier")))
+    earlier = F.col("earlier")
+    band = F.when(earlier >= 100, "100+").when(earlier >= 10, "10-99").when(earlier >= 1, "1-9").otherwise("0")
+    scored = with_score(lookup(tally(ratings.where(is_test)), history, "user_id", "left"), model)
+    return (
+        scored.withColumn("band", F.explode(F.array(band, F.lit("all"))))
+        .groupBy("band")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            count_where(F.isnotnull("score")).alias("n_scored"),
+            rmse_of(F.col("score")).alias("rmse"),
+            mean_of(F.abs(F.col("rating") - F.col("score"))).alias("mae"),
+        )
+    )
+
+
+def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int = 10) -> DataFrame:
+    """Judge each user's top ``k`` unseen movies on a day by the new ones they liked from then on.
+
+    Only modelled users who went on to like a new movie get a row.
+    """
+    is_earlier = F.col("rated_at") < midnight(since)
+    pairs = materialize(ratings.groupBy(*PAIR).agg(F.max(is_earlier).alias("seen"), F.max(is_like()).alias("liked")))
+    relevant = pairs.where("liked AND NOT seen")
+    wanted = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
+    judged = materialize(wanted.join(model.users.withColumnRenamed("id", "user_id"), "user_id"))
+    lists = top_movies(judged.selectExpr("user_id AS id", "features"), model.movies, k, skip=pairs.where("seen"))
+
+    def gain(rank: Column) -> Column:
+        return 1 / F.log2(rank + 1)
+
+    hits = (
+        ranked_rows(lists)
+        .join(relevant, PAIR, "semi")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").cast("int").alias("hits"),
+            (1 / F.min("rank")).alias("reciprocal_rank"),
+            F.sum(gain(F.col("rank"))).alias("gain"),
+        )
+    )
+    best_ranks = F.sequence(F.lit(1), F.least(F.lit(k), "n_relevant"))
+    best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda total, rank: total + gain(rank))
+    return (
+        judged.join(hits, "user_id", "left")
+        .fillna(0, ["hits", "reciprocal_rank", "gain"])
+        .select(
+            "user_id",
+            "n_relevant",
+            "hits",
+            (F.col("hits") / k).alias("precision"),
+            (F.col("hits") / F.col("n_relevant")).alias("recall"),
+            "reciprocal_rank",
+            (F.col("gain") / best_gain).alias("ndcg"),
+        )
+    )
+
+
+def holdout_predictions(ratings: DataFrame, settings: Settings) -> DataFrame:
+    """Fit without the held-out pairs, and give each its ``actual``, ``baseline`` and ``prediction``.
+
+    The baseline is the movie's mean training rating.
+    """
+    training = ratings.where(~is_held_out())
+    held_out = ratings.where(is_held_out()).groupBy(*PAIR).agg(F.avg("rating").alias("actual"))
+    scored = with_score(with_movie_mean(held_out, training, "baseline"), fit(training, settings))
+    return scored.select(*PAIR, "actual", "baseline", F.col("score").alias("prediction"))
+
+
+def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
+    """Per ``model``: the ratings it covers, those that all cover, and its ``rmse`` on the latter."""
+    scored = with_scores(tally(ratings), models)
+    is_common = reduce(operator.and_, map(F.isnotnull, models))
+    rows = (
+        F.struct(
+            F.lit(name).alias("model"),
+            count_where(F.isnotnull(name)).alias("n_covered"),
+            count_where(is_common).alias("n_common"),
+            rmse_of(F.when(is_common, F.col(name))).alias("rmse"),
+        )
+        for name in models
+    )
+    return scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def loss_curve(ratings: DataFrame, settings: Settings) -> DataFrame:
+    """Train from vectors derived from the user ids, and give ``loss`` and ``rmse`` per ``iteration``.
+
+    Solving for a user also tells how much of their squared ratings the vector explains, so both
+    figures come from the vectors alone, without scoring the ratings again.
+    """
+    cells = materialize(rating_cells(ratings, F.sum(F.col("rating") * F.col("rating")).alias("squares")))
+    totals = cells.agg(F.sum("n"), F.sum("squares")).first()
+    n_ratings, squares = (F.lit(total).cast("double") for total in totals)
+    trainer = first_iteration(cells, materialize(starting_vectors(cells, settings.rank)), settings.rank, settings.reg)
+    states = []
+    for iteration in range(1, settings.iterations + 1):
+        if states:
+            trainer.step()
+        states.append(stack_sides(trainer.users(), trainer.movies()).withColumn("iteration", F.lit(iteration)))
+
+    def total(side: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("side") == side, value))
+
+    penalty = settings.reg * F.col("n_ratings") * squared_length("features")
+    loss = squares - total(USER, F.col("explained")) + total(MOVIE, penalty)
+    squared_error = F.greatest(loss - F.sum(penalty), F.lit(0.0))
+    return (
+        reduce(DataFrame.union, states)
+        .groupBy("iteration")
+        .agg(loss.alias("loss"), F.sqrt(squared_error / n_ratings).alias("rmse"))
+    )

@@ -1,0 +1,27 @@
+"""Recommending what a user will watch next, from who rated what, whatever the stars."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.times import midnight
+from reelrank.operators.rating_log import PAIR
+from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.operators.training import Settings, fit
+from reelrank.sources.scratch import materialize
+
+IMPLICIT = Settings(rank=5, iterations=10, reg=0.05, confidence=5.0)
+
+
+def watch_next(ratings: DataFrame, as_of: date, settings: Settings = IMPLICIT, k: int = 10) -> DataFrame:
+    """Learn from the timed ratings before a day, and list each of those users' ``k`` best unseen movies.
+
+    ``hit`` says whether the user rated the movie from that day on, which the model never sees.
+    """
+    pairs = materialize(ratings.groupBy(*PAIR).agg(F.max(F.col("rated_at") < midnight(as_of)).alias("seen")))
+    seen = pairs.where("seen").select(*PAIR, F.lit(1.0).alias("rating"))
+    model = fit(seen, settings)
+    later = pairs.where("NOT seen").select(*PAIR, F.lit(True).alias("hit"))
+    places = ranked_rows(top_movies(model.users, model.movies, k, skip=seen))
+    return places.join(later, PAIR, "left").select(*places.columns, F.isnotnull("hit").alias("hit"))

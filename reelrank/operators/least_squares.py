@@ -1,0 +1,86 @@
+"""The best vectors for one side of the model while the other side stays fixed.
+
+The loss is the ratings' squared error plus, per vector, ``reg`` times its number of ratings times
+its squared length. For an id with ratings r of partners v, the minimiser x solves
+
+    (sum of v v' + reg * n * I) x = sum of r v
+
+The sums add up in any grouping. Every task sums its own rows first, so a movie that holds a third
+of all ratings sends one row per task through the shuffle, like any other.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.model import other_side
+from reelrank.operators.arrays import nest_rows, numbers
+from reelrank.operators.joins import lookup
+
+# ``explained`` is by how much the vector lowers its share of the loss, compared with a zero vector.
+SOLUTION_SCHEMA = "id bigint, n_ratings bigint, features array<double>, explained double"
+
+
+def solve_side(
+    cells: DataFrame, side: str, partners: DataFrame, rank: int, reg: float, background: float = 0.0
+) -> DataFrame:
+    """Solve for every id of ``side`` that has cells with the ``partners``, by ``SOLUTION_SCHEMA``.
+
+    ``cells`` are as from ``rating_cells``. A ``background`` weight also pulls the score of every
+    pair, rated or not, towards zero, as learning from implicit feedback requires.
+    """
+    partner_id = f"{other_side(side)}_id"
+    joined = lookup(cells, partners.selectExpr(f"id AS {partner_id}", "features AS v"), partner_id)
+    terms = [f"n * v[{i}] * v[{j}]" for i, j in triangle(rank)] + [f"total * v[{i}]" for i in range(rank)]
+    named = (f"{term} AS {name}" for term, name in zip(terms, term_names(rank)))
+    shared = background * _gram_matrix(partners, rank) if background else 0.0
+    return solve_terms(joined.selectExpr(f"{side}_id AS id", "n AS n_ratings", *named), rank, reg, shared)
+
+
+def solve_terms(terms: DataFrame, rank: int, reg: float, shared: np.ndarray | float = 0.0) -> DataFrame:
+    """Add up rows of ``id``, ``n_ratings`` and the ``term_names`` per id, and solve its equations."""
+    names = term_names(rank)
+    totals = terms.groupBy("id").sum("n_ratings", *names).toDF("id", "n_ratings", *names)
+
+    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.array([numbers(batch, name) for name in names])
+            yield solution_batch(numbers(batch, "id"), numbers(batch, "n_ratings"), sums, rank, reg, shared)
+
+    return totals.mapInArrow(solve_batches, SOLUTION_SCHEMA)
+
+
+def triangle(rank: int) -> list[tuple[int, int]]:
+    """The places of a symmetric matrix on and above the diagonal, in the order of the terms."""
+    return [(i, j) for i in range(rank) for j in range(i, rank)]
+
+
+def term_names(rank: int) -> list[str]:
+    return [f"vv_{i}_{j}" for i, j in triangle(rank)] + [f"rv_{i}" for i in range(rank)]
+
+
+def solve(counts: np.ndarray, sums: np.ndarray, rank: int, reg: float, shared: np.ndarray | float) -> np.ndarray:
+    """One vector per column of ``sums``, whose rows are the terms."""
+    rows, columns = np.triu_indices(rank)
+    left = np.empty((len(counts), rank, rank))
+    left[:, rows, columns] = left[:, columns, rows] = sums[:-rank].T
+    left += shared + reg * counts[:, None, None] * np.eye(rank)
+    return np.linalg.solve(left, sums[-rank:].T[..., None])[..., 0]
+
+
+def solution_batch(
+    ids: np.ndarray, counts: np.ndarray, sums: np.ndarray, rank: int, reg: float, shared: np.ndarray | float
+) -> pa.RecordBatch:
+    vectors = solve(counts, sums, rank, reg, shared)
+    explained = (vectors * sums[-rank:].T).sum(axis=1)
+    return pa.record_batch(
+        {"id": ids, "n_ratings": counts, "features": nest_rows(vectors), "explained": explained}
+    )
+
+
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    products = (f"coalesce(sum(features[{i}] * features[{j}]), 0)" for i in range(rank) for j in range(rank))
+    return np.reshape(vectors.selectExpr(*products).first(), (rank, rank))

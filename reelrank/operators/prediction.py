@@ -1,0 +1,78 @@
+"""Predicted ratings: for given pairs, and for every cell of the matrix that has no rating."""
+
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.vectors import dot
+from reelrank.model import SIDES, FactorModel
+from reelrank.operators.arrays import exact_dots, ids_and_vectors
+from reelrank.operators.joins import lookup
+from reelrank.operators.rating_lines import OK, require_status
+from reelrank.operators.sweep import skipped_cells, sweep
+from reelrank.sources.scratch import materialize
+
+CELL_SCHEMA = "user_id bigint, movie_id bigint, score double"
+
+_CELLS_PER_BATCH = 200_000
+_CELLS_PER_TASK = 25_000_000
+
+
+def with_score(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """Add ``knows_user``, ``knows_movie`` and the ``score``, which is null unless both are true."""
+    for side in SIDES:
+        pairs = lookup(pairs, model.side(side).toDF(f"{side}_id", f"{side}_vector"), f"{side}_id", "left")
+    known = {f"knows_{side}": F.isnotnull(f"{side}_vector") for side in SIDES}
+    scored = pairs.withColumns({**known, "score": dot("user_vector", "movie_vector", model.rank)})
+    return scored.drop("user_vector", "movie_vector")
+
+
+def with_scores(pairs: DataFrame, models: Mapping[str, FactorModel]) -> DataFrame:
+    """Add one score column per model, under its name, joining the pairs only once per side."""
+    columns = pairs.columns
+    for side in SIDES:
+        key = f"{side}_id"
+        tables = (model.side(side).toDF(key, f"{name}_{side}") for name, model in models.items())
+        side_by_side = reduce(lambda left, right: left.join(right, key, "full"), tables)
+        pairs = lookup(pairs, materialize(side_by_side), key, "left")
+    scores = (dot(f"{name}_user", f"{name}_movie", model.rank).alias(name) for name, model in models.items())
+    return pairs.select(*columns, *scores)
+
+
+def predict(pairs: DataFrame, model: FactorModel, strict: bool = False) -> DataFrame:
+    """Add ``status`` (``unknown_user``, ``unknown_movie`` or ``ok``) and ``score`` to every pair."""
+    status = F.when(~F.col("knows_user"), "unknown_user").when(~F.col("knows_movie"), "unknown_movie")
+    predictions = with_score(pairs, model).select(*pairs.columns, status.otherwise(OK).alias("status"), "score")
+    if strict:
+        require_status(predictions, "pair")
+    return predictions
+
+
+def missing_cells(users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
+    """Complete these users' rows of the matrix: one scored row per movie that they haven't ``rated``.
+
+    The result itself is users times movies large. It streams out of the tasks without a shuffle.
+    """
+    return sweep(users, movies, _missing_cells_kernel, CELL_SCHEMA, rated, _CELLS_PER_TASK).rows
+
+
+def _missing_cells_kernel(users: Iterator[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
+    movie_ids, movie_vectors = ids_and_vectors(movies)
+    step = max(1, _CELLS_PER_BATCH // len(movie_ids))
+    for batch in users:
+        for start in range(0, batch.num_rows, step):
+            some = batch.slice(start, step)
+            user_ids, user_vectors = ids_and_vectors(some)
+            is_missing = np.ones((len(user_ids), len(movie_ids)), bool)
+            is_missing[skipped_cells(some, movie_ids)] = False
+            yield pa.record_batch(
+                {
+                    "user_id": np.repeat(user_ids, is_missing.sum(axis=1)),
+                    "movie_id": np.broadcast_to(movie_ids, is_missing.shape)[is_missing],
+                    "score": exact_dots(user_vectors[:, None], movie_vectors)[is_missing],
+                }
+            )

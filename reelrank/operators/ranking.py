@@ -1,0 +1,89 @@
+"""Ranks and running totals in which no group, however large, lands in one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.limits import GROUP_ROWS
+from reelrank.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order_by: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``rank``.
+
+    Spark cuts every input partition down to ``k`` rows per group before it shuffles, as long as
+    ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+    return frame.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def with_row_number(frame: DataFrame, name: str, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
+    """Number all rows of each group from 1, as a bigint."""
+    return with_running_sum(frame, name, F.lit(1), order_by, group)
+
+
+def with_running_sum(
+    frame: DataFrame, name: str, value: Column, order_by: Order, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of a never-null ``value`` over the group's rows up to and including each row."""
+
+    def add(own: Column, earlier: Column) -> Column:
+        return own + F.coalesce(earlier, F.lit(0))
+
+    return _with_running(frame, name, value, order_by, group, F.sum, add)
+
+
+def with_running_min(
+    frame: DataFrame, name: str, value: Column, order_by: Order, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add the least non-null ``value`` among the group's rows up to and including each row."""
+    return _with_running(frame, name, value, order_by, group, F.min, F.least)
+
+
+def _with_running(
+    frame: DataFrame,
+    name: str,
+    value: Column,
+    order_by: Order,
+    group: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """A running aggregate under an order without ties.
+
+    Small groups take a plain window. Otherwise the sorted rows are cut into even slices, the
+    aggregate runs within each slice, and a group that spans slices gets what it had reached before.
+    """
+
+    def so_far(*partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order_by)
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if group:
+        frame = materialize(frame)
+        limit = GROUP_ROWS.of(frame.sparkSession)
+        if frame.groupBy(*group).count().where(F.col("count") > limit).isEmpty():
+            return frame.withColumn(name, so_far(*group))
+
+    # The slices' bounds come from a sample, so they are stored before anything relies on them.
+    ranges = frame.repartitionByRange(*group, *order_by)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    owner = F.struct("_slice", *group).alias("_owner")
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a slice can have begun earlier: at most one row per slice is left.
+    carried = (
+        sliced.groupBy("_slice", *group)
+        .agg(aggregate(value).alias("_total"))
+        .select(owner, aggregate(F.col("_total")).over(earlier_slices).alias("_earlier"))
+        .where(F.col("_earlier").isNotNull())
+    )
+    within = sliced.select("*", owner, so_far("_slice", *group).alias("_own"))
+    return (
+        within.join(F.broadcast(carried), "_owner", "left")
+        .withColumn(name, combine(F.col("_own"), F.col("_earlier")))
+        .drop("_owner", "_slice", "_own", "_earlier")
+    )

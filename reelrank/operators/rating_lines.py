@@ -1,0 +1,86 @@
+"""Parsing rating files: one rating per line, as user id, movie id, stars and time, between tabs.
+
+Both parsers keep every input row and column and add ``status``, ``user_id``, ``movie_id``,
+``rating`` and the unparsed ``time_field``. The status is the first fault found (``field_count``,
+``bad_user``, ``bad_movie``, ``bad_rating``) or ``ok``; the ids and the rating are null unless it is
+``ok``. Ids must fit 32 bits. Ratings aren't checked against the scale.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.errors import BadInputError
+from reelrank.functions.numbers import parse_decimal, parse_integer
+
+OK = "ok"
+
+Parser = Callable[[DataFrame, bool], DataFrame]
+
+
+def parse_four_fields(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The training rule: exactly four fields, trailing tabs aside, and no spaces around ids."""
+    fields = F.col("fields")
+    return _parse(
+        lines.withColumn("fields", F.split(F.rtrim("line", F.lit("\t")), "\t", 5)),
+        has_fields=F.size(fields) == 4,
+        user_id=parse_integer(F.get(fields, 0)),
+        movie_id=parse_integer(F.get(fields, 1)),
+        rating=parse_decimal(F.get(fields, 2), type_suffix=True),
+        strict=strict,
+    )
+
+
+def parse_first_three(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The lenient rule: the first three fields, with or without outer spaces, whatever follows."""
+    fields = F.col("fields")
+    return _parse(
+        lines.withColumn("fields", F.split("line", "\t", 5)),
+        has_fields=F.size(fields) >= 3,
+        user_id=parse_integer(F.trim(F.get(fields, 0))),
+        movie_id=parse_integer(F.trim(F.get(fields, 1))),
+        rating=parse_decimal(F.get(fields, 2)),
+        strict=strict,
+    )
+
+
+def is_ok() -> Column:
+    return F.col("status") == OK
+
+
+def good_ratings(parsed: DataFrame) -> DataFrame:
+    return parsed.where(is_ok()).select("user_id", "movie_id", "rating")
+
+
+def require_status(rows: DataFrame, what: str, expected: str = OK) -> None:
+    """Strict mode: fail now, naming an offender, if any row has another ``status``."""
+    offender = rows.where(F.col("status") != expected).first()
+    if offender:
+        raise BadInputError(f"bad {what} ({offender.status}): {offender.asDict(recursive=True)}")
+
+
+def _parse(
+    split: DataFrame, has_fields: Column, user_id: Column, movie_id: Column, rating: Column, strict: bool
+) -> DataFrame:
+    values = {"user_id": user_id, "movie_id": movie_id, "rating": rating}
+    record = F.struct(has_fields.alias("has_fields"), *(value.alias(name) for name, value in values.items()))
+    # Unpacking a one-element array keeps the optimizer from copying the patterns into every filter
+    # and column that depends on them: each line is split and matched once.
+    matched = split.select("*", F.inline(F.array(record)))
+    status = (
+        F.when(~F.col("has_fields"), "field_count")
+        .when(F.isnull("user_id"), "bad_user")
+        .when(F.isnull("movie_id"), "bad_movie")
+        .when(F.isnull("rating"), "bad_rating")
+        .otherwise(OK)
+    )
+    parsed = matched.withColumn("status", status).select(
+        *split.drop("fields").columns,
+        "status",
+        *(F.when(is_ok(), F.col(name)).alias(name) for name in values),
+        F.get("fields", 3).alias("time_field"),
+    )
+    if strict:
+        require_status(parsed, "rating line")
+    return parsed

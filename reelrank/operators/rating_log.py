@@ -1,0 +1,87 @@
+"""The live rating log: which rows count, and their reductions to one row per user and movie."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.model import SIDES
+
+PAIR = ["user_id", "movie_id"]
+CURRENT_RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
+
+LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
+LIKE_RATING = 4.0
+VALID = "valid"
+
+
+def is_valid() -> Column:
+    """Both ids and a rating on the scale. Made of plain comparisons, so Parquet can apply it."""
+    has_values = F.isnotnull("user_id") & F.isnotnull("movie_id") & F.isnotnull("rating")
+    return has_values & F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+
+
+def is_like() -> Column:
+    return F.col("rating") >= LIKE_RATING
+
+
+def is_late() -> Column:
+    return F.expr("received_at - INTERVAL 24 HOURS > rated_at")
+
+
+def verdict() -> Column:
+    """Why a row doesn't count, or ``valid``."""
+    return (
+        F.when(is_valid(), VALID)
+        .when(F.isnull("user_id") | F.isnull("movie_id"), "missing_id")
+        .when(F.isnull("rating") | F.isnan("rating"), "missing_rating")
+        .otherwise("off_scale")
+    )
+
+
+def valid_ratings(log: DataFrame) -> DataFrame:
+    return log.where(is_valid())
+
+
+def timed_ratings(log: DataFrame) -> DataFrame:
+    """Valid ratings that say when they were given."""
+    return log.where(is_valid() & F.isnotnull("rated_at"))
+
+
+def rating_cells(ratings: DataFrame, *more: Column) -> DataFrame:
+    """One row per rated pair, with the number ``n`` and the ``total`` of its ratings.
+
+    Repeats keep their weight, but an account that votes again and again shrinks to one row per
+    movie, most of it before the shuffle.
+    """
+    return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"), *more)
+
+
+def votes(ratings: DataFrame) -> DataFrame:
+    """One row per rated pair, with the number ``n`` of its ratings and their mean as ``vote``."""
+    return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.avg("rating").alias("vote"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each pair's latest timed rating, ties to the higher one. Works on batches and on streams."""
+    latest = ratings.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
+    return latest.select(*PAIR, "latest.rating", "latest.rated_at")
+
+
+def both_sides() -> Column:
+    """Turns a row about a pair into two, each with the ``side`` and ``id`` of one end."""
+    ends = (F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
+    return F.inline(F.array(*ends))
+
+
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """``n_ratings`` per ``side`` and ``id``, in one pass."""
+    return ratings.select(both_sides()).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+
+
+def daily_quality(rows: DataFrame) -> DataFrame:
+    """Count log rows that have a ``verdict`` per day of arrival, with those whose clocks look wrong."""
+    return rows.groupBy(F.to_date("received_at").alias("day"), "verdict").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("rated_at")).alias("n_untimed"),
+        F.count_if(is_late()).alias("n_late"),
+        F.count_if(F.col("received_at") < F.col("rated_at")).alias("n_ahead"),
+    )

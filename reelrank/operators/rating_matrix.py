@@ -1,0 +1,44 @@
+"""The rating matrix, laid out for computations that go back and forth between users and movies."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.operators.joins import SaltedJoin, fits_broadcast
+from reelrank.sources.scratch import materialize
+
+
+class RatingMatrix:
+    """Stored cells, one per user and movie, and a stored table with one row for each movie that counts.
+
+    While the movies fit a broadcast, the cells are cached by user and a pass shuffles none of them;
+    no user has more cells than there are such movies. Otherwise both steps of a pass are salted
+    joins. Use it as a context manager, so that the cache is released.
+    """
+
+    def __init__(self, cells: DataFrame, movies: DataFrame):
+        self._is_narrow = fits_broadcast(movies)
+        if self._is_narrow:
+            counted = cells.join(F.broadcast(movies.select("movie_id")), "movie_id", "semi")
+            self._cells = counted.repartition("user_id").sortWithinPartitions("user_id").persist()
+        else:
+            self._cells = cells
+            self._join_users = SaltedJoin(cells, ["user_id"])
+            self._join_movies = SaltedJoin(cells, ["movie_id"])
+
+    def __enter__(self) -> "RatingMatrix":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._cells.unpersist()
+
+    def with_movies(self, movies: DataFrame) -> DataFrame:
+        """The cells of these movies, with their columns. The table may be no larger than the first."""
+        if self._is_narrow:
+            return self._cells.join(F.broadcast(movies), "movie_id")
+        return self._join_movies(self._cells, movies)
+
+    def with_user_total(self, cells: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add to cells that came from ``with_movies`` the sum of ``value`` over the user's cells."""
+        if self._is_narrow:
+            return cells.withColumn(name, F.sum(value).over(Window.partitionBy("user_id")))
+        return self._join_users(cells, materialize(cells.groupBy("user_id").agg(F.sum(value).alias(name))))

@@ -1,0 +1,57 @@
+"""Recommendations as lines of text."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import three_decimals
+from reelrank.functions.templates import fill
+from reelrank.model import MOVIE, USER, FactorModel, stack_sides
+from reelrank.operators.top_k import top_movies, top_users
+
+# The wording of the printed reports.
+HEADINGS = {
+    USER: "Recommending the following movies for user {user_id}:",
+    MOVIE: "Recommending the following users for movie {movie_id}:",
+}
+ENTRIES = {
+    USER: "user: {user_id}, recommended movie: {title}, rating: {score}",
+    MOVIE: "movie: {title}, recommended user: {user_id}, rating: {score}",
+}
+DEMO_ENTRY = "user: {user_id}, recommended: {title}, rating: {score}"
+NOTEBOOK_ENTRY = "For user: {user_id}, we recommend: {title}, rating: {score}"
+RECORD = "Rating({user_id},{movie_id},{score})"
+
+
+def entry_line(wording: str) -> Column:
+    """One of the wordings above, filled from the columns of the same names."""
+    return fill(wording, score=three_decimals("score"))
+
+
+def report_lines(recommendations: DataFrame, side: str) -> DataFrame:
+    """Titled, ranked rows of requests about one side as ``request_id``, ``position`` and ``line``.
+
+    Position 0 is the request's heading; the others are the ranks.
+    """
+    heading = F.struct(F.lit(0).alias("position"), fill(HEADINGS[side]).alias("line"))
+    entry = F.struct(F.col("rank").alias("position"), entry_line(ENTRIES[side]).alias("line"))
+    lines = F.when(F.col("rank") == 1, F.array(heading, entry)).otherwise(F.array(entry))
+    return recommendations.select("request_id", F.inline(lines))
+
+
+def summary_lines(model: FactorModel, k: int = 5) -> DataFrame:
+    """Per ``side`` and ``id``, its ``k`` best partners as one ``line`` of records."""
+
+    def records(lists: DataFrame, side: str) -> DataFrame:
+        def record(match: Column) -> Column:
+            partner = "movie_id" if side == USER else "user_id"
+            return fill(RECORD, score=three_decimals(match["score"]), **{partner: match[partner]})
+
+        line = F.array_join(F.transform("matches", record), "")
+        return lists.select(F.col(f"{side}_id").alias("id"), line.alias("line"))
+
+    if model.users.isEmpty() or model.movies.isEmpty():
+        return model.vectors().select("side", "id", F.lit("").alias("line"))
+    return stack_sides(
+        records(top_movies(model.users, model.movies, k), USER),
+        records(top_users(model.users, model.movies, k), MOVIE),
+    )

@@ -1,0 +1,24 @@
+"""Putting given candidates in order."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import comparable
+from reelrank.model import FactorModel
+from reelrank.operators.evaluation import with_movie_mean
+from reelrank.operators.prediction import with_score
+from reelrank.operators.ranking import with_row_number
+from reelrank.operators.rating_log import PAIR
+
+
+def rerank(candidates: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """Rank each user's distinct candidate movies, all of them, from best to worst.
+
+    ``source`` says where a ``score`` is from: the ``model``, else the ``movie_mean`` of the ratings,
+    else ``none``, which goes last.
+    """
+    pairs = with_movie_mean(with_score(candidates.select(*PAIR).dropna().distinct(), model), ratings, "movie_mean")
+    source = F.when(F.isnotnull("score"), "model").when(F.isnotnull("movie_mean"), "movie_mean").otherwise("none")
+    scored = pairs.select(*PAIR, source.alias("source"), F.coalesce("score", "movie_mean").alias("score"))
+    ranked = with_row_number(scored, "rank", [comparable("score").desc_nulls_last(), "movie_id"], ["user_id"])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

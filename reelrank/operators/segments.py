@@ -1,0 +1,55 @@
+"""Taste segments: users clustered by their vectors."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.vectors import squared_distance
+from reelrank.model import FactorModel
+from reelrank.operators.joins import lookup
+from reelrank.operators.top_k import top_movies
+from reelrank.sources.scratch import materialize
+
+
+def taste_segments(model: FactorModel, segments: int = 8, seed: int = 42) -> DataFrame:
+    """Per user: their k-means ``segment``, their ``distance`` from its mean, and its ``top_movie_id``."""
+    users = model.users.withColumnRenamed("id", "user_id")
+    members = _with_segment(users, _find_centres(model, segments, seed), model.rank)
+    mean = F.array(*(F.avg(F.col("features")[i]) for i in range(model.rank)))
+    centres = materialize(members.groupBy(F.col("segment").cast("bigint").alias("id")).agg(mean.alias("features")))
+    favourites = top_movies(centres, model.movies, 1).selectExpr("user_id AS id", "matches[0].movie_id AS top_movie_id")
+    described = centres.join(favourites, "id", "left").selectExpr(
+        "int(id) AS segment", "features AS centre", "top_movie_id"
+    )
+    distance = F.sqrt(squared_distance("features", "centre", model.rank))
+    return lookup(members, materialize(described), "segment").select(
+        "user_id", "segment", distance.alias("distance"), "top_movie_id"
+    )
+
+
+def _find_centres(model: FactorModel, segments: int, seed: int) -> list[list[float]]:
+    """As many centres as asked for, each the nearest to some user, unless distinct vectors run out."""
+    # Copies of a vector count as one weighted point, so a crowd of them can't seed several centres.
+    points = materialize(model.users.groupBy("features").count())
+    few = points.limit(segments + 1).collect()
+    if len(few) <= segments:
+        return sorted(point.features for point in few) or [[0.0] * model.rank]
+    fitted = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3).fit(
+        points.withColumn("features", array_to_vector("features"))
+    )
+    centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    while True:
+        assigned = _with_segment(points, centres, model.rank)
+        used = assigned.groupBy("segment").agg(F.max(F.struct("gap", "features")).alias("farthest")).collect()
+        if len(used) == segments:
+            return centres
+        centres = [centres[row.segment] for row in sorted(used)] + [max(row.farthest for row in used).features]
+
+
+def _with_segment(vectors: DataFrame, centres: list[list[float]], rank: int) -> DataFrame:
+    """Add the place of the nearest centre as ``segment``, and the squared distance to it as ``gap``."""
+    literals = (f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
+    measured = vectors.withColumn("gaps", F.array(*(squared_distance("features", each, rank) for each in literals)))
+    segment = (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int")
+    return measured.withColumns({"segment": segment, "gap": F.array_min("gaps")}).drop("gaps")

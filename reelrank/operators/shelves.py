@@ -1,0 +1,88 @@
+"""Lists for every user that go beyond the plain top k."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import COMPARISON_SCALE
+from reelrank.model import FactorModel
+from reelrank.operators.arrays import column, exact_dots, numbers
+from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.sources.scratch import materialize
+
+
+def genre_shelves(model: FactorModel, genres: DataFrame, k: int = 3) -> DataFrame:
+    """Every user's ``k`` best movies of each ``genre``, given the ``genres`` per ``movie_id``."""
+    memberships = genres.select(F.col("movie_id").alias("id"), F.explode("genres").alias("genre"))
+    shelved = materialize(model.movies.join(memberships, "id"))
+    return ranked_rows(top_movies(model.users, shelved, k, shelf="genre"))
+
+
+def diversified(model: FactorModel, k: int = 10, candidates: int = 50) -> DataFrame:
+    """``k`` good movies per user that aren't all alike, by maximal marginal relevance.
+
+    From the user's best ``candidates``, the next pick is always the one with the highest score less
+    its highest cosine with an earlier pick. ``score`` is shown without that penalty.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _pick_diverse(batch, k)
+
+    lists = top_movies(model.users, model.movies, candidates, with_features=True)
+    return lists.mapInArrow(pick, "user_id bigint, rank int, movie_id bigint, score double")
+
+
+def shortlisted_top_movies(
+    model: FactorModel, k: int = 10, miss_rate: float = 0.02, first_panel: int = 500
+) -> DataFrame:
+    """Nearly every user's top ``k``, with true scores, looking only at a shortlist of movies.
+
+    Few movies are ever among anybody's best. The shortlist holds those in the exact lists of a panel
+    of users picked by hash. The share of the panel's places held by movies listed only once estimates
+    the share that other users will miss (Good and Turing); the panel grows until that is at most
+    ``miss_rate``. Its size thus depends on the movies and not on the number of users.
+    """
+    n_users, panel_size = model.users.count(), first_panel
+    while True:
+        panel = model.users.where(F.pmod(F.xxhash64("id"), F.lit(max(n_users, 1))) < panel_size)
+        places = top_movies(panel, model.movies, k).select(F.explode("matches.movie_id").alias("id"))
+        listed = materialize(places.groupBy("id").count())
+        missed = listed.agg(F.count_if(F.col("count") == 1) / F.sum("count")).first()[0]
+        if panel_size >= n_users or (missed is not None and missed <= miss_rate):
+            return ranked_rows(top_movies(model.users, model.movies.join(listed, "id", "semi"), k))
+        panel_size *= 4
+
+
+def _pick_diverse(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Pick for a whole batch of users at once; all their lists are equally long."""
+    matches, n_users = column(lists, "matches").flatten(), lists.num_rows
+    # Sorted by movie id, so that the first of equal candidates is the one with the lowest id.
+    by_id = np.argsort(matches.field("movie_id").to_numpy().reshape(n_users, -1), axis=1)
+    by_id += np.arange(n_users)[:, None] * by_id.shape[1]
+    movie_ids, scores = (matches.field(name).to_numpy()[by_id] for name in ("movie_id", "score"))
+    vectors = matches.field("features").flatten().to_numpy().reshape(len(matches), -1)[by_id]
+    lengths = np.sqrt(exact_dots(vectors, vectors))
+    directions = vectors / np.where(lengths > 0, lengths, 1)[..., None]
+
+    users = np.arange(n_users)
+    picks, open_scores, penalty = [], scores.copy(), 0.0
+    for _ in range(min(k, scores.shape[1])):
+        pick = np.argmax(np.rint((open_scores - penalty) * COMPARISON_SCALE), axis=1)
+        cosines = exact_dots(directions, directions[users, pick][:, None])
+        penalty = np.maximum(penalty, cosines) if picks else cosines
+        open_scores[users, pick] = -np.inf
+        picks.append(pick)
+    picked = users[:, None], np.column_stack(picks)
+    return pa.record_batch(
+        {
+            "user_id": np.repeat(numbers(lists, "user_id"), len(picks)),
+            "rank": np.tile(np.arange(1, len(picks) + 1, dtype=np.int32), n_users),
+            "movie_id": movie_ids[picked].ravel(),
+            "score": scores[picked].ravel(),
+        }
+    )

@@ -1,0 +1,112 @@
+"""Likeness within one side of the model: the cosine of two vectors."""
+
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import comparable
+from reelrank.functions.vectors import dot, squared_length
+from reelrank.model import FactorModel, rank_of
+from reelrank.operators.dense_ids import with_dense_id
+from reelrank.operators.joins import lookup
+from reelrank.operators.ranking import top_per_group
+from reelrank.operators.rating_log import PAIR, is_like
+from reelrank.operators.sweep import sweep_assigned
+from reelrank.operators.top_k import best_movies_kernel, ranked_rows, top_movies
+from reelrank.sources.scratch import materialize
+
+# Unit vectors that agree at this scale point the same way, for all that a cosine can tell.
+_DIRECTION_SCALE = 1e7
+_MIN_CELL_SIZE = 400
+
+
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Scale ``features`` to length 1. Zero vectors have no direction and are left out."""
+    measured = vectors.withColumn("length", F.sqrt(squared_length("features"))).where("length > 0")
+    return measured.withColumn("features", F.expr("transform(features, x -> x / length)")).drop("length")
+
+
+def similar_movies(movies: DataFrame, k: int = 10) -> DataFrame:
+    """Exactly the ``k`` other movies nearest to each: ``rank``, ``similar_movie_id``, ``similarity``."""
+    directions = unit_vectors(movies)
+    lists = _without_owner(top_movies(directions, directions, k + 1, rounded=True), k)
+    return ranked_rows(lists).toDF("movie_id", "rank", "similar_movie_id", "similarity")
+
+
+def similar_users(users: DataFrame, k: int = 10, probes: int = 4) -> DataFrame:
+    """Nearly the ``k`` other users nearest to each: ``rank``, ``similar_user_id``, ``similarity``.
+
+    Some users, picked by hash, become the centres of cells, so cells are small where users are dense.
+    Every user lives in the nearest cell and searches the nearest ``probes``. With about sqrt(n) cells
+    of as many users, the work grows as n * sqrt(n). Similarities are true cosines, never estimates.
+    """
+    direction = F.xxhash64(F.transform("features", lambda x: F.rint(x * _DIRECTION_SCALE).cast("bigint")))
+    users = materialize(unit_vectors(users).withColumn("direction", direction))
+    # Users who point the same way tie, so only their k + 1 lowest ids can be in anybody's list.
+    listable = materialize(top_per_group(users, ["direction"], ["id"], k + 1))
+    searched = _search_cells(listable.select("id", "features"), k + 1, probes)
+    lists = searched.unionByName(_lists_of_copies(users, listable, k))
+
+    keyed = F.transform("matches", lambda m: F.struct(-comparable(m["score"]), m.alias("match")))
+    in_order = lists.withColumn("matches", F.sort_array(keyed)["match"])
+    return ranked_rows(_without_owner(in_order, k)).toDF("user_id", "rank", "similar_user_id", "similarity")
+
+
+def explained_recommendations(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Every user's top ``k``, each with the most similar other movie that the user liked, if any."""
+    directions = unit_vectors(model.movies)
+    lists = top_movies(model.users, model.movies, k).select("user_id", F.col("matches.movie_id").alias("listed"))
+    lists = materialize(lists)
+    liked = ratings.where(is_like()).select(*PAIR).distinct().toDF("user_id", "because_movie_id")
+    liked = lookup(lookup(liked, lists, "user_id"), directions.toDF("because_movie_id", "liked"), "because_movie_id")
+    options = liked.select("user_id", "because_movie_id", "liked", F.explode("listed").alias("movie_id"))
+    options = lookup(options.where("movie_id != because_movie_id"), directions.toDF("movie_id", "own"), "movie_id")
+    similarity = dot("own", "liked", model.rank)
+    reason = F.struct(-comparable(similarity), "because_movie_id", similarity.alias("similarity"))
+    reasons = options.groupBy(*PAIR).agg(F.min(reason).alias("reason"))
+    places = lists.select("user_id", F.posexplode("listed").alias("place", "movie_id"))
+    return places.join(reasons, PAIR, "left").select(
+        "user_id", (F.col("place") + 1).alias("rank"), "movie_id", "reason.because_movie_id", "reason.similarity"
+    )
+
+
+def _without_owner(lists: DataFrame, k: int) -> DataFrame:
+    others = F.filter("matches", lambda match: match["movie_id"] != F.col("user_id"))
+    return lists.withColumn("matches", F.slice(others, 1, k))
+
+
+def _search_cells(users: DataFrame, k: int, probes: int) -> DataFrame:
+    """Per user, as unordered ``matches``, the ``k`` nearest residents of each of the nearest cells."""
+    spark = users.sparkSession
+    n_users = users.count()
+    n_cells = max(1, n_users // max(_MIN_CELL_SIZE, k, math.isqrt(n_users)))
+    picked = users.orderBy(F.xxhash64("id")).limit(n_cells)
+    centres = materialize(with_dense_id(picked).select(F.col("dense_id").cast("bigint").alias("id"), "features"))
+
+    def in_nearest(cells: DataFrame, count: int) -> DataFrame:
+        nearest = top_movies(users, cells, count).selectExpr("user_id AS id", "matches.movie_id AS cells")
+        return users.join(nearest, "id").selectExpr("id", "features", "explode(CAST(cells AS array<int>)) AS tile")
+
+    residents = materialize(in_nearest(centres, 1))
+    # Only cells that can fill a list are searched, so nobody ends up with a short one.
+    can_fill = residents.groupBy(F.col("tile").alias("id")).count().where(F.col("count") >= min(k, n_users))
+    visitors = in_nearest(materialize(centres.join(can_fill, "id", "semi")), probes)
+    tasks = min(n_cells, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    schema = "user_id bigint, matches array<struct<movie_id bigint, score double>>"
+    found = sweep_assigned(visitors, residents, partial(best_movies_kernel, k=k, rounded=True), schema, tasks)
+    return found.groupBy("user_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+
+
+def _lists_of_copies(users: DataFrame, listable: DataFrame, k: int) -> DataFrame:
+    """Lists for the rest of a crowd that points one way: its listable members, with no search at all."""
+    crowds = (
+        listable.groupBy("direction")
+        .agg(F.collect_list(F.struct("id", "features")).alias("members"), F.max("id").alias("last_id"))
+        .where(F.size("members") > k)
+    )
+    copies = lookup(users, materialize(crowds), "direction").where("id > last_id")
+    pairs = copies.select(F.col("id").alias("user_id"), F.col("features").alias("own"), F.inline("members"))
+    match = F.struct(F.col("id").alias("movie_id"), dot("own", "features", rank_of(users)).alias("score"))
+    return pairs.groupBy("user_id").agg(F.collect_list(match).alias("matches"))

@@ -1,0 +1,133 @@
+"""Visit the users-by-movies score matrix in pieces, without ever turning its cells into rows.
+
+A kernel gets some users and some movies and reduces their piece of the matrix inside the task.
+While the movies fit a broadcast, each piece spans all of them. Beyond that, both sides are hashed
+into blocks and each pair of blocks meets in one task, as a tile.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import TILE_VECTORS
+from reelrank.operators.arrays import column, unnest
+from reelrank.operators.joins import measure
+
+# Takes batches of users and a table of movies sorted by id. Neither a batch nor the table is empty.
+Kernel = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
+
+_MIN_CELLS_PER_TASK = 2_000_000
+_USERS_PER_BATCH = 10_000
+
+
+class Sweep(NamedTuple):
+    rows: DataFrame
+    spans_all_movies: bool
+
+
+def sweep(
+    users: DataFrame,
+    movies: DataFrame,
+    kernel: Kernel,
+    schema: str,
+    skip: DataFrame | None = None,
+    cells_per_task: int = 2_000_000_000,
+) -> Sweep:
+    """Run a kernel over every user and movie, both given as ``id`` and ``features``.
+
+    ``skip`` lists pairs of ``user_id`` and ``movie_id`` that the kernel should leave out; it finds
+    them with ``skipped_cells``. Tasks are sized by cells, since bytes say little about the work.
+    """
+    spark = users.sparkSession
+    user_size, movie_size = measure(users.select("id"), movies)
+    cells = user_size.rows * movie_size.rows
+    if cells == 0:
+        return Sweep(spark.createDataFrame([], schema), True)
+    if not movie_size.fits_broadcast:
+        user_blocks, movie_blocks = (
+            math.ceil(size.rows / TILE_VECTORS.of(spark)) for size in (user_size, movie_size)
+        )
+        user_blocks = max(user_blocks, spark.sparkContext.defaultParallelism // movie_blocks)
+        return Sweep(sweep_tiles(users, movies, kernel, schema, user_blocks, movie_blocks, skip), False)
+
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _MIN_CELLS_PER_TASK))
+    tasks = max(busy_cores, math.ceil(cells / cells_per_task))
+    if skip is not None:
+        # With unknown movies dropped first, a user's list is no longer than the broadcast table.
+        movie_ids = F.broadcast(movies.select(F.col("id").alias("movie_id")))
+        users = users.join(_skip_lists(skip.join(movie_ids, "movie_id", "semi")), "id", "left")
+    shared = spark.sparkContext.broadcast(movies.toArrow().sort_by("id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel((batch for batch in batches if batch.num_rows), shared.value)
+
+    return Sweep(users.repartition(tasks, "id").mapInArrow(run, schema), True)
+
+
+def sweep_tiles(
+    users: DataFrame,
+    movies: DataFrame,
+    kernel: Kernel,
+    schema: str,
+    user_blocks: int,
+    movie_blocks: int,
+    skip: DataFrame | None = None,
+) -> DataFrame:
+    """Run a kernel once for each tile of a ``user_blocks`` by ``movie_blocks`` grid."""
+    users = users.withColumn("user_block", _block("id", user_blocks))
+    users = users.withColumn("movie_block", _every_block(movie_blocks))
+    movies = movies.withColumn("movie_block", _block("id", movie_blocks))
+    movies = movies.withColumn("user_block", _every_block(user_blocks))
+    if skip is not None:
+        lists = _skip_lists(skip, _block("movie_id", movie_blocks).alias("movie_block"))
+        users = users.join(lists, ["id", "movie_block"], "left")
+    tile = F.col("user_block") * movie_blocks + F.col("movie_block")
+    users, movies = (side.withColumn("tile", tile).drop("user_block", "movie_block") for side in (users, movies))
+    return sweep_assigned(users, movies, kernel, schema, user_blocks * movie_blocks)
+
+
+def sweep_assigned(users: DataFrame, movies: DataFrame, kernel: Kernel, schema: str, tasks: int) -> DataFrame:
+    """Run a kernel on the users and movies that have the same int ``tile``, which must fit in memory."""
+    user_columns, movie_columns = users.drop("tile").columns, movies.drop("tile").columns
+    both = users.withColumn("is_user", F.lit(True)).unionByName(
+        movies.withColumn("is_user", F.lit(False)), allowMissingColumns=True
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        is_user = tile.column("is_user").to_numpy()
+        if is_user.any() and not is_user.all():
+            own_users = tile.filter(is_user).select(user_columns).combine_chunks()
+            own_movies = tile.filter(~is_user).select(movie_columns).sort_by("id")
+            yield from kernel(iter(own_users.to_batches(_USERS_PER_BATCH)), own_movies)
+
+    return both.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+
+
+def skipped_cells(users: pa.RecordBatch, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a kernel: the pairs to leave out, as places in ``users`` and in the sorted ``movie_ids``."""
+    if "skip" not in users.column_names:
+        return np.empty(0, np.intp), np.empty(0, np.intp)
+    user_rows, skipped = unnest(column(users, "skip"))
+    skipped = skipped.to_numpy()
+    movie_rows = np.minimum(np.searchsorted(movie_ids, skipped), len(movie_ids) - 1)
+    present = movie_ids[movie_rows] == skipped
+    return user_rows[present], movie_rows[present]
+
+
+def _skip_lists(skip: DataFrame, *more_keys: Column) -> DataFrame:
+    by_user = skip.groupBy(F.col("user_id").alias("id"), *more_keys)
+    return by_user.agg(F.collect_set("movie_id").alias("skip")).hint("merge")
+
+
+def _block(id_column: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

@@ -1,0 +1,77 @@
+"""Computations along the time axis. The streams apply them to just the part that a batch touches."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.operators.ranking import top_per_group, with_running_min
+from reelrank.operators.rating_log import PAIR
+
+SPAN_SCHEMA = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_ratings bigint, total double"
+
+
+def rating_spans(ratings: DataFrame, gap_minutes: int) -> DataFrame:
+    """Fold each user's timed ratings into one span per time slot, by ``SPAN_SCHEMA``.
+
+    A slot is as long as the gap, so its ratings are sure to share a session. However many ratings
+    a user sends, they leave no more rows than the calendar has slots.
+    """
+    slot = F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', rated_at) DIV {gap_minutes}")
+    spans = ratings.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("rated_at").alias("started_at"),
+        F.max("rated_at").alias("ended_at"),
+        F.count("*").alias("n_ratings"),
+        F.sum("rating").alias("total"),
+    )
+    return spans.drop("slot")
+
+
+def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Merge each user's spans that overlap or lie at most the gap apart into sessions."""
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_break = F.col("started_at") - F.expr(f"INTERVAL {gap_minutes} MINUTES") > reached
+    numbered = spans.withColumn("is_break", is_break).withColumn("session", F.count_if("is_break").over(in_order))
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("total").alias("total"),
+    )
+    return sessions.drop("session")
+
+
+def sliding_chart(visits: DataFrame, days: int, k: int) -> DataFrame:
+    """The ``k`` movies with most distinct users in each window of ``days`` days, one starting every day.
+
+    ``visits`` are rows of ``movie_id``, ``user_id`` and ``day``. A visit counts only for the windows
+    that its pair's previous visit doesn't reach. Distinct counts thus become plain sums, and rows are
+    copied to their windows only after the users have been summed away.
+    """
+    previous = F.lag("day").over(Window.partitionBy(*PAIR).orderBy("day"))
+    fresh = visits.withColumn("windows", F.least(F.datediff("day", previous), F.lit(days))).where("windows > 0")
+    starts = F.explode(F.sequence(F.date_sub("day", F.col("windows") - 1), "day"))
+    counts = (
+        fresh.groupBy("movie_id", "day", "windows")
+        .count()
+        .withColumn("window_start", starts)
+        .groupBy("window_start", "movie_id")
+        .agg(F.sum("count").alias("n_users"))
+    )
+    chart = top_per_group(counts, ["window_start"], [F.desc("n_users"), "movie_id"], k)
+    return chart.select("window_start", "rank", "movie_id", "n_users")
+
+
+def first_rating_after(offers: DataFrame, ratings: DataFrame, within_days: int) -> DataFrame:
+    """The offers that were taken up, with the pair's earliest rating from ``requested_at`` on.
+
+    Ties go to the higher rating. This is an as-of join: both inputs are put on one timeline and read
+    backwards, so a pair with many offers and many ratings costs their sum and not their product.
+    """
+    rated = ratings.select(
+        *PAIR, F.col("rated_at").alias("time"), F.struct("rated_at", (-F.col("rating")).alias("negated")).alias("event")
+    )
+    timeline = offers.withColumn("time", F.col("requested_at")).unionByName(rated, allowMissingColumns=True)
+    backwards = [F.desc("time"), F.asc_nulls_first("request_id")]
+    matched = with_running_min(timeline, "next", F.col("event"), backwards, PAIR)
+    taken_up = matched.where(f"next.rated_at - INTERVAL {within_days} DAYS <= requested_at")
+    return taken_up.select(*offers.columns, "next.rated_at", (-F.col("next.negated")).alias("rating"))

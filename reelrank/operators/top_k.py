@@ -1,0 +1,129 @@
+"""Exact top-k lists by dot product, in both directions.
+
+Users and movies are tables of ``id`` and ``features``. A result has one row per list, whose
+``matches`` hold the other side's ids and the scores: highest first, ties to the lower id. An owner
+without candidates has no row. ``skip`` lists pairs of ``user_id`` and ``movie_id`` that don't
+compete, and ``rounded`` compares scores at nine decimals.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import comparable
+from reelrank.model import USER, FactorModel
+from reelrank.operators.arrays import ids_and_vectors, nest, nest_rows, numbers
+from reelrank.operators.best_matches import Matches, best_matches, keep_best
+from reelrank.operators.ranking import top_per_group
+from reelrank.operators.sweep import skipped_cells, sweep
+
+
+def top_movies(
+    users: DataFrame,
+    movies: DataFrame,
+    k: int = 10,
+    skip: DataFrame | None = None,
+    rounded: bool = False,
+    shelf: str | None = None,
+    with_features: bool = False,
+) -> DataFrame:
+    """The best movies of every user: ``user_id`` and ``matches`` of ``movie_id`` and ``score``.
+
+    ``shelf`` names an int column of ``movies``; a user then gets one list for each of its values.
+    ``with_features`` adds the movie's ``features`` to every match.
+    """
+    _require_positive(k)
+    owner = ["user_id", shelf] if shelf else ["user_id"]
+    fields = "movie_id bigint, score double" + (", features array<double>" if with_features else "")
+    schema = f"user_id bigint, {f'{shelf} int, ' if shelf else ''}matches array<struct<{fields}>>"
+    kernel = partial(best_movies_kernel, k=k, rounded=rounded, shelf=shelf, with_features=with_features)
+    lists, are_final = sweep(users, movies, kernel, schema, skip)
+    return lists if are_final else _merge(lists, owner, "movie_id", k, rounded)
+
+
+def top_users(
+    users: DataFrame, movies: DataFrame, k: int = 10, skip: DataFrame | None = None, rounded: bool = False
+) -> DataFrame:
+    """The best users of every movie: ``movie_id`` and ``matches`` of ``user_id`` and ``score``."""
+    _require_positive(k)
+    schema = "movie_id bigint, matches array<struct<user_id bigint, score double>>"
+    kernel = partial(_best_users_kernel, k=k, rounded=rounded)
+    return _merge(sweep(users, movies, kernel, schema, skip).rows, ["movie_id"], "user_id", k, rounded)
+
+
+def top_matches(model: FactorModel, side: str, owners: DataFrame, k: int = 10) -> DataFrame:
+    """The lists of those users, or movies, whose ``id`` is in ``owners`` and in the model."""
+    chosen = model.side(side).join(owners.select("id").distinct(), "id", "semi")
+    return top_movies(chosen, model.movies, k) if side == USER else top_users(model.users, chosen, k)
+
+
+def ranked_rows(lists: DataFrame) -> DataFrame:
+    """One row per match: the list's other columns, ``rank`` from 1, and the match's fields."""
+    owner = lists.drop("matches").columns
+    matches = lists.select(*owner, F.posexplode("matches").alias("place", "match"))
+    return matches.select(*owner, (F.col("place") + 1).alias("rank"), "match.*")
+
+
+def best_movies_kernel(
+    users: Iterator[pa.RecordBatch],
+    movies: pa.Table,
+    k: int,
+    rounded: bool,
+    shelf: str | None = None,
+    with_features: bool = False,
+) -> Iterator[pa.RecordBatch]:
+    """List each user's best among the given movies."""
+    labels = numbers(movies, shelf) if shelf else np.zeros(movies.num_rows, np.int32)
+    shelves = {label: ids_and_vectors(movies.filter(labels == label)) for label in np.unique(labels)}
+    for batch in users:
+        user_ids, user_vectors = ids_and_vectors(batch)
+        for label, (movie_ids, movie_vectors) in shelves.items():
+            barred = skipped_cells(batch, movie_ids)
+            best = best_matches(user_vectors, movie_ids, movie_vectors, k, rounded, barred)
+            fields = {"movie_id": best.ids, "score": best.scores}
+            if with_features:
+                fields["features"] = nest_rows(movie_vectors[np.searchsorted(movie_ids, best.ids)])
+            owners, matches = _as_lists(user_ids, best, fields)
+            labelled = {shelf: np.full(len(owners), label)} if shelf else {}
+            yield pa.record_batch({"user_id": owners, **labelled, "matches": matches})
+
+
+def _best_users_kernel(
+    users: Iterator[pa.RecordBatch], movies: pa.Table, k: int, rounded: bool
+) -> Iterator[pa.RecordBatch]:
+    """List each movie's best among the users of one task, who pass by in batches."""
+    movie_ids, movie_vectors = ids_and_vectors(movies)
+    best = None
+    to_beat = np.full(len(movie_ids), -np.inf)
+    for batch in users:
+        barred = skipped_cells(batch, movie_ids)[::-1]
+        found = best_matches(movie_vectors, *ids_and_vectors(batch), k, rounded, barred, to_beat)
+        best = keep_best([best, found], k, rounded) if best else found
+        counts = np.bincount(best.rows, minlength=len(movie_ids))
+        to_beat[counts == k] = best.scores[np.cumsum(counts)[counts == k] - 1]
+    if best:
+        owners, matches = _as_lists(movie_ids, best, {"user_id": best.ids, "score": best.scores})
+        yield pa.record_batch({"movie_id": owners, "matches": matches})
+
+
+def _as_lists(owner_ids: np.ndarray, best: Matches, fields: dict) -> tuple[np.ndarray, pa.ListArray]:
+    counts = np.bincount(best.rows, minlength=len(owner_ids))
+    return owner_ids[counts > 0], nest(pa.record_batch(fields).to_struct_array(), counts[counts > 0])
+
+
+def _merge(partial_lists: DataFrame, owner: Sequence[str], match_id: str, k: int, rounded: bool) -> DataFrame:
+    """Reduce the lists that several tasks made for one owner to one."""
+    score = comparable("match.score") if rounded else F.col("match.score")
+    matches = partial_lists.select(*owner, F.explode("matches").alias("match"))
+    best = top_per_group(matches, owner, [score.desc(), f"match.{match_id}"], k)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "match")))
+    return best.groupBy(*owner).agg(in_order["match"].alias("matches"))
+
+
+def _require_positive(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"a list needs at least one place, not {k}")

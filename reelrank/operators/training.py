@@ -1,0 +1,136 @@
+"""Fitting a factor model to ratings by alternating least squares."""
+
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import BLOCK_ROWS, GROUP_ROWS
+from reelrank.model import FACTOR_SCHEMA, SIDES, FactorModel
+from reelrank.operators.alternating import first_iteration, starting_vectors
+from reelrank.operators.dense_ids import with_dense_id
+from reelrank.operators.joins import lookup
+from reelrank.operators.rating_log import PAIR, rating_cells, rating_counts
+from reelrank.sources.scratch import materialize
+
+# The starting vectors depend on the number of blocks, so it follows the data and never the cluster.
+_MIN_BLOCKS = 8
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How to train. ``reg`` is weighted by each vector's number of ratings.
+
+    With a ``confidence`` the stars are ignored: scores should approach 1 for rated pairs, which
+    weigh ``1 + confidence``, and 0 for all others, which weigh 1. Give each pair once then.
+    """
+
+    rank: int = 5
+    iterations: int = 20
+    reg: float = 0.1
+    seed: int = 42
+    confidence: float | None = None
+
+    def __post_init__(self):
+        if min(self.rank, self.iterations, self.reg, 1 if self.confidence is None else self.confidence) <= 0:
+            raise ValueError(f"rank, iterations, reg and confidence must be positive: {self}")
+
+
+PRODUCTION = Settings(rank=5, iterations=20, reg=0.1)
+EXPLORATION = Settings(rank=10, iterations=10, reg=0.01)
+
+
+def fit(ratings: DataFrame, settings: Settings = PRODUCTION) -> FactorModel:
+    """Fit one model. Each row of ``user_id``, ``movie_id`` and ``rating`` counts, repeats too."""
+    return TrainingSet(ratings).fit(settings)
+
+
+class TrainingSet:
+    """Ratings, measured and prepared once for any number of fits. They are read more than once.
+
+    Spark ML's ALS does the work, with ids beyond 32 bits renumbered for it. It holds all ratings of
+    a user or movie in one task, though. If one has too many for that, the step-by-step trainer takes
+    over, which splits them.
+    """
+
+    def __init__(self, ratings: DataFrame):
+        self.spark = ratings.sparkSession
+        self.counts = materialize(rating_counts(ratings))
+        too_wide = F.col("id").try_cast("int").isNull()
+        facts = self.counts.agg(
+            F.sum("n_ratings").alias("ends"),
+            F.max("n_ratings").alias("heaviest"),
+            *(F.max(too_wide & (F.col("side") == side)).alias(side) for side in SIDES),
+        ).first()
+        self.n_ratings = (facts.ends or 0) // len(SIDES)
+        self.has_hot_key = (facts.heaviest or 0) > GROUP_ROWS.of(self.spark)
+        self._rows = ratings.select(*PAIR, "rating")
+        self._numbers: dict[str, DataFrame] = {}
+        if self.has_hot_key:
+            self._rows = materialize(rating_cells(ratings))
+        else:
+            for side in SIDES:
+                if facts[side]:
+                    self._renumber(side)
+
+    def fit(self, settings: Settings = PRODUCTION) -> FactorModel:
+        """Train a model. Its tables are stored, so nothing that uses it ever trains again."""
+        if not self.n_ratings:
+            nothing = self.spark.createDataFrame([], FACTOR_SCHEMA)
+            return FactorModel(nothing, nothing, settings.rank)
+        model = self._fit_in_steps(settings) if self.has_hot_key else self._fit_with_spark_ml(settings)
+        return FactorModel(materialize(model.users), materialize(model.movies), settings.rank)
+
+    def fit_all(self, candidates: Sequence[Settings], at_once: int = 4) -> list[FactorModel]:
+        """Train several models, a few at a time, so that one's waits are another's work."""
+        with ThreadPoolExecutor(at_once) as pool:
+            fits = [pool.submit(inheritable_thread_target(self.spark)(self.fit), each) for each in candidates]
+        return [each.result() for each in fits]
+
+    def _renumber(self, side: str) -> None:
+        key = f"{side}_id"
+        ids = self.counts.where(F.col("side") == side).select("id")
+        self._numbers[side] = materialize(with_dense_id(ids))
+        numbered = lookup(self._rows, self._numbers[side].withColumnRenamed("id", key), key)
+        self._rows = numbered.drop(key).withColumnRenamed("dense_id", key)
+
+    def _fit_with_spark_ml(self, settings: Settings) -> FactorModel:
+        blocks = max(_MIN_BLOCKS, math.ceil(self.n_ratings / BLOCK_ROWS.of(self.spark)))
+        is_implicit = settings.confidence is not None
+        fitted = ALS(
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.reg,
+            seed=settings.seed,
+            implicitPrefs=is_implicit,
+            alpha=settings.confidence or 1.0,
+            userCol="user_id",
+            itemCol="movie_id",
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            checkpointInterval=5,
+        ).fit(self._rows.withColumn("rating", F.lit(1.0)) if is_implicit else self._rows)
+
+        def with_own_ids(factors: DataFrame, side: str) -> DataFrame:
+            if side in self._numbers:
+                factors = factors.withColumnRenamed("id", "dense_id").join(self._numbers[side], "dense_id")
+            return factors.select(F.col("id").cast("bigint"), F.col("features").cast("array<double>"))
+
+        return FactorModel(*map(with_own_ids, (fitted.userFactors, fitted.itemFactors), SIDES))
+
+    def _fit_in_steps(self, settings: Settings) -> FactorModel:
+        cells, reg, background = self._rows, settings.reg, 0.0
+        if settings.confidence is not None:
+            # Divided by the confidence, the implicit equations are the explicit ones plus a background.
+            background = 1 / settings.confidence
+            cells, reg = cells.withColumn("total", F.col("n") * (1 + background)), reg * background
+        users = materialize(starting_vectors(cells, settings.rank, seed=settings.seed))
+        trainer = first_iteration(cells, users, settings.rank, reg, background)
+        for _ in range(settings.iterations - 1):
+            trainer.step()
+        return trainer.model()
