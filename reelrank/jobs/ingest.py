@@ -24,7 +24,8 @@ from reelrank.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-# Sketches of 2^13 registers: about 1% standard error, in at most a few kilobytes.
+# A theta sketch keeps the 2^13 lowest user hashes: exact up to there, then about 1% standard error.
+# Unlike HyperLogLog's, its estimate doesn't depend on the order in which rows arrive.
 _SKETCH_BITS = 13
 
 
@@ -77,9 +78,9 @@ def merge_delivery(spark: SparkSession, files_path: str, table: UpsertTable) ->
 
 
 def write_monthly_raters(ratings: DataFrame, path: str) -> DataFrame:
-    """Store, per movie and month of timed ratings, their number and a HyperLogLog sketch of the raters."""
+    """Store, per movie and month of timed ratings, their number and a sketch of the raters."""
     summaries = ratings.groupBy("movie_id", month_of("rated_at").alias("month")).agg(
-        F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("raters")
+        F.count("*").alias("n_ratings"), F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("raters")
     )
     return write_table(summaries, path)
 
@@ -88,7 +89,7 @@ def estimate_raters(summaries: DataFrame) -> DataFrame:
     """Distinct raters per movie and ``period``, a month or ``all``, from the monthly summaries alone."""
     month = F.format_string("%04d-%02d", F.year("month"), F.month("month"))
     overall = summaries.groupBy("movie_id", F.lit("all").alias("period")).agg(
-        F.sum("n_ratings").alias("n_ratings"), F.hll_union_agg("raters").alias("raters")
+        F.sum("n_ratings").alias("n_ratings"), F.theta_union_agg("raters", _SKETCH_BITS).alias("raters")
     )
     periods = summaries.withColumn("period", month).drop("month").unionByName(overall)
-    return periods.select("movie_id", "period", "n_ratings", F.hll_sketch_estimate("raters").alias("approx_users"))
+    return periods.select("movie_id", "period", "n_ratings", F.theta_sketch_estimate("raters").alias("approx_users"))

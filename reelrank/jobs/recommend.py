@@ -22,9 +22,10 @@ from reelrank.sources.text import write_lines
 log = logging.getLogger(__name__)
 
 
-def single_request(spark: SparkSession, recommend_type: str, input_id: int | str) -> DataFrame:
-    schema = "request_id bigint, recommend_type string, input_id string"
-    return spark.createDataFrame([(0, recommend_type, str(input_id))], schema)
+def single_request(spark: SparkSession, side: str, input_id: int) -> DataFrame:
+    """A table of one request, about a user or a movie."""
+    arguments = {"recommend_type": F.lit(REQUEST_TYPES[side]), "input_id": F.lit(str(input_id))}
+    return spark.range(0, 1, numPartitions=1).toDF("request_id").withColumns(arguments)
 
 
 class Recommender:
@@ -80,7 +81,7 @@ class Recommender:
 
     def _serve(self, asked: int | DataFrame, side: str) -> DataFrame:
         if not isinstance(asked, DataFrame):
-            asked = single_request(self.titles.sparkSession, REQUEST_TYPES[side], asked)
+            asked = single_request(self.titles.sparkSession, side, asked)
         self._check(asked.where(F.col("recommend_type") == REQUEST_TYPES[side]))
         return self._titled_lists(asked, side)
 

@@ -41,4 +41,5 @@ class RatingMatrix:
         """Add to cells that came from ``with_movies`` the sum of ``value`` over the user's cells."""
         if self._is_narrow:
             return cells.withColumn(name, F.sum(value).over(Window.partitionBy("user_id")))
-        return self._join_users(cells, materialize(cells.groupBy("user_id").agg(F.sum(value).alias(name))))
+        totals = materialize(cells.groupBy("user_id").agg(F.sum(value).alias(name)))
+        return self._join_users(cells.drop(name), totals)

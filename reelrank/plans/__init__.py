@@ -4,3 +4,23 @@ They wire the folder's tables to the operators and jobs. A job that reads files
 exported as files, and whatever it stores goes to scratch space. Where SQL can state a result, a
 ``*_SQL`` constant beside the query does so for DuckDB, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
