@@ -14,8 +14,8 @@ from reelrank.jobs.explore import LENIENT, STANDARD, Probes, explore
 from reelrank.jobs.recommend import Recommender, single_request, train_and_recommend
 from reelrank.jobs.train import train
 from reelrank.model import MOVIE, USER
-from reelrank.operators.requests import REQUEST_TYPES
-from reelrank.operators.training import EXPLORATION, PRODUCTION, Settings
+from reelrank.operators.scoring.requests import REQUEST_TYPES
+from reelrank.operators.training.fitting import EXPLORATION, PRODUCTION, Settings
 from reelrank.plans import find_queries
 from reelrank.session import build_session
 from reelrank.sources.files import write_table

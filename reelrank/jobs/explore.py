@@ -11,11 +11,11 @@ from reelrank.functions.numbers import three_decimals
 from reelrank.functions.vectors import dot
 from reelrank.jobs.inputs import TitleRule, load_catalogue, load_rating_files
 from reelrank.model import MOVIE, USER, FactorModel, stack_sides
-from reelrank.operators.catalogue import joined_titles, last_titles
-from reelrank.operators.ranking import top_per_group
-from reelrank.operators.rating_lines import Parser, parse_first_three, parse_four_fields
-from reelrank.operators.reports import DEMO_ENTRY, NOTEBOOK_ENTRY, RECORD
-from reelrank.operators.training import EXPLORATION, Settings, TrainingSet
+from reelrank.operators.parsing.catalogue import joined_titles, last_titles
+from reelrank.operators.parsing.rating_lines import Parser, parse_first_three, parse_four_fields
+from reelrank.operators.scale.ranking import top_per_group
+from reelrank.operators.scoring.reports import DEMO_ENTRY, NOTEBOOK_ENTRY, RECORD
+from reelrank.operators.training.fitting import EXPLORATION, Settings, TrainingSet
 from reelrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import month_of, parse_unix_seconds
-from reelrank.operators.rating_lines import parse_four_fields
-from reelrank.operators.rating_log import (
+from reelrank.operators.parsing.rating_lines import parse_four_fields
+from reelrank.operators.ratings.log import (
     CURRENT_RATING_SCHEMA,
     PAIR,
     VALID,

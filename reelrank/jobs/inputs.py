@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalogue import joined_titles, parse_catalogue
-from reelrank.operators.ranking import with_row_number
-from reelrank.operators.rating_lines import Parser, good_ratings, is_ok, parse_four_fields
-from reelrank.operators.reports import RECORD
+from reelrank.operators.parsing.catalogue import joined_titles, parse_catalogue
+from reelrank.operators.parsing.rating_lines import Parser, good_ratings, is_ok, parse_four_fields
+from reelrank.operators.scale.ranking import with_row_number
+from reelrank.operators.scoring.reports import RECORD
 from reelrank.sources.files import list_names
 from reelrank.sources.scratch import materialize
 from reelrank.sources.text import read_lines, write_lines

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelrank.jobs.inputs import load_catalogue
 from reelrank.jobs.train import train
 from reelrank.model import MOVIE, SIDES, USER, FactorModel
-from reelrank.operators.catalogue import with_titles
-from reelrank.operators.rating_lines import require_status
-from reelrank.operators.reports import report_lines
-from reelrank.operators.requests import REQUEST_TYPES, SERVED, requested_lists, route
-from reelrank.operators.top_k import ranked_rows, top_movies
-from reelrank.operators.training import PRODUCTION, Settings
+from reelrank.operators.parsing.catalogue import with_titles
+from reelrank.operators.parsing.rating_lines import require_status
+from reelrank.operators.scoring.reports import report_lines
+from reelrank.operators.scoring.requests import REQUEST_TYPES, SERVED, requested_lists, route
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
+from reelrank.operators.training.fitting import PRODUCTION, Settings
 from reelrank.sources.files import exists, require_absent, write_table
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.scratch import materialize

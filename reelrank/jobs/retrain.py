@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from reelrank.errors import ReelrankError
 from reelrank.functions.times import midnight
 from reelrank.model import FACTOR_SCHEMA, USER, FactorModel
-from reelrank.operators.alternating import first_iteration, starting_vectors
-from reelrank.operators.cold_start import fold_in
-from reelrank.operators.evaluation import compare_models, count_where, is_held_out, rmse_of, tally, with_movie_mean
-from reelrank.operators.prediction import with_scores
-from reelrank.operators.rating_log import PAIR, rating_cells
-from reelrank.operators.training import PRODUCTION, Settings, TrainingSet, fit
+from reelrank.operators.ratings.log import PAIR, rating_cells
+from reelrank.operators.scoring.cold_start import fold_in
+from reelrank.operators.scoring.prediction import with_scores
+from reelrank.operators.training.alternating import first_iteration, starting_vectors
+from reelrank.operators.training.evaluation import (
+    compare_models,
+    count_where,
+    is_held_out,
+    rmse_of,
+    tally,
+    with_movie_mean,
+)
+from reelrank.operators.training.fitting import PRODUCTION, Settings, TrainingSet, fit
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.files import exists, read_note, require_absent, staged, write_note
 from reelrank.sources.model_folder import save_model

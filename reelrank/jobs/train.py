@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs.inputs import RatingFiles, load_rating_files
-from reelrank.operators.training import PRODUCTION, Settings, TrainingSet
+from reelrank.operators.training.fitting import PRODUCTION, Settings, TrainingSet
 from reelrank.sources.files import require_absent
 from reelrank.sources.model_folder import save_model
 from reelrank.sources.scratch import checkpoints_in

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import parse_decimal, parse_integer
 from reelrank.functions.times import parse_release_date
-from reelrank.operators.joins import lookup
-from reelrank.operators.rating_lines import OK, is_ok, require_status
+from reelrank.operators.parsing.rating_lines import OK, is_ok, require_status
+from reelrank.operators.scale.joins import lookup
 
 GENRES = 19
 _ID, _TITLE, _RELEASE_DATE, _URL, _FIRST_GENRE = 0, 1, 2, 4, 5

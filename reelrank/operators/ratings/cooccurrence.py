@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import BLOCK_ROWS
-from reelrank.operators.arrays import column, numbers
+from reelrank.operators.scale.arrays import column, numbers
 
 _PARTNER = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
 _MIN_CELLS_PER_TASK = 20_000

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
-from reelrank.operators.ranking import Order, with_row_number
-from reelrank.operators.rating_log import both_sides
+from reelrank.operators.ratings.log import both_sides
+from reelrank.operators.scale.ranking import Order, with_row_number
 
 
 def with_dense_id(ids: DataFrame, order_by: Order = ("id",), group: Sequence[str] = ()) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import MOVIE, USER, stack_sides
-from reelrank.operators.joins import lookup
-from reelrank.operators.rating_log import PAIR
-from reelrank.operators.rating_matrix import RatingMatrix
+from reelrank.operators.ratings.log import PAIR
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.rating_matrix import RatingMatrix
 from reelrank.sources.scratch import materialize
 
 

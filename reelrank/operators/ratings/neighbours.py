@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import COMPARISON_SCALE, comparable
-from reelrank.operators.cooccurrence import Partners, common_raters
-from reelrank.operators.joins import fits_broadcast, lookup
-from reelrank.operators.ranking import top_per_group
-from reelrank.operators.rating_log import PAIR, votes
+from reelrank.operators.ratings.cooccurrence import Partners, common_raters
+from reelrank.operators.ratings.log import PAIR, votes
+from reelrank.operators.scale.joins import fits_broadcast, lookup
+from reelrank.operators.scale.ranking import top_per_group
 from reelrank.sources.scratch import materialize
 
 _HASH_RANGE = 1 << 53

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import comparable
 from reelrank.functions.times import month_of
 from reelrank.model import MOVIE, USER
-from reelrank.operators.catalogue import parse_catalogue
-from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import top_per_group, with_row_number, with_running_sum
-from reelrank.operators.rating_lines import parse_four_fields
-from reelrank.operators.rating_log import HIGHEST_RATING, LOWEST_RATING, PAIR, both_sides, votes
+from reelrank.operators.parsing.catalogue import parse_catalogue
+from reelrank.operators.parsing.rating_lines import parse_four_fields
+from reelrank.operators.ratings.log import HIGHEST_RATING, LOWEST_RATING, PAIR, both_sides, votes
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.ranking import top_per_group, with_row_number, with_running_sum
 from reelrank.sources.scratch import materialize
 
 

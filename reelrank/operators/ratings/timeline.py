@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.ranking import top_per_group, with_running_min
-from reelrank.operators.rating_log import PAIR
+from reelrank.operators.ratings.log import PAIR
+from reelrank.operators.scale.ranking import top_per_group, with_running_min
 
 SPAN_SCHEMA = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_ratings bigint, total double"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import SaltedJoin, fits_broadcast
+from reelrank.operators.scale.joins import SaltedJoin, fits_broadcast
 from reelrank.sources.scratch import materialize
 
 

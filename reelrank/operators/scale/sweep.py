@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import TILE_VECTORS
-from reelrank.operators.arrays import column, unnest
-from reelrank.operators.joins import measure
+from reelrank.operators.scale.arrays import column, unnest
+from reelrank.operators.scale.joins import measure
 
 # Takes batches of users and a table of movies sorted by id. Neither a batch nor the table is empty.
 Kernel = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]

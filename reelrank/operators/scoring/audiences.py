@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import TILE_VECTORS
 from reelrank.model import FactorModel
-from reelrank.operators.arrays import exact_dots, ids_and_vectors, nest_rows
-from reelrank.operators.joins import measure
-from reelrank.operators.ranking import top_per_group, with_running_sum
-from reelrank.operators.sweep import sweep_tiles
-from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.operators.scale.arrays import exact_dots, ids_and_vectors, nest_rows
+from reelrank.operators.scale.joins import measure
+from reelrank.operators.scale.ranking import top_per_group, with_running_sum
+from reelrank.operators.scale.sweep import sweep_tiles
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 from reelrank.sources.scratch import materialize
 
 _SORTED_CELLS_PER_TASK = 500_000_000

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from reelrank.functions.numbers import COMPARISON_SCALE
-from reelrank.operators.arrays import exact_dots
+from reelrank.operators.scale.arrays import exact_dots
 
 # Scores computed at a time; few enough to stay in the processor's cache.
 _CELLS_AT_ONCE = 1 << 17

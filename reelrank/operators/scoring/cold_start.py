@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model import MOVIE, USER, FactorModel, other_side
-from reelrank.operators.catalogue import GENRES
-from reelrank.operators.joins import lookup
-from reelrank.operators.least_squares import solve_side
-from reelrank.operators.rating_log import PAIR, is_like, rating_cells
-from reelrank.operators.similarity import unit_vectors
-from reelrank.operators.top_k import ranked_rows, top_movies, top_users
-from reelrank.operators.training import PRODUCTION
+from reelrank.model import MOVIE, FactorModel, other_side
+from reelrank.operators.parsing.catalogue import GENRES
+from reelrank.operators.ratings.log import PAIR, is_like, rating_cells
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scoring.similarity import unit_vectors
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies, top_users
+from reelrank.operators.training.fitting import PRODUCTION
+from reelrank.operators.training.least_squares import solve_side
 from reelrank.sources.scratch import materialize
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.model import SIDES, FactorModel
-from reelrank.operators.arrays import exact_dots, ids_and_vectors
-from reelrank.operators.joins import lookup
-from reelrank.operators.rating_lines import OK, require_status
-from reelrank.operators.sweep import skipped_cells, sweep
+from reelrank.operators.parsing.rating_lines import OK, require_status
+from reelrank.operators.scale.arrays import exact_dots, ids_and_vectors
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sweep import skipped_cells, sweep
 from reelrank.sources.scratch import materialize
 
 CELL_SCHEMA = "user_id bigint, movie_id bigint, score double"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import three_decimals
 from reelrank.functions.templates import fill
 from reelrank.model import MOVIE, USER, FactorModel, stack_sides
-from reelrank.operators.top_k import top_movies, top_users
+from reelrank.operators.scoring.top_k import top_movies, top_users
 
 # The wording of the printed reports.
 HEADINGS = {

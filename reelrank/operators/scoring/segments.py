@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import squared_distance
 from reelrank.model import FactorModel
-from reelrank.operators.joins import lookup
-from reelrank.operators.top_k import top_movies
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scoring.top_k import top_movies
 from reelrank.sources.scratch import materialize
 
 

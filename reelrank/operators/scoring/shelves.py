@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import COMPARISON_SCALE
 from reelrank.model import FactorModel
-from reelrank.operators.arrays import column, exact_dots, numbers
-from reelrank.operators.top_k import ranked_rows, top_movies
+from reelrank.operators.scale.arrays import column, exact_dots, numbers
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 from reelrank.sources.scratch import materialize
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import comparable
 from reelrank.functions.vectors import dot, squared_length
 from reelrank.model import FactorModel, rank_of
-from reelrank.operators.dense_ids import with_dense_id
-from reelrank.operators.joins import lookup
-from reelrank.operators.ranking import top_per_group
-from reelrank.operators.rating_log import PAIR, is_like
-from reelrank.operators.sweep import sweep_assigned
-from reelrank.operators.top_k import best_movies_kernel, ranked_rows, top_movies
+from reelrank.operators.ratings.dense_ids import with_dense_id
+from reelrank.operators.ratings.log import PAIR, is_like
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.ranking import top_per_group
+from reelrank.operators.scale.sweep import sweep_assigned
+from reelrank.operators.scoring.top_k import best_movies_kernel, ranked_rows, top_movies
 from reelrank.sources.scratch import materialize
 
 # Unit vectors that agree at this scale point the same way, for all that a cosine can tell.

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import comparable
 from reelrank.model import USER, FactorModel
-from reelrank.operators.arrays import ids_and_vectors, nest, nest_rows, numbers
-from reelrank.operators.best_matches import Matches, best_matches, keep_best
-from reelrank.operators.ranking import top_per_group
-from reelrank.operators.sweep import skipped_cells, sweep
+from reelrank.operators.scale.arrays import ids_and_vectors, nest, nest_rows, numbers
+from reelrank.operators.scale.ranking import top_per_group
+from reelrank.operators.scale.sweep import skipped_cells, sweep
+from reelrank.operators.scoring.best_matches import Matches, best_matches, keep_best
 
 
 def top_movies(

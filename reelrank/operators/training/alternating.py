@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import BLOCK_ROWS
 from reelrank.model import MOVIE, USER, FactorModel
-from reelrank.operators.arrays import column, ids_and_vectors, numbers, unnest
-from reelrank.operators.joins import measure
-from reelrank.operators.least_squares import (
+from reelrank.operators.scale.arrays import column, ids_and_vectors, numbers, unnest
+from reelrank.operators.scale.joins import measure
+from reelrank.operators.training.least_squares import (
     SOLUTION_SCHEMA,
     solution_batch,
     solve,

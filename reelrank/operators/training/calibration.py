@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.times import midnight
 from reelrank.model import FactorModel
-from reelrank.operators.prediction import with_score
-from reelrank.operators.rating_log import PAIR, is_like
+from reelrank.operators.ratings.log import PAIR, is_like
+from reelrank.operators.scoring.prediction import with_score
 from reelrank.sources.scratch import materialize
 
 _BIN_WIDTH = 0.01

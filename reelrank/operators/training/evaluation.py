@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.times import midnight
 from reelrank.functions.vectors import is_zero, squared_length
 from reelrank.model import MOVIE, USER, FactorModel, stack_sides
-from reelrank.operators.alternating import first_iteration, starting_vectors
-from reelrank.operators.catalogue import with_titles
-from reelrank.operators.joins import lookup
-from reelrank.operators.prediction import with_score, with_scores
-from reelrank.operators.rating_log import PAIR, is_like, rating_cells, rating_counts
-from reelrank.operators.top_k import ranked_rows, top_movies
-from reelrank.operators.training import Settings, fit
+from reelrank.operators.parsing.catalogue import with_titles
+from reelrank.operators.ratings.log import PAIR, is_like, rating_cells, rating_counts
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scoring.prediction import with_score, with_scores
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
+from reelrank.operators.training.alternating import first_iteration, starting_vectors
+from reelrank.operators.training.fitting import Settings, fit
 from reelrank.sources.scratch import materialize
 
 _HOLDOUT_FOLDS = 5

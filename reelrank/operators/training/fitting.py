@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import BLOCK_ROWS, GROUP_ROWS
 from reelrank.model import FACTOR_SCHEMA, SIDES, FactorModel
-from reelrank.operators.alternating import first_iteration, starting_vectors
-from reelrank.operators.dense_ids import with_dense_id
-from reelrank.operators.joins import lookup
-from reelrank.operators.rating_log import PAIR, rating_cells, rating_counts
+from reelrank.operators.ratings.dense_ids import with_dense_id
+from reelrank.operators.ratings.log import PAIR, rating_cells, rating_counts
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.training.alternating import first_iteration, starting_vectors
 from reelrank.sources.scratch import materialize
 
 # The starting vectors depend on the number of blocks, so it follows the data and never the cluster.

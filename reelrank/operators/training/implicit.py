@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import midnight
-from reelrank.operators.rating_log import PAIR
-from reelrank.operators.top_k import ranked_rows, top_movies
-from reelrank.operators.training import Settings, fit
+from reelrank.operators.ratings.log import PAIR
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
+from reelrank.operators.training.fitting import Settings, fit
 from reelrank.sources.scratch import materialize
 
 IMPLICIT = Settings(rank=5, iterations=10, reg=0.05, confidence=5.0)

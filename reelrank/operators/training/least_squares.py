@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import other_side
-from reelrank.operators.arrays import nest_rows, numbers
-from reelrank.operators.joins import lookup
+from reelrank.operators.scale.arrays import nest_rows, numbers
+from reelrank.operators.scale.joins import lookup
 
 # ``explained`` is by how much the vector lowers its share of the loss, compared with a zero vector.
 SOLUTION_SCHEMA = "id bigint, n_ratings bigint, features array<double>, explained double"

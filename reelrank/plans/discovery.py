@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import audiences, segments, shelves, similarity
-from reelrank.operators.catalogue import movie_genres
-from reelrank.operators.rating_log import valid_ratings
+from reelrank.operators.parsing.catalogue import movie_genres
+from reelrank.operators.ratings.log import valid_ratings
+from reelrank.operators.scoring import audiences, segments, shelves, similarity
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 

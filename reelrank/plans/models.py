@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.jobs.retrain import challenge, train_resumably, tune
-from reelrank.operators.baseline import fit_biases
-from reelrank.operators.dense_ids import id_index
-from reelrank.operators.evaluation import loss_curve
-from reelrank.operators.implicit import watch_next
-from reelrank.operators.rating_log import rating_counts, timed_ratings, valid_ratings
-from reelrank.operators.training import EXPLORATION
+from reelrank.operators.ratings.dense_ids import id_index
+from reelrank.operators.ratings.log import rating_counts, timed_ratings, valid_ratings
+from reelrank.operators.training.baseline import fit_biases
+from reelrank.operators.training.evaluation import loss_curve
+from reelrank.operators.training.fitting import EXPLORATION
+from reelrank.operators.training.implicit import watch_next
 from reelrank.sources.files import write_table
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.scratch import scratch_path

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.graph import components, core
-from reelrank.operators.neighbours import audience_overlap, nearest_neighbours, recommend_from_neighbours
-from reelrank.operators.rating_log import valid_ratings
+from reelrank.operators.ratings.graph import components, core
+from reelrank.operators.ratings.log import valid_ratings
+from reelrank.operators.ratings.neighbours import audience_overlap, nearest_neighbours, recommend_from_neighbours
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 

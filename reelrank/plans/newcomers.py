@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs.publish import PublishedLists
 from reelrank.jobs.retrain import extend_with_new_users
-from reelrank.operators import cold_start
-from reelrank.operators.catalogue import movie_genres
-from reelrank.operators.rating_log import valid_ratings
+from reelrank.operators.parsing.catalogue import movie_genres
+from reelrank.operators.ratings.log import valid_ratings
+from reelrank.operators.scoring import cold_start
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.scratch import scratch_path
 from reelrank.sources.tables import Tables

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.jobs.explore import LENIENT, STANDARD, explore
 from reelrank.jobs.recommend import Recommender, train_and_recommend
 from reelrank.jobs.train import train
-from reelrank.operators.requests import route
+from reelrank.operators.scoring.requests import route
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.scratch import scratch_path

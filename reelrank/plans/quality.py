@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import evaluation
-from reelrank.operators.audiences import exposure
-from reelrank.operators.calibration import like_probabilities
-from reelrank.operators.catalogue import joined_titles
-from reelrank.operators.rating_log import timed_ratings, valid_ratings
-from reelrank.operators.training import PRODUCTION
+from reelrank.operators.parsing.catalogue import joined_titles
+from reelrank.operators.ratings.log import timed_ratings, valid_ratings
+from reelrank.operators.scoring.audiences import exposure
+from reelrank.operators.training import evaluation
+from reelrank.operators.training.calibration import like_probabilities
+from reelrank.operators.training.fitting import PRODUCTION
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 

@@ -9,9 +9,9 @@ from reelrank.jobs.ingest import (
     validate_log,
     write_monthly_raters,
 )
-from reelrank.operators.catalogue import joined_titles, with_titles
-from reelrank.operators.rating_log import PAIR, current_ratings, timed_ratings, valid_ratings
-from reelrank.operators.statistics import bursts, matrix_growth, movie_chart, user_profiles
+from reelrank.operators.parsing.catalogue import joined_titles, with_titles
+from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings, valid_ratings
+from reelrank.operators.ratings.statistics import bursts, matrix_growth, movie_chart, user_profiles
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.scratch import scratch_path
 from reelrank.sources.tables import Tables

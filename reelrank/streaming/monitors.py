@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
-from reelrank.operators.evaluation import count_where, tally
-from reelrank.operators.joins import lookup
-from reelrank.operators.prediction import with_score
-from reelrank.operators.rating_log import PAIR, is_late, timed_ratings, valid_ratings
-from reelrank.operators.timeline import SPAN_SCHEMA, merge_spans, rating_spans, sliding_chart
+from reelrank.operators.ratings.log import PAIR, is_late, timed_ratings, valid_ratings
+from reelrank.operators.ratings.timeline import SPAN_SCHEMA, merge_spans, rating_spans, sliding_chart
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scoring.prediction import with_score
+from reelrank.operators.training.evaluation import count_where, tally
 from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.scratch import materialize
 from reelrank.streaming.job import StreamJob

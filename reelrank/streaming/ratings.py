@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs.ingest import current_ratings_table
 from reelrank.model import USER, rank_of
-from reelrank.operators.joins import lookup
-from reelrank.operators.least_squares import solve_side
-from reelrank.operators.rating_lines import OK, is_ok, parse_four_fields
-from reelrank.operators.rating_log import PAIR, current_ratings, timed_ratings
-from reelrank.operators.training import PRODUCTION
+from reelrank.operators.parsing.rating_lines import OK, is_ok, parse_four_fields
+from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.training.fitting import PRODUCTION
+from reelrank.operators.training.least_squares import solve_side
 from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.scratch import materialize
 from reelrank.streaming.job import StreamJob, drain

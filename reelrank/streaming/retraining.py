@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.model import SIDES, FactorModel
-from reelrank.operators.alternating import first_iteration, starting_vectors
-from reelrank.operators.rating_log import PAIR, rating_cells, valid_ratings
-from reelrank.operators.training import PRODUCTION
+from reelrank.operators.ratings.log import PAIR, rating_cells, valid_ratings
+from reelrank.operators.training.alternating import first_iteration, starting_vectors
+from reelrank.operators.training.fitting import PRODUCTION
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.model_registry import ModelRegistry
 from reelrank.sources.scratch import materialize

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.model import USER, FactorModel
-from reelrank.operators.joins import lookup
-from reelrank.operators.rating_log import CURRENT_RATING_SCHEMA, PAIR, timed_ratings
-from reelrank.operators.requests import ANSWER_SCHEMA, answer, requests_about
-from reelrank.operators.timeline import first_rating_after
-from reelrank.operators.top_k import ranked_rows, top_matches
+from reelrank.operators.ratings.log import CURRENT_RATING_SCHEMA, PAIR, timed_ratings
+from reelrank.operators.ratings.timeline import first_rating_after
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scoring.requests import ANSWER_SCHEMA, answer, requests_about
+from reelrank.operators.scoring.top_k import ranked_rows, top_matches
 from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.model_registry import ModelRegistry
 from reelrank.sources.scratch import materialize

@@ -7,10 +7,10 @@ import pytest
 from reelrank import limits
 from reelrank.jobs.ingest import estimate_raters, write_monthly_raters
 from reelrank.model import FactorModel
-from reelrank.operators.audiences import score_quantiles
-from reelrank.operators.neighbours import audience_overlap
-from reelrank.operators.shelves import shortlisted_top_movies
-from reelrank.operators.similarity import similar_users
+from reelrank.operators.ratings.neighbours import audience_overlap
+from reelrank.operators.scoring.audiences import score_quantiles
+from reelrank.operators.scoring.shelves import shortlisted_top_movies
+from reelrank.operators.scoring.similarity import similar_users
 from reelrank.plans import discovery, neighbourhood, rating_log
 from tests.support import read_valid_ratings, read_vectors, spark_settings, vectors_frame
 

@@ -1,6 +1,6 @@
 import pandas as pd
 
-from reelrank.operators.graph import components, core
+from reelrank.operators.ratings.graph import components, core
 from reelrank.plans.neighbourhood import rating_graph_components, well_supported_core
 from tests import brute_force
 from tests.support import read_valid_ratings, rows_of

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs.retrain import challenge, tune
 from reelrank.model import FactorModel
-from reelrank.operators.calibration import fit_calibration
-from reelrank.operators.evaluation import holdout_predictions, is_held_out
-from reelrank.operators.rating_log import timed_ratings, valid_ratings
-from reelrank.operators.segments import taste_segments
-from reelrank.operators.training import Settings
+from reelrank.operators.ratings.log import timed_ratings, valid_ratings
+from reelrank.operators.scoring.segments import taste_segments
+from reelrank.operators.training.calibration import fit_calibration
+from reelrank.operators.training.evaluation import holdout_predictions, is_held_out
+from reelrank.operators.training.fitting import Settings
 from reelrank.plans import discovery, models, quality
 from reelrank.sources.model_folder import load_model, read_metadata
 from reelrank.sources.model_registry import ModelRegistry

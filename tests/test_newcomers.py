@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 from reelrank.jobs.publish import PublishedLists
 from reelrank.jobs.retrain import extend_with_new_users
-from reelrank.operators.rating_log import valid_ratings
+from reelrank.operators.ratings.log import valid_ratings
 from reelrank.plans import newcomers
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.tables import Tables

@@ -7,10 +7,10 @@ import pytest
 from reelrank.errors import BadInputError
 from reelrank.functions.numbers import three_decimals
 from reelrank.model import FactorModel
-from reelrank.operators.catalogue import joined_titles, last_titles, movie_genres, parse_catalogue
-from reelrank.operators.prediction import predict
-from reelrank.operators.rating_lines import parse_first_three, parse_four_fields
-from reelrank.operators.requests import route
+from reelrank.operators.parsing.catalogue import joined_titles, last_titles, movie_genres, parse_catalogue
+from reelrank.operators.parsing.rating_lines import parse_first_three, parse_four_fields
+from reelrank.operators.scoring.prediction import predict
+from reelrank.operators.scoring.requests import route
 from tests.support import lines_frame, rows_of, vectors_frame
 
 GOOD = (1, 2, 3.0)

@@ -8,7 +8,7 @@ from reelrank.errors import BadInputError
 from reelrank.jobs import recommend
 from reelrank.jobs.recommend import Recommender, train_and_recommend
 from reelrank.model import FactorModel
-from reelrank.operators.training import Settings
+from reelrank.operators.training.fitting import Settings
 from reelrank.plans import files, programs, sql_parts
 from reelrank.sources.model_folder import load_model, save_model
 from reelrank.sources.tables import Tables

@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank import limits
-from reelrank.operators.joins import lookup, measure
-from reelrank.operators.ranking import with_row_number, with_running_min, with_running_sum
+from reelrank.operators.scale.joins import lookup, measure
+from reelrank.operators.scale.ranking import with_row_number, with_running_min, with_running_sum
 from tests.support import rows_of, spark_settings
 
 

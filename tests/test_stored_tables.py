@@ -7,7 +7,7 @@ import pandas as pd
 from reelrank.jobs.ingest import current_ratings_table, merge_delivery, validate_log
 from reelrank.jobs.publish import complete_matrix
 from reelrank.model import FactorModel
-from reelrank.operators.rating_log import CURRENT_RATING_SCHEMA
+from reelrank.operators.ratings.log import CURRENT_RATING_SCHEMA
 from reelrank.sources import files
 from reelrank.sources.tables import Tables
 from tests.support import read_table, read_valid_ratings, rows_of, stopped_at, vectors_frame

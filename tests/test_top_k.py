@@ -3,8 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.operators.best_matches import best_matches
-from reelrank.operators.top_k import ranked_rows, top_movies, top_users
+from reelrank.operators.scoring.best_matches import best_matches
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies, top_users
 from reelrank.plans.discovery import diversified_top_movies
 from reelrank.sources.tables import Tables
 from tests import brute_force

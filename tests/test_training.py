@@ -6,10 +6,10 @@ import pytest
 from reelrank import limits
 from reelrank.errors import ReelrankError
 from reelrank.jobs.retrain import train_resumably
-from reelrank.operators.baseline import fit_biases
-from reelrank.operators.evaluation import loss_curve
-from reelrank.operators.rating_log import valid_ratings
-from reelrank.operators.training import Settings, TrainingSet, fit
+from reelrank.operators.ratings.log import valid_ratings
+from reelrank.operators.training.baseline import fit_biases
+from reelrank.operators.training.evaluation import loss_curve
+from reelrank.operators.training.fitting import Settings, TrainingSet, fit
 from reelrank.plans import models
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.model_folder import load_model
