@@ -30,9 +30,27 @@ def parse_decimal(text: Column, type_suffix: bool = False) -> Column:
 
 def comparable(score: Column | str) -> Column:
     """A sort key under which scores that agree to nine decimals tie."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) * COMPARISON_SCALE)
+    return F.rint(_as_column(score) * COMPARISON_SCALE)
+
+
+def ordered_pair(first: Column, second: Column) -> Column:
+    """One decimal that sorts like a pair of whole numbers; the first may have up to 18 digits.
+
+    Spark aggregates by a decimal in a hash table, where a struct would make it sort all rows.
+    """
+    return first.cast("bigint").cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + second
+
+
+def hash_fraction(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that is spread evenly, yet the same for equal values in every run."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53
 
 
 def three_decimals(score: Column | str) -> Column:
     """A score as text: three decimals, halves away from zero, and no sign on zero."""
-    return F.format_string("%.3f", F.round(score, 3))
+    value = _as_column(score)
+    return F.coalesce(value.try_cast("decimal(38, 3)").cast("string"), F.format_string("%.3f", value))
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

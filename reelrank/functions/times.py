@@ -10,6 +10,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 
 def midnight(day: date) -> Column:
+    """The start of a day as a literal, which Parquet scans can filter by."""
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 

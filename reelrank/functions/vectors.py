@@ -13,12 +13,16 @@ def dot(left: str, right: str, rank: int) -> Column:
 
 
 def squared_distance(left: str, right: str, rank: int) -> Column:
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(rank)))
+    """Squared Euclidean distance, spelled out like the dot product."""
+    gaps = (f"({left}[{i}] - {right}[{i}])" for i in range(rank))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
 def squared_length(vector: str) -> Column:
+    """The sum of the squared elements, for a vector of any length."""
     return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
 
 
 def is_zero(vector: str) -> Column:
+    """Whether all elements are zero."""
     return F.expr(f"array_min({vector}) = 0 AND array_max({vector}) = 0")

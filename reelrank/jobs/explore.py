@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.errors import BadInputError
 from reelrank.functions.numbers import three_decimals
 from reelrank.functions.vectors import dot
@@ -69,10 +70,13 @@ def explore(
     strict: bool = False,
 ) -> Exploration:
     """Run the whole flow without saving anything. ``strict`` fails on a bad line or an untitled top movie."""
-    files = load_rating_files(spark, data_path, rules.parser, strict)
-    catalogue = load_catalogue(spark, catalogue_path, rules.titles, strict)
+    files, catalogue = side_by_side(
+        spark,
+        lambda: load_rating_files(spark, data_path, rules.parser, strict),
+        lambda: load_catalogue(spark, catalogue_path, rules.titles, strict),
+    )
     training_set = TrainingSet(files.ratings)
-    scored = _score_against_probes(training_set.fit(settings), catalogue.titles, rules, probes)
+    scored = _score_against_probes(training_set.fit(settings), catalogue.titles.frame, rules, probes)
     ranks = top_per_group(scored.where(F.isnotnull("score")), ["side"], [F.desc("score"), "id"], probes.k)
     table = materialize(
         scored.join(training_set.counts, ["side", "id"])
@@ -94,8 +98,7 @@ def explore(
 
 def _score_against_probes(model: FactorModel, titles: DataFrame, rules: Rules, probes: Probes) -> DataFrame:
     def against(vectors: DataFrame, others: DataFrame, probe_id: int) -> DataFrame:
-        probe = others.where(F.col("id") == probe_id).first()
-        with_probe = vectors.withColumn("probe", F.lit(probe and probe.features).cast("array<double>"))
+        with_probe = vectors.withColumn("probe", others.where(F.col("id") == probe_id).select("features").scalar())
         return with_probe.withColumn("score", dot("features", "probe", model.rank)).drop("probe")
 
     users = against(model.users, model.movies, probes.movie_id).withColumn("title", F.lit(None).cast("string"))

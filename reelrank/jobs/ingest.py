@@ -17,6 +17,7 @@ from reelrank.operators.ratings.log import (
     is_valid,
     verdict,
 )
+from reelrank.operators.scale.sizes import store
 from reelrank.sources.batch_table import UpsertTable
 from reelrank.sources.files import require_absent, write_table
 from reelrank.sources.scratch import materialize
@@ -50,8 +51,8 @@ def validate_log(rating_log: DataFrame, table_path: str, quarantine_path: str) -
 
 
 def current_ratings_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of each user's current rating of each movie."""
-    return UpsertTable(spark, path, CURRENT_RATING_SCHEMA, PAIR)
+    """The table of each user's current rating of each movie: the one given last, whenever it was stored."""
+    return UpsertTable(spark, path, CURRENT_RATING_SCHEMA, PAIR, latest_by=["rated_at", "rating"])
 
 
 def merge_delivery(spark: SparkSession, files_path: str, table: UpsertTable) -> Merge:
@@ -69,10 +70,11 @@ def merge_delivery(spark: SparkSession, files_path: str, table: UpsertTable) ->
     incoming = current_ratings(materialize(lines.where(is_usable).select(*PAIR, "rating", "rated_at")))
     stored = table.read().select(*PAIR, F.col("rated_at").alias("stored_at"))
     action = F.when(F.isnull("stored_at"), "inserted").when(F.col("rated_at") > F.col("stored_at"), "updated")
-    changes = incoming.join(stored, PAIR, "left").withColumn("action", action).drop("stored_at")
-    merge = Merge(**seen.get, changes=materialize(changes.where(F.isnotnull("action"))))
-    if not merge.changes.isEmpty():
-        table.upsert(merge.changes)
+    compared = incoming.join(stored, PAIR, "left").withColumn("action", action).drop("stored_at")
+    changes = store(compared.where(F.isnotnull("action")))
+    if changes.rows:
+        table.upsert(changes.frame)
+    merge = Merge(**seen.get, changes=changes.frame)
     log.info("%s: %d lines, %d unusable", files_path, merge.n_lines, merge.n_unusable)
     return merge
 

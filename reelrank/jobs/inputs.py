@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.parsing.catalogue import joined_titles, parse_catalogue
-from reelrank.operators.parsing.rating_lines import Parser, good_ratings, is_ok, parse_four_fields
+from reelrank.operators.parsing.rating_lines import Parser, good_ratings, parse_four_fields
+from reelrank.operators.parsing.status import is_ok
 from reelrank.operators.scale.ranking import with_row_number
+from reelrank.operators.scale.sizes import Measured, store
 from reelrank.operators.scoring.reports import RECORD
 from reelrank.sources.files import list_names
 from reelrank.sources.scratch import materialize
@@ -36,7 +38,7 @@ class Catalogue:
     """A catalogue's ``lines``, and its stored ``titles`` with one row per ``movie_id``."""
 
     lines: DataFrame
-    titles: DataFrame
+    titles: Measured
     n_lines: int
     n_bad: int
 
@@ -78,8 +80,8 @@ def load_catalogue(
 ) -> Catalogue:
     """Read titles from a catalogue file. Bad lines are skipped and counted, or fail the job if ``strict``."""
     lines = read_lines(spark, path, encoding)
-    titles = materialize(rule(lines, strict))
-    n_lines, n_good = lines.agg(F.count("*")).select("*", titles.agg(F.sum("n_lines")).scalar()).first()
+    titles = store(rule(lines, strict))
+    n_lines, n_good = lines.agg(F.count("*")).select("*", titles.frame.agg(F.sum("n_lines")).scalar()).first()
     catalogue = Catalogue(lines, titles, n_lines, n_lines - (n_good or 0))
     log.info("%s: %d lines, %d skipped", path, catalogue.n_lines, catalogue.n_bad)
     return catalogue

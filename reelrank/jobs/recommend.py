@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.jobs.inputs import load_catalogue
 from reelrank.jobs.train import train
 from reelrank.model import MOVIE, SIDES, USER, FactorModel
 from reelrank.operators.parsing.catalogue import with_titles
-from reelrank.operators.parsing.rating_lines import require_status
+from reelrank.operators.parsing.status import require_status
+from reelrank.operators.scale.sizes import Table
 from reelrank.operators.scoring.reports import report_lines
 from reelrank.operators.scoring.requests import REQUEST_TYPES, SERVED, requested_lists, route
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies
@@ -35,7 +37,7 @@ class Recommender:
     Those that can't be served give no rows, or fail the job if ``strict``.
     """
 
-    def __init__(self, model: FactorModel, titles: DataFrame, k: int = 10, strict: bool = False):
+    def __init__(self, model: FactorModel, titles: Table, k: int = 10, strict: bool = False):
         self.model = model
         self.titles = titles
         self.k = k
@@ -52,8 +54,12 @@ class Recommender:
         encoding: str = "UTF-8",
     ) -> "Recommender":
         """Load a model folder and a catalogue file. ``strict`` also refuses bad catalogue lines."""
-        model = load_model(spark, model_path)
-        return cls(model, load_catalogue(spark, catalogue_path, strict=strict, encoding=encoding).titles, k, strict)
+        model, catalogue = side_by_side(
+            spark,
+            lambda: load_model(spark, model_path),
+            lambda: load_catalogue(spark, catalogue_path, strict=strict, encoding=encoding),
+        )
+        return cls(model, catalogue.titles, k, strict)
 
     def movies_for(self, users: int | DataFrame) -> DataFrame:
         """The best movies for one user id, or for each ``--U`` request of a table."""
@@ -64,6 +70,7 @@ class Recommender:
         return self._serve(movies, MOVIE).select("request_id", "rank", "movie_id", "title", "user_id", "score")
 
     def movies_for_everyone(self) -> DataFrame:
+        """The best movies of every user in the model."""
         places = ranked_rows(top_movies(self.model.users, self.model.movies, self.k))
         return with_titles(places, self.titles).select("user_id", "rank", "movie_id", "title", "score")
 
@@ -81,7 +88,7 @@ class Recommender:
 
     def _serve(self, asked: int | DataFrame, side: str) -> DataFrame:
         if not isinstance(asked, DataFrame):
-            asked = single_request(self.titles.sparkSession, side, asked)
+            asked = single_request(self.model.users.sparkSession, side, asked)
         self._check(asked.where(F.col("recommend_type") == REQUEST_TYPES[side]))
         return self._titled_lists(asked, side)
 

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from reelrank.errors import ReelrankError
 from reelrank.functions.times import midnight
 from reelrank.model import FACTOR_SCHEMA, USER, FactorModel
-from reelrank.operators.ratings.log import PAIR, rating_cells
+from reelrank.operators.ratings.log import PAIR, rating_cells, with_movie_mean
+from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.cold_start import fold_in
 from reelrank.operators.scoring.prediction import with_scores
-from reelrank.operators.training.alternating import first_iteration, starting_vectors
-from reelrank.operators.training.evaluation import (
-    compare_models,
-    count_where,
-    is_held_out,
-    rmse_of,
-    tally,
-    with_movie_mean,
-)
+from reelrank.operators.training.alternating import Alternation
+from reelrank.operators.training.evaluation import compare_models, is_held_out, rmse_of
 from reelrank.operators.training.fitting import PRODUCTION, Settings, TrainingSet, fit
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.files import exists, read_note, require_absent, staged, write_note
@@ -56,18 +50,18 @@ def train_resumably(
     """
     spark = ratings.sparkSession
     require_absent(spark, model_path)
-    cells = materialize(rating_cells(ratings))
-    _claim_state_folder(cells, settings, state_path)
+    data = Alternation(store(rating_cells(ratings)))
+    _claim_state_folder(data.cells, settings, state_path)
     states = BatchTable(spark, f"{state_path}/users", FACTOR_SCHEMA)
     done = max((kept for kept in states.batches() if kept < settings.iterations), default=0)
     if not done:
-        states.append(starting_vectors(cells, settings.rank, known_users), 0)
-    trainer = first_iteration(cells, states.read_batches([done]), settings.rank, settings.reg)
+        states.append(data.starting_users(settings.rank, known_users), 0)
+    state = data.from_users(states.read_batches([done]), settings.objective)
     for finished in range(done + 1, settings.iterations):
         if finished % keep_every == 0:
-            states.append(trainer.users(), finished)
-        trainer.step()
-    save_model(trainer.model(), model_path, settings=asdict(settings))
+            states.append(state.model().users, finished)
+        state = state.next()
+    save_model(state.model(), model_path, settings=asdict(settings))
 
 
 def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_GRID) -> DataFrame:
@@ -79,15 +73,15 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_
     require_absent(ratings.sparkSession, model_path)
     training = ratings.where(~is_held_out())
     models = {f"model_{place}": model for place, model in enumerate(TrainingSet(training).fit_all(grid))}
-    scored = with_scores(with_movie_mean(tally(ratings), training, "baseline"), models)
+    scored = with_scores(with_movie_mean(ratings.select(*PAIR, "rating"), training, "baseline"), models)
     is_scored = is_held_out() & F.isnotnull("model_0")
     rows = (
         F.struct(
             F.lit(place).alias("place"),
             F.lit(settings.rank).alias("model_rank"),
             F.lit(float(settings.reg)).alias("reg_lambda"),
-            count_where(~is_held_out()).alias("n_train"),
-            count_where(is_scored).alias("n_scored"),
+            F.count_if(~is_held_out()).alias("n_train"),
+            F.count_if(is_scored).alias("n_scored"),
             rmse_of(F.when(is_scored, F.col("baseline"))).alias("baseline_rmse"),
             rmse_of(F.when(~is_held_out(), F.col(name))).alias("train_rmse"),
             rmse_of(F.when(is_scored, F.col(name))).alias("holdout_rmse"),
@@ -100,7 +94,9 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_
     return report.withColumn("is_best", F.col("place") == best).drop("place")
 
 
-def challenge(registry: ModelRegistry, ratings: DataFrame, test_from: date, settings: Settings = PRODUCTION) -> DataFrame:
+def challenge(
+    registry: ModelRegistry, ratings: DataFrame, test_from: date, settings: Settings = PRODUCTION
+) -> DataFrame:
     """Train a ``new`` model on the timed ratings before a day, and promote it if it beats the ``saved`` one.
 
     Both are judged on the later ratings that both can score. The new model is registered either way;

@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A Spark setting and the value that holds where it is unset."""
+
     key: str
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

@@ -9,6 +9,7 @@ FACTOR_SCHEMA = "id bigint, features array<double>"
 
 
 def other_side(side: str) -> str:
+    """Movies for users, and users for movies."""
     return {USER: MOVIE, MOVIE: USER}[side]
 
 
@@ -41,6 +42,7 @@ class FactorModel:
         return self._rank
 
     def side(self, side: str) -> DataFrame:
+        """The users' or the movies' table."""
         return {USER: self.users, MOVIE: self.movies}[side]
 
     def ids(self, side: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import parse_decimal, parse_integer
 from reelrank.functions.times import parse_release_date
-from reelrank.operators.parsing.rating_lines import OK, is_ok, require_status
+from reelrank.operators.parsing.status import OK, is_ok, require_status
 from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sizes import Table
 
 GENRES = 19
 _ID, _TITLE, _RELEASE_DATE, _URL, _FIRST_GENRE = 0, 1, 2, 4, 5
@@ -72,9 +73,9 @@ def movie_genres(lines: DataFrame) -> DataFrame:
     return flagged.dropna().groupBy("movie_id").agg(F.sort_array(F.collect_set("genre")).alias("genres"))
 
 
-def with_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+def with_titles(rows: DataFrame, titles: Table) -> DataFrame:
     """Add the ``title`` of each row's ``movie_id``; it is empty for a movie without one."""
-    titled = lookup(rows, titles.select("movie_id", "title"), "movie_id", "left")
+    titled = lookup(rows, titles, "movie_id", "left")
     return titled.select(*rows.columns, F.coalesce("title", F.lit("")).alias("title"))
 
 

@@ -11,10 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.errors import BadInputError
 from reelrank.functions.numbers import parse_decimal, parse_integer
-
-OK = "ok"
+from reelrank.operators.parsing.status import OK, is_ok, require_status
 
 Parser = Callable[[DataFrame, bool], DataFrame]
 
@@ -45,21 +43,11 @@ def parse_first_three(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def is_ok() -> Column:
-    return F.col("status") == OK
-
-
 def good_ratings(parsed: DataFrame) -> DataFrame:
+    """The ids and the rating of every line that parsed."""
     return parsed.where(is_ok()).select("user_id", "movie_id", "rating")
 
 
-def require_status(rows: DataFrame, what: str, expected: str = OK) -> None:
-    """Strict mode: fail now, naming an offender, if any row has another ``status``."""
-    offender = rows.where(F.col("status") != expected).first()
-    if offender:
-        raise BadInputError(f"bad {what} ({offender.status}): {offender.asDict(recursive=True)}")
-
-
 def _parse(
     split: DataFrame, has_fields: Column, user_id: Column, movie_id: Column, rating: Column, strict: bool
 ) -> DataFrame:

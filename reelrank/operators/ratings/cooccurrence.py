@@ -7,7 +7,10 @@ is spread over all shards, and a user who rated thousands of movies adds arithme
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import BLOCK_ROWS
-from reelrank.operators.scale.arrays import column, numbers
+from reelrank.operators.scale.arrays import numbers
+from reelrank.operators.scale.blocks import Block, pack, unpack
+from reelrank.operators.scale.sizes import task_count
 
-_PARTNER = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
+_ENTRY = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
+_PAIR_SCHEMA = "movie_id bigint, n_raters bigint, rank int, other_id bigint, n_common bigint, product double"
 _MIN_CELLS_PER_TASK = 20_000
-_BYTES_PER_BATCH = 8 << 20
+_ENTRIES_PER_BATCH = 100_000
 
 
 class Partners(NamedTuple):
@@ -32,104 +38,109 @@ class Partners(NamedTuple):
     product: np.ndarray
 
 
-def common_raters(cells: DataFrame, choose: Callable[[Partners], np.ndarray]) -> DataFrame:
-    """Pairs of ``movie_id`` and ``other_id`` from stored cells of ``user_id``, ``movie_id``, ``weight``.
+Choice = Callable[[Partners], np.ndarray]
+
+
+def common_raters(cells: DataFrame, n_cells: int, choose: Choice) -> DataFrame:
+    """Pairs of ``movie_id`` and ``other_id`` from at most ``n_cells`` of ``user_id``, ``movie_id``, ``weight``.
 
     ``n_common`` counts the users who have both movies, ``product`` sums the products of their two
     weights, and ``n_raters`` counts the users of ``movie_id``. ``choose`` runs in the tasks and
     returns the places of the partners to keep; ``rank`` numbers them in that order.
     """
     spark = cells.sparkSession
-    n_cells = cells.count()
     shards = max(1, math.ceil(n_cells / BLOCK_ROWS.of(spark)))
     # With fewer shards than cores, several tasks share a shard, each for its own stripe of movies.
-    stripes = max(1, min(spark.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK) // shards)
-    first_task = (F.pmod(F.xxhash64("user_id"), F.lit(shards)) * stripes).cast("int")
-    copies = cells.select(
-        "user_id", "movie_id", "weight", F.explode(F.sequence(first_task, first_task + stripes - 1)).alias("task")
-    )
-    in_stripe = F.pmod(F.xxhash64("movie_id"), F.lit(stripes)) == F.col("task") % stripes
+    stripes = task_count(spark, n_cells, _MIN_CELLS_PER_TASK, BLOCK_ROWS.of(spark)) // shards
+    blocks = pack(cells, ["weight"], shards * stripes).withColumn("task", F.spark_partition_id())
+    if stripes > 1:
+        first = F.col("task") - F.col("task") % stripes
+        copies = blocks.withColumn("task", F.explode(F.sequence(first, first + stripes - 1)))
+        blocks = copies.repartitionById(shards * stripes, "task")
+    rows = blocks.mapInArrow(partial(_multiply_shard, stripes=stripes), "movie_id bigint, entries binary")
+    by_movie = rows.repartition("movie_id").sortWithinPartitions("movie_id")
+    return by_movie.mapInArrow(partial(_chosen_pairs, choose=choose), _PAIR_SCHEMA)
+
+
+def _multiply_shard(batches: Iterator[pa.RecordBatch], stripes: int) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        stripe = slice(batches[0].column("task")[0].as_py() % stripes, None, stripes)
+        for movie_ids, rows in _in_batches(_partial_rows(list(unpack(batches)), stripe)):
+            yield pa.record_batch({"movie_id": movie_ids, "entries": [row.tobytes() for row in rows]})
+
+
+def _partial_rows(shard: list[Block], stripe: slice) -> Iterator[tuple[int, np.ndarray]]:
+    """For each movie in a stripe of the shard's movies, its sums with all movies over the shard's users."""
+    movie_ids = np.unique(np.concatenate([block.movie_ids for block in shard]))
+    movies = np.concatenate([np.searchsorted(movie_ids, block.movie_ids)[block.movies] for block in shard])
+    weights = np.concatenate([block.values[0] for block in shard])
+    degrees = np.concatenate([np.bincount(block.users) for block in shard])
+    users, user_ends = np.repeat(np.arange(len(degrees)), degrees), np.cumsum(degrees)
+    cells_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(np.bincount(movies))[:-1])
+    for movie_id, cells in zip(movie_ids[stripe], cells_by_movie[stripe]):
+        raters = users[cells]
+        lengths = degrees[raters]
+        their_cells = np.repeat(user_ends[raters] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        products = weights[their_cells] * np.repeat(weights[cells], lengths)
+        yield movie_id, _sparse_row(movie_ids, movies[their_cells], None, products)
+
+
+def _chosen_pairs(batches: Iterator[pa.RecordBatch], choose: Choice) -> Iterator[pa.RecordBatch]:
+    for movie_ids, n_raters, rows in _in_batches(_chosen_rows(batches, choose)):
+        lengths, entries = [len(row) for row in rows], np.concatenate(rows)
+        yield pa.record_batch(
+            {
+                "movie_id": np.repeat(movie_ids, lengths),
+                "n_raters": np.repeat(n_raters, lengths),
+                "rank": np.concatenate([np.arange(1, length + 1, dtype=np.int32) for length in lengths]),
+                "other_id": entries["id"],
+                "n_common": entries["n_common"],
+                "product": entries["product"],
+            }
+        )
+
+
+def _chosen_rows(batches: Iterator[pa.RecordBatch], choose: Choice) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each movie, its raters and its chosen entries, from sorted partial rows. One running sum is held at a time."""
     partial_rows = (
-        copies.withColumn("in_stripe", in_stripe)
-        .repartitionById(shards * stripes, "task")
-        .mapInArrow(_multiply_shard, "movie_id bigint, partners binary")
+        (movie_id, np.frombuffer(entries.as_buffer(), _ENTRY))
+        for batch in batches
+        for movie_id, entries in zip(numbers(batch, "movie_id"), batch.column("entries"))
     )
+    for movie_id, parts in groupby(partial_rows, itemgetter(0)):
+        row = reduce(_add_rows, map(itemgetter(1), parts))
+        own = np.searchsorted(row["id"], movie_id)
+        n_raters, others = row["n_common"][own], np.delete(row, own)
+        yield movie_id, n_raters, others[choose(Partners(n_raters, *(others[field] for field in _ENTRY.names)))]
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for movie_id, row in _add_up_rows(batches):
-            is_own = row["id"] == movie_id
-            n_raters, others = row["n_common"][is_own][0], row[~is_own]
-            chosen = others[choose(Partners(n_raters, others["id"], others["n_common"], others["product"]))]
-            if len(chosen):
-                yield pa.record_batch(
-                    {
-                        "movie_id": np.full(len(chosen), movie_id),
-                        "n_raters": np.full(len(chosen), n_raters),
-                        "rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
-                        "other_id": chosen["id"],
-                        "n_common": chosen["n_common"],
-                        "product": chosen["product"],
-                    }
-                )
-
-    schema = "movie_id bigint, n_raters bigint, rank int, other_id bigint, n_common bigint, product double"
-    return partial_rows.repartition("movie_id").sortWithinPartitions("movie_id").mapInArrow(finish, schema)
-
-
-def _multiply_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each movie of the task's stripe, its sums with all movies over the shard's users."""
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.Table.from_batches(batches).sort_by("user_id")
-    _, starts, users, degrees = np.unique(
-        numbers(shard, "user_id"), return_index=True, return_inverse=True, return_counts=True
-    )
-    movie_ids, movies = np.unique(numbers(shard, "movie_id"), return_inverse=True)
-    weights = numbers(shard, "weight")
-    own = np.flatnonzero(shard.column("in_stripe").to_numpy())
-    own = own[np.argsort(movies[own], kind="stable")]
-    own_movies, bounds = np.unique(movies[own], return_index=True)
-
-    rows, size = {}, 0
-    for movie, cells in zip(own_movies, np.split(own, bounds[1:])):
-        lengths = degrees[users[cells]]
-        ends = np.cumsum(lengths)
-        their_cells = np.repeat(starts[users[cells]] - ends + lengths, lengths) + np.arange(ends[-1])
-        products = weights[their_cells] * np.repeat(weights[cells], lengths)
-        row = _sparse_row(movie_ids, movies[their_cells], None, products)
-        rows[movie_ids[movie]] = row.tobytes()
-        size += row.nbytes
-        if size >= _BYTES_PER_BATCH or movie == own_movies[-1]:
-            yield pa.record_batch({"movie_id": list(rows), "partners": list(rows.values())})
-            rows, size = {}, 0
-
-
-def _add_up_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each movie's complete row, from partial rows sorted by movie. One running sum is held at a time."""
-    current, total = None, None
-    for batch in batches:
-        for movie_id, partners in zip(numbers(batch, "movie_id"), column(batch, "partners")):
-            row = np.frombuffer(partners.as_buffer(), _PARTNER)
-            if movie_id == current:
-                both = np.concatenate((total, row))
-                total = _sparse_row(*np.unique(both["id"], return_inverse=True), both["n_common"], both["product"])
-                continue
-            if current is not None:
-                yield current, total
-            current, total = movie_id, row
-    if current is not None:
-        yield current, total
+
+def _add_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    both = np.concatenate((left, right))
+    return _sparse_row(*np.unique(both["id"], return_inverse=True), both["n_common"], both["product"])
 
 
 def _sparse_row(ids: np.ndarray, places: np.ndarray, counts: np.ndarray | None, products: np.ndarray) -> np.ndarray:
     """Sum counts (1 each if None) and products by their place in ``ids``."""
+    # For a rare movie in a large catalogue, sorting its few places beats a pass over all ids.
     if len(places) * 16 < len(ids):
         used, places = np.unique(places, return_inverse=True)
         ids = ids[used]
     n_common = np.bincount(places, counts, len(ids))
     present = np.flatnonzero(n_common)
-    row = np.empty(len(present), _PARTNER)
+    row = np.empty(len(present), _ENTRY)
     row["id"], row["n_common"] = ids[present], n_common[present]
     row["product"] = np.bincount(places, products, len(ids))[present]
     return row
+
+
+def _in_batches(records: Iterable[tuple]) -> Iterator[list[list]]:
+    """Gather records that end in a sparse row until they hold enough entries, and give them field by field."""
+    batch, n_entries = [], 0
+    for record in records:
+        batch.append(record)
+        n_entries += 1 + len(record[-1])
+        if n_entries >= _ENTRIES_PER_BATCH:
+            yield [list(field) for field in zip(*batch)]
+            batch, n_entries = [], 0
+    if batch:
+        yield [list(field) for field in zip(*batch)]

@@ -7,6 +7,7 @@ from reelrank.model import MOVIE, USER, stack_sides
 from reelrank.operators.ratings.log import PAIR
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.rating_matrix import RatingMatrix
+from reelrank.operators.scale.sizes import Measured, store
 from reelrank.sources.scratch import materialize
 
 
@@ -16,19 +17,18 @@ def components(ratings: DataFrame) -> DataFrame:
     Each user is first folded into one of their movies, which leaves a graph of movies only. That
     graph is contracted until no link is left.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
-    homes = materialize(pairs.groupBy("user_id").agg(_leader_among("movie_id").alias("node")))
-    links = lookup(pairs, homes, "user_id").select(F.col("movie_id").alias("a"), F.col("node").alias("b"))
-    roots = _contract(materialize(links.distinct()))
-    users = lookup(homes, roots, "node").select(F.col("user_id").alias("id"), "root")
-    members = materialize(stack_sides(users, roots.withColumnRenamed("node", "id")))
+    homes = store(ratings.groupBy("user_id").agg(_leader_among("movie_id").alias("node")))
+    links = lookup(ratings.select(*PAIR), homes, "user_id").selectExpr("movie_id AS a", "node AS b")
+    roots = _contract(store(links.distinct()))
+    users = lookup(homes.frame, roots, "node").selectExpr("user_id AS id", "root")
+    members = stack_sides(users, roots.frame.withColumnRenamed("node", "id"))
     is_user = F.col("side") == USER
     facts = members.groupBy("root").agg(
         F.min(F.when(is_user, F.col("id"))).alias("component_id"),
         F.count_if(is_user).alias("n_users"),
         F.count_if(F.col("side") == MOVIE).alias("n_movies"),
     )
-    return lookup(members, facts, "root").drop("root")
+    return lookup(members, store(facts), "root").drop("root")
 
 
 def core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
@@ -37,45 +37,41 @@ def core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     Returns ``side``, ``id`` and ``degree`` within the set. Users and movies with too few partners
     are peeled off in turn until no movie falls out any more.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
+    pairs = store(ratings.select(*PAIR).distinct())
 
     def supported(cells: DataFrame, key: str) -> DataFrame:
-        degrees = cells.groupBy(key).agg(F.count("*").alias("degree"))
-        return materialize(degrees.where(F.col("degree") >= min_degree))
+        return cells.groupBy(key).agg(F.count("*").alias("degree")).where(F.col("degree") >= min_degree)
 
-    movies = supported(pairs, "movie_id")
+    movies, n_before = store(supported(pairs.frame, "movie_id")), None
     with RatingMatrix(pairs, movies) as matrix:
-        before, left = None, movies.count()
-        while left != before:
-            cells = matrix.with_user_total(matrix.with_movies(movies), "user_degree", F.lit(1))
-            movies = supported(cells.where(F.col("user_degree") >= min_degree), "movie_id")
-            before, left = left, movies.count()
-        users = supported(matrix.with_movies(movies), "user_id")
-    return stack_sides(users.withColumnRenamed("user_id", "id"), movies.withColumnRenamed("movie_id", "id"))
+        while movies.rows != n_before:
+            n_before = movies.rows
+            users = supported(matrix.with_movies(movies.frame), "user_id")
+            movies = store(supported(matrix.with_users(users), "movie_id"))
+        users = materialize(users)
+    return stack_sides(users.withColumnRenamed("user_id", "id"), movies.frame.withColumnRenamed("movie_id", "id"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """For each ``node`` of the links between ``a`` and ``b``, the ``root`` node of its component.
+def _contract(links: Measured) -> Measured:
+    """For each ``node`` of the stored links between ``a`` and ``b``, the ``root`` node of its component.
 
-    In a step, every node merges into the leader among itself and its neighbours. As leaders are
-    picked by hash, even a long chain of consecutive ids shrinks by a constant factor each time.
+    Every node merges into the leader among itself and its neighbours, and the graph of leaders is
+    contracted in turn. As leaders are picked by hash, even a long chain of consecutive ids shrinks by
+    a constant factor each time.
     """
-    steps = []
-    while not steps or not links.isEmpty():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
-        near = ends.select("node", F.explode("ends").alias("near"))
-        leaders = materialize(near.groupBy("node").agg(_leader_among("near").alias("root")))
-        steps.append(leaders)
-        for end in ("a", "b"):
-            links = lookup(links, leaders.toDF(end, f"{end}_root"), end)
-        merged = links.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-        links = materialize(merged.where("a != b").distinct())
-
-    roots = steps.pop()
-    for leaders in reversed(steps):
-        onward = lookup(leaders, roots.toDF("root", "later_root"), "root", "left")
-        roots = materialize(onward.select("node", F.coalesce("later_root", "root").alias("root")))
-    return roots
+    ends = links.frame.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
+    near = ends.select("node", F.explode("ends").alias("near"))
+    leaders = store(near.groupBy("node").agg(_leader_among("near").alias("root")))
+    merged = links.frame
+    for end in ("a", "b"):
+        merged = lookup(merged, leaders.renamed(node=end, root=f"{end}_root"), end)
+    merged = merged.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
+    links_left = store(merged.where("a != b").distinct())
+    if not links_left.rows:
+        return leaders
+    later = _contract(links_left).renamed(root="later_root").renamed(node="root")
+    onward = lookup(leaders.frame, later, "root", "left")
+    return store(onward.select("node", F.coalesce("later_root", "root").alias("root")))
 
 
 def _leader_among(node: str) -> Column:

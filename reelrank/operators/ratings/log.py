@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import SIDES
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sizes import store
 
 PAIR = ["user_id", "movie_id"]
 CURRENT_RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
@@ -20,10 +22,12 @@ def is_valid() -> Column:
 
 
 def is_like() -> Column:
+    """Four stars or more."""
     return F.col("rating") >= LIKE_RATING
 
 
 def is_late() -> Column:
+    """Received more than 24 hours after it was given; null if it doesn't say when that was."""
     return F.expr("received_at - INTERVAL 24 HOURS > rated_at")
 
 
@@ -38,6 +42,7 @@ def verdict() -> Column:
 
 
 def valid_ratings(log: DataFrame) -> DataFrame:
+    """The rows that count. Repeated and resent ones stay."""
     return log.where(is_valid())
 
 
@@ -85,3 +90,8 @@ def daily_quality(rows: DataFrame) -> DataFrame:
         F.count_if(is_late()).alias("n_late"),
         F.count_if(F.col("received_at") < F.col("rated_at")).alias("n_ahead"),
     )
+
+
+def with_movie_mean(rows: DataFrame, ratings: DataFrame, name: str) -> DataFrame:
+    """Add the mean of the movie's ``ratings``, null if it has none."""
+    return lookup(rows, store(ratings.groupBy("movie_id").agg(F.avg("rating").alias(name))), "movie_id", "left")

@@ -4,22 +4,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import COMPARISON_SCALE, comparable
+from reelrank.functions.numbers import COMPARISON_SCALE, comparable, hash_fraction
 from reelrank.operators.ratings.cooccurrence import Partners, common_raters
 from reelrank.operators.ratings.log import PAIR, votes
-from reelrank.operators.scale.joins import fits_broadcast, lookup
+from reelrank.operators.scale.joins import lookup, lookup_for_users
 from reelrank.operators.scale.ranking import top_per_group
+from reelrank.operators.scale.sizes import Measured, store
 from reelrank.sources.scratch import materialize
 
-_HASH_RANGE = 1 << 53
-
 
 def nearest_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` most similar others among those with which it shares ``min_common`` raters.
 
     ``similarity`` is the cosine of the two movies' votes over all users, no vote counting as 0.
     """
-    return _neighbours(materialize(votes(ratings)), k, min_common)
+    return _neighbours(store(votes(ratings)), k, min_common)
 
 
 def recommend_from_neighbours(
@@ -29,20 +28,15 @@ def recommend_from_neighbours(
 
     A candidate's ``score`` sums vote times similarity over the rated movies that lead to it.
     """
-    cells = materialize(votes(ratings))
+    cells = store(votes(ratings))
     neighbours = _neighbours(cells, neighbours_per_movie, min_common)
     # A candidate also leads to itself, without a similarity. That marks it as rated in the very
     # aggregation that scores it, and saves a second join with the ratings.
     leads = neighbours.selectExpr(
         "stack(2, movie_id, neighbour_id, similarity, neighbour_id, neighbour_id, NULL)"
     ).toDF("movie_id", "candidate", "similarity")
-    leads = materialize(leads.distinct())
-    if fits_broadcast(leads):
-        # No user has more of these cells than the small table has rows, so the cells can be moved
-        # to their user before they multiply, and nothing is shuffled afterwards.
-        cells = cells.join(F.broadcast(leads), "movie_id", "semi").repartition("user_id")
     candidates = (
-        lookup(cells, leads, "movie_id")
+        lookup_for_users(cells.frame, store(leads.distinct()))
         .groupBy("user_id", F.col("candidate").alias("movie_id"))
         .agg(F.sum(F.col("vote") * F.col("similarity")).alias("score"), F.max(F.isnull("similarity")).alias("rated"))
         .where(~F.col("rated"))
@@ -63,15 +57,15 @@ def audience_overlap(
     """
     pairs = materialize(ratings.select(*PAIR).distinct())
     sizes = pairs.groupBy("movie_id").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_audience))
-    user_hash = F.pmod(F.xxhash64(F.lit("audience"), "user_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sketches = lookup(pairs, sizes, "movie_id").where(user_hash * F.col("size") < sketch_size)
+    sizes = store(sizes.where(F.col("size") >= min_audience))
+    in_sketch = hash_fraction("user_id") * F.col("size") < sketch_size
+    sketches = store(lookup(pairs, sizes, "movie_id").where(in_sketch).select(*PAIR, F.lit(1.0).alias("weight")))
 
     def could_reach_minimum(partners: Partners) -> np.ndarray:
         return np.flatnonzero(partners.n_common / partners.n_raters >= min_overlap)
 
-    found = common_raters(materialize(sketches.select(*PAIR, F.lit(1.0).alias("weight"))), could_reach_minimum)
-    sized = lookup(lookup(found, sizes, "movie_id"), sizes.toDF("other_id", "other_size"), "other_id")
+    found = common_raters(sketches.frame, sketches.rows, could_reach_minimum)
+    sized = lookup(lookup(found, sizes, "movie_id"), sizes.renamed(movie_id="other_id", size="other_size"), "other_id")
     is_larger = F.array("size", "movie_id") > F.array("other_size", "other_id")
     shared = F.least(F.col("size") * F.col("n_common") / F.col("n_raters"), F.col("other_size"))
     estimates = sized.where(is_larger).select(
@@ -82,19 +76,19 @@ def audience_overlap(
     return estimates.where(F.col("overlap") >= min_overlap)
 
 
-def _neighbours(cells: DataFrame, k: int, min_common: int) -> DataFrame:
+def _neighbours(cells: Measured, k: int, min_common: int) -> DataFrame:
     lengths = (
-        cells.groupBy("movie_id")
+        cells.frame.groupBy("movie_id")
         .agg(F.count("*").alias("n_raters"), F.sqrt(F.sum(F.col("vote") * F.col("vote"))).alias("length"))
         .where(F.col("n_raters") >= min_common)
     )
     weight = (F.col("vote") / F.col("length")).alias("weight")
-    weighted = lookup(cells, materialize(lengths), "movie_id").select(*PAIR, weight)
+    weighted = lookup(cells.frame, store(lengths), "movie_id").select(*PAIR, weight)
 
     def most_similar(partners: Partners) -> np.ndarray:
         eligible = np.flatnonzero(partners.n_common >= min_common)
         return eligible[np.argsort(-np.rint(partners.product[eligible] * COMPARISON_SCALE), kind="stable")[:k]]
 
-    return common_raters(weighted, most_similar).selectExpr(
+    return common_raters(weighted, cells.rows, most_similar).selectExpr(
         "movie_id", "rank", "other_id AS neighbour_id", "n_common", "product AS similarity"
     )

@@ -1,56 +1,17 @@
-"""Descriptions of the input: files, movies, users and the matrix over time."""
+"""Descriptions of the ratings: by movie, by user and over time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import comparable
 from reelrank.functions.times import month_of
-from reelrank.model import MOVIE, USER
-from reelrank.operators.parsing.catalogue import parse_catalogue
-from reelrank.operators.parsing.rating_lines import parse_four_fields
-from reelrank.operators.ratings.log import HIGHEST_RATING, LOWEST_RATING, PAIR, both_sides, votes
+from reelrank.operators.ratings.log import HIGHEST_RATING, LOWEST_RATING, PAIR, votes, with_movie_mean
 from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scale.ranking import top_per_group, with_row_number, with_running_sum
+from reelrank.operators.scale.ranking import with_row_number, with_running_sum
+from reelrank.operators.scale.sizes import store
 from reelrank.sources.scratch import materialize
 
 
-def profile_files(rating_lines: DataFrame, movie_lines: DataFrame, lines_shown: int = 3) -> DataFrame:
-    """Lines, good lines, exact distinct ids and the first lines, in three kinds of ``scope``.
-
-    ``file`` is one rating file, ``ratings`` all of them, and ``movies`` the catalogue.
-    """
-    # Bad lines have null ids, so this one small table holds both the counts and the distinct ids.
-    ids = parse_four_fields(rating_lines).select("file_name", both_sides())
-    per_file = materialize(ids.groupBy("file_name", "side", "id").agg(F.count("*").alias("n")))
-    overall = per_file.groupBy("side", "id").agg(F.sum("n").alias("n"))
-    is_user, is_movie, is_good = F.col("side") == USER, F.col("side") == MOVIE, F.isnotnull("id")
-    counts = [
-        _sum_where(is_user, "n").alias("n_lines"),
-        _sum_where(is_user & is_good, "n").alias("n_good"),
-        F.count_if(is_user & is_good).alias("n_users"),
-        F.count_if(is_movie & is_good).alias("n_movies"),
-    ]
-    first_lines = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("first_lines")
-
-    def whole(scope: str, totals: DataFrame, lines: DataFrame) -> DataFrame:
-        head = lines.orderBy("line_no").limit(lines_shown).agg(first_lines).scalar()
-        return totals.select(F.lit(scope).alias("scope"), F.lit("").alias("file_name"), "*", head.alias("first_lines"))
-
-    heads = materialize(top_per_group(rating_lines, ["file_name"], ["line_no"], lines_shown))
-    files = per_file.groupBy("file_name").agg(*counts).join(heads.groupBy("file_name").agg(first_lines), "file_name")
-    catalogue = parse_catalogue(movie_lines).agg(
-        F.count("*").alias("n_lines"),
-        F.count("movie_id").alias("n_good"),
-        F.lit(None).cast("bigint").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )
-    return (
-        files.select(F.lit("file").alias("scope"), "*")
-        .unionByName(whole("ratings", overall.agg(*counts), heads))
-        .unionByName(whole("movies", catalogue, movie_lines))
-    )
-
-
 def movie_chart(ratings: DataFrame, damping: int = 25) -> DataFrame:
     """Rank all movies by a mean in which each user has one vote, however often they rated.
 
@@ -60,7 +21,7 @@ def movie_chart(ratings: DataFrame, damping: int = 25) -> DataFrame:
         F.sum("n").alias("n_ratings"), F.count("*").alias("n_users"), F.sum("vote").alias("vote_sum")
     )
     movies = materialize(movies)
-    overall = F.lit(movies.agg(F.sum("vote_sum") / F.sum("n_users")).first()[0]).cast("double")
+    overall = movies.agg(F.sum("vote_sum") / F.sum("n_users")).scalar()
     means = movies.withColumns(
         {
             "mean_vote": F.col("vote_sum") / F.col("n_users"),
@@ -74,25 +35,37 @@ def movie_chart(ratings: DataFrame, damping: int = 25) -> DataFrame:
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Per user: how much and when they rated, and their mean and exact median next to the crowd's mean.
 
-    ``crowd_rating`` is what everybody gave, on average, to the movies of this user's ratings.
+    ``crowd_rating`` is what everybody gave, on average, to the movies of this user's ratings. The median
+    is read off a histogram, so no task ever lists a user's ratings.
     """
-    first_at, last_at = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    timed = ratings.withColumns({"first_at": F.col("rated_at"), "last_at": F.col("rated_at")})
-    tallies = materialize(timed.groupBy(*PAIR, "rating").agg(F.count("*").alias("n"), first_at, last_at))
-    crowd = tallies.groupBy("movie_id").agg(_weighted_mean("rating").alias("movie_mean"))
-    habits = (
-        lookup(tallies, materialize(crowd), "movie_id")
-        .groupBy("user_id")
+    histogram = store(
+        with_movie_mean(ratings, ratings, "movie_mean")
+        .groupBy("user_id", "rating")
         .agg(
-            F.sum("n").alias("n_ratings"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            _weighted_mean("rating").alias("mean_rating"),
-            _weighted_mean("movie_mean").alias("crowd_rating"),
-            first_at,
-            last_at,
+            F.count("*").alias("n"),
+            F.avg("movie_mean").alias("movie_mean"),
+            F.min("rated_at").alias("first_at"),
+            F.max("rated_at").alias("last_at"),
         )
     )
-    return habits.join(_median_ratings(tallies), "user_id").select(
+    habits = histogram.frame.groupBy("user_id").agg(
+        F.sum("n").alias("n_ratings"),
+        _weighted_mean("rating").alias("mean_rating"),
+        _weighted_mean("movie_mean").alias("crowd_rating"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+    breadth = ratings.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_movies"))
+    profiles = store(habits.join(breadth, "user_id"))
+    bars = with_running_sum(histogram, "up_to", F.col("n"), ["rating"], ["user_id"])
+    # One bar covers the middle, or two meet at it; either way the median is their mean.
+    medians = (
+        lookup(bars.select("user_id", "rating", "n", "up_to"), profiles, "user_id")
+        .where("n_ratings BETWEEN 2 * (up_to - n) AND 2 * up_to")
+        .groupBy("user_id")
+        .agg(F.avg("rating").alias("median_rating"))
+    )
+    return profiles.frame.join(medians, "user_id").select(
         "user_id", "n_ratings", "n_movies", "mean_rating", "median_rating", "crowd_rating", "first_at", "last_at"
     )
 
@@ -102,14 +75,15 @@ def matrix_growth(ratings: DataFrame) -> DataFrame:
 
     A running distinct count is the running sum of first appearances, so no month rereads the past.
     """
-    activity = materialize(ratings.groupBy(*PAIR, month_of("rated_at").alias("month")).agg(F.count("*").alias("n")))
-    months = activity.groupBy("month").agg(
-        F.sum("n").alias("n_ratings"), F.count_distinct("user_id").alias("active_users")
+    dated = ratings.select(*PAIR, month_of("rated_at").alias("month"))
+    counts = dated.groupBy("month").agg(
+        F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("active_users")
     )
     totals = {"total_users": ["user_id"], "total_movies": ["movie_id"], "total_cells": PAIR}
     for name, key in totals.items():
-        debuts = activity.groupBy(*key).agg(F.min("month").alias("month"))
-        months = months.join(debuts.groupBy("month").agg(F.count("*").alias(name)), "month", "left")
+        debuts = dated.groupBy(*key).agg(F.min("month").alias("month"))
+        counts = counts.unionByName(debuts.select("month", F.lit(1).alias(name)), allowMissingColumns=True)
+    months = counts.groupBy("month").sum("n_ratings", "active_users", *totals).toDF(*counts.columns)
     # One row per calendar month is left, so one window can hold them all.
     grown = months.withColumns({name: F.sum(name).over(Window.orderBy("month")) for name in totals})
     return grown.withColumn("density", F.expr("total_cells / (double(total_users) * total_movies)"))
@@ -135,19 +109,5 @@ def bursts(ratings: DataFrame, min_ratings: int = 10, factor: int = 5, days_befo
     )
 
 
-def _median_ratings(tallies: DataFrame) -> DataFrame:
-    """The exact median per user, read off a histogram instead of a list of all their ratings."""
-    histogram = tallies.groupBy("user_id", "rating").agg(F.sum("n").alias("n"))
-    steps = with_running_sum(histogram, "up_to", F.col("n"), ["rating"], ["user_id"])
-    sizes = tallies.groupBy("user_id").agg(F.sum("n").alias("size"))
-    # One bar covers the middle, or two meet at it; either way the median is their mean.
-    middle = lookup(steps, sizes, "user_id").where("2 * (up_to - n) <= size AND size <= 2 * up_to")
-    return middle.groupBy("user_id").agg(F.avg("rating").alias("median_rating"))
-
-
 def _weighted_mean(value: str) -> Column:
     return F.sum(F.col("n") * F.col(value)) / F.sum("n")
-
-
-def _sum_where(condition: Column, value: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))

@@ -7,11 +7,13 @@ Rows = pa.Table | pa.RecordBatch
 
 
 def column(rows: Rows, name: str) -> pa.Array:
+    """A column in one piece."""
     values = rows.column(name)
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
 def numbers(rows: Rows, name: str) -> np.ndarray:
+    """A numeric column without nulls."""
     return column(rows, name).to_numpy()
 
 
@@ -33,6 +35,7 @@ def nest(elements: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def nest_rows(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
     return nest(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 

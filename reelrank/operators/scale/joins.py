@@ -1,100 +1,79 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelrank.limits import BROADCAST_BYTES, GROUP_ROWS
+from reelrank.limits import GROUP_ROWS
+from reelrank.operators.scale.sizes import Table, measure
 
 # Only this many keys are salted. Any other holds under 1/10,000 of the rows and is joined as it is.
 _MAX_HOT_KEYS = 10_000
 
+# Hot keys are spotted in a sample that is expected to hold at least this many rows of each.
+_SIGHTINGS = 1000
 
-class Size(NamedTuple):
-    rows: int
-    bytes: int
-    fits_broadcast: bool
 
-
-def measure(*frames: DataFrame) -> list[Size]:
-    """Count the rows and the uncompressed payload of some frames, in one job.
-
-    Spark's own estimates go by compressed files and don't see what a task multiplies, so they
-    prove nothing about what a broadcast would hold.
-    """
-    totals = [
-        frame.selectExpr(f"{place} AS place", "count(*)", f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
-        for place, frame in enumerate(frames)
-    ]
-    limit = BROADCAST_BYTES.of(frames[0].sparkSession)
-    measured = sorted(reduce(DataFrame.union, totals).collect())
-    return [Size(rows, size, size <= limit) for _, rows, size in measured]
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    return measure(frame)[0].fits_broadcast
-
-
-def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, table: Table, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts with a table that has one row, or a few, per key.
 
     The table is broadcast if its measured size allows. Otherwise both are shuffled, with the hot
-    keys of the facts split over several tasks. Measuring evaluates the table, so store one that
+    keys of the facts split over several tasks. Measuring evaluates the table, so ``store`` one that
     is costly to compute. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    return SaltedJoin(facts, keys)(facts, table, how)
+    (table,) = measure(table)
+    if table.fits_broadcast:
+        return facts.join(F.broadcast(table.frame), keys, how)
+    return SaltedJoin(facts, keys).join(table.frame, how)
+
+
+def lookup_for_users(cells: DataFrame, movies: Table) -> DataFrame:
+    """A ``lookup`` by ``movie_id`` for cells, one per user and movie, that are then aggregated by user.
+
+    If the table is small, no user has more matching cells than it has rows. The cells can then safely
+    move to their user before the join widens them, and the aggregation needs no shuffle of its own.
+    """
+    (movies,) = measure(movies)
+    if movies.fits_broadcast:
+        cells = lookup(cells, movies, "movie_id", "semi").repartition("user_id")
+    return lookup(cells, movies, "movie_id")
 
 
 class SaltedJoin:
-    """A shuffle join that splits hot keys. They are found once, so a loop can reuse the object.
+    """A shuffle join that splits the hot keys of some facts. They are found once, so a loop can reuse it.
 
-    A row's salt is a hash of its values, so a retried task sends it the same way again. Exact
-    copies therefore stay together: fold them into counts first.
+    A row's salt is a hash of its values plus the number of its partition, not a random number. A retried
+    task thus sends it the same way again, and exact copies from different partitions go different ways.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        spark = facts.sparkSession
+        self.facts = facts
         self.keys = list(keys)
-        salts = F.ceil(F.count("*") / GROUP_ROWS.of(spark)).alias("_salts")
-        hot = facts.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts).where("_salts > 1")
-        hottest = hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
-        self.hot_keys = spark.createDataFrame(hottest) if hottest.num_rows else None
+        self._hot_keys = self._find_hot_keys()
 
-    def __call__(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        if self.hot_keys is None:
-            return facts.join(table.hint("merge"), self.keys, how)
-        one_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join all facts with the table, whose row for a hot key is copied to each of its salts."""
+        if self._hot_keys is None:
+            return self.facts.join(table.hint("merge"), self.keys, how)
+        one_salt = F.pmod(F.hash(*self.facts.columns).cast("bigint") + F.spark_partition_id(), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        facts = self._with_salts(facts).select(*facts.columns, one_salt.alias("_salt"))
+        facts = self._with_salts(self.facts).select(*self.facts.columns, one_salt.alias("_salt"))
         table = self._with_salts(table).select(*table.columns, every_salt.alias("_salt"))
         return facts.join(table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def _find_hot_keys(self) -> DataFrame | None:
+        spark = self.facts.sparkSession
+        rows_per_salt = GROUP_ROWS.of(spark)
+        fraction = min(1.0, _SIGHTINGS / rows_per_salt)
+        salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+        sample = self.facts.select(F.xxhash64(*self.keys).alias("_key")).sample(fraction, seed=0)
+        hot = sample.groupBy("_key").agg(salts).where("_salts > 1")
+        hottest = hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
+        return spark.createDataFrame(hottest) if hottest.num_rows else None
+
     def _with_salts(self, frame: DataFrame) -> DataFrame:
         # Keys are matched by their hash so that null, often the hottest key of all, is split too.
         hashed = frame.withColumn("_key", F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self.hot_keys), "_key", "left").fillna({"_salts": 1})
-
-
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    return " + ".join(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
-
-
-def _value_bytes(value: str, data_type: DataType) -> str:
-    """SQL for the payload of one value: eight bytes, plus the content of text and arrays."""
-    if isinstance(data_type, (StringType, BinaryType)):
-        return f"8L + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, StructType):
-        return _row_bytes(data_type, f"{value}.")
-    if isinstance(data_type, ArrayType):
-        element = _value_bytes("element", data_type.elementType)
-        if "element" in element:
-            return f"8L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
-        return f"8L + greatest(size({value}), 0) * ({element})"
-    return "8L"
+        return hashed.join(F.broadcast(self._hot_keys), "_key", "left").fillna({"_salts": 1})

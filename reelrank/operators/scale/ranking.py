@@ -1,11 +1,16 @@
-"""Ranks and running totals in which no group, however large, lands in one task."""
+"""Ranks and running totals in which no group, however large, lands in one task.
+
+The order within a group must have no ties. A ``Measured`` input is taken to be stored already.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.limits import GROUP_ROWS
+from reelrank.operators.scale.sizes import Measured, Table, store
 from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -21,69 +26,66 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order_by: Order, k: in
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def with_row_number(frame: DataFrame, name: str, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
+def with_row_number(rows: Table, name: str, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group from 1, as a bigint."""
-    return with_running_sum(frame, name, F.lit(1), order_by, group)
+    return with_running_sum(rows, name, F.lit(1), order_by, group)
 
 
-def with_running_sum(
-    frame: DataFrame, name: str, value: Column, order_by: Order, group: Sequence[str] = ()
-) -> DataFrame:
+def with_running_sum(rows: Table, name: str, value: Column, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
     """Add the sum of a never-null ``value`` over the group's rows up to and including each row."""
 
     def add(own: Column, earlier: Column) -> Column:
         return own + F.coalesce(earlier, F.lit(0))
 
-    return _with_running(frame, name, value, order_by, group, F.sum, add)
+    return _Running(value, order_by, group, F.sum, add).added_to(rows, name)
 
 
-def with_running_min(
-    frame: DataFrame, name: str, value: Column, order_by: Order, group: Sequence[str] = ()
-) -> DataFrame:
+def with_running_min(rows: Table, name: str, value: Column, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
     """Add the least non-null ``value`` among the group's rows up to and including each row."""
-    return _with_running(frame, name, value, order_by, group, F.min, F.least)
-
-
-def _with_running(
-    frame: DataFrame,
-    name: str,
-    value: Column,
-    order_by: Order,
-    group: Sequence[str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A running aggregate under an order without ties.
-
-    Small groups take a plain window. Otherwise the sorted rows are cut into even slices, the
-    aggregate runs within each slice, and a group that spans slices gets what it had reached before.
-    """
-
-    def so_far(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order_by)
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    if group:
-        frame = materialize(frame)
-        limit = GROUP_ROWS.of(frame.sparkSession)
-        if frame.groupBy(*group).count().where(F.col("count") > limit).isEmpty():
-            return frame.withColumn(name, so_far(*group))
-
-    # The slices' bounds come from a sample, so they are stored before anything relies on them.
-    ranges = frame.repartitionByRange(*group, *order_by)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    owner = F.struct("_slice", *group).alias("_owner")
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier: at most one row per slice is left.
-    carried = (
-        sliced.groupBy("_slice", *group)
-        .agg(aggregate(value).alias("_total"))
-        .select(owner, aggregate(F.col("_total")).over(earlier_slices).alias("_earlier"))
-        .where(F.col("_earlier").isNotNull())
-    )
-    within = sliced.select("*", owner, so_far("_slice", *group).alias("_own"))
-    return (
-        within.join(F.broadcast(carried), "_owner", "left")
-        .withColumn(name, combine(F.col("_own"), F.col("_earlier")))
-        .drop("_owner", "_slice", "_own", "_earlier")
-    )
+    return _Running(value, order_by, group, F.min, F.least).added_to(rows, name)
+
+
+@dataclass(frozen=True, eq=False)
+class _Running:
+    """A running aggregate. ``combine`` joins its value within a slice with the one before the slice."""
+
+    value: Column
+    order_by: Order
+    group: Sequence[str]
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def added_to(self, rows: Table, name: str) -> DataFrame:
+        """Small groups take a plain window; a large one, or a whole table, is cut into slices."""
+        if not self.group:
+            return self._in_slices(rows.frame if isinstance(rows, Measured) else rows, name)
+        stored = rows if isinstance(rows, Measured) else store(rows)
+        frame, limit = stored.frame, GROUP_ROWS.of(stored.frame.sparkSession)
+        if stored.rows <= limit or frame.groupBy(*self.group).count().where(F.col("count") > limit).isEmpty():
+            return frame.withColumn(name, self._so_far(*self.group))
+        return self._in_slices(frame, name)
+
+    def _so_far(self, *partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*self.order_by)
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def _in_slices(self, frame: DataFrame, name: str) -> DataFrame:
+        """Run within even slices of the sorted rows, and give each slice what its group had reached before."""
+        # The slices' bounds come from a sample, so they are stored before anything relies on them.
+        ranges = frame.repartitionByRange(*self.group, *self.order_by)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        owner = F.struct("_slice", *self.group).alias("_owner")
+        earlier_slices = Window.partitionBy(*self.group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        # Only the first group of a slice can have begun earlier: at most one row per slice is left.
+        carried = (
+            sliced.groupBy("_slice", *self.group)
+            .agg(self.aggregate(self.value).alias("_total"))
+            .select(owner, self.aggregate(F.col("_total")).over(earlier_slices).alias("_earlier"))
+            .where(F.isnotnull("_earlier"))
+        )
+        within = sliced.select("*", owner, self._so_far("_slice", *self.group).alias("_own"))
+        return (
+            within.join(F.broadcast(carried), "_owner", "left")
+            .withColumn(name, self.combine(F.col("_own"), F.col("_earlier")))
+            .drop("_owner", "_slice", "_own", "_earlier")
+        )

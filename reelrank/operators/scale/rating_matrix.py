@@ -1,10 +1,12 @@
 """The rating matrix, laid out for computations that go back and forth between users and movies."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelrank.operators.scale.joins import SaltedJoin, fits_broadcast
-from reelrank.sources.scratch import materialize
+from reelrank.limits import BLOCK_ROWS
+from reelrank.operators.scale.joins import SaltedJoin, lookup
+from reelrank.operators.scale.sizes import Measured, task_count
+
+_MIN_CELLS_PER_TASK = 50_000
 
 
 class RatingMatrix:
@@ -15,31 +17,32 @@ class RatingMatrix:
     joins. Use it as a context manager, so that the cache is released.
     """
 
-    def __init__(self, cells: DataFrame, movies: DataFrame):
-        self._is_narrow = fits_broadcast(movies)
-        if self._is_narrow:
-            counted = cells.join(F.broadcast(movies.select("movie_id")), "movie_id", "semi")
-            self._cells = counted.repartition("user_id").sortWithinPartitions("user_id").persist()
+    def __init__(self, cells: Measured, movies: Measured):
+        self._by_user = None
+        if movies.fits_broadcast:
+            spark = cells.frame.sparkSession
+            tasks = task_count(spark, cells.rows, _MIN_CELLS_PER_TASK, BLOCK_ROWS.of(spark))
+            self._by_user = lookup(cells.frame, movies, "movie_id", "semi").repartition(tasks, "user_id").persist()
+            # Plans can rely on a cache's partitioning only once it is filled.
+            self._by_user.count()
         else:
-            self._cells = cells
-            self._join_users = SaltedJoin(cells, ["user_id"])
-            self._join_movies = SaltedJoin(cells, ["movie_id"])
+            self._salted = {key: SaltedJoin(cells.frame, [key]) for key in ("user_id", "movie_id")}
 
     def __enter__(self) -> "RatingMatrix":
         return self
 
     def __exit__(self, *_) -> None:
-        self._cells.unpersist()
+        if self._by_user is not None:
+            self._by_user.unpersist()
 
     def with_movies(self, movies: DataFrame) -> DataFrame:
-        """The cells of these movies, with their columns. The table may be no larger than the first."""
-        if self._is_narrow:
-            return self._cells.join(F.broadcast(movies), "movie_id")
-        return self._join_movies(self._cells, movies)
-
-    def with_user_total(self, cells: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add to cells that came from ``with_movies`` the sum of ``value`` over the user's cells."""
-        if self._is_narrow:
-            return cells.withColumn(name, F.sum(value).over(Window.partitionBy("user_id")))
-        totals = materialize(cells.groupBy("user_id").agg(F.sum(value).alias(name)))
-        return self._join_users(cells.drop(name), totals)
+        """The cells of these movies, with their columns. The table may be no larger than the measured one."""
+        if self._by_user is None:
+            return self._salted["movie_id"].join(movies)
+        return self._by_user.join(movies.hint("broadcast"), "movie_id")
+
+    def with_users(self, users: DataFrame) -> DataFrame:
+        """The cells of these users, with their columns. The table is an aggregate of ``with_movies``."""
+        if self._by_user is None:
+            return self._salted["user_id"].join(users)
+        return self._by_user.join(users.hint("shuffle_hash"), "user_id")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import TILE_VECTORS
 from reelrank.operators.scale.arrays import column, unnest
-from reelrank.operators.scale.joins import measure
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sizes import Table, measure, task_count
 
 # Takes batches of users and a table of movies sorted by id. Neither a batch nor the table is empty.
 Kernel = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -24,15 +25,20 @@ Kernel = Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]
 _MIN_CELLS_PER_TASK = 2_000_000
 _USERS_PER_BATCH = 10_000
 
+# Scoring a user against fewer movies than this costs less than moving the user to another task.
+_FEW_MOVIES = 50
+
 
 class Sweep(NamedTuple):
+    """What the kernel emitted, and whether each of its runs saw all movies."""
+
     rows: DataFrame
     spans_all_movies: bool
 
 
 def sweep(
-    users: DataFrame,
-    movies: DataFrame,
+    users: Table,
+    movies: Table,
     kernel: Kernel,
     schema: str,
     skip: DataFrame | None = None,
@@ -43,30 +49,28 @@ def sweep(
     ``skip`` lists pairs of ``user_id`` and ``movie_id`` that the kernel should leave out; it finds
     them with ``skipped_cells``. Tasks are sized by cells, since bytes say little about the work.
     """
-    spark = users.sparkSession
-    user_size, movie_size = measure(users.select("id"), movies)
-    cells = user_size.rows * movie_size.rows
-    if cells == 0:
-        return Sweep(spark.createDataFrame([], schema), True)
-    if not movie_size.fits_broadcast:
-        user_blocks, movie_blocks = (
-            math.ceil(size.rows / TILE_VECTORS.of(spark)) for size in (user_size, movie_size)
-        )
-        user_blocks = max(user_blocks, spark.sparkContext.defaultParallelism // movie_blocks)
-        return Sweep(sweep_tiles(users, movies, kernel, schema, user_blocks, movie_blocks, skip), False)
-
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / _MIN_CELLS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(cells / cells_per_task))
+    users, movies = measure(users, movies)
+    spark, user_rows = users.frame.sparkSession, users.frame
+    if not (users.rows and movies.rows):
+        return Sweep(spark.createDataFrame([], schema).limit(0), True)
+    if not movies.fits_broadcast:
+        user_blocks, movie_blocks = (math.ceil(side.rows / TILE_VECTORS.of(spark)) for side in (users, movies))
+        grid = max(user_blocks, spark.sparkContext.defaultParallelism // movie_blocks), movie_blocks
+        return Sweep(sweep_tiles(user_rows, movies.frame, kernel, schema, grid, skip), False)
+
     if skip is not None:
         # With unknown movies dropped first, a user's list is no longer than the broadcast table.
-        movie_ids = F.broadcast(movies.select(F.col("id").alias("movie_id")))
-        users = users.join(_skip_lists(skip.join(movie_ids, "movie_id", "semi")), "id", "left")
-    shared = spark.sparkContext.broadcast(movies.toArrow().sort_by("id"))
+        known = lookup(skip, movies.renamed(id="movie_id"), "movie_id", "semi")
+        user_rows = user_rows.join(_skip_lists(known), "id", "left")
+    if movies.rows >= _FEW_MOVIES:
+        tasks = task_count(spark, users.rows * movies.rows, _MIN_CELLS_PER_TASK, cells_per_task)
+        user_rows = user_rows.repartition(tasks, "id")
+    shared = spark.sparkContext.broadcast(movies.frame.toArrow().sort_by("id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return kernel((batch for batch in batches if batch.num_rows), shared.value)
 
-    return Sweep(users.repartition(tasks, "id").mapInArrow(run, schema), True)
+    return Sweep(user_rows.mapInArrow(run, schema), True)
 
 
 def sweep_tiles(
@@ -74,29 +78,19 @@ def sweep_tiles(
     movies: DataFrame,
     kernel: Kernel,
     schema: str,
-    user_blocks: int,
-    movie_blocks: int,
+    grid: tuple[int, int],
     skip: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a kernel once for each tile of a ``user_blocks`` by ``movie_blocks`` grid."""
-    users = users.withColumn("user_block", _block("id", user_blocks))
+    """Run a kernel once for each tile of a ``grid`` of so many user blocks by so many movie blocks."""
+    user_blocks, movie_blocks = grid
+    user_columns, movie_columns = users.columns, movies.columns
+    users = users.withColumns({"is_user": F.lit(True), "user_block": _block("id", user_blocks)})
     users = users.withColumn("movie_block", _every_block(movie_blocks))
-    movies = movies.withColumn("movie_block", _block("id", movie_blocks))
+    movies = movies.withColumns({"is_user": F.lit(False), "movie_block": _block("id", movie_blocks)})
     movies = movies.withColumn("user_block", _every_block(user_blocks))
     if skip is not None:
         lists = _skip_lists(skip, _block("movie_id", movie_blocks).alias("movie_block"))
-        users = users.join(lists, ["id", "movie_block"], "left")
-    tile = F.col("user_block") * movie_blocks + F.col("movie_block")
-    users, movies = (side.withColumn("tile", tile).drop("user_block", "movie_block") for side in (users, movies))
-    return sweep_assigned(users, movies, kernel, schema, user_blocks * movie_blocks)
-
-
-def sweep_assigned(users: DataFrame, movies: DataFrame, kernel: Kernel, schema: str, tasks: int) -> DataFrame:
-    """Run a kernel on the users and movies that have the same int ``tile``, which must fit in memory."""
-    user_columns, movie_columns = users.drop("tile").columns, movies.drop("tile").columns
-    both = users.withColumn("is_user", F.lit(True)).unionByName(
-        movies.withColumn("is_user", F.lit(False)), allowMissingColumns=True
-    )
+        users, user_columns = users.join(lists, ["id", "movie_block"], "left"), [*user_columns, "skip"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
@@ -106,7 +100,9 @@ def sweep_assigned(users: DataFrame, movies: DataFrame, kernel: Kernel, schema:
             own_movies = tile.filter(~is_user).select(movie_columns).sort_by("id")
             yield from kernel(iter(own_users.to_batches(_USERS_PER_BATCH)), own_movies)
 
-    return both.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+    both = users.unionByName(movies, allowMissingColumns=True)
+    tiles = both.withColumn("tile", F.col("user_block") * movie_blocks + F.col("movie_block"))
+    return tiles.repartitionById(user_blocks * movie_blocks, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def skipped_cells(users: pa.RecordBatch, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

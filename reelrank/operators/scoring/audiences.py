@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.limits import TILE_VECTORS
 from reelrank.model import FactorModel
 from reelrank.operators.scale.arrays import exact_dots, ids_and_vectors, nest_rows
-from reelrank.operators.scale.joins import measure
 from reelrank.operators.scale.ranking import top_per_group, with_running_sum
+from reelrank.operators.scale.sizes import measure
 from reelrank.operators.scale.sweep import sweep_tiles
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 from reelrank.sources.scratch import materialize
@@ -68,9 +68,8 @@ def score_quantiles(
     movie_blocks = math.ceil(max(tiles / user_blocks, n_movies / TILE_VECTORS.of(spark)))
     stride = max(1, int(0.7 * rank_error * n_users / user_blocks))
     kernel = partial(_thinned_scores, stride=stride)
-    thinned = sweep_tiles(
-        model.users, model.movies, kernel, "movie_id bigint, scores array<double>", user_blocks, movie_blocks
-    )
+    schema = "movie_id bigint, scores array<double>"
+    thinned = sweep_tiles(model.users, model.movies, kernel, schema, (user_blocks, movie_blocks))
     sketch = F.percentile_approx("score", [percent / 100 for percent in percents], math.ceil(10 / rank_error))
     merged = thinned.select("movie_id", F.explode("scores").alias("score")).groupBy("movie_id").agg(sketch.alias("q"))
     return merged.select("movie_id", *(F.col("q")[i].alias(f"p{percent}") for i, percent in enumerate(percents)))

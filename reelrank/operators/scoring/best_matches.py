@@ -1,11 +1,13 @@
 """The in-task step of a top-k search: the highest dot products within one piece of the matrix."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from reelrank.functions.numbers import COMPARISON_SCALE
-from reelrank.operators.scale.arrays import exact_dots
+from reelrank.operators.scale.arrays import exact_dots, nest
 
 # Scores computed at a time; few enough to stay in the processor's cache.
 _CELLS_AT_ONCE = 1 << 17
@@ -13,6 +15,13 @@ _CELLS_AT_ONCE = 1 << 17
 # More than a matrix product can differ from the exact score, relative to the vectors' lengths.
 _RELATIVE_ERROR = 1e-12
 
+# The first try looks at this many candidates per place in a list, and each later try at so many times more.
+_FIRST_TRY = 24
+_WIDENING = 3
+
+# Pairs of a query and a candidate, as parallel arrays of their rows.
+Cells = tuple[np.ndarray, np.ndarray]
+
 
 class Matches(NamedTuple):
     """Parallel arrays: a query's row, a candidate's id and their score."""
@@ -22,26 +31,16 @@ class Matches(NamedTuple):
     scores: np.ndarray
 
 
-def keep_best(parts: list[Matches], k: int, rounded: bool) -> Matches:
-    """The ``k`` best matches of each row, sorted by row, falling score and rising id."""
-    rows, ids, scores = map(np.concatenate, zip(*parts))
-    order = np.lexsort((ids, -_sort_key(scores, rounded), rows))
-    counts = np.bincount(rows)
-    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    kept = order[place < k]
-    return Matches(rows[kept], ids[kept], scores[kept])
-
-
 def best_matches(
     queries: np.ndarray,
     ids: np.ndarray,
     candidates: np.ndarray,
     k: int,
     rounded: bool,
-    barred: tuple[np.ndarray, np.ndarray],
-    to_beat: np.ndarray | None = None,
+    barred: Cells,
+    to_beat: np.ndarray | float = -np.inf,
 ) -> Matches:
-    """Each query's ``k`` best candidates, exactly, leaving out the ``barred`` (query, candidate) places.
+    """Each query's ``k`` best candidates, exactly and in the order of ``keep_best``, without the ``barred``.
 
     No score exceeds the product of the two lengths. So the longest candidates are tried first, and
     the search widens only for queries whose k-th best a shorter one could still reach. Matches
@@ -51,46 +50,66 @@ def best_matches(
     longest_first = np.argsort(-lengths)
     ids, candidates, lengths = ids[longest_first], candidates[longest_first], lengths[longest_first]
     by_query = np.argsort(barred[0], kind="stable")
-    barred_rows, barred_columns = barred[0][by_query], np.argsort(longest_first)[barred[1][by_query]]
+    barred = barred[0][by_query], np.argsort(longest_first)[barred[1][by_query]]
     margin = query_lengths * lengths[0] * _RELATIVE_ERROR + (2 / COMPARISON_SCALE if rounded else 0)
-    if to_beat is None:
-        to_beat = np.full(len(queries), -np.inf)
+    to_beat = np.broadcast_to(to_beat, len(queries))
 
     found = []
     is_open = np.ones(len(queries), bool)
-    width = 8 * k
+    # Nothing can be ruled out before all candidates of about the greatest length have been tried.
+    width = max(_FIRST_TRY * k, np.count_nonzero(np.isclose(lengths, lengths[0])))
     while is_open.any():
-        width = min(3 * width, len(ids))
-        open_rows = np.flatnonzero(is_open)
-        applies = is_open[barred_rows] & (barred_columns < width)
-        bar_rows, bar_columns = np.searchsorted(open_rows, barred_rows[applies]), barred_columns[applies]
-        step = max(1, _CELLS_AT_ONCE // width)
-        for start in range(0, len(open_rows), step):
-            rows = open_rows[start : start + step]
-            estimates = queries[rows] @ candidates[:width].T
-            bars = slice(*np.searchsorted(bar_rows, (start, start + step)))
-            estimates[bar_rows[bars] - start, bar_columns[bars]] = -np.inf
+        for rows, estimates in _estimates(queries, is_open, candidates[:width], barred):
             floor = np.maximum(_at_most_kth_best(estimates, k), to_beat[rows]) - margin[rows]
-            if width < len(ids):
-                settled = query_lengths[rows] * lengths[width] < floor
-                rows, estimates, floor = rows[settled], estimates[settled], floor[settled]
-            is_open[rows] = False
-            near = estimates >= np.maximum(floor, np.finfo(float).min)[:, None]
-            if np.count_nonzero(near) > len(rows) * max(4 * k, width // 16):
-                near = _without_surplus_ties(near, queries[rows], ids[:width], candidates[:width], k, rounded)
-            places, columns = np.divmod(np.flatnonzero(near), width)
-            scores = exact_dots(queries[rows[places]], candidates[columns])
-            found.append(keep_best([Matches(places, ids[columns], scores)], k, rounded))
-            found[-1] = found[-1]._replace(rows=rows[found[-1].rows])
+            settled = query_lengths[rows] * lengths[width] < floor if width < len(ids) else slice(None)
+            done = rows[settled]
+            near = estimates[settled] >= np.maximum(floor[settled], np.finfo(float).min)[:, None]
+            best = _best_of_near(near, queries[done], ids[:width], candidates[:width], k, rounded)
+            found.append(best._replace(rows=done[best.rows]))
+            is_open[done] = False
+        width *= _WIDENING
     rows, ids, scores = map(np.concatenate, zip(*found))
     by_row = np.argsort(rows, kind="stable")
     return Matches(rows[by_row], ids[by_row], scores[by_row])
 
 
-def _sort_key(scores: np.ndarray, rounded: bool) -> np.ndarray:
+def keep_best(parts: list[Matches], k: int, rounded: bool) -> Matches:
+    """The ``k`` best matches of each row, sorted by row, falling score and rising id."""
+    rows, ids, scores = map(np.concatenate, zip(*parts))
+    order = np.lexsort((ids, -sort_key(scores, rounded), rows))
+    counts = np.bincount(rows)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    kept = order[place < k]
+    return Matches(rows[kept], ids[kept], scores[kept])
+
+
+def sort_key(scores: np.ndarray, rounded: bool) -> np.ndarray:
+    """The scores, or if ``rounded`` a key under which those that agree to nine decimals tie."""
     return np.rint(scores * COMPARISON_SCALE) if rounded else scores
 
 
+def as_lists(owner_ids: np.ndarray, best: Matches, fields: dict) -> tuple[np.ndarray, pa.ListArray]:
+    """The owners that have matches, and for each a list of structs with the given ``fields`` per match."""
+    counts = np.bincount(best.rows, minlength=len(owner_ids))
+    return owner_ids[counts > 0], nest(pa.record_batch(fields).to_struct_array(), counts[counts > 0])
+
+
+def _estimates(
+    queries: np.ndarray, is_open: np.ndarray, candidates: np.ndarray, barred: Cells
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few open queries at a time, with their scores by a fast matrix product; barred ones are -inf."""
+    open_rows = np.flatnonzero(is_open)
+    applies = is_open[barred[0]] & (barred[1] < len(candidates))
+    barred_rows, barred_columns = np.searchsorted(open_rows, barred[0][applies]), barred[1][applies]
+    step = max(1, _CELLS_AT_ONCE // len(candidates))
+    for start in range(0, len(open_rows), step):
+        rows = open_rows[start : start + step]
+        scores = queries[rows] @ candidates.T
+        here = slice(*np.searchsorted(barred_rows, (start, start + step)))
+        scores[barred_rows[here] - start, barred_columns[here]] = -np.inf
+        yield rows, scores
+
+
 def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     """A close lower bound on each row's k-th best score: the k-th best of a few groups' maxima."""
     height, width = scores.shape
@@ -101,14 +120,17 @@ def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, groups - k, axis=1)[:, groups - k]
 
 
-def _without_surplus_ties(
+def _best_of_near(
     near: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int, rounded: bool
-) -> np.ndarray:
-    """Of a crowd that ties for the last places, as copies of one vector do, keep the lowest ids."""
-    by_id = np.argsort(ids)
-    near = near[:, by_id]
-    keys = np.where(near, _sort_key(exact_dots(queries[:, None], candidates[by_id]), rounded), -np.inf)
-    kth_best = np.partition(keys, -k, axis=1)[:, -k, None]
-    ties = keys == kth_best
-    near &= (keys > kth_best) | (ties & (np.cumsum(ties, axis=1) <= k))
-    return near[:, np.argsort(by_id)]
+) -> Matches:
+    """Score the cells that are marked as ``near`` the top exactly, and keep each query's best."""
+    if np.count_nonzero(near) > len(queries) * max(4 * k, len(ids) // 16):
+        # A crowd ties for the last places, as copies of one vector do. Only its lowest ids are worth sorting.
+        by_id = np.argsort(ids)
+        near, ids, candidates = near[:, by_id], ids[by_id], candidates[by_id]
+        keys = np.where(near, sort_key(exact_dots(queries[:, None], candidates), rounded), -np.inf)
+        kth_best = np.partition(keys, -k, axis=1)[:, -k, None]
+        ties = keys == kth_best
+        near &= (keys > kth_best) | (ties & (np.cumsum(ties, axis=1) <= k))
+    rows, columns = np.divmod(np.flatnonzero(near), len(ids))
+    return keep_best([Matches(rows, ids[columns], exact_dots(queries[rows], candidates[columns]))], k, rounded)

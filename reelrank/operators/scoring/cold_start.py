@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from reelrank.model import MOVIE, FactorModel, other_side
 from reelrank.operators.parsing.catalogue import GENRES
 from reelrank.operators.ratings.log import PAIR, is_like, rating_cells
-from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.joins import lookup, lookup_for_users
+from reelrank.operators.scale.sizes import Measured, store
 from reelrank.operators.scoring.similarity import unit_vectors
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies, top_users
 from reelrank.operators.training.fitting import PRODUCTION
-from reelrank.operators.training.least_squares import solve_side
+from reelrank.operators.training.least_squares import Objective, solve_side
 from reelrank.sources.scratch import materialize
 
 
@@ -20,25 +21,24 @@ def fold_in(model: FactorModel, ratings: DataFrame, side: str, reg: float = PROD
     Each gets the vector that training would give it if the other side stayed as it is. Only ratings
     with a modelled partner count.
     """
-    return _solve_new(model, _cells_of_new(model, ratings, side), side, reg)
+    return _solve_new(model, _cells_of_new(model, ratings, side), side, reg).frame
 
 
 def audiences_for_new_movies(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Fold in the movies that the model lacks, and find each one's ``k`` best users yet to rate it."""
     cells = _cells_of_new(model, ratings, MOVIE)
     movies = _solve_new(model, cells, MOVIE, PRODUCTION.reg)
-    lists = top_users(model.users, movies.select("id", "features"), k, skip=cells, rounded=True)
-    return ranked_rows(lists).join(movies.select(F.col("id").alias("movie_id"), "n_ratings"), "movie_id")
+    lists = top_users(model.users, movies, k, skip=cells, rounded=True)
+    return ranked_rows(lists).join(movies.frame.select(F.col("id").alias("movie_id"), "n_ratings"), "movie_id")
 
 
 def popular_for_cold_users(visitors: DataFrame, known_users: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For each ``user_id`` of ``visitors`` that isn't a known ``id``, the unrated movies with most likers."""
     ids = visitors.select(F.col("user_id").alias("id")).dropna().distinct()
-    cold = materialize(ids.join(known_users, "id", "anti"))
     likers = ratings.where(is_like()).groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_likers"))
     # Popularity is a model of rank 1, in which every user is 1 and every movie its number of likers.
-    users = cold.selectExpr("id", "array(1D) AS features")
-    movies = materialize(likers.selectExpr("movie_id AS id", "array(double(n_likers)) AS features"))
+    users = store(ids.join(known_users, "id", "anti").selectExpr("id", "array(1D) AS features"))
+    movies = store(likers.selectExpr("movie_id AS id", "array(double(n_likers)) AS features"))
     places = ranked_rows(top_movies(users, movies, k, skip=ratings))
     return places.select("user_id", "rank", "movie_id", F.col("score").cast("bigint").alias("n_likers"))
 
@@ -50,19 +50,18 @@ def new_movies_by_genre(genres: DataFrame, known_movies: DataFrame, ratings: Dat
     movie's genre flags; movies without any of the user's genres aren't offered.
     """
     flags = F.array(*(F.array_contains("genres", genre).cast("double") for genre in range(GENRES)))
-    flagged = materialize(genres.select("movie_id", flags.alias("features")))
-    liked = lookup(ratings.where(is_like()).select(*PAIR).distinct(), flagged, "movie_id")
+    flagged = store(genres.select("movie_id", flags.alias("features")))
+    liked = lookup_for_users(ratings.where(is_like()).select(*PAIR).distinct(), flagged)
     counts = F.expr(f"array({', '.join(f'sum(features[{genre}])' for genre in range(GENRES))})")
-    profiles = materialize(liked.groupBy(F.col("user_id").alias("id")).agg(counts.alias("features")))
-    new_movies = flagged.withColumnRenamed("movie_id", "id").join(known_movies, "id", "anti")
-    lists = top_movies(unit_vectors(profiles), unit_vectors(new_movies), k, skip=ratings, rounded=True)
+    profiles = store(unit_vectors(liked.groupBy(F.col("user_id").alias("id")).agg(counts.alias("features"))))
+    new_movies = flagged.frame.withColumnRenamed("movie_id", "id").join(known_movies, "id", "anti")
+    lists = top_movies(profiles, unit_vectors(new_movies), k, skip=ratings, rounded=True)
     return ranked_rows(lists).where("score > 0").withColumnRenamed("score", "similarity")
 
 
 def _cells_of_new(model: FactorModel, ratings: DataFrame, side: str) -> DataFrame:
-    return materialize(lookup(rating_cells(ratings), model.ids(side), f"{side}_id", "anti"))
+    return materialize(rating_cells(lookup(ratings.select(*PAIR, "rating"), model.ids(side), f"{side}_id", "anti")))
 
 
-def _solve_new(model: FactorModel, cells: DataFrame, side: str, reg: float) -> DataFrame:
-    solved = solve_side(cells, side, model.side(other_side(side)), model.rank, reg)
-    return materialize(solved.select("id", "n_ratings", "features"))
+def _solve_new(model: FactorModel, cells: DataFrame, side: str, reg: float) -> Measured:
+    return store(solve_side(cells, side, model.side(other_side(side)), Objective(model.rank, reg)))

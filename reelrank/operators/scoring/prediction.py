@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.model import SIDES, FactorModel
-from reelrank.operators.parsing.rating_lines import OK, require_status
+from reelrank.operators.parsing.status import OK, require_status
 from reelrank.operators.scale.arrays import exact_dots, ids_and_vectors
 from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sizes import Table, measure, store
 from reelrank.operators.scale.sweep import skipped_cells, sweep
-from reelrank.sources.scratch import materialize
 
 CELL_SCHEMA = "user_id bigint, movie_id bigint, score double"
 
@@ -22,12 +22,18 @@ _CELLS_PER_BATCH = 200_000
 _CELLS_PER_TASK = 25_000_000
 
 
+def with_vectors(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """Add each pair's ``user_vector`` and ``movie_vector``, null for an id that the model lacks."""
+    for side, vectors in zip(SIDES, measure(model.users, model.movies)):
+        key = f"{side}_id"
+        pairs = lookup(pairs, vectors.renamed(id=key, features=f"{side}_vector"), key, "left")
+    return pairs
+
+
 def with_score(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Add ``knows_user``, ``knows_movie`` and the ``score``, which is null unless both are true."""
-    for side in SIDES:
-        pairs = lookup(pairs, model.side(side).toDF(f"{side}_id", f"{side}_vector"), f"{side}_id", "left")
     known = {f"knows_{side}": F.isnotnull(f"{side}_vector") for side in SIDES}
-    scored = pairs.withColumns({**known, "score": dot("user_vector", "movie_vector", model.rank)})
+    scored = with_vectors(pairs, model).withColumns({**known, "score": dot("user_vector", "movie_vector", model.rank)})
     return scored.drop("user_vector", "movie_vector")
 
 
@@ -37,8 +43,8 @@ def with_scores(pairs: DataFrame, models: Mapping[str, FactorModel]) -> DataFram
     for side in SIDES:
         key = f"{side}_id"
         tables = (model.side(side).toDF(key, f"{name}_{side}") for name, model in models.items())
-        side_by_side = reduce(lambda left, right: left.join(right, key, "full"), tables)
-        pairs = lookup(pairs, materialize(side_by_side), key, "left")
+        all_vectors = reduce(lambda left, right: left.join(right, key, "full"), tables)
+        pairs = lookup(pairs, store(all_vectors), key, "left")
     scores = (dot(f"{name}_user", f"{name}_movie", model.rank).alias(name) for name, model in models.items())
     return pairs.select(*columns, *scores)
 
@@ -52,7 +58,7 @@ def predict(pairs: DataFrame, model: FactorModel, strict: bool = False) -> DataF
     return predictions
 
 
-def missing_cells(users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
+def missing_cells(users: Table, movies: Table, rated: DataFrame) -> DataFrame:
     """Complete these users' rows of the matrix: one scored row per movie that they haven't ``rated``.
 
     The result itself is users times movies large. It streams out of the tasks without a shuffle.

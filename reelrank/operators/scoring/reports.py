@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import three_decimals
 from reelrank.functions.templates import fill
 from reelrank.model import MOVIE, USER, FactorModel, stack_sides
+from reelrank.operators.scale.sizes import measure
 from reelrank.operators.scoring.top_k import top_movies, top_users
 
 # The wording of the printed reports.
@@ -49,9 +50,7 @@ def summary_lines(model: FactorModel, k: int = 5) -> DataFrame:
         line = F.array_join(F.transform("matches", record), "")
         return lists.select(F.col(f"{side}_id").alias("id"), line.alias("line"))
 
-    if model.users.isEmpty() or model.movies.isEmpty():
+    users, movies = measure(model.users, model.movies)
+    if not (users.rows and movies.rows):
         return model.vectors().select("side", "id", F.lit("").alias("line"))
-    return stack_sides(
-        records(top_movies(model.users, model.movies, k), USER),
-        records(top_users(model.users, model.movies, k), MOVIE),
-    )
+    return stack_sides(records(top_movies(users, movies, k), USER), records(top_users(users, movies, k), MOVIE))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import comparable
 from reelrank.model import FactorModel
-from reelrank.operators.ratings.log import PAIR
+from reelrank.operators.ratings.log import PAIR, with_movie_mean
 from reelrank.operators.scale.ranking import with_row_number
 from reelrank.operators.scoring.prediction import with_score
-from reelrank.operators.training.evaluation import with_movie_mean
 
 
 def rerank(candidates: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFrame:

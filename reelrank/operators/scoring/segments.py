@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import squared_distance
 from reelrank.model import FactorModel
-from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scoring.top_k import top_movies
+from reelrank.operators.scale.sizes import store
+from reelrank.operators.scoring.top_k import top_movie_ids
 from reelrank.sources.scratch import materialize
 
 
@@ -17,13 +17,14 @@ def taste_segments(model: FactorModel, segments: int = 8, seed: int = 42) -> Dat
     users = model.users.withColumnRenamed("id", "user_id")
     members = _with_segment(users, _find_centres(model, segments, seed), model.rank)
     mean = F.array(*(F.avg(F.col("features")[i]) for i in range(model.rank)))
-    centres = materialize(members.groupBy(F.col("segment").cast("bigint").alias("id")).agg(mean.alias("features")))
-    favourites = top_movies(centres, model.movies, 1).selectExpr("user_id AS id", "matches[0].movie_id AS top_movie_id")
-    described = centres.join(favourites, "id", "left").selectExpr(
+    centres = store(members.groupBy(F.col("segment").cast("bigint").alias("id")).agg(mean.alias("features")))
+    favourites = top_movie_ids(centres, model.movies, 1).selectExpr("user_id AS id", "movie_ids[0] AS top_movie_id")
+    described = centres.frame.join(favourites, "id", "left").selectExpr(
         "int(id) AS segment", "features AS centre", "top_movie_id"
     )
     distance = F.sqrt(squared_distance("features", "centre", model.rank))
-    return lookup(members, materialize(described), "segment").select(
+    # The table has one row per segment, so its size needs no check.
+    return members.join(F.broadcast(described), "segment", "left").select(
         "user_id", "segment", distance.alias("distance"), "top_movie_id"
     )
 
@@ -50,6 +51,8 @@ def _find_centres(model: FactorModel, segments: int, seed: int) -> list[list[flo
 def _with_segment(vectors: DataFrame, centres: list[list[float]], rank: int) -> DataFrame:
     """Add the place of the nearest centre as ``segment``, and the squared distance to it as ``gap``."""
     literals = (f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    measured = vectors.withColumn("gaps", F.array(*(squared_distance("features", each, rank) for each in literals)))
-    segment = (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int")
-    return measured.withColumns({"segment": segment, "gap": F.array_min("gaps")}).drop("gaps")
+    options = (
+        F.struct(squared_distance("features", centre, rank).alias("gap"), F.lit(place).alias("segment"))
+        for place, centre in enumerate(literals)
+    )
+    return vectors.withColumn("nearest", F.array_min(F.array(*options))).select(*vectors.columns, "nearest.*")

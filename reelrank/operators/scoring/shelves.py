@@ -7,17 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import COMPARISON_SCALE
+from reelrank.functions.numbers import hash_fraction
 from reelrank.model import FactorModel
 from reelrank.operators.scale.arrays import column, exact_dots, numbers
-from reelrank.operators.scoring.top_k import ranked_rows, top_movies
+from reelrank.operators.scale.sizes import measure, store
+from reelrank.operators.scoring.best_matches import sort_key
+from reelrank.operators.scoring.top_k import ranked_rows, top_movie_ids, top_movies
 from reelrank.sources.scratch import materialize
 
+# Few enough for their candidates' vectors to stay in the processor's cache.
+_USERS_AT_ONCE = 256
+
 
 def genre_shelves(model: FactorModel, genres: DataFrame, k: int = 3) -> DataFrame:
     """Every user's ``k`` best movies of each ``genre``, given the ``genres`` per ``movie_id``."""
     memberships = genres.select(F.col("movie_id").alias("id"), F.explode("genres").alias("genre"))
-    shelved = materialize(model.movies.join(memberships, "id"))
+    shelved = store(model.movies.join(memberships, "id"))
     return ranked_rows(top_movies(model.users, shelved, k, shelf="genre"))
 
 
@@ -30,8 +35,8 @@ def diversified(model: FactorModel, k: int = 10, candidates: int = 50) -> DataFr
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield _pick_diverse(batch, k)
+            for start in range(0, batch.num_rows, _USERS_AT_ONCE):
+                yield _pick_diverse(batch.slice(start, _USERS_AT_ONCE), k)
 
     lists = top_movies(model.users, model.movies, candidates, with_features=True)
     return lists.mapInArrow(pick, "user_id bigint, rank int, movie_id bigint, score double")
@@ -47,14 +52,15 @@ def shortlisted_top_movies(
     the share that other users will miss (Good and Turing); the panel grows until that is at most
     ``miss_rate``. Its size thus depends on the movies and not on the number of users.
     """
-    n_users, panel_size = model.users.count(), first_panel
+    users, movies = measure(model.users, model.movies)
+    panel_size = first_panel
     while True:
-        panel = model.users.where(F.pmod(F.xxhash64("id"), F.lit(max(n_users, 1))) < panel_size)
-        places = top_movies(panel, model.movies, k).select(F.explode("matches.movie_id").alias("id"))
+        panel = model.users.where(hash_fraction("id") * users.rows < panel_size)
+        places = top_movie_ids(panel, movies, k).select(F.explode("movie_ids").alias("id"))
         listed = materialize(places.groupBy("id").count())
         missed = listed.agg(F.count_if(F.col("count") == 1) / F.sum("count")).first()[0]
-        if panel_size >= n_users or (missed is not None and missed <= miss_rate):
-            return ranked_rows(top_movies(model.users, model.movies.join(listed, "id", "semi"), k))
+        if panel_size >= users.rows or (missed is not None and missed <= miss_rate):
+            return ranked_rows(top_movies(users, model.movies.join(listed, "id", "semi"), k))
         panel_size *= 4
 
 
@@ -72,7 +78,7 @@ def _pick_diverse(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
     users = np.arange(n_users)
     picks, open_scores, penalty = [], scores.copy(), 0.0
     for _ in range(min(k, scores.shape[1])):
-        pick = np.argmax(np.rint((open_scores - penalty) * COMPARISON_SCALE), axis=1)
+        pick = np.argmax(sort_key(open_scores - penalty, rounded=True), axis=1)
         cosines = exact_dots(directions, directions[users, pick][:, None])
         penalty = np.maximum(penalty, cosines) if picks else cosines
         open_scores[users, pick] = -np.inf

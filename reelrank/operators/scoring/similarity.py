@@ -1,25 +1,29 @@
 """Likeness within one side of the model: the cosine of two vectors."""
 
-import math
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import comparable
+from reelrank.functions.numbers import comparable, ordered_pair
 from reelrank.functions.vectors import dot, squared_length
-from reelrank.model import FactorModel, rank_of
-from reelrank.operators.ratings.dense_ids import with_dense_id
+from reelrank.model import FactorModel
 from reelrank.operators.ratings.log import PAIR, is_like
+from reelrank.operators.scale.arrays import ids_and_vectors
 from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scale.ranking import top_per_group
-from reelrank.operators.scale.sweep import sweep_assigned
-from reelrank.operators.scoring.top_k import best_movies_kernel, ranked_rows, top_movies
-from reelrank.sources.scratch import materialize
+from reelrank.operators.scale.ranking import with_row_number
+from reelrank.operators.scale.sizes import measure, store, task_count
+from reelrank.operators.scoring.best_matches import as_lists, best_matches, sort_key
+from reelrank.operators.scoring.top_k import ranked_rows, top_movie_ids, top_movies
 
-# Unit vectors that agree at this scale point the same way, for all that a cosine can tell.
-_DIRECTION_SCALE = 1e7
-_MIN_CELL_SIZE = 400
+# A place on a curve has this many bits, shared by at most this many axes.
+_CURVE_BITS = 60
+_CURVE_AXES = 12
+
+_RUNS_PER_TASK = 2000
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -30,83 +34,87 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 def similar_movies(movies: DataFrame, k: int = 10) -> DataFrame:
     """Exactly the ``k`` other movies nearest to each: ``rank``, ``similar_movie_id``, ``similarity``."""
-    directions = unit_vectors(movies)
-    lists = _without_owner(top_movies(directions, directions, k + 1, rounded=True), k)
-    return ranked_rows(lists).toDF("movie_id", "rank", "similar_movie_id", "similarity")
+    # The cosine is the dot product of unit vectors, so each movie can stand in for a user.
+    (directions,) = measure(unit_vectors(movies))
+    itself = movies.selectExpr("id AS user_id", "id AS movie_id")
+    places = ranked_rows(top_movies(directions, directions, k, skip=itself, rounded=True))
+    return places.selectExpr("user_id AS movie_id", "rank", "movie_id AS similar_movie_id", "score AS similarity")
 
 
-def similar_users(users: DataFrame, k: int = 10, probes: int = 4) -> DataFrame:
+def similar_users(users: DataFrame, k: int = 10, curves: int = 5, run_length: int = 512) -> DataFrame:
     """Nearly the ``k`` other users nearest to each: ``rank``, ``similar_user_id``, ``similarity``.
 
-    Some users, picked by hash, become the centres of cells, so cells are small where users are dense.
-    Every user lives in the nearest cell and searches the nearest ``probes``. With about sqrt(n) cells
-    of as many users, the work grows as n * sqrt(n). Similarities are true cosines, never estimates.
+    The users are sorted along a few randomly turned Z-order curves, on which near vectors mostly stay
+    near. Each order is cut into runs of equal length, and a user is compared with the others in their
+    runs. The work per user is thus fixed, and a crowd of equal vectors only fills more runs.
+
+    Similarities are true cosines. At rank 5 the defaults find about 98% of the true neighbours;
+    longer vectors need more ``curves``.
     """
-    direction = F.xxhash64(F.transform("features", lambda x: F.rint(x * _DIRECTION_SCALE).cast("bigint")))
-    users = materialize(unit_vectors(users).withColumn("direction", direction))
-    # Users who point the same way tie, so only their k + 1 lowest ids can be in anybody's list.
-    listable = materialize(top_per_group(users, ["direction"], ["id"], k + 1))
-    searched = _search_cells(listable.select("id", "features"), k + 1, probes)
-    lists = searched.unionByName(_lists_of_copies(users, listable, k))
+    schema = "id bigint, features array<double>, curve int, place bigint"
+    placed = store(unit_vectors(users).mapInArrow(partial(_place_on_curves, curves=curves), schema))
+    n_users = max(1, placed.rows // curves)
+    runs_per_curve = max(1, n_users // max(run_length, k + 1))
+    numbered = with_row_number(placed, "number", ["curve", "place", "id"])
+    runs = numbered.selectExpr("id", "features", f"int((number - 1) * {runs_per_curve} DIV {n_users}) AS run")
+
+    def search(run: pa.Table) -> pa.Table:
+        return _nearest_within(run, k)
 
-    keyed = F.transform("matches", lambda m: F.struct(-comparable(m["score"]), m.alias("match")))
-    in_order = lists.withColumn("matches", F.sort_array(keyed)["match"])
-    return ranked_rows(_without_owner(in_order, k)).toDF("user_id", "rank", "similar_user_id", "similarity")
+    tasks = task_count(users.sparkSession, curves * runs_per_curve, 1, _RUNS_PER_TASK)
+    schema = "user_id bigint, matches array<struct<order double, similar_user_id bigint, similarity double>>"
+    found = runs.repartitionById(tasks, "run").groupBy("run").applyInArrow(search, schema)
+    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches")))), 1, k)
+    return ranked_rows(found.groupBy("user_id").agg(best.alias("matches"))).drop("order")
 
 
 def explained_recommendations(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Every user's top ``k``, each with the most similar other movie that the user liked, if any."""
-    directions = unit_vectors(model.movies)
-    lists = top_movies(model.users, model.movies, k).select("user_id", F.col("matches.movie_id").alias("listed"))
-    lists = materialize(lists)
-    liked = ratings.where(is_like()).select(*PAIR).distinct().toDF("user_id", "because_movie_id")
-    liked = lookup(lookup(liked, lists, "user_id"), directions.toDF("because_movie_id", "liked"), "because_movie_id")
-    options = liked.select("user_id", "because_movie_id", "liked", F.explode("listed").alias("movie_id"))
-    options = lookup(options.where("movie_id != because_movie_id"), directions.toDF("movie_id", "own"), "movie_id")
-    similarity = dot("own", "liked", model.rank)
-    reason = F.struct(-comparable(similarity), "because_movie_id", similarity.alias("similarity"))
-    reasons = options.groupBy(*PAIR).agg(F.min(reason).alias("reason"))
-    places = lists.select("user_id", F.posexplode("listed").alias("place", "movie_id"))
+    users, movies, directions = measure(model.users, model.movies, unit_vectors(model.movies))
+    lists = store(top_movie_ids(users, movies, k))
+    liked = ratings.where(is_like()).selectExpr("user_id", "movie_id AS because_movie_id").distinct()
+    liked = lookup(liked, lists, "user_id")
+    liked = lookup(liked, directions.renamed(id="because_movie_id", features="liked"), "because_movie_id")
+    options = liked.select("user_id", "because_movie_id", "liked", F.explode("movie_ids").alias("movie_id"))
+    options = lookup(options, directions.renamed(id="movie_id", features="own"), "movie_id")
+    nearest_first = ordered_pair(-comparable("similarity"), F.col("because_movie_id"))
+    reasons = (
+        options.where("movie_id != because_movie_id")
+        .withColumn("similarity", dot("own", "liked", model.rank))
+        .withColumn("order", nearest_first)
+        .groupBy(*PAIR)
+        .agg(*(F.min_by(name, "order").alias(name) for name in ("because_movie_id", "similarity")))
+    )
+    places = lists.frame.select("user_id", F.posexplode("movie_ids").alias("place", "movie_id"))
     return places.join(reasons, PAIR, "left").select(
-        "user_id", (F.col("place") + 1).alias("rank"), "movie_id", "reason.because_movie_id", "reason.similarity"
+        "user_id", (F.col("place") + 1).alias("rank"), "movie_id", "because_movie_id", "similarity"
     )
 
 
-def _without_owner(lists: DataFrame, k: int) -> DataFrame:
-    others = F.filter("matches", lambda match: match["movie_id"] != F.col("user_id"))
-    return lists.withColumn("matches", F.slice(others, 1, k))
-
-
-def _search_cells(users: DataFrame, k: int, probes: int) -> DataFrame:
-    """Per user, as unordered ``matches``, the ``k`` nearest residents of each of the nearest cells."""
-    spark = users.sparkSession
-    n_users = users.count()
-    n_cells = max(1, n_users // max(_MIN_CELL_SIZE, k, math.isqrt(n_users)))
-    picked = users.orderBy(F.xxhash64("id")).limit(n_cells)
-    centres = materialize(with_dense_id(picked).select(F.col("dense_id").cast("bigint").alias("id"), "features"))
-
-    def in_nearest(cells: DataFrame, count: int) -> DataFrame:
-        nearest = top_movies(users, cells, count).selectExpr("user_id AS id", "matches.movie_id AS cells")
-        return users.join(nearest, "id").selectExpr("id", "features", "explode(CAST(cells AS array<int>)) AS tile")
-
-    residents = materialize(in_nearest(centres, 1))
-    # Only cells that can fill a list are searched, so nobody ends up with a short one.
-    can_fill = residents.groupBy(F.col("tile").alias("id")).count().where(F.col("count") >= min(k, n_users))
-    visitors = in_nearest(materialize(centres.join(can_fill, "id", "semi")), probes)
-    tasks = min(n_cells, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    schema = "user_id bigint, matches array<struct<movie_id bigint, score double>>"
-    found = sweep_assigned(visitors, residents, partial(best_movies_kernel, k=k, rounded=True), schema, tasks)
-    return found.groupBy("user_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
-
-
-def _lists_of_copies(users: DataFrame, listable: DataFrame, k: int) -> DataFrame:
-    """Lists for the rest of a crowd that points one way: its listable members, with no search at all."""
-    crowds = (
-        listable.groupBy("direction")
-        .agg(F.collect_list(F.struct("id", "features")).alias("members"), F.max("id").alias("last_id"))
-        .where(F.size("members") > k)
-    )
-    copies = lookup(users, materialize(crowds), "direction").where("id > last_id")
-    pairs = copies.select(F.col("id").alias("user_id"), F.col("features").alias("own"), F.inline("members"))
-    match = F.struct(F.col("id").alias("movie_id"), dot("own", "features", rank_of(users)).alias("score"))
-    return pairs.groupBy("user_id").agg(F.collect_list(match).alias("matches"))
+def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, directions = ids_and_vectors(batch)
+        for curve in range(curves):
+            labelled = batch.select(["id", "features"]).append_column("curve", np.full(len(batch), curve, np.int32))
+            yield labelled.append_column("place", _z_order(directions, seed=curve))
+
+
+def _z_order(directions: np.ndarray, seed: int) -> np.ndarray:
+    """Turn and shift unit vectors at random, put them on a grid, and interleave the bits of their coordinates."""
+    random = np.random.default_rng(seed)
+    n_axes = min(directions.shape[1], _CURVE_AXES)
+    bits = _CURVE_BITS // n_axes
+    axes, _ = np.linalg.qr(random.normal(size=(directions.shape[1], n_axes)))
+    within_unit_cube = (directions @ axes + 1) / 4 + random.random(n_axes) / 2
+    grid = (within_unit_cube * 2**bits).astype(np.int64)
+    return sum((((grid >> bit) & 1) << (bit * n_axes + np.arange(n_axes))).sum(axis=1) for bit in range(bits))
+
+
+def _nearest_within(run: pa.Table, k: int) -> pa.Table:
+    """Each user's nearest others in one run, led by the ``order`` in which lists are merged."""
+    ids, directions = ids_and_vectors(run)
+    itself = np.diag_indices(len(ids))
+    best = best_matches(directions, ids, directions, k, rounded=True, barred=itself)
+    fields = {"order": -sort_key(best.scores, rounded=True), "similar_user_id": best.ids, "similarity": best.scores}
+    owners, matches = as_lists(ids, best, fields)
+    return pa.table({"user_id": owners, "matches": matches})

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import comparable
 from reelrank.model import USER, FactorModel
-from reelrank.operators.scale.arrays import ids_and_vectors, nest, nest_rows, numbers
+from reelrank.operators.scale.arrays import ids_and_vectors, nest_rows, numbers
 from reelrank.operators.scale.ranking import top_per_group
+from reelrank.operators.scale.sizes import Table
 from reelrank.operators.scale.sweep import skipped_cells, sweep
-from reelrank.operators.scoring.best_matches import Matches, best_matches, keep_best
+from reelrank.operators.scoring.best_matches import as_lists, best_matches, keep_best
 
 
 def top_movies(
-    users: DataFrame,
-    movies: DataFrame,
+    users: Table,
+    movies: Table,
     k: int = 10,
     skip: DataFrame | None = None,
     rounded: bool = False,
@@ -40,13 +41,18 @@ def top_movies(
     owner = ["user_id", shelf] if shelf else ["user_id"]
     fields = "movie_id bigint, score double" + (", features array<double>" if with_features else "")
     schema = f"user_id bigint, {f'{shelf} int, ' if shelf else ''}matches array<struct<{fields}>>"
-    kernel = partial(best_movies_kernel, k=k, rounded=rounded, shelf=shelf, with_features=with_features)
+    kernel = partial(_best_movies_kernel, k=k, rounded=rounded, shelf=shelf, with_features=with_features)
     lists, are_final = sweep(users, movies, kernel, schema, skip)
     return lists if are_final else _merge(lists, owner, "movie_id", k, rounded)
 
 
+def top_movie_ids(users: Table, movies: Table, k: int = 10, rounded: bool = False) -> DataFrame:
+    """The same lists without their scores: ``user_id`` and ``movie_ids``."""
+    return top_movies(users, movies, k, rounded=rounded).selectExpr("user_id", "matches.movie_id AS movie_ids")
+
+
 def top_users(
-    users: DataFrame, movies: DataFrame, k: int = 10, skip: DataFrame | None = None, rounded: bool = False
+    users: Table, movies: Table, k: int = 10, skip: DataFrame | None = None, rounded: bool = False
 ) -> DataFrame:
     """The best users of every movie: ``movie_id`` and ``matches`` of ``user_id`` and ``score``."""
     _require_positive(k)
@@ -68,7 +74,7 @@ def ranked_rows(lists: DataFrame) -> DataFrame:
     return matches.select(*owner, (F.col("place") + 1).alias("rank"), "match.*")
 
 
-def best_movies_kernel(
+def _best_movies_kernel(
     users: Iterator[pa.RecordBatch],
     movies: pa.Table,
     k: int,
@@ -87,7 +93,7 @@ def best_movies_kernel(
             fields = {"movie_id": best.ids, "score": best.scores}
             if with_features:
                 fields["features"] = nest_rows(movie_vectors[np.searchsorted(movie_ids, best.ids)])
-            owners, matches = _as_lists(user_ids, best, fields)
+            owners, matches = as_lists(user_ids, best, fields)
             labelled = {shelf: np.full(len(owners), label)} if shelf else {}
             yield pa.record_batch({"user_id": owners, **labelled, "matches": matches})
 
@@ -106,15 +112,10 @@ def _best_users_kernel(
         counts = np.bincount(best.rows, minlength=len(movie_ids))
         to_beat[counts == k] = best.scores[np.cumsum(counts)[counts == k] - 1]
     if best:
-        owners, matches = _as_lists(movie_ids, best, {"user_id": best.ids, "score": best.scores})
+        owners, matches = as_lists(movie_ids, best, {"user_id": best.ids, "score": best.scores})
         yield pa.record_batch({"movie_id": owners, "matches": matches})
 
 
-def _as_lists(owner_ids: np.ndarray, best: Matches, fields: dict) -> tuple[np.ndarray, pa.ListArray]:
-    counts = np.bincount(best.rows, minlength=len(owner_ids))
-    return owner_ids[counts > 0], nest(pa.record_batch(fields).to_struct_array(), counts[counts > 0])
-
-
 def _merge(partial_lists: DataFrame, owner: Sequence[str], match_id: str, k: int, rounded: bool) -> DataFrame:
     """Reduce the lists that several tasks made for one owner to one."""
     score = comparable("match.score") if rounded else F.col("match.score")

@@ -1,30 +1,34 @@
-"""Alternating least squares, step by step, for what Spark ML's ALS doesn't offer.
+"""Alternating least squares, one iteration at a time, for what Spark ML's ALS doesn't offer.
 
-That is: starting from given vectors, stopping and looking after any iteration, double precision,
-and users or movies with more ratings than one task can hold.
+That is: 64-bit ids, starting from given vectors, stopping and looking after any iteration, double
+precision, and users or movies with more ratings than one task can hold.
 """
 
-import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.limits import BLOCK_ROWS
-from reelrank.model import MOVIE, USER, FactorModel
-from reelrank.operators.scale.arrays import column, ids_and_vectors, numbers, unnest
-from reelrank.operators.scale.joins import measure
+from reelrank.functions.vectors import dot, squared_length
+from reelrank.limits import BLOCK_ROWS, BROADCAST_BYTES
+from reelrank.model import FACTOR_SCHEMA, MOVIE, USER, FactorModel
+from reelrank.operators.scale.arrays import ids_and_vectors, nest_rows
+from reelrank.operators.scale.blocks import Block, add_up, pack, unpack
+from reelrank.operators.scale.sizes import Measured, Table, store, task_count
+from reelrank.operators.scoring.prediction import with_vectors
 from reelrank.operators.training.least_squares import (
-    SOLUTION_SCHEMA,
-    solution_batch,
+    Objective,
+    background_terms,
+    block_sums,
+    equations,
     solve,
     solve_side,
-    solve_terms,
-    term_names,
-    triangle,
 )
 from reelrank.sources.scratch import materialize
 
@@ -34,152 +38,160 @@ _START_MODULUS = 1009
 _MIN_CELLS_PER_TASK = 50_000
 
 
-def starting_vectors(cells: DataFrame, rank: int, known: DataFrame | None = None, seed: int = 0) -> DataFrame:
-    """A vector for every user of the cells: the ``known`` one, or else one derived from the id."""
-    angle = f"pmod(pmod(id, {_START_MODULUS}) + {seed}, {_START_MODULUS})"
-    derived = F.expr(f"array({', '.join(f'cos({k} * {angle})' for k in range(1, rank + 1))})")
-    users = cells.select(F.col("user_id").alias("id")).distinct()
-    if known is None:
-        return users.withColumn("features", derived)
-    return users.join(known, "id", "left").select("id", F.coalesce("features", derived).alias("features"))
+class LossParts(NamedTuple):
+    """Sums over all ratings: by how much the scores lower the squared error, and both vectors' squared lengths."""
 
+    explained: float
+    squared_lengths: float
 
-class Trainer(ABC):
-    """A training in progress. An iteration solves first for all movies, then for all users."""
 
-    def __init__(self, cells: DataFrame, rank: int, reg: float, background: float):
-        self.cells = cells
-        self.rank = rank
-        self.reg = reg
-        self.background = background
+class Iteration(ABC):
+    """A state of the training: movie vectors, and the user vectors that are best for them."""
 
     @abstractmethod
-    def step(self) -> None:
-        """Run one more iteration."""
+    def next(self) -> "Iteration":
+        """Solve for all movies and then for all users. This state stays as it is."""
 
     @abstractmethod
-    def users(self) -> DataFrame:
-        """The users after the latest iteration, by ``SOLUTION_SCHEMA``. Later steps don't change it."""
-
-    @abstractmethod
-    def movies(self) -> DataFrame:
-        """The movies after the latest iteration, likewise."""
-
     def model(self) -> FactorModel:
-        return FactorModel(self.users(), self.movies(), self.rank)
-
-
-def first_iteration(cells: DataFrame, users: DataFrame, rank: int, reg: float, background: float = 0.0) -> Trainer:
-    """Run one iteration over stored ``rating_cells``, from a vector for each of their users."""
-    movies = materialize(solve_side(cells, MOVIE, users, rank, reg, background))
-    cell_size, movie_size = measure(cells, movies)
-    if movie_size.rows and movie_size.fits_broadcast:
-        return _BroadcastTrainer(cells, rank, reg, background, movies, cell_size.rows)
-    return _JoinTrainer(cells, rank, reg, background, movies)
-
-
-class _JoinTrainer(Trainer):
-    """For any size: each half of an iteration joins the cells with the other side and is stored."""
+        """The vectors of all users and movies that have ratings."""
 
-    def __init__(self, cells: DataFrame, rank: int, reg: float, background: float, movies: DataFrame):
-        super().__init__(cells, rank, reg, background)
+    @abstractmethod
+    def loss_parts(self) -> LossParts:
+        """What the vectors contribute to the loss on explicit ratings."""
+
+    def after(self, iterations: int) -> "Iteration":
+        """The state so many iterations later."""
+        state = self
+        for _ in range(iterations):
+            state = state.next()
+        return state
+
+
+class Alternation:
+    """Stored ``rating_cells``, on which any number of trainings can be started."""
+
+    def __init__(self, cells: Measured):
+        self.cells = cells.frame
+        self.spark = cells.frame.sparkSession
+        self.tasks = task_count(self.spark, cells.rows, _MIN_CELLS_PER_TASK, BLOCK_ROWS.of(self.spark))
+        self._blocks = None
+        self._lock = threading.Lock()
+
+    def starting_users(self, rank: int, known: DataFrame | None = None) -> DataFrame:
+        """A vector for every user of the cells: the ``known`` one, or else one derived from the id."""
+        derived = F.array(*(F.cos(k * F.pmod("id", F.lit(_START_MODULUS))) for k in range(1, rank + 1)))
+        users = self.cells.select(F.col("user_id").alias("id")).distinct()
+        if known is None:
+            return users.withColumn("features", derived)
+        return users.join(known, "id", "left").select("id", F.coalesce("features", derived).alias("features"))
+
+    def from_users(self, users: Table, objective: Objective) -> Iteration:
+        """Run the first iteration, from a stored vector for every user of the cells."""
+        return self.from_movies(store(solve_side(self.cells, MOVIE, users, objective)), objective)
+
+    def from_movies(self, movies: Measured, objective: Objective) -> Iteration:
+        """The state in which every movie of the cells has the given, stored vector."""
+        if 0 < _bytes_of_sums(movies.rows, objective) <= BROADCAST_BYTES.of(self.spark):
+            return _BlockIteration(self, objective, *ids_and_vectors(movies.frame.toArrow().sort_by("id")))
+        return _JoinIteration(self.cells, objective, movies)
+
+    def blocks(self) -> DataFrame:
+        """The cells as stored blocks, which are packed when the first training needs them."""
+        with self._lock:
+            if self._blocks is None:
+                self._blocks = materialize(pack(self.cells, ["n", "total"], self.tasks))
+        return self._blocks
+
+
+class _JoinIteration(Iteration):
+    """For any number of movies: each half of an iteration joins the cells with the other side and is stored."""
+
+    def __init__(self, cells: DataFrame, objective: Objective, movies: Measured):
+        self._cells = cells
+        self._objective = objective
         self._movies = movies
-        self._users = self._solve(USER, movies)
-
-    def step(self) -> None:
-        self._movies = self._solve(MOVIE, self._users)
-        self._users = self._solve(USER, self._movies)
+        self._users = store(solve_side(cells, USER, movies, objective))
 
-    def users(self) -> DataFrame:
-        return self._users
+    def next(self) -> Iteration:
+        movies = store(solve_side(self._cells, MOVIE, self._users, self._objective))
+        return _JoinIteration(self._cells, self._objective, movies)
 
-    def movies(self) -> DataFrame:
-        return self._movies
+    def model(self) -> FactorModel:
+        return FactorModel(self._users.frame, self._movies.frame, self._objective.rank)
 
-    def _solve(self, side: str, partners: DataFrame) -> DataFrame:
-        return materialize(solve_side(self.cells, side, partners, self.rank, self.reg, self.background))
+    def loss_parts(self) -> LossParts:
+        score, n = dot("user_vector", "movie_vector", self._objective.rank), F.col("n")
+        explained = F.sum(score * (2 * F.col("total") - n * score))
+        lengths = F.sum(n * (squared_length("user_vector") + squared_length("movie_vector")))
+        return LossParts(*with_vectors(self._cells, self.model()).agg(explained, lengths).first())
 
 
-class _BroadcastTrainer(Trainer):
-    """For movies that fit a broadcast: an iteration is one pass that shuffles no ratings and no users.
+class _BlockIteration(Iteration):
+    """For movies whose equations fit a broadcast: an iteration is one pass that shuffles no ratings and no users.
 
-    The cells are grouped by user once; a history is no longer than the list of movies. A task solves
+    A block holds all cells of its users, and no user has more cells than there are movies. A task solves
     its users against the movies' vectors and at once adds them to the sums for the movies' next ones.
     """
 
-    def __init__(
-        self, cells: DataFrame, rank: int, reg: float, background: float, movies: DataFrame, n_cells: int
-    ):
-        super().__init__(cells, rank, reg, background)
-        self._spark = cells.sparkSession
-        busy_cores = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_cells / _MIN_CELLS_PER_TASK))
-        tasks = max(busy_cores, math.ceil(n_cells / BLOCK_ROWS.of(self._spark)))
-        history = F.collect_list(F.struct("movie_id", "n", "total")).alias("history")
-        self._histories = cells.repartition(tasks, "user_id").groupBy("user_id").agg(history).checkpoint()
-        self._share(movies)
-
-    def step(self) -> None:
-        shared, reg, background = self._shared, self.reg, self.background
-        schema = "id bigint, n_ratings bigint, " + ", ".join(f"{name} double" for name in term_names(self.rank))
-        terms = self._histories.mapInArrow(lambda rows: _movie_terms(rows, shared.value, reg, background), schema)
-        self._share(solve_terms(terms, self.rank, reg))
-
-    def users(self) -> DataFrame:
-        shared, reg, background = self._shared, self.reg, self.background
-        return self._histories.mapInArrow(
-            lambda rows: _user_solutions(rows, shared.value, reg, background), SOLUTION_SCHEMA
-        )
-
-    def movies(self) -> DataFrame:
-        return self._spark.createDataFrame(self._shared.value, SOLUTION_SCHEMA)
-
-    def _share(self, movies: DataFrame) -> None:
-        self._shared = self._spark.sparkContext.broadcast(movies.toArrow().sort_by("id"))
-
-
-class _Cells:
-    """The cells in a batch of histories, with their user and movie as row numbers."""
-
-    def __init__(self, histories: pa.RecordBatch, movie_ids: np.ndarray):
-        user_rows, cells = unnest(column(histories, "history"))
-        self.rows = {USER: user_rows, MOVIE: np.searchsorted(movie_ids, cells.field("movie_id").to_numpy())}
-        self.sizes = {USER: histories.num_rows, MOVIE: len(movie_ids)}
-        self.n = cells.field("n").to_numpy().astype(float)
-        self.total = cells.field("total").to_numpy()
-
-    def sums(self, side: str, partner: str, partner_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rating counts and the summed terms of one side's equations."""
-
-        def add_up(values: np.ndarray) -> np.ndarray:
-            return np.bincount(self.rows[side], values, self.sizes[side])
-
-        v = np.take(partner_vectors.T, self.rows[partner], axis=1)
-        weighted = v * self.n
-        terms = [add_up(weighted[i] * v[j]) for i, j in triangle(len(v))] + [add_up(self.total * x) for x in v]
-        return add_up(self.n).astype(np.int64), np.array(terms)
-
-
-def _user_solutions(
-    histories: Iterator[pa.RecordBatch], movies: pa.Table, reg: float, background: float
-) -> Iterator[pa.RecordBatch]:
-    movie_ids, movie_vectors = ids_and_vectors(movies)
-    rank, shared = movie_vectors.shape[1], background * movie_vectors.T @ movie_vectors
-    for batch in histories:
-        counts, sums = _Cells(batch, movie_ids).sums(USER, MOVIE, movie_vectors)
-        yield solution_batch(numbers(batch, "user_id"), counts, sums, rank, reg, shared)
-
-
-def _movie_terms(
-    histories: Iterator[pa.RecordBatch], movies: pa.Table, reg: float, background: float
-) -> Iterator[pa.RecordBatch]:
-    movie_ids, movie_vectors = ids_and_vectors(movies)
-    rank, shared = movie_vectors.shape[1], background * movie_vectors.T @ movie_vectors
-    counts, sums = np.zeros(len(movie_ids), np.int64), np.zeros((len(term_names(rank)), len(movie_ids)))
-    for batch in histories:
-        cells = _Cells(batch, movie_ids)
-        user_vectors = solve(*cells.sums(USER, MOVIE, movie_vectors), rank, reg, shared)
-        more_counts, more_sums = cells.sums(MOVIE, USER, user_vectors)
-        counts += more_counts
-        sums += more_sums
-        sums[:-rank] += (background * user_vectors.T @ user_vectors)[np.triu_indices(rank)][:, None]
-    yield pa.record_batch({"id": movie_ids, "n_ratings": counts, **dict(zip(term_names(rank), sums))})
+    def __init__(self, data: Alternation, objective: Objective, movie_ids: np.ndarray, movie_vectors: np.ndarray):
+        self._data = data
+        self._objective = objective
+        self._movie_ids = movie_ids
+        self._movie_vectors = movie_vectors
+        self._shared = data.spark.sparkContext.broadcast((movie_ids, movie_vectors))
+
+    def next(self) -> Iteration:
+        return _BlockIteration(self._data, self._objective, self._movie_ids, solve(self._sums, self._objective))
+
+    def model(self) -> FactorModel:
+        objective, shared = self._objective, self._shared
+
+        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, _, vectors in _solved_blocks(unpack(batches), objective, *shared.value):
+                yield pa.record_batch({"id": block.user_ids, "features": nest_rows(vectors)})
+
+        users = self._data.blocks().mapInArrow(solve_users, FACTOR_SCHEMA)
+        movies = pa.table({"id": self._movie_ids, "features": nest_rows(self._movie_vectors)})
+        return FactorModel(users, self._data.spark.createDataFrame(movies, FACTOR_SCHEMA), self._objective.rank)
+
+    def loss_parts(self) -> LossParts:
+        # The movies' equations hold all that the loss needs, so no rating is scored.
+        n, matrices, targets = equations(self._sums, self._objective.rank)
+        v = self._movie_vectors
+        explained = 2 * np.vdot(v, targets) - np.einsum("mi,mij,mj", v, matrices, v)
+        return LossParts(explained, np.einsum("mii->", matrices) + np.einsum("m,mi,mi", n, v, v))
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        data, objective, shared = self._data, self._objective, self._shared
+        size = _bytes_of_sums(len(self._movie_ids), objective)
+        flat = add_up(data.blocks(), data.tasks, lambda blocks: _movie_sums(blocks, objective, *shared.value), size)
+        return flat.reshape(objective.n_terms, -1)
+
+
+def _bytes_of_sums(n_movies: int, objective: Objective) -> int:
+    return n_movies * objective.n_terms * np.dtype(float).itemsize
+
+
+def _solved_blocks(
+    blocks: Iterator[Block], objective: Objective, movie_ids: np.ndarray, movie_vectors: np.ndarray
+) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+    """Each block with its movies' places in ``movie_ids`` and its users' best vectors."""
+    background = background_terms(movie_vectors.T @ movie_vectors, objective)
+    for block in blocks:
+        places = np.searchsorted(movie_ids, block.movie_ids)
+        sums = block_sums(block, USER, movie_vectors[places], objective)
+        yield block, places, solve(sums + background, objective)
+
+
+def _movie_sums(
+    blocks: Iterator[Block], objective: Objective, movie_ids: np.ndarray, movie_vectors: np.ndarray
+) -> np.ndarray:
+    """What the users of some blocks add to the equations of all movies."""
+    sums = np.zeros((objective.n_terms, len(movie_ids)))
+    gram = np.zeros((objective.rank, objective.rank))
+    for block, places, user_vectors in _solved_blocks(blocks, objective, movie_ids, movie_vectors):
+        sums[:, places] += block_sums(block, MOVIE, user_vectors, objective)
+        gram += user_vectors.T @ user_vectors
+    return sums + background_terms(gram, objective)

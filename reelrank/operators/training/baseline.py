@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from reelrank.model import stack_sides
 from reelrank.operators.ratings.log import rating_cells
-from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.rating_matrix import RatingMatrix
+from reelrank.operators.scale.sizes import store
 from reelrank.sources.scratch import materialize
 
+# Iterations that run as one plan before their result is stored.
+_STORE_EVERY = 3
+
 
 def fit_biases(
     ratings: DataFrame, iterations: int = 10, movie_damping: float = 25, user_damping: float = 10
@@ -18,22 +21,23 @@ def fit_biases(
     An iteration sets every movie's bias, then every user's, to the mean of what the other terms
     leave of its ratings, as if it had ``damping`` more ratings of which they leave nothing.
     """
-    cells = materialize(rating_cells(ratings))
-    mean = F.lit(cells.agg(F.sum("total") / F.sum("n")).first()[0]).cast("double")
-    cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean).drop("total")
-    left_over = F.col("excess") - F.col("n") * F.col("bias")
+    cells = store(rating_cells(ratings))
+    mean = F.lit(cells.frame.agg(F.sum("total") / F.sum("n")).first()[0]).cast("double")
+    left_over = F.col("total") - F.col("n") * (mean + F.col("bias"))
 
     def biases(cells_with_other_bias: DataFrame, key: str, damping: float) -> DataFrame:
         return cells_with_other_bias.groupBy(key).agg(
             F.sum("n").alias("n_ratings"), (F.sum(left_over) / (F.sum("n") + damping)).alias("bias")
         )
 
-    movies = materialize(biases(cells.withColumn("bias", F.lit(0.0)), "movie_id", movie_damping))
-    user_weights = cells.groupBy("user_id").agg((F.sum("n") + user_damping).alias("user_weight"))
-    with RatingMatrix(materialize(lookup(cells, user_weights, "user_id")), movies) as matrix:
-        for _ in range(iterations - 1):
-            rows = matrix.with_user_total(matrix.with_movies(movies), "bias", left_over / F.col("user_weight"))
-            movies = materialize(biases(rows, "movie_id", movie_damping))
+    first = store(biases(cells.frame.withColumn("bias", F.lit(0.0)), "movie_id", movie_damping))
+    movies = first.frame
+    with RatingMatrix(cells, first) as matrix:
+        for iteration in range(2, iterations + 1):
+            users = biases(matrix.with_movies(movies), "user_id", user_damping)
+            movies = biases(matrix.with_users(users), "movie_id", movie_damping)
+            if (iterations - iteration) % _STORE_EVERY == 0:
+                movies = materialize(movies)
         users = materialize(biases(matrix.with_movies(movies), "user_id", user_damping))
     both = stack_sides(users.withColumnRenamed("user_id", "id"), movies.withColumnRenamed("movie_id", "id"))
     return both.withColumn("global_mean", mean)

@@ -29,6 +29,7 @@ class Calibration:
     intercept: float
 
     def probability(self, score: Column) -> Column:
+        """The chance of a like at a score, strictly between 0 and 1."""
         log_odds = score * self.slope + self.intercept
         return 1 / (1 + F.exp(-F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))))
 
@@ -39,8 +40,8 @@ def fit_calibration(examples: DataFrame) -> Calibration:
     The examples are first counted in narrow score bins, so they are read once and the optimizer
     iterates over some hundred rows. If scores say nothing, or the opposite, the curve is flat.
     """
-    bin_centre = F.rint(F.col("score") / _BIN_WIDTH) * _BIN_WIDTH
-    bins = materialize(examples.groupBy(bin_centre.alias("score"), F.col("liked").cast("double").alias("label")).count())
+    bin_centre = (F.rint(F.col("score") / _BIN_WIDTH) * _BIN_WIDTH).alias("score")
+    bins = materialize(examples.groupBy(bin_centre, F.col("liked").cast("double").alias("label")).count())
     totals = dict(bins.groupBy("label").sum("count").collect())
     flat = Calibration(0.0, math.log((totals.get(1.0, 0) + 1) / (totals.get(0.0, 0) + 1)))
     if len(totals) < 2:

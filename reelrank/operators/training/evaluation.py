@@ -1,46 +1,34 @@
 """How good a model is: its gaps, its error on ratings it hasn't seen, and the quality of its lists."""
 
+import math
 import operator
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import midnight
-from reelrank.functions.vectors import is_zero, squared_length
-from reelrank.model import MOVIE, USER, FactorModel, stack_sides
+from reelrank.functions.vectors import is_zero
+from reelrank.model import FactorModel, stack_sides
 from reelrank.operators.parsing.catalogue import with_titles
-from reelrank.operators.ratings.log import PAIR, is_like, rating_cells, rating_counts
-from reelrank.operators.scale.joins import lookup
+from reelrank.operators.ratings.log import PAIR, is_like, rating_cells, rating_counts, with_movie_mean
+from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.prediction import with_score, with_scores
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies
-from reelrank.operators.training.alternating import first_iteration, starting_vectors
+from reelrank.operators.training.alternating import Alternation
 from reelrank.operators.training.fitting import Settings, fit
 from reelrank.sources.scratch import materialize
 
 _HOLDOUT_FOLDS = 5
 
 
-def tally(ratings: DataFrame, *more_keys: Column | str) -> DataFrame:
-    """Fold equal ratings of a pair into one row with their number ``n``, ahead of any join."""
-    return ratings.groupBy(*PAIR, "rating", *more_keys).agg(F.count("*").alias("n"))
-
-
-def count_where(condition: Column) -> Column:
-    """Aggregate over tallies: the number of ratings that meet a condition."""
-    return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-
-
-def mean_of(value: Column) -> Column:
-    """Aggregate over tallies: the mean over the ratings for which ``value`` isn't null."""
-    return F.try_divide(F.sum(F.col("n") * value), count_where(value.isNotNull()))
-
-
 def rmse_of(prediction: Column) -> Column:
+    """Aggregate: the root mean square error over the ratings whose prediction isn't null."""
     error = F.col("rating") - prediction
-    return F.sqrt(mean_of(error * error))
+    return F.sqrt(F.avg(error * error))
 
 
 def is_held_out() -> Column:
@@ -48,11 +36,6 @@ def is_held_out() -> Column:
     return F.pmod("user_id", F.lit(_HOLDOUT_FOLDS)) == F.pmod("movie_id", F.lit(_HOLDOUT_FOLDS))
 
 
-def with_movie_mean(rows: DataFrame, ratings: DataFrame, name: str) -> DataFrame:
-    """Add the mean of the movie's ``ratings``, null if it has none."""
-    return lookup(rows, materialize(ratings.groupBy("movie_id").agg(F.avg("rating").alias(name))), "movie_id", "left")
-
-
 def coverage_gaps(model: FactorModel, ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """One row per ``side``, ``id`` and ``gap`` between ratings, model and catalogue."""
     movies = with_titles(model.movies.withColumnRenamed("id", "movie_id"), titles)
@@ -74,18 +57,29 @@ def coverage_gaps(model: FactorModel, ratings: DataFrame, titles: DataFrame) ->
 def error_by_activity(model: FactorModel, ratings: DataFrame, since: date) -> DataFrame:
     """Coverage and error on the timed ratings from a day on, by how many the user had given before."""
     is_test = F.col("rated_at") >= midnight(since)
-    history = materialize(ratings.where(~is_test).groupBy("user_id").agg(F.count("*").alias("earlier")))
+    error = F.col("rating") - F.col("score")
+    tested = (
+        with_score(ratings.where(is_test).select(*PAIR, "rating"), model)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.count("score").alias("n_scored"),
+            F.sum(error * error).alias("squared_error"),
+            F.sum(F.abs(error)).alias("absolute_error"),
+        )
+    )
+    history = ratings.where(~is_test).groupBy("user_id").agg(F.count("*").alias("earlier"))
     earlier = F.col("earlier")
     band = F.when(earlier >= 100, "100+").when(earlier >= 10, "10-99").when(earlier >= 1, "1-9").otherwise("0")
-    scored = with_score(lookup(tally(ratings.where(is_test)), history, "user_id", "left"), model)
     return (
-        scored.withColumn("band", F.explode(F.array(band, F.lit("all"))))
+        tested.join(history, "user_id", "left")
+        .withColumn("band", F.explode(F.array(band, F.lit("all"))))
         .groupBy("band")
         .agg(
-            F.sum("n").alias("n_ratings"),
-            count_where(F.isnotnull("score")).alias("n_scored"),
-            rmse_of(F.col("score")).alias("rmse"),
-            mean_of(F.abs(F.col("rating") - F.col("score"))).alias("mae"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("n_scored").alias("n_scored"),
+            F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_scored"))).alias("rmse"),
+            F.try_divide(F.sum("absolute_error"), F.sum("n_scored")).alias("mae"),
         )
     )
 
@@ -99,8 +93,8 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int
     pairs = materialize(ratings.groupBy(*PAIR).agg(F.max(is_earlier).alias("seen"), F.max(is_like()).alias("liked")))
     relevant = pairs.where("liked AND NOT seen")
     wanted = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    judged = materialize(wanted.join(model.users.withColumnRenamed("id", "user_id"), "user_id"))
-    lists = top_movies(judged.selectExpr("user_id AS id", "features"), model.movies, k, skip=pairs.where("seen"))
+    judged = store(wanted.join(model.users.withColumnRenamed("id", "user_id"), "user_id"))
+    lists = top_movies(judged.renamed(user_id="id"), model.movies, k, skip=pairs.where("seen"))
 
     def gain(rank: Column) -> Column:
         return 1 / F.log2(rank + 1)
@@ -118,7 +112,7 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int
     best_ranks = F.sequence(F.lit(1), F.least(F.lit(k), "n_relevant"))
     best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda total, rank: total + gain(rank))
     return (
-        judged.join(hits, "user_id", "left")
+        judged.frame.join(hits, "user_id", "left")
         .fillna(0, ["hits", "reciprocal_rank", "gain"])
         .select(
             "user_id",
@@ -145,13 +139,13 @@ def holdout_predictions(ratings: DataFrame, settings: Settings) -> DataFrame:
 
 def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
     """Per ``model``: the ratings it covers, those that all cover, and its ``rmse`` on the latter."""
-    scored = with_scores(tally(ratings), models)
+    scored = with_scores(ratings.select(*PAIR, "rating"), models)
     is_common = reduce(operator.and_, map(F.isnotnull, models))
     rows = (
         F.struct(
             F.lit(name).alias("model"),
-            count_where(F.isnotnull(name)).alias("n_covered"),
-            count_where(is_common).alias("n_common"),
+            F.count(name).alias("n_covered"),
+            F.count_if(is_common).alias("n_common"),
             rmse_of(F.when(is_common, F.col(name))).alias("rmse"),
         )
         for name in models
@@ -160,29 +154,18 @@ def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> Dat
 
 
 def loss_curve(ratings: DataFrame, settings: Settings) -> DataFrame:
-    """Train from vectors derived from the user ids, and give ``loss`` and ``rmse`` per ``iteration``.
-
-    Solving for a user also tells how much of their squared ratings the vector explains, so both
-    figures come from the vectors alone, without scoring the ratings again.
-    """
-    cells = materialize(rating_cells(ratings, F.sum(F.col("rating") * F.col("rating")).alias("squares")))
-    totals = cells.agg(F.sum("n"), F.sum("squares")).first()
-    n_ratings, squares = (F.lit(total).cast("double") for total in totals)
-    trainer = first_iteration(cells, materialize(starting_vectors(cells, settings.rank)), settings.rank, settings.reg)
-    states = []
-    for iteration in range(1, settings.iterations + 1):
-        if states:
-            trainer.step()
-        states.append(stack_sides(trainer.users(), trainer.movies()).withColumn("iteration", F.lit(iteration)))
-
-    def total(side: str, value: Column) -> Column:
-        return F.sum(F.when(F.col("side") == side, value))
-
-    penalty = settings.reg * F.col("n_ratings") * squared_length("features")
-    loss = squares - total(USER, F.col("explained")) + total(MOVIE, penalty)
-    squared_error = F.greatest(loss - F.sum(penalty), F.lit(0.0))
-    return (
-        reduce(DataFrame.union, states)
-        .groupBy("iteration")
-        .agg(loss.alias("loss"), F.sqrt(squared_error / n_ratings).alias("rmse"))
-    )
+    """Train from vectors derived from the user ids, and give ``loss`` and ``rmse`` after each ``iteration``."""
+    n_ratings, squares = ratings.agg(F.count("*"), F.sum(F.col("rating") * F.col("rating"))).first()
+    curve = {"iteration": [], "loss": [], "rmse": []}
+    if n_ratings:
+        data = Alternation(store(rating_cells(ratings)))
+        state = data.from_users(store(data.starting_users(settings.rank)), settings.objective)
+        for iteration in range(1, settings.iterations + 1):
+            if iteration > 1:
+                state = state.next()
+            parts = state.loss_parts()
+            squared_error = max(squares - parts.explained, 0.0)
+            curve["iteration"].append(iteration)
+            curve["loss"].append(squared_error + settings.reg * parts.squared_lengths)
+            curve["rmse"].append(math.sqrt(squared_error / n_ratings))
+    return ratings.sparkSession.createDataFrame(pa.table(curve), "iteration int, loss double, rmse double")

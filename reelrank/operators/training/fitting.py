@@ -2,25 +2,29 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
+from reelrank.functions.numbers import hash_fraction
 from reelrank.limits import BLOCK_ROWS, GROUP_ROWS
-from reelrank.model import FACTOR_SCHEMA, SIDES, FactorModel
-from reelrank.operators.ratings.dense_ids import with_dense_id
+from reelrank.model import FACTOR_SCHEMA, MOVIE, SIDES, USER, FactorModel
 from reelrank.operators.ratings.log import PAIR, rating_cells, rating_counts
-from reelrank.operators.scale.joins import lookup
-from reelrank.operators.training.alternating import first_iteration, starting_vectors
+from reelrank.operators.scale.sizes import store
+from reelrank.operators.training.alternating import Alternation
+from reelrank.operators.training.least_squares import Objective
 from reelrank.sources.scratch import materialize
 
-# The starting vectors depend on the number of blocks, so it follows the data and never the cluster.
+# Spark ML's starting vectors depend on its number of blocks, so that follows the data and never the cluster.
 _MIN_BLOCKS = 8
 
+# Width of the range, centred on zero, from which the small elements of a starting vector are drawn.
+_START_SPREAD = 0.5
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -40,6 +44,13 @@ class Settings:
         if min(self.rank, self.iterations, self.reg, 1 if self.confidence is None else self.confidence) <= 0:
             raise ValueError(f"rank, iterations, reg and confidence must be positive: {self}")
 
+    @property
+    def objective(self) -> Objective:
+        """What these settings minimise. The implicit loss is divided by the confidence, which moves no minimum."""
+        if self.confidence is None:
+            return Objective(self.rank, self.reg)
+        return Objective(self.rank, self.reg / self.confidence, background=1 / self.confidence)
+
 
 PRODUCTION = Settings(rank=5, iterations=20, reg=0.1)
 EXPLORATION = Settings(rank=10, iterations=10, reg=0.01)
@@ -50,54 +61,49 @@ def fit(ratings: DataFrame, settings: Settings = PRODUCTION) -> FactorModel:
     return TrainingSet(ratings).fit(settings)
 
 
+def refit(old: FactorModel, cells: DataFrame, iterations: int, reg: float = PRODUCTION.reg) -> FactorModel:
+    """Go on training a model on some ``rating_cells``. Users and movies without any keep their vectors."""
+    data = Alternation(store(cells))
+    first = data.from_users(store(data.starting_users(old.rank, old.users)), Objective(old.rank, reg))
+    new = first.after(iterations - 1).model()
+
+    def with_unrated(side: str) -> DataFrame:
+        both = new.side(side).join(old.side(side).withColumnRenamed("features", "old_features"), "id", "full")
+        return both.withColumn("features", F.coalesce("features", "old_features"))
+
+    return FactorModel(with_unrated(USER), with_unrated(MOVIE), old.rank)
+
+
 class TrainingSet:
     """Ratings, measured and prepared once for any number of fits. They are read more than once.
 
-    Spark ML's ALS does the work, with ids beyond 32 bits renumbered for it. It holds all ratings of
-    a user or movie in one task, though. If one has too many for that, the step-by-step trainer takes
-    over, which splits them.
+    Spark ML's ALS does the work where it can. It takes only 32-bit ids, though, and holds all ratings
+    of a user or movie in one task. Ratings with wider ids or such a hot key go to ``Alternation``.
+    ``counts`` has the ``n_ratings`` per ``side`` and ``id``.
     """
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         self.counts = materialize(rating_counts(ratings))
-        too_wide = F.col("id").try_cast("int").isNull()
-        facts = self.counts.agg(
-            F.sum("n_ratings").alias("ends"),
-            F.max("n_ratings").alias("heaviest"),
-            *(F.max(too_wide & (F.col("side") == side)).alias(side) for side in SIDES),
-        ).first()
-        self.n_ratings = (facts.ends or 0) // len(SIDES)
-        self.has_hot_key = (facts.heaviest or 0) > GROUP_ROWS.of(self.spark)
-        self._rows = ratings.select(*PAIR, "rating")
-        self._numbers: dict[str, DataFrame] = {}
-        if self.has_hot_key:
-            self._rows = materialize(rating_cells(ratings))
-        else:
-            for side in SIDES:
-                if facts[side]:
-                    self._renumber(side)
+        is_awkward = F.col("id").try_cast("int").isNull() | (F.col("n_ratings") > GROUP_ROWS.of(self.spark))
+        ends, any_awkward = self.counts.agg(F.sum("n_ratings"), F.max(is_awkward)).first()
+        self.n_ratings = (ends or 0) // len(SIDES)
+        self.suits_spark_ml = not any_awkward
+        self._ratings = ratings.select(*PAIR, "rating")
+        self._alternation = None if self.suits_spark_ml else Alternation(store(rating_cells(ratings)))
 
     def fit(self, settings: Settings = PRODUCTION) -> FactorModel:
         """Train a model. Its tables are stored, so nothing that uses it ever trains again."""
         if not self.n_ratings:
-            nothing = self.spark.createDataFrame([], FACTOR_SCHEMA)
+            nothing = self.spark.createDataFrame([], FACTOR_SCHEMA).limit(0)
             return FactorModel(nothing, nothing, settings.rank)
-        model = self._fit_in_steps(settings) if self.has_hot_key else self._fit_with_spark_ml(settings)
-        return FactorModel(materialize(model.users), materialize(model.movies), settings.rank)
-
-    def fit_all(self, candidates: Sequence[Settings], at_once: int = 4) -> list[FactorModel]:
-        """Train several models, a few at a time, so that one's waits are another's work."""
-        with ThreadPoolExecutor(at_once) as pool:
-            fits = [pool.submit(inheritable_thread_target(self.spark)(self.fit), each) for each in candidates]
-        return [each.result() for each in fits]
-
-    def _renumber(self, side: str) -> None:
-        key = f"{side}_id"
-        ids = self.counts.where(F.col("side") == side).select("id")
-        self._numbers[side] = materialize(with_dense_id(ids))
-        numbered = lookup(self._rows, self._numbers[side].withColumnRenamed("id", key), key)
-        self._rows = numbered.drop(key).withColumnRenamed("dense_id", key)
+        model = self._fit_with_spark_ml(settings) if self.suits_spark_ml else self._fit_in_steps(settings)
+        users, movies = side_by_side(self.spark, partial(materialize, model.users), partial(materialize, model.movies))
+        return FactorModel(users, movies, settings.rank)
+
+    def fit_all(self, candidates: Sequence[Settings]) -> list[FactorModel]:
+        """Train several models, a few at a time."""
+        return side_by_side(self.spark, *(partial(self.fit, settings) for settings in candidates))
 
     def _fit_with_spark_ml(self, settings: Settings) -> FactorModel:
         blocks = max(_MIN_BLOCKS, math.ceil(self.n_ratings / BLOCK_ROWS.of(self.spark)))
@@ -114,23 +120,13 @@ class TrainingSet:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=5,
-        ).fit(self._rows.withColumn("rating", F.lit(1.0)) if is_implicit else self._rows)
-
-        def with_own_ids(factors: DataFrame, side: str) -> DataFrame:
-            if side in self._numbers:
-                factors = factors.withColumnRenamed("id", "dense_id").join(self._numbers[side], "dense_id")
-            return factors.select(F.col("id").cast("bigint"), F.col("features").cast("array<double>"))
-
-        return FactorModel(*map(with_own_ids, (fitted.userFactors, fitted.itemFactors), SIDES))
+        ).fit(self._ratings.withColumn("rating", F.lit(1.0)) if is_implicit else self._ratings)
+        widened = F.col("id").cast("bigint"), F.col("features").cast("array<double>")
+        return FactorModel(fitted.userFactors.select(*widened), fitted.itemFactors.select(*widened))
 
     def _fit_in_steps(self, settings: Settings) -> FactorModel:
-        cells, reg, background = self._rows, settings.reg, 0.0
-        if settings.confidence is not None:
-            # Divided by the confidence, the implicit equations are the explicit ones plus a background.
-            background = 1 / settings.confidence
-            cells, reg = cells.withColumn("total", F.col("n") * (1 + background)), reg * background
-        users = materialize(starting_vectors(cells, settings.rank, seed=settings.seed))
-        trainer = first_iteration(cells, users, settings.rank, reg, background)
-        for _ in range(settings.iterations - 1):
-            trainer.step()
-        return trainer.model()
+        # Movies start alike but for a little noise, so the first thing learned is each user's mean rating.
+        noise = (hash_fraction("id", F.lit(settings.seed), F.lit(k)) - 0.5 for k in range(1, settings.rank))
+        start = F.array(F.lit(1.0), *(_START_SPREAD * element for element in noise)).alias("features")
+        movies = store(self.counts.where(F.col("side") == MOVIE).select("id", start))
+        return self._alternation.from_movies(movies, settings.objective).after(settings.iterations).model()

@@ -1,7 +1,7 @@
 """The best vectors for one side of the model while the other side stays fixed.
 
 The loss is the ratings' squared error plus, per vector, ``reg`` times its number of ratings times
-its squared length. For an id with ratings r of partners v, the minimiser x solves
+its squared length. For an id with n ratings r of partners v, the minimiser x solves
 
     (sum of v v' + reg * n * I) x = sum of r v
 
@@ -10,77 +10,112 @@ of all ratings sends one row per task through the shuffle, like any other.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model import other_side
+from reelrank.model import USER
 from reelrank.operators.scale.arrays import nest_rows, numbers
-from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.blocks import Block
+from reelrank.operators.scale.joins import lookup, lookup_for_users
+from reelrank.operators.scale.sizes import Table, measure
 
-# ``explained`` is by how much the vector lowers its share of the loss, compared with a zero vector.
-SOLUTION_SCHEMA = "id bigint, n_ratings bigint, features array<double>, explained double"
 
+class Objective(NamedTuple):
+    """What is minimised.
 
-def solve_side(
-    cells: DataFrame, side: str, partners: DataFrame, rank: int, reg: float, background: float = 0.0
-) -> DataFrame:
-    """Solve for every id of ``side`` that has cells with the ``partners``, by ``SOLUTION_SCHEMA``.
-
-    ``cells`` are as from ``rating_cells``. A ``background`` weight also pulls the score of every
-    pair, rated or not, towards zero, as learning from implicit feedback requires.
+    With a ``background`` weight the feedback is implicit: the score of every pair, rated or not, is also
+    pulled towards zero with that weight, and every rating counts as ``1 + background`` stars.
     """
-    partner_id = f"{other_side(side)}_id"
-    joined = lookup(cells, partners.selectExpr(f"id AS {partner_id}", "features AS v"), partner_id)
-    terms = [f"n * v[{i}] * v[{j}]" for i, j in triangle(rank)] + [f"total * v[{i}]" for i in range(rank)]
-    named = (f"{term} AS {name}" for term, name in zip(terms, term_names(rank)))
-    shared = background * _gram_matrix(partners, rank) if background else 0.0
-    return solve_terms(joined.selectExpr(f"{side}_id AS id", "n AS n_ratings", *named), rank, reg, shared)
 
+    rank: int
+    reg: float
+    background: float = 0.0
+
+    @property
+    def n_terms(self) -> int:
+        """The sums that make up one id's equations: n, the upper triangle of v v', and r v, in this order."""
+        return 1 + self.rank * (self.rank + 1) // 2 + self.rank
+
+
+def solve_side(cells: DataFrame, side: str, partners: Table, objective: Objective) -> DataFrame:
+    """``id``, ``n_ratings`` and ``features`` for every id of ``side`` that has cells with the ``partners``.
 
-def solve_terms(terms: DataFrame, rank: int, reg: float, shared: np.ndarray | float = 0.0) -> DataFrame:
-    """Add up rows of ``id``, ``n_ratings`` and the ``term_names`` per id, and solve its equations."""
-    names = term_names(rank)
-    totals = terms.groupBy("id").sum("n_ratings", *names).toDF("id", "n_ratings", *names)
+    ``cells`` are as from ``rating_cells``, and ``partners`` are the other side's ``id`` and ``features``.
+    """
+    (partners,) = measure(partners)
+    if side == USER:
+        joined = lookup_for_users(cells, partners.renamed(id="movie_id", features="v"))
+    else:
+        joined = lookup(cells, partners.renamed(id="user_id", features="v"), "user_id")
+    if objective.background:
+        joined = joined.withColumn("total", F.col("n") * (1 + objective.background))
+    terms = {"n_ratings": "n"}
+    terms |= {f"vv_{i}_{j}": f"n * v[{i}] * v[{j}]" for i, j in _triangle(objective.rank)}
+    terms |= {f"rv_{i}": f"total * v[{i}]" for i in range(objective.rank)}
+    rows = joined.selectExpr(f"{side}_id AS id", *(f"{term} AS {name}" for name, term in terms.items()))
+    background = _background_of_table(partners.frame, objective)
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.array([numbers(batch, name) for name in names])
-            yield solution_batch(numbers(batch, "id"), numbers(batch, "n_ratings"), sums, rank, reg, shared)
+            sums = np.array([numbers(batch, name) for name in terms]) + background
+            yield batch.select(["id", "n_ratings"]).append_column("features", nest_rows(solve(sums, objective)))
 
-    return totals.mapInArrow(solve_batches, SOLUTION_SCHEMA)
+    totals = rows.groupBy("id").sum(*terms).toDF("id", *terms)
+    return totals.mapInArrow(solve_batches, "id bigint, n_ratings bigint, features array<double>")
 
 
-def triangle(rank: int) -> list[tuple[int, int]]:
-    """The places of a symmetric matrix on and above the diagonal, in the order of the terms."""
-    return [(i, j) for i in range(rank) for j in range(i, rank)]
+def block_sums(block: Block, side: str, partners: np.ndarray, objective: Objective) -> np.ndarray:
+    """Inside a task: one column of sums for each of a block's users or movies.
 
+    The block's values are the cells' n and total; ``partners`` has a row for each id of its other side.
+    """
+    owners, others = (block.users, block.movies) if side == USER else (block.movies, block.users)
+    n, total = block.values
+    if objective.background:
+        total = n * (1 + objective.background)
+    v = np.take(partners.T, others, axis=1)
+    weighted = v * n
+    return np.array(
+        [
+            np.bincount(owners, n),
+            *(np.bincount(owners, weighted[i] * v[j]) for i, j in _triangle(objective.rank)),
+            *(np.bincount(owners, total * element) for element in v),
+        ]
+    )
 
-def term_names(rank: int) -> list[str]:
-    return [f"vv_{i}_{j}" for i, j in triangle(rank)] + [f"rv_{i}" for i in range(rank)]
 
+def background_terms(gram: np.ndarray, objective: Objective) -> np.ndarray:
+    """The column that the background adds to every id's sums, from the sum of v v' over all partners."""
+    triangle = gram[np.triu_indices(objective.rank)]
+    return objective.background * np.concatenate(([0], triangle, np.zeros(objective.rank)))[:, None]
 
-def solve(counts: np.ndarray, sums: np.ndarray, rank: int, reg: float, shared: np.ndarray | float) -> np.ndarray:
-    """One vector per column of ``sums``, whose rows are the terms."""
+
+def equations(sums: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unfold columns of sums into each id's n, its matrix of v v' and its vector of r v."""
     rows, columns = np.triu_indices(rank)
-    left = np.empty((len(counts), rank, rank))
-    left[:, rows, columns] = left[:, columns, rows] = sums[:-rank].T
-    left += shared + reg * counts[:, None, None] * np.eye(rank)
-    return np.linalg.solve(left, sums[-rank:].T[..., None])[..., 0]
-
-
-def solution_batch(
-    ids: np.ndarray, counts: np.ndarray, sums: np.ndarray, rank: int, reg: float, shared: np.ndarray | float
-) -> pa.RecordBatch:
-    vectors = solve(counts, sums, rank, reg, shared)
-    explained = (vectors * sums[-rank:].T).sum(axis=1)
-    return pa.record_batch(
-        {"id": ids, "n_ratings": counts, "features": nest_rows(vectors), "explained": explained}
-    )
+    matrices = np.empty((sums.shape[1], rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = sums[1:-rank].T
+    return sums[0], matrices, sums[-rank:].T
+
+
+def solve(sums: np.ndarray, objective: Objective) -> np.ndarray:
+    """The minimising vector for each column of sums."""
+    n, matrices, targets = equations(sums, objective.rank)
+    matrices += objective.reg * n[:, None, None] * np.eye(objective.rank)
+    return np.linalg.solve(matrices, targets[..., None])[..., 0]
+
+
+def _triangle(rank: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(rank) for j in range(i, rank)]
 
 
-def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
-    products = (f"coalesce(sum(features[{i}] * features[{j}]), 0)" for i in range(rank) for j in range(rank))
-    return np.reshape(vectors.selectExpr(*products).first(), (rank, rank))
+def _background_of_table(vectors: DataFrame, objective: Objective) -> np.ndarray | float:
+    if not objective.background:
+        return 0.0
+    elements = range(objective.rank)
+    products = (f"coalesce(sum(features[{i}] * features[{j}]), 0)" for i in elements for j in elements)
+    return background_terms(np.reshape(vectors.selectExpr(*products).first(), (objective.rank, -1)), objective)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs.inputs import copy_to_text_folder, read_catalogue
 from reelrank.operators.parsing.catalogue import joined_titles, last_titles
+from reelrank.operators.parsing.profile import profile_files
 from reelrank.operators.parsing.rating_lines import parse_first_three, parse_four_fields
-from reelrank.operators.ratings.statistics import profile_files
 from reelrank.operators.scale.ranking import with_row_number
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.scratch import scratch_path

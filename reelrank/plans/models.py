@@ -38,7 +38,8 @@ def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DENSE_ID_INDEX_SQL = """
 WITH seen AS (
-    SELECT 'user' AS side, user_id AS id, false AS modelled FROM ratings UNION SELECT 'movie', movie_id, false FROM ratings
+    SELECT 'user' AS side, user_id AS id, false AS modelled FROM ratings
+    UNION SELECT 'movie', movie_id, false FROM ratings
     UNION SELECT 'user', id, true FROM user_factors UNION SELECT 'movie', id, true FROM movie_factors)
 SELECT side, id, bool_or(modelled) AS in_model,
     (row_number() OVER (PARTITION BY side ORDER BY in_model DESC, id) - 1)::INTEGER AS dense_id

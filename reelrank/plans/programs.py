@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.concurrency import side_by_side
 from reelrank.jobs.explore import LENIENT, STANDARD, explore
 from reelrank.jobs.recommend import Recommender, train_and_recommend
 from reelrank.jobs.train import train
@@ -101,10 +102,11 @@ FROM for_movies
 """
 
 
-def _text_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _text_files(spark: SparkSession, data_dir: str) -> list[str]:
     tables = Tables(spark, data_dir)
-    return tables.export_lines("rating_lines"), tables.export_lines("movie_lines")
+    return side_by_side(spark, lambda: tables.export_lines("rating_lines"), lambda: tables.export_lines("movie_lines"))
 
 
 def _recommender(tables: Tables) -> Recommender:
-    return Recommender.load(tables.spark, tables.export_model(), tables.export_lines("movie_lines"))
+    paths = side_by_side(tables.spark, tables.export_model, lambda: tables.export_lines("movie_lines"))
+    return Recommender.load(tables.spark, *paths)

@@ -50,7 +50,8 @@ WITH {sql.TIMED},
 counted AS (SELECT *, count(*) FILTER (rated_at < '{MODEL_DATE}') OVER (PARTITION BY user_id) AS n FROM timed),
 errors AS (
     SELECT rating - {sql.PREDICTION} AS error,
-        unnest(['all', CASE WHEN n = 0 THEN '0' WHEN n < 10 THEN '1-9' WHEN n < 100 THEN '10-99' ELSE '100+' END]) AS band
+        unnest(['all', CASE WHEN n = 0 THEN '0' WHEN n < 10 THEN '1-9' WHEN n < 100 THEN '10-99' ELSE '100+' END])
+            AS band
     FROM counted {sql.WITH_VECTORS} WHERE rated_at >= '{MODEL_DATE}')
 SELECT band, count(*) AS n_ratings, count(error) AS n_scored, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae
 FROM errors GROUP BY band

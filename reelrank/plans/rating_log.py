@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.concurrency import side_by_side
 from reelrank.jobs.ingest import (
     current_ratings_table,
     estimate_raters,
@@ -39,8 +40,12 @@ def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's current ratings, upsert the rating files, and say what happened to each pair."""
     tables = Tables(spark, data_dir)
     table = current_ratings_table(spark, scratch_path(spark, "current"))
-    table.upsert(current_ratings(timed_ratings(tables["ratings"])))
-    merge = merge_delivery(spark, tables.export_lines("rating_lines"), table)
+    delivery, _ = side_by_side(
+        spark,
+        lambda: tables.export_lines("rating_lines"),
+        lambda: table.upsert(current_ratings(timed_ratings(tables["ratings"]))),
+    )
+    merge = merge_delivery(spark, delivery, table)
     return table.read().join(merge.changes.select(*PAIR, "action"), PAIR, "left").fillna({"action": "kept"})
 
 

@@ -102,7 +102,8 @@ gaps AS (SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY
 numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
     FROM gaps)
-SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings, avg(rating) AS mean_rating
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
+    avg(rating) AS mean_rating
 FROM numbered GROUP BY user_id, sitting
 """
 

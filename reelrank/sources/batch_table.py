@@ -24,12 +24,15 @@ class BatchTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
 
     def batches(self) -> list[int]:
+        """The numbers of the complete batches, rising."""
         return sorted(int(name.removeprefix("batch=")) for name in list_names(self.spark, self.path))
 
     def has(self, batch: int) -> bool:
+        """Whether a batch is complete."""
         return exists(self.spark, self._folder(batch))
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the table's columns of some rows as a batch, unless that number is taken."""
         if not self.has(batch):
             with staged(self.spark, self._folder(batch)) as draft:
                 rows.select(self.columns).write.parquet(draft)
@@ -55,7 +58,7 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table with one row per key, in which a later batch replaces the rows of its keys.
+    """A table with one row per key: of a key's versions, the one that is highest in the columns ``latest_by``.
 
     An upsert writes only its own rows. Every ``snapshot_every`` batches the whole table is written
     as a snapshot, which bounds the versions of a key that a read has to choose from. Older
@@ -63,17 +66,26 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        latest_by: Sequence[str] = ("batch",),
+        snapshot_every: int = 32,
     ):
         self.key = list(key)
+        self.latest_by = list(latest_by)
         self.snapshot_every = snapshot_every
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
     def batches(self) -> list[int]:
+        """The numbers of the complete upserts, rising."""
         return self._changes.batches()
 
     def has(self, batch: int) -> bool:
+        """Whether an upsert is complete."""
         return self._changes.has(batch) or self._snapshots.has(batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -96,7 +108,7 @@ class UpsertTable:
         if only and (snapshot or changes):
             versions = only(versions)
         if len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
+            newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.latest_by))
             versions = versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return versions.select(self._changes.columns)
 

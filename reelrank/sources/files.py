@@ -16,11 +16,13 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise ``PathExistsError`` if a write to this path would replace something."""
     if exists(spark, path):
         raise PathExistsError(f"nothing was saved: {path} already exists and is left as it is")
 

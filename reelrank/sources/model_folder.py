@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.errors import ModelLoadError
 from reelrank.model import FACTOR_SCHEMA, FactorModel
 from reelrank.sources.files import exists, list_names, read_note, staged, write_note
@@ -47,9 +48,14 @@ def save_model(
     metadata = {"class": MLLIB_CLASS, "version": MLLIB_VERSION, "rank": model.rank}
     if settings:
         metadata["settings"] = dict(settings)
+    user_folder, movie_folder = TABLE_FOLDERS[MLLIB_CLASS]
+    users, movies = (side.withColumn("id", F.col("id").cast(id_type)) for side in (model.users, model.movies))
     with staged(spark, path, replace=overwrite) as draft:
-        for table, folder in zip((model.users, model.movies), TABLE_FOLDERS[MLLIB_CLASS]):
-            table.withColumn("id", F.col("id").cast(id_type)).write.parquet(f"{draft}/{folder}")
+        side_by_side(
+            spark,
+            lambda: users.write.parquet(f"{draft}/{user_folder}"),
+            lambda: movies.write.parquet(f"{draft}/{movie_folder}"),
+        )
         write_note(spark, f"{draft}/metadata/part-00000", json.dumps(metadata))
 
 
@@ -71,6 +77,7 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
 
 
 def read_metadata(spark: SparkSession, path: str) -> dict:
+    """The checked metadata of a model folder: ``class``, ``rank`` and whatever else was saved."""
     if not exists(spark, path):
         raise ModelLoadError(f"model {path} does not exist")
     names = list_names(spark, f"{path}/metadata")

@@ -22,6 +22,7 @@ class ModelRegistry:
         self.path = path
 
     def versions(self) -> list[int]:
+        """The numbers of all saved models, rising from 1."""
         return self._numbers("versions")
 
     def add(self, model: FactorModel, settings: Mapping[str, object] | None = None) -> int:
@@ -38,6 +39,7 @@ class ModelRegistry:
             write_note(self.spark, draft, str(version))
 
     def version_in_service(self) -> int:
+        """The version that was promoted last."""
         promotions = self._numbers("promotions")
         if not promotions:
             raise ModelLoadError(f"no model has been promoted in {self.path}")
@@ -48,6 +50,7 @@ class ModelRegistry:
         return load_model(self.spark, self._entry("versions", version or self.version_in_service()))
 
     def metadata(self, version: int) -> dict:
+        """A version's rank and the settings that were saved with it."""
         return read_metadata(self.spark, self._entry("versions", version))
 
     def _numbers(self, kind: str) -> list[int]:

@@ -5,6 +5,7 @@ own inside ``spark.checkpoint.dir``; that folder, and nothing else, goes when th
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from reelrank.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_lock = threading.Lock()
 _own_folders: dict[tuple[str, str], str] = {}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -37,28 +39,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @contextmanager
 def checkpoints_in(spark: SparkSession, folder: str | None) -> Iterator[None]:
-    """Send Spark's checkpoints to ``folder`` for the block, or to the shared folder if it is None."""
-    root = checkpoint_root(spark)
+    """Send Spark's checkpoints to ``folder`` for the block. None leaves them in the shared folder."""
     if folder is None:
         yield
         return
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    before = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    context.setCheckpointDir(folder)
     try:
         yield
     finally:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(before)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this application's own folder."""
-    root = checkpoint_root(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _own_folders:
-        folder = f"{root.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
-        file_system, location = locate(spark, folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _own_folders[owner] = folder
+    with _folder_lock:
+        root = checkpoint_root(spark)
+        owner = (spark.sparkContext.applicationId, root)
+        if owner not in _own_folders:
+            folder = f"{root.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
+            file_system, location = locate(spark, folder)
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+            _own_folders[owner] = folder
     return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 

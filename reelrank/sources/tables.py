@@ -39,6 +39,7 @@ class Tables:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def model(self) -> FactorModel:
+        """The saved model, read in place from the two factor tables."""
         return FactorModel(self["user_factors"], self["movie_factors"])
 
     def export_lines(self, table: str) -> str:

@@ -16,8 +16,6 @@ class StreamJob(ABC):
     fell between two tables.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -50,14 +48,8 @@ class StreamJob(ABC):
 
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(apply)
             .trigger(**trigger)
             .start()
         )
-
-
-def drain(rows: DataFrame) -> None:
-    """Run a repeated batch whose output is already stored; its state is committed only if it runs."""
-    rows.write.format("noop").mode("append").save()

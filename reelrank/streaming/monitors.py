@@ -1,8 +1,6 @@
 """Streams that watch the rating log: what is trending, who is in a sitting, and how the model ages."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
@@ -10,7 +8,6 @@ from reelrank.operators.ratings.log import PAIR, is_late, timed_ratings, valid_r
 from reelrank.operators.ratings.timeline import SPAN_SCHEMA, merge_spans, rating_spans, sliding_chart
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scoring.prediction import with_score
-from reelrank.operators.training.evaluation import count_where, tally
 from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.scratch import materialize
 from reelrank.streaming.job import StreamJob
@@ -36,13 +33,13 @@ class TrendingMovies(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.visits.append(rows.distinct(), batch)
-        first, last = self.visits.read_batches([batch]).agg(F.min("day"), F.max("day")).first()
+        day_number = F.unix_date("day")
+        first, last = self.visits.read_batches([batch]).agg(F.min(day_number), F.max(day_number)).first()
         if first is None:
             return
-        reach = timedelta(self.days - 1)
-        nearby = self.visits.read().where(F.col("day").between(first - reach, last + reach))
-        chart = sliding_chart(nearby, self.days, self.k)
-        self.chart.upsert(chart.where(F.col("window_start").between(first - reach, last)), batch)
+        reach = self.days - 1
+        chart = sliding_chart(self.visits.read().where(_between("day", first - reach, last + reach)), self.days, self.k)
+        self.chart.upsert(chart.where(_between("window_start", first - reach, last)), batch)
 
     def result(self) -> DataFrame:
         return self.chart.read()
@@ -97,22 +94,31 @@ class ErrorMonitor(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         error = F.col("rating") - F.col("score")
-        scored = with_score(tally(rows, "day"), self.model)
-        added = scored.groupBy("day").agg(
-            F.sum("n").alias("n_ratings"),
-            count_where(~F.col("knows_user")).alias("n_unknown_user"),
-            count_where(~F.col("knows_movie")).alias("n_unknown_movie"),
-            count_where(F.isnotnull("score")).alias("n_scored"),
-            F.sum(F.col("n") * error * error).alias("squared_error"),
-            F.lit(True).alias("is_touched"),
+        added = (
+            with_score(rows, self.model)
+            .groupBy("day")
+            .agg(
+                F.count("*").alias("n_ratings"),
+                F.count_if(~F.col("knows_user")).alias("n_unknown_user"),
+                F.count_if(~F.col("knows_movie")).alias("n_unknown_movie"),
+                F.count("score").alias("n_scored"),
+                F.sum(error * error).alias("squared_error"),
+                F.lit(True).alias("is_touched"),
+            )
         )
+        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "squared_error"))
         totals = (
             added.unionByName(self.days.read(), allowMissingColumns=True)
             .groupBy("day")
-            .agg(F.max("is_touched").alias("is_touched"), *(F.sum(c).alias(c) for c in (*self._COUNTS, "squared_error")))
+            .agg(F.max("is_touched").alias("is_touched"), *sums)
         )
         self.days.upsert(totals.where("is_touched"), batch)
 
     def result(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
         return self.days.read().withColumn("rmse", rmse).drop("squared_error")
+
+
+def _between(day: str, first: int, last: int) -> Column:
+    """Whether a date column lies between two days, which are counted from 1970."""
+    return F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs.ingest import current_ratings_table
 from reelrank.model import USER, rank_of
-from reelrank.operators.parsing.rating_lines import OK, is_ok, parse_four_fields
+from reelrank.operators.parsing.rating_lines import parse_four_fields
+from reelrank.operators.parsing.status import OK, is_ok
 from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings
 from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.sizes import measure, store
 from reelrank.operators.training.fitting import PRODUCTION
-from reelrank.operators.training.least_squares import solve_side
+from reelrank.operators.training.least_squares import Objective, solve_side
 from reelrank.sources.batch_table import BatchTable, UpsertTable
-from reelrank.sources.scratch import materialize
-from reelrank.streaming.job import StreamJob, drain
+from reelrank.streaming.job import StreamJob
 
 
 class FileIngest(StreamJob):
@@ -50,22 +51,19 @@ class FileIngest(StreamJob):
 class CurrentRatings(StreamJob):
     """Keeps each user's latest rating of each movie from the rating log.
 
-    Spark's state store remembers the latest per pair, so a batch costs only its own rows.
+    The table prefers the rating that was given last, not the one stored last. A batch therefore only
+    writes its own rows: it reads nothing, and no state grows with the number of pairs.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.current = current_ratings_table(spark, f"{folder}/current")
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
-        return current_ratings(timed_ratings(rating_log))
+        return timed_ratings(rating_log).select(*PAIR, "rating", "rated_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if self.current.has(batch):
-            drain(rows)
-        self.current.upsert(rows, batch)
+        self.current.upsert(current_ratings(rows), batch)
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -80,18 +78,17 @@ class UserVectors(CurrentRatings):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame, reg: float = PRODUCTION.reg):
         super().__init__(spark, folder)
-        self.movies = movies
-        self.rank = rank_of(movies)
-        self.reg = reg
+        (self.movies,) = measure(movies)
+        self.objective = Objective(rank_of(movies), reg)
         schema = "user_id bigint, n_movies bigint, features array<double>"
         self.vectors = UpsertTable(spark, f"{folder}/vectors", schema, ["user_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
-        raters = materialize(self.current.changed_in(batch).select("user_id").distinct())
+        raters = store(self.current.changed_in(batch).select("user_id").distinct())
         theirs = self.current.read(lambda stored: lookup(stored, raters, "user_id", "semi"))
         cells = theirs.select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"))
-        solved = solve_side(cells, USER, self.movies, self.rank, self.reg)
+        solved = solve_side(cells, USER, self.movies, self.objective)
         self.vectors.upsert(solved.withColumnsRenamed({"id": "user_id", "n_ratings": "n_movies"}), batch)
 
     def result(self) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.model import SIDES, FactorModel
 from reelrank.operators.ratings.log import PAIR, rating_cells, valid_ratings
-from reelrank.operators.training.alternating import first_iteration, starting_vectors
-from reelrank.operators.training.fitting import PRODUCTION
+from reelrank.operators.training.fitting import PRODUCTION, refit
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.sources.scratch import materialize
 from reelrank.streaming.job import StreamJob
 from reelrank.streaming.serving import RequestServer
 
@@ -22,7 +19,12 @@ class Retrainer(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, registry: ModelRegistry, iterations: int = 3, reg: float = PRODUCTION.reg
+        self,
+        spark: SparkSession,
+        folder: str,
+        registry: ModelRegistry,
+        iterations: int = 3,
+        reg: float = PRODUCTION.reg,
     ):
         super().__init__(spark, folder)
         self.registry = registry
@@ -38,24 +40,13 @@ class Retrainer(StreamJob):
         settings = {"iterations": self.iterations, "reg": self.reg, "stream": self.folder, "batch": batch}
         is_promoted = self.registry.metadata(self.registry.version_in_service()).get("settings") == settings
         if not is_promoted and not self.cells.read_batches([batch]).isEmpty():
-            self.registry.promote(self.registry.add(self._retrain(self.registry.load()), settings))
+            cells = self.cells.read().groupBy(*PAIR).sum("n", "total").toDF(*self.cells.columns)
+            model = refit(self.registry.load(), cells, self.iterations, self.reg)
+            self.registry.promote(self.registry.add(model, settings))
 
     def result(self) -> DataFrame:
         return self.registry.load().vectors()
 
-    def _retrain(self, old: FactorModel) -> FactorModel:
-        cells = materialize(self.cells.read().groupBy(*PAIR).sum("n", "total").toDF(*self.cells.columns))
-        trainer = first_iteration(cells, materialize(starting_vectors(cells, old.rank, old.users)), old.rank, self.reg)
-        for _ in range(self.iterations - 1):
-            trainer.step()
-        new = trainer.model()
-
-        def with_unrated(side: str) -> DataFrame:
-            rated = cells.select(F.col(f"{side}_id").alias("id")).distinct()
-            return new.side(side).union(old.side(side).join(rated, "id", "anti"))
-
-        return FactorModel(*map(with_unrated, SIDES), old.rank)
-
 
 def replay_history(
     rating_log: DataFrame, requests: DataFrame, registry: ModelRegistry, folder: str, periods: int = 3

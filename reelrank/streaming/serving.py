@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.model import USER, FactorModel
-from reelrank.operators.ratings.log import CURRENT_RATING_SCHEMA, PAIR, timed_ratings
+from reelrank.concurrency import side_by_side
+from reelrank.model import MOVIE, USER, FactorModel
+from reelrank.operators.ratings.log import PAIR, timed_ratings
 from reelrank.operators.ratings.timeline import first_rating_after
 from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scoring.requests import ANSWER_SCHEMA, answer, requests_about
-from reelrank.operators.scoring.top_k import ranked_rows, top_matches
+from reelrank.operators.scale.sizes import store
+from reelrank.operators.scoring.requests import ANSWER_SCHEMA, answer, prepared_answers, requests_about
+from reelrank.operators.scoring.top_k import top_movie_ids
 from reelrank.sources.batch_table import BatchTable, UpsertTable
+from reelrank.sources.files import write_table
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, scratch_path
 from reelrank.streaming.job import StreamJob
 
 
 class RequestServer(StreamJob):
     """Answers each request once, however often or late it arrives. A bad one gets an empty answer.
 
-    Given a registry, every batch is answered by the model then in service, so a promotion takes
-    effect without a restart; ``model_version`` records which it was.
+    Spark's state store remembers the ids of the requests. Given a registry, every batch is answered by
+    the model then in service, so a promotion takes effect without a restart; ``model_version`` records
+    which it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: FactorModel | ModelRegistry, k: int = 10):
@@ -28,27 +32,35 @@ class RequestServer(StreamJob):
         self.answers = BatchTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_version int")
         self._registry, self._model = (source, None) if isinstance(source, ModelRegistry) else (None, source)
         self._version = None
+        self._movie_answers = None
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.select("request_id", "recommend_type", "input_id").dropDuplicates(["request_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        requests = materialize(rows, self.spark)
-        if self._registry and (version := self._registry.version_in_service()) != self._version:
-            self._model, self._version = self._registry.load(version), version
-        answers = answer(requests, self._model, self.k)
+        requests, _ = side_by_side(self.spark, lambda: materialize(rows, self.spark), self._take_up_model)
+        answers = answer(requests, self._model, self._movie_answers, self.k)
         self.answers.append(answers.withColumn("model_version", F.lit(self._version).cast("int")), batch)
 
     def result(self) -> DataFrame:
         answers = self.answers.read()
         return answers if self._registry else answers.drop("model_version")
 
+    def _take_up_model(self) -> None:
+        """Switch to the model in service, and prepare the answers about its movies if that is still to do."""
+        if self._registry and (version := self._registry.version_in_service()) != self._version:
+            self._model, self._version, self._movie_answers = self._registry.load(version), version, None
+        if self._movie_answers is None:
+            path = scratch_path(self.spark, "answers")
+            self._movie_answers = write_table(prepared_answers(self._model, MOVIE, self.k), path)
+
 
 class Uptake(StreamJob):
     """Matches the movies offered to users with their first rating within some days of the request.
 
-    Either stream may be ahead of the other by any time. So offers, and those ratings that concern a
-    movie on their user's list, are both stored, and a batch matches the pairs that it touches again.
+    Either stream may be ahead of the other by any time, which a stream-to-stream join with watermarks
+    wouldn't allow. So the requests, and those ratings that concern a movie on their user's list, are
+    stored, and a batch matches again what its users did from its earliest event on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = 10, within_days: int = 7):
@@ -56,35 +68,44 @@ class Uptake(StreamJob):
         self.model = model
         self.k = k
         self.within_days = within_days
-        offer = "request_id bigint, movie_id bigint, user_id bigint, rank int"
-        self.offers = BatchTable(spark, f"{folder}/offers", f"{offer}, requested_at timestamp_ntz")
-        self.ratings = BatchTable(spark, f"{folder}/ratings", CURRENT_RATING_SCHEMA)
-        self.matches = UpsertTable(
-            spark, f"{folder}/matches", f"{offer}, rated_at timestamp_ntz, rating double", ["request_id", "movie_id"]
-        )
+        request = "request_id bigint, user_id bigint, requested_at timestamp_ntz"
+        rating = "movie_id bigint, user_id bigint, rank int, rated_at timestamp_ntz, rating double"
+        self.requests = BatchTable(spark, f"{folder}/requests", request)
+        self.ratings = BatchTable(spark, f"{folder}/ratings", rating)
+        key = ["request_id", "movie_id"]
+        self.matches = UpsertTable(spark, f"{folder}/matches", f"request_id bigint, {rating}", key)
 
     def prepare(self, requests: DataFrame, rating_log: DataFrame) -> DataFrame:
         asked = requests_about(requests, USER).selectExpr("id AS user_id", "request_id", "requested_at")
-        rated = timed_ratings(rating_log).select(self.ratings.columns)
-        return asked.dropDuplicates(["request_id"]).unionByName(rated, allowMissingColumns=True)
+        rated = timed_ratings(rating_log).select(*PAIR, "rating", "rated_at")
+        return asked.unionByName(rated, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = materialize(rows, self.spark)
-        lists = materialize(top_matches(self.model, USER, events.selectExpr("user_id AS id"), self.k))
-        asked = events.where(F.isnotnull("request_id")).select("user_id", "request_id", "requested_at")
-        rated = events.where(F.isnull("request_id")).select(self.ratings.columns).distinct()
-        self.offers.append(ranked_rows(lookup(asked, lists, "user_id")), batch)
-        self.ratings.append(lookup(rated, ranked_rows(lists).select(*PAIR), PAIR, "semi"), batch)
-        self.matches.upsert(self._match_touched_pairs(batch), batch)
+        is_request = F.isnotnull("request_id")
+        side_by_side(
+            self.spark,
+            lambda: self.requests.append(rows.where(is_request), batch),
+            lambda: self.ratings.append(self._of_listed_movies(rows.where(~is_request)), batch),
+        )
+        self.matches.upsert(self._match_touched_users(batch), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _match_touched_pairs(self, batch: int) -> DataFrame:
-        """Match the offers that the batch added, or that one of its ratings could answer."""
-        new_offers = self.offers.read_batches([batch]).selectExpr(*PAIR, "requested_at AS since")
-        new_ratings = self.ratings.read_batches([batch]).selectExpr(*PAIR, f"rated_at - INTERVAL {self.within_days} DAYS")
-        touched = materialize(new_offers.union(new_ratings).groupBy(*PAIR).agg(F.min("since").alias("since")))
-        offers = lookup(self.offers.read(), touched, PAIR).where("requested_at >= since").drop("since")
-        ratings = lookup(self.ratings.read(), touched, PAIR).where("rated_at >= since")
+    def _of_listed_movies(self, ratings: DataFrame) -> DataFrame:
+        """The distinct ratings of movies on their user's list, with the movie's ``rank`` there."""
+        raters = store(self.model.users.join(ratings.selectExpr("user_id AS id").distinct(), "id", "semi"))
+        listed = lookup(ratings, store(top_movie_ids(raters, self.model.movies, self.k)), "user_id")
+        ranked = listed.withColumn("rank", F.array_position("movie_ids", F.col("movie_id")).cast("int"))
+        return ranked.where("rank > 0").select(self.ratings.columns).distinct()
+
+    def _match_touched_users(self, batch: int) -> DataFrame:
+        """Match the requests that the batch added, or that one of its ratings could answer."""
+        earliest_request = f"rated_at - INTERVAL {self.within_days} DAYS AS since"
+        new_requests = self.requests.read_batches([batch]).selectExpr("user_id", "requested_at AS since")
+        new_ratings = self.ratings.read_batches([batch]).selectExpr("user_id", earliest_request)
+        touched = store(new_requests.union(new_ratings).groupBy("user_id").agg(F.min("since").alias("since")))
+        requests = lookup(self.requests.read(), touched, "user_id").where("requested_at >= since").drop("since")
+        ratings = lookup(self.ratings.read(), touched, "user_id").where("rated_at >= since")
+        offers = lookup(requests.distinct(), store(ratings.select(*PAIR, "rank").distinct()), "user_id")
         return first_rating_after(offers, ratings, self.within_days)

@@ -97,7 +97,8 @@ def _rating_lines(random, ratings):
         return int((time - datetime(1970, 1, 1)).total_seconds()) + int(random.integers(-1, 2))
 
     lines = [f"{user}\t{movie}\t{6 - stars:g}\t{seconds(time)}" for user, movie, stars, time, _ in ratings[:1800:2]]
-    lines += ["70\t71\t3\t9999999999", "70\t72\t3\t17119296000", "70\t73\t0\t5", "+70\t0074\t3d\t5\t\t", "70\t75\t3\tnow"]
+    lines += ["70\t71\t3\t9999999999", "70\t72\t3\t17119296000", "70\t73\t0\t5"]
+    lines += ["+70\t0074\t3d\t5\t\t", "70\t75\t3\tnow"]
     lines += ["", "", "  ", "\t\t\t", "1\t2", "1\t2\t3", "1\t2\t3\t", "1\t2\t3\t4\t5", " 1\t2\t3\t4", "1\t2.0\t3\t4"]
     lines += ["1\t2\tNaN\t4", "1\t2\t1e999\t4", "1\t2\t 40e-1 \t4", '"1\t2\t3\t4', "1\t2\t3\t" + "é🎬" * 10_000]
     lines.insert(0, "\N{BYTE ORDER MARK}1\t2\t3\t4")

@@ -74,7 +74,7 @@ def test_similar_users_without_broadcasts(spark, awkward_dir, tiny_limits):
     assert_nearly_similar_users(discovery.approx_similar_users(spark, awkward_dir), read_vectors(awkward_dir, "user"))
 
 
-def test_similar_users_when_most_cells_are_not_searched(spark):
+def test_similar_users_when_most_pairs_are_never_compared(spark):
     users = scattered(9000, 3)
     assert_nearly_similar_users(similar_users(vectors_frame(spark, users)), users)
 
@@ -160,8 +160,8 @@ def test_repeats_do_not_change_the_estimate_of_a_large_audience(spark, tmp_path)
     resent = ratings.union(ratings.where("user_id % 3 = 0")).repartition(5)
 
     once, twice = (
-        {row.period: row.approx_users for row in estimate_raters(write_monthly_raters(log, str(tmp_path / name))).collect()}
-        for name, log in (("once", ratings), ("twice", resent))
+        dict(estimate_raters(write_monthly_raters(log, str(path))).select("period", "approx_users").collect())
+        for path, log in ((tmp_path / "once", ratings), (tmp_path / "twice", resent))
     )
     assert once == twice
     assert once == pytest.approx({"2024-01": 40_000, "2024-02": 40_000, "2024-03": 40_000, "all": 60_000}, rel=0.05)

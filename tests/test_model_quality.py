@@ -61,7 +61,8 @@ def test_tuning_saves_the_model_that_it_reports_as_best(spark, medium_dir, tmp_p
     (best,) = report[report.is_best].itertuples()
     saved = read_metadata(spark, path)["settings"]
     assert sorted(zip(report.model_rank, report.reg_lambda)) == [(5, 0.01), (5, 0.1), (10, 0.01), (10, 0.1)]
-    assert (saved["rank"], saved["reg"], best.holdout_rmse) == (best.model_rank, best.reg_lambda, min(report.holdout_rmse))
+    assert (saved["rank"], saved["reg"]) == (best.model_rank, best.reg_lambda)
+    assert best.holdout_rmse == min(report.holdout_rmse)
     assert (report.train_rmse < report.holdout_rmse).all()
     assert best.holdout_rmse < 0.95 * best.baseline_rmse
 

@@ -14,6 +14,7 @@ from reelrank.operators.scoring.requests import route
 from tests.support import lines_frame, rows_of, vectors_frame
 
 GOOD = (1, 2, 3.0)
+BAD_RATINGS = ("3dd", "NaN", "Infinity", "1e999", "3,5", "0x1p2", ".")
 
 # A line, and what the four-field rule and the lenient rule make of it.
 RATING_LINES = [
@@ -41,7 +42,7 @@ RATING_LINES = [
     ("1\t2\t.5\t4", (1, 2, 0.5), (1, 2, 0.5)),
     ("1\t2\t3d\t4", GOOD, "bad_rating"),
     ("1\t2\t3.1F\t4", (1, 2, 3.1), "bad_rating"),
-    *((f"1\t2\t{bad}\t4", "bad_rating", "bad_rating") for bad in ("3dd", "NaN", "Infinity", "1e999", "3,5", "0x1p2", ".")),
+    *((f"1\t2\t{bad}\t4", "bad_rating", "bad_rating") for bad in BAD_RATINGS),
 ]
 
 
@@ -133,7 +134,8 @@ def test_strict_prediction_fails_on_an_unknown_id(spark, model):
 
 
 def test_scores_print_with_halves_away_from_zero_and_no_negative_zero(spark):
-    cases = {0.0625: "0.063", -0.0625: "-0.063", -0.0004: "0.000", -0.0: "0.000", 12345678.9: "12345678.900", 5.0: "5.000"}
+    cases = {0.0625: "0.063", -0.0625: "-0.063", -0.0004: "0.000", -0.0: "0.000", 5.0: "5.000"}
+    cases |= {12345678.9: "12345678.900", 1e40: "1" + "0" * 40 + ".000"}
     scores = spark.createDataFrame([(score,) for score in cases], "score double")
 
     assert dict(scores.select("score", three_decimals("score")).collect()) == cases

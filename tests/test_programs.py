@@ -23,6 +23,8 @@ from tests.support import (
     vectors_frame,
 )
 
+JOINED_TITLES_SQL = f"WITH {sql_parts.TITLES} FROM titles"
+
 # Made-up files, each with one bad line.
 RATING_FILE = "user\tmovie\n100\t200\t5\t881250949\n100\t1311\t1\t0\n7\t200\t4\t0\n7\t3\t2\t0\n"
 CATALOGUE_FILE = "200|Blockbuster|07-Mar-1999\n3|Part One\nno id|Lost\n3|Part Two\n"
@@ -76,7 +78,7 @@ def test_the_saved_model_fits_the_good_lines(spark, small_dir):
 @pytest.mark.parametrize(
     ("query", "parse_sql", "titles_sql", "no_title"),
     [
-        (programs.explore_and_recommend_strict, files.PARSE_RATINGS_STRICT_SQL, f"WITH {sql_parts.TITLES} FROM titles", ""),
+        (programs.explore_and_recommend_strict, files.PARSE_RATINGS_STRICT_SQL, JOINED_TITLES_SQL, ""),
         (programs.explore_and_recommend_lenient, files.PARSE_RATINGS_LENIENT_SQL, files.TITLES_LAST_WINS_SQL, None),
     ],
     ids=["four fields", "lenient"],
@@ -104,7 +106,7 @@ def test_all_lists_agree_with_the_saved_model_even_after_a_stop(spark, small_dir
     lists = train_and_recommend(spark, "no training can read this", *rest, Settings(rank=1)).toPandas()
 
     rated = good_lines(files.PARSE_RATINGS_STRICT_SQL, small_dir)
-    titles = titles_by_id(f"WITH {sql_parts.TITLES} FROM titles", small_dir)
+    titles = titles_by_id(JOINED_TITLES_SQL, small_dir)
     users, movies = vectors_by_side(load_model(spark, paths["new"]).vectors().toPandas())
     assert (set(users), set(movies)) == (set(rated.user_id), set(rated.movie_id))
     assert_same_lists(lists, "user_id", "movie_id", brute_force.top_lists(users, movies))

@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank import limits
-from reelrank.operators.scale.joins import lookup, measure
+from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.ranking import with_row_number, with_running_min, with_running_sum
+from reelrank.operators.scale.sizes import measure, store
 from tests.support import rows_of, spark_settings
 
 
@@ -33,14 +34,33 @@ def test_no_task_of_a_salted_lookup_gets_a_whole_hot_key(spark, facts, table, ti
     assert max(row["count"] for row in per_task) < 200
 
 
+def test_exact_copies_of_a_row_are_split_too(spark, table, tiny_limits):
+    copies = spark.range(0, 900, numPartitions=30).selectExpr("id - id AS key")
+
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        per_task = lookup(copies, table, "key").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+
+    assert per_task.sum() == 900 and per_task.max() < 300
+
+
+def test_hot_keys_are_found_from_a_sample(spark, table, tiny_limits):
+    many = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+    with spark_settings(spark, {limits.GROUP_ROWS.key: 5000, "spark.sql.shuffle.partitions": 16}):
+        per_task = lookup(many, table, "key", "left").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+
+    assert per_task.sum() == 600_000 and per_task.max() < 2 * per_task.mean()
+
+
 def test_the_broadcast_check_counts_text_and_arrays(spark):
     narrow = spark.range(10)
     wide = narrow.selectExpr("repeat('é', 500) AS text", "array_repeat(named_struct('v', array(1D, 2D)), 100) AS lists")
 
     with spark_settings(spark, {limits.BROADCAST_BYTES.key: 1000}):
-        sizes = measure(narrow, wide, wide.limit(0))
+        frames = narrow, wide, wide.limit(0)
+        sizes = [(size.rows, size.bytes, size.fits_broadcast) for size in measure(*frames, *map(store, frames))]
 
-    assert sizes == [(10, 80, True), (10, 10 * (8 + 1000 + 8 + 100 * 24), False), (0, 0, True)]
+    assert sizes == [(10, 80, True), (10, 10 * (8 + 1000 + 8 + 100 * 24), False), (0, 0, True)] * 2
 
 
 @pytest.mark.parametrize("group", [[], ["key"]], ids=["whole table", "per key"])

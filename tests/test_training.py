@@ -15,6 +15,7 @@ from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.tables import Tables
 from tests import brute_force
+from tests.awkward_data import WIDE_IDS
 from tests.support import (
     assert_same_vectors,
     read_valid_ratings,
@@ -27,6 +28,7 @@ from tests.support import (
 BRIEF = Settings(rank=3, iterations=3, reg=0.1)
 TRAINERS = {
     "spark_ml": {},
+    "wide_ids": {},
     "hot_keys": {limits.GROUP_ROWS.key: 100, limits.BLOCK_ROWS.key: 400},
     "hot_keys_and_many_movies": {limits.GROUP_ROWS.key: 20, limits.BROADCAST_BYTES.key: 0},
 }
@@ -43,26 +45,32 @@ def trainer(spark, request):
         yield request.param
 
 
+@pytest.fixture
+def rated(awkward_dir, trainer):
+    """The ratings that lead to a trainer: wide ids alone rule out Spark ML, and so does a hot key alone."""
+    everything = read_valid_ratings(awkward_dir)[["user_id", "movie_id", "rating"]]
+    is_wide = everything.user_id.isin(WIDE_IDS) | everything.movie_id.isin(WIDE_IDS)
+    return everything[~is_wide] if trainer in ("spark_ml", "hot_keys") else everything
+
+
 def vectors_of(model):
     return vectors_by_side(model.vectors().toPandas())
 
 
-def test_every_trainer_ends_with_the_best_users_for_its_movies(ratings, awkward_dir, trainer):
-    training_set = TrainingSet(ratings)
+def test_every_trainer_ends_with_the_best_users_for_its_movies(spark, rated, trainer):
+    training_set = TrainingSet(spark.createDataFrame(rated))
     users, movies = vectors_of(training_set.fit(BRIEF))
 
-    rated = read_valid_ratings(awkward_dir)
-    assert training_set.has_hot_key == (trainer != "spark_ml")
+    assert training_set.suits_spark_ml == (trainer == "spark_ml")
     assert set(movies) == set(rated.movie_id)
     assert_same_vectors(users, brute_force.best_vectors(rated, "user_id", movies), 1e-4)
 
 
-def test_every_trainer_minimises_the_same_implicit_loss(ratings, awkward_dir, trainer):
+def test_every_trainer_minimises_the_same_implicit_loss(spark, rated):
     confidence = 4.0
     settings = replace(BRIEF, rank=1, iterations=8, confidence=confidence)
-    users, movies = vectors_of(fit(ratings.dropDuplicates(["user_id", "movie_id"]), settings))
+    users, movies = vectors_of(fit(spark.createDataFrame(rated.drop_duplicates(["user_id", "movie_id"])), settings))
 
-    rated = read_valid_ratings(awkward_dir)
     for vectors, partners, key, tolerance in ((users, movies, "user_id", 1e-4), (movies, users, "movie_id", 0.08)):
         matrix, expected = np.array(list(partners.values())), {}
         for own_id, own in rated.groupby(key):
@@ -72,7 +80,9 @@ def test_every_trainer_minimises_the_same_implicit_loss(ratings, awkward_dir, tr
         assert_same_vectors(vectors, expected, tolerance)
 
 
-def test_the_seed_decides_the_model_and_the_partitioning_does_not(ratings):
+@pytest.mark.parametrize("trainer", ["spark_ml", "wide_ids"], indirect=True)
+def test_the_seed_decides_the_model_and_the_partitioning_does_not(spark, rated):
+    ratings = spark.createDataFrame(rated)
     first = vectors_of(fit(ratings, BRIEF))[0]
     other_seed = vectors_of(fit(ratings, replace(BRIEF, seed=1)))[0]
 
@@ -80,11 +90,13 @@ def test_the_seed_decides_the_model_and_the_partitioning_does_not(ratings):
     assert not np.allclose(other_seed[100], first[100])
 
 
-def test_repeated_ratings_of_a_pair_each_count(spark):
-    ratings = spark.createDataFrame([(1, 1, 1.0), (1, 1, 5.0), (1, 1, 5.0)], "user_id long, movie_id long, rating double")
+@pytest.mark.parametrize("user", [1, 2**40])
+def test_repeated_ratings_of_a_pair_each_count(spark, user):
+    rows = [(user, 1, stars) for stars in (1.0, 5.0, 5.0)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     users, movies = vectors_of(fit(ratings, Settings(rank=1, iterations=3, reg=1e-5)))
 
-    assert users[1] @ movies[1] == pytest.approx(11 / 3, abs=1e-3)
+    assert users[user] @ movies[1] == pytest.approx(11 / 3, abs=1e-3)
 
 
 @pytest.mark.parametrize("bad", [{"rank": 0}, {"iterations": 0}, {"reg": 0.0}, {"confidence": -1.0}])
