@@ -33,14 +33,6 @@ def comparable(score: Column | str) -> Column:
     return F.rint(_as_column(score) * COMPARISON_SCALE)
 
 
-def ordered_pair(first: Column, second: Column) -> Column:
-    """One decimal that sorts like a pair of whole numbers; the first may have up to 18 digits.
-
-    Spark aggregates by a decimal in a hash table, where a struct would make it sort all rows.
-    """
-    return first.cast("bigint").cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + second
-
-
 def hash_fraction(*values: Column | str) -> Column:
     """A number from 0 up to 1 that is spread evenly, yet the same for equal values in every run."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53

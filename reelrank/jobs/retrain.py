@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from reelrank.errors import ReelrankError
 from reelrank.functions.times import midnight
 from reelrank.model import FACTOR_SCHEMA, USER, FactorModel
-from reelrank.operators.ratings.log import PAIR, rating_cells, with_movie_mean
+from reelrank.operators.ratings.log import PAIR, rating_cells
 from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.cold_start import fold_in
-from reelrank.operators.scoring.prediction import with_scores
 from reelrank.operators.training.alternating import Alternation
-from reelrank.operators.training.evaluation import compare_models, is_held_out, rmse_of
+from reelrank.operators.training.evaluation import compare_models, holdout_errors, is_held_out
 from reelrank.operators.training.fitting import PRODUCTION, Settings, TrainingSet, fit
 from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.files import exists, read_note, require_absent, staged, write_note
@@ -71,27 +70,16 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_
     ``baseline_rmse`` is the error of each movie's mean training rating on the same ratings.
     """
     require_absent(ratings.sparkSession, model_path)
-    training = ratings.where(~is_held_out())
-    models = {f"model_{place}": model for place, model in enumerate(TrainingSet(training).fit_all(grid))}
-    scored = with_scores(with_movie_mean(ratings.select(*PAIR, "rating"), training, "baseline"), models)
-    is_scored = is_held_out() & F.isnotnull("model_0")
-    rows = (
-        F.struct(
-            F.lit(place).alias("place"),
-            F.lit(settings.rank).alias("model_rank"),
-            F.lit(float(settings.reg)).alias("reg_lambda"),
-            F.count_if(~is_held_out()).alias("n_train"),
-            F.count_if(is_scored).alias("n_scored"),
-            rmse_of(F.when(is_scored, F.col("baseline"))).alias("baseline_rmse"),
-            rmse_of(F.when(~is_held_out(), F.col(name))).alias("train_rmse"),
-            rmse_of(F.when(is_scored, F.col(name))).alias("holdout_rmse"),
-        )
-        for place, (name, settings) in enumerate(zip(models, grid))
+    models = TrainingSet(ratings.where(~is_held_out())).fit_all(grid)
+    place = F.col("place")
+    report = materialize(holdout_errors(models, ratings)).select(
+        F.lit([settings.rank for settings in grid])[place].alias("model_rank"),
+        F.lit([float(settings.reg) for settings in grid])[place].alias("reg_lambda"),
+        "*",
     )
-    report = materialize(scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows")))
     best = report.orderBy(F.asc_nulls_last("holdout_rmse"), "model_rank", F.desc("reg_lambda")).first().place
-    save_model(models[f"model_{best}"], model_path, settings=asdict(grid[best]))
-    return report.withColumn("is_best", F.col("place") == best).drop("place")
+    save_model(models[best], model_path, settings=asdict(grid[best]))
+    return report.withColumn("is_best", place == best).drop("place")
 
 
 def challenge(

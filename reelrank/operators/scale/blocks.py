@@ -80,7 +80,7 @@ def add_up(blocks: DataFrame, tasks: int, kernel: Callable[[Iterator[Block]], np
     while tasks > 1 and tasks * size > limit:
         tasks = math.ceil(tasks / _FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(_add_rows, _SUM_SCHEMA)
-    return sum(np.frombuffer(row.sum) for row in sums.collect())
+    return sum(np.frombuffer(row.as_buffer()) for row in sums.toArrow().column("sum"))
 
 
 def _as_row(cells: pa.Table, values: Sequence[str]) -> pa.RecordBatch:

@@ -64,7 +64,8 @@ def sweep(
         user_rows = user_rows.join(_skip_lists(known), "id", "left")
     if movies.rows >= _FEW_MOVIES:
         tasks = task_count(spark, users.rows * movies.rows, _MIN_CELLS_PER_TASK, cells_per_task)
-        user_rows = user_rows.repartition(tasks, "id")
+        # After a join by id, Spark would drop a shuffle by the bare id and then merge the tasks by their bytes.
+        user_rows = user_rows.repartition(tasks, F.xxhash64("id"))
     shared = spark.sparkContext.broadcast(movies.frame.toArrow().sort_by("id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

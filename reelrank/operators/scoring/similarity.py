@@ -8,16 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import comparable, ordered_pair
-from reelrank.functions.vectors import dot, squared_length
-from reelrank.model import FactorModel
-from reelrank.operators.ratings.log import PAIR, is_like
+from reelrank.functions.vectors import squared_length
 from reelrank.operators.scale.arrays import ids_and_vectors
-from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.ranking import with_row_number
 from reelrank.operators.scale.sizes import measure, store, task_count
 from reelrank.operators.scoring.best_matches import as_lists, best_matches, sort_key
-from reelrank.operators.scoring.top_k import ranked_rows, top_movie_ids, top_movies
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 
 # A place on a curve has this many bits, shared by at most this many axes.
 _CURVE_BITS = 60
@@ -68,29 +64,6 @@ def similar_users(users: DataFrame, k: int = 10, curves: int = 5, run_length: in
     return ranked_rows(found.groupBy("user_id").agg(best.alias("matches"))).drop("order")
 
 
-def explained_recommendations(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Every user's top ``k``, each with the most similar other movie that the user liked, if any."""
-    users, movies, directions = measure(model.users, model.movies, unit_vectors(model.movies))
-    lists = store(top_movie_ids(users, movies, k))
-    liked = ratings.where(is_like()).selectExpr("user_id", "movie_id AS because_movie_id").distinct()
-    liked = lookup(liked, lists, "user_id")
-    liked = lookup(liked, directions.renamed(id="because_movie_id", features="liked"), "because_movie_id")
-    options = liked.select("user_id", "because_movie_id", "liked", F.explode("movie_ids").alias("movie_id"))
-    options = lookup(options, directions.renamed(id="movie_id", features="own"), "movie_id")
-    nearest_first = ordered_pair(-comparable("similarity"), F.col("because_movie_id"))
-    reasons = (
-        options.where("movie_id != because_movie_id")
-        .withColumn("similarity", dot("own", "liked", model.rank))
-        .withColumn("order", nearest_first)
-        .groupBy(*PAIR)
-        .agg(*(F.min_by(name, "order").alias(name) for name in ("because_movie_id", "similarity")))
-    )
-    places = lists.frame.select("user_id", F.posexplode("movie_ids").alias("place", "movie_id"))
-    return places.join(reasons, PAIR, "left").select(
-        "user_id", (F.col("place") + 1).alias("rank"), "movie_id", "because_movie_id", "similarity"
-    )
-
-
 def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, directions = ids_and_vectors(batch)

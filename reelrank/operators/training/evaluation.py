@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -137,6 +137,35 @@ def holdout_predictions(ratings: DataFrame, settings: Settings) -> DataFrame:
     return scored.select(*PAIR, "actual", "baseline", F.col("score").alias("prediction"))
 
 
+def holdout_errors(models: Sequence[FactorModel], ratings: DataFrame) -> DataFrame:
+    """For models that were all fitted without the held-out ratings: one row of errors per ``place`` in the list.
+
+    ``n_scored`` counts the held-out ratings that they can score. ``baseline_rmse`` predicts the same
+    ratings by their movie's mean training rating.
+    """
+    named = {f"model_{place}": model for place, model in enumerate(models)}
+    rows = ratings.select(*PAIR, "rating", is_held_out().alias("is_held_out"))
+    scored = with_scores(with_movie_mean(rows, rows.where("NOT is_held_out"), "baseline"), named)
+    errors = (rmse_of(F.col(name)).alias(name) for name in ("baseline", *named))
+    parts = scored.where(F.isnotnull("model_0")).groupBy("is_held_out").agg(F.count("*").alias("n"), *errors)
+
+    def of_part(held_out: bool, name: str) -> Column:
+        return F.max(F.when(F.col("is_held_out") == held_out, F.col(name)))
+
+    reports = (
+        F.struct(
+            F.lit(place).alias("place"),
+            F.zeroifnull(of_part(False, "n")).alias("n_train"),
+            F.zeroifnull(of_part(True, "n")).alias("n_scored"),
+            of_part(True, "baseline").alias("baseline_rmse"),
+            of_part(False, name).alias("train_rmse"),
+            of_part(True, name).alias("holdout_rmse"),
+        )
+        for place, name in enumerate(named)
+    )
+    return parts.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+
 def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
     """Per ``model``: the ratings it covers, those that all cover, and its ``rmse`` on the latter."""
     scored = with_scores(ratings.select(*PAIR, "rating"), models)
