@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=sorted(queries), metavar="NAME", help="one of the queries below")
     sub.add_argument("--output", metavar="PATH", help="write the result to this new table instead of showing its head")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(queries[name])}" for name in sorted(queries))
+    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
     return parser
 
 

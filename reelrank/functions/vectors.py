@@ -1,9 +1,16 @@
-"""Arithmetic on ``array<double>`` columns, which are given by name."""
+"""Arithmetic on ``array<double>`` values, which are given by column name or as a ``literal``."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(vector: Iterable[float]) -> str:
+    """A constant vector, to the last bit, for the functions below."""
+    return f"array({', '.join(f'{float(element)!r}D' for element in vector)})"
+
+
 def dot(left: str, right: str, rank: int) -> Column:
     """Dot product, summed left to right.
 
@@ -12,6 +19,12 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(rank)))
 
 
+def times_matrix(vector: str, columns: Iterable[Iterable[float]]) -> Column:
+    """The product of a vector and a constant matrix, which is given column by column."""
+    elements = (" + ".join(f"{vector}[{i}] * {float(x)!r}D" for i, x in enumerate(column)) for column in columns)
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def squared_distance(left: str, right: str, rank: int) -> Column:
     """Squared Euclidean distance, spelled out like the dot product."""
     gaps = (f"({left}[{i}] - {right}[{i}])" for i in range(rank))

@@ -26,6 +26,11 @@ def is_like() -> Column:
     return F.col("rating") >= LIKE_RATING
 
 
+def is_extreme() -> Column:
+    """At either end of the scale."""
+    return F.col("rating").isin(LOWEST_RATING, HIGHEST_RATING)
+
+
 def is_late() -> Column:
     """Received more than 24 hours after it was given; null if it doesn't say when that was."""
     return F.expr("received_at - INTERVAL 24 HOURS > rated_at")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import comparable
 from reelrank.functions.times import month_of
-from reelrank.operators.ratings.log import HIGHEST_RATING, LOWEST_RATING, PAIR, votes, with_movie_mean
+from reelrank.operators.ratings.log import PAIR, is_extreme, votes, with_movie_mean
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.ranking import with_row_number, with_running_sum
 from reelrank.operators.scale.sizes import store
@@ -94,11 +94,10 @@ def bursts(ratings: DataFrame, min_ratings: int = 10, factor: int = 5, days_befo
 
     Few distinct users and a high share of extreme ratings point to vote stuffing, not to an opening.
     """
-    is_extreme = F.col("rating").isin(LOWEST_RATING, HIGHEST_RATING)
     days = ratings.groupBy("movie_id", F.to_date("rated_at").alias("day")).agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
-        F.avg(is_extreme.cast("double")).alias("extreme_share"),
+        F.avg(is_extreme().cast("double")).alias("extreme_share"),
     )
     before = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
     n_ratings = F.col("n_ratings")

@@ -1,8 +1,10 @@
 """Serving the users and movies that the model lacks, without retraining it."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import times_matrix
 from reelrank.model import MOVIE, FactorModel, other_side
 from reelrank.operators.parsing.catalogue import GENRES
 from reelrank.operators.ratings.log import PAIR, is_like, rating_cells
@@ -11,7 +13,7 @@ from reelrank.operators.scale.sizes import Measured, store
 from reelrank.operators.scoring.similarity import unit_vectors
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies, top_users
 from reelrank.operators.training.fitting import PRODUCTION
-from reelrank.operators.training.least_squares import Objective, solve_side
+from reelrank.operators.training.least_squares import Objective, gram_matrix, solve_side
 from reelrank.sources.scratch import materialize
 
 
@@ -49,8 +51,7 @@ def new_movies_by_genre(genres: DataFrame, known_movies: DataFrame, ratings: Dat
     A user's profile counts their liked movies per genre. ``similarity`` is its cosine with the
     movie's genre flags; movies without any of the user's genres aren't offered.
     """
-    flags = F.array(*(F.array_contains("genres", genre).cast("double") for genre in range(GENRES)))
-    flagged = store(genres.select("movie_id", flags.alias("features")))
+    flagged = store(genres.select("movie_id", _genre_flags().alias("features")))
     liked = lookup_for_users(ratings.where(is_like()).select(*PAIR).distinct(), flagged)
     counts = F.expr(f"array({', '.join(f'sum(features[{genre}])' for genre in range(GENRES))})")
     profiles = store(unit_vectors(liked.groupBy(F.col("user_id").alias("id")).agg(counts.alias("features"))))
@@ -59,6 +60,27 @@ def new_movies_by_genre(genres: DataFrame, known_movies: DataFrame, ratings: Dat
     return ranked_rows(lists).where("score > 0").withColumnRenamed("score", "similarity")
 
 
+def vectors_from_genres(genres: DataFrame, model: FactorModel, ridge: float = 5.0) -> DataFrame:
+    """``movie_id`` and ``features`` for the movies that have genres but no vector, even if nobody rated them.
+
+    A ridge regression learns from the modelled movies what each genre adds to a vector. ``ridge`` pulls
+    a genre's effect towards zero with the weight of so many movies.
+    """
+    n_inputs = GENRES + 1
+    inputs = F.array_append(_genre_flags(), 1.0).alias("inputs")
+    movies = materialize(genres.select(F.col("movie_id").alias("id"), inputs).join(model.movies, "id", "left"))
+    examples = movies.where(F.isnotnull("features")).withColumn("features", F.concat("inputs", "features"))
+    products = gram_matrix(examples, n_inputs + model.rank)[:n_inputs]
+    penalty = np.diag([ridge] * GENRES + [0.0])
+    effects, *_ = np.linalg.lstsq(products[:, :n_inputs] + penalty, products[:, n_inputs:])
+    estimate = times_matrix("inputs", effects.T).alias("features")
+    return movies.where(F.isnull("features")).select(F.col("id").alias("movie_id"), estimate)
+
+
+def _genre_flags() -> Column:
+    return F.array(*(F.array_contains("genres", genre).cast("double") for genre in range(GENRES)))
+
+
 def _cells_of_new(model: FactorModel, ratings: DataFrame, side: str) -> DataFrame:
     return materialize(rating_cells(lookup(ratings.select(*PAIR, "rating"), model.ids(side), f"{side}_id", "anti")))
 

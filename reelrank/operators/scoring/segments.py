@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import squared_distance
+from reelrank.functions.vectors import literal, squared_distance
 from reelrank.model import FactorModel
 from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.top_k import top_movie_ids
@@ -50,9 +50,8 @@ def _find_centres(model: FactorModel, segments: int, seed: int) -> list[list[flo
 
 def _with_segment(vectors: DataFrame, centres: list[list[float]], rank: int) -> DataFrame:
     """Add the place of the nearest centre as ``segment``, and the squared distance to it as ``gap``."""
-    literals = (f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
     options = (
-        F.struct(squared_distance("features", centre, rank).alias("gap"), F.lit(place).alias("segment"))
-        for place, centre in enumerate(literals)
+        F.struct(squared_distance("features", literal(centre), rank).alias("gap"), F.lit(place).alias("segment"))
+        for place, centre in enumerate(centres)
     )
     return vectors.withColumn("nearest", F.array_min(F.array(*options))).select(*vectors.columns, "nearest.*")

@@ -71,7 +71,7 @@ def refit(old: FactorModel, cells: DataFrame, iterations: int, reg: float = PROD
         both = new.side(side).join(old.side(side).withColumnRenamed("features", "old_features"), "id", "full")
         return both.withColumn("features", F.coalesce("features", "old_features"))
 
-    return FactorModel(with_unrated(USER), with_unrated(MOVIE), old.rank)
+    return _stored(with_unrated(USER), with_unrated(MOVIE), old.rank)
 
 
 class TrainingSet:
@@ -98,8 +98,7 @@ class TrainingSet:
             nothing = self.spark.createDataFrame([], FACTOR_SCHEMA).limit(0)
             return FactorModel(nothing, nothing, settings.rank)
         model = self._fit_with_spark_ml(settings) if self.suits_spark_ml else self._fit_in_steps(settings)
-        users, movies = side_by_side(self.spark, partial(materialize, model.users), partial(materialize, model.movies))
-        return FactorModel(users, movies, settings.rank)
+        return _stored(model.users, model.movies, settings.rank)
 
     def fit_all(self, candidates: Sequence[Settings]) -> list[FactorModel]:
         """Train several models, a few at a time."""
@@ -130,3 +129,8 @@ class TrainingSet:
         start = F.array(F.lit(1.0), *(_START_SPREAD * element for element in noise)).alias("features")
         movies = store(self.counts.where(F.col("side") == MOVIE).select("id", start))
         return self._alternation.from_movies(movies, settings.objective).after(settings.iterations).model()
+
+
+def _stored(users: DataFrame, movies: DataFrame, rank: int) -> FactorModel:
+    sides = side_by_side(users.sparkSession, lambda: materialize(users), lambda: materialize(movies))
+    return FactorModel(*sides, rank)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import USER
-from reelrank.operators.scale.arrays import nest_rows, numbers
+from reelrank.operators.scale.arrays import ids_and_vectors, nest_rows, numbers
 from reelrank.operators.scale.blocks import Block
 from reelrank.operators.scale.joins import lookup, lookup_for_users
 from reelrank.operators.scale.sizes import Table, measure
@@ -51,13 +51,14 @@ def solve_side(cells: DataFrame, side: str, partners: Table, objective: Objectiv
         joined = lookup_for_users(cells, partners.renamed(id="movie_id", features="v"))
     else:
         joined = lookup(cells, partners.renamed(id="user_id", features="v"), "user_id")
+    background = 0.0
     if objective.background:
         joined = joined.withColumn("total", F.col("n") * (1 + objective.background))
+        background = background_terms(gram_matrix(partners.frame, objective.rank), objective)
     terms = {"n_ratings": "n"}
     terms |= {f"vv_{i}_{j}": f"n * v[{i}] * v[{j}]" for i, j in _triangle(objective.rank)}
     terms |= {f"rv_{i}": f"total * v[{i}]" for i in range(objective.rank)}
     rows = joined.selectExpr(f"{side}_id AS id", *(f"{term} AS {name}" for name, term in terms.items()))
-    background = _background_of_table(partners.frame, objective)
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,6 +69,19 @@ def solve_side(cells: DataFrame, side: str, partners: Table, objective: Objectiv
     return totals.mapInArrow(solve_batches, "id bigint, n_ratings bigint, features array<double>")
 
 
+def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of v v' over a table's ``features``: ``rank`` by ``rank`` numbers, however many rows it has."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, matrix = ids_and_vectors(batch)
+            yield pa.record_batch({"place": np.arange(rank * rank), "product": (matrix.T @ matrix).ravel()})
+
+    parts = vectors.select("id", "features").mapInArrow(products, "place bigint, product double")
+    sums = dict(parts.groupBy("place").sum("product").collect())
+    return np.reshape([sums.get(place, 0.0) for place in range(rank * rank)], (rank, rank))
+
+
 def block_sums(block: Block, side: str, partners: np.ndarray, objective: Objective) -> np.ndarray:
     """Inside a task: one column of sums for each of a block's users or movies.
 
@@ -111,11 +125,3 @@ def solve(sums: np.ndarray, objective: Objective) -> np.ndarray:
 
 def _triangle(rank: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(rank) for j in range(i, rank)]
-
-
-def _background_of_table(vectors: DataFrame, objective: Objective) -> np.ndarray | float:
-    if not objective.background:
-        return 0.0
-    elements = range(objective.rank)
-    products = (f"coalesce(sum(features[{i}] * features[{j}]), 0)" for i in elements for j in elements)
-    return background_terms(np.reshape(vectors.selectExpr(*products).first(), (objective.rank, -1)), objective)

@@ -3,6 +3,9 @@
 They wire the folder's tables to the operators and jobs. A job that reads files gets the tables
 exported as files, and whatever it stores goes to scratch space. Where SQL can state a result, a
 ``*_SQL`` constant beside the query does so for DuckDB, and the tests compare the two.
+
+Unless a query says otherwise, it uses the valid rows of the rating log: those with both ids and
+one to five stars. Repeats count. Queries that look at time also need ``rated_at``.
 """
 
 import importlib

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.parsing.catalogue import movie_genres
 from reelrank.operators.ratings.log import valid_ratings
-from reelrank.operators.scoring import audiences, segments, shelves, similarity
+from reelrank.operators.scoring import audiences, explanations, segments, shelves, similarity
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 
 
 def genre_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's three best movies of each genre."""
+    """Every user's three best movies of each genre.
+
+    One row per user, ``genre`` and ``rank``. A movie with several genres can stand on several shelves.
+    """
     tables = Tables(spark, data_dir)
     return shelves.genre_shelves(tables.model(), movie_genres(tables["movie_lines"]))
 
@@ -24,7 +27,10 @@ FROM scores JOIN genres USING (movie_id) QUALIFY rank <= 3
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten movies nearest to each movie in the model, for a 'more like this' shelf."""
+    """The ten movies nearest to each movie in the model, for a 'more like this' shelf.
+
+    One row per movie and ``rank``, by the cosine of the vectors. Zero vectors take no part.
+    """
     return similarity.similar_movies(Tables(spark, data_dir)["movie_factors"])
 
 
@@ -40,9 +46,12 @@ WHERE similarity IS NOT NULL QUALIFY rank <= 10
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's top ten, each with a reason: the most similar movie that the user liked."""
+    """Every user's top ten, each with a reason: the most similar movie that the user liked.
+
+    One row per user and ``rank``. To like is to give four stars or more; without such a movie, the reason is null.
+    """
     tables = Tables(spark, data_dir)
-    return similarity.explained_recommendations(tables.model(), valid_ratings(tables["ratings"]))
+    return explanations.explained_recommendations(tables.model(), valid_ratings(tables["ratings"]))
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
@@ -59,27 +68,44 @@ SELECT user_id, rank, movie_id, because_movie_id, similarity FROM top_movies LEF
 
 
 def diversified_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten good movies for every user that aren't all alike."""
+    """Ten good movies for every user that aren't all alike.
+
+    One row per user and ``rank``. Picks come from the user's best 50, each trading its score against its likeness
+    to the earlier ones.
+    """
     return shelves.diversified(Tables(spark, data_dir).model())
 
 
 def approx_top_movies_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's ten best movies, scoring only a shortlist of the catalogue."""
+    """Nearly every user's ten best movies, scoring only a shortlist of the catalogue.
+
+    One row per user and ``rank``. Scores are exact; the shortlist is sized to miss about 2% of the true places.
+    """
     return shelves.shortlisted_top_movies(Tables(spark, data_dir).model())
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten users of most alike taste for every user, without comparing all pairs."""
+    """Nearly the ten users of most alike taste for every user, without comparing all pairs.
+
+    One row per user with a non-zero vector and ``rank``. Cosines are exact; about 2% of the true neighbours are
+    missed.
+    """
     return similarity.similar_users(Tables(spark, data_dir)["user_factors"])
 
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users in eight taste segments, each with its best movie."""
+    """The users in eight taste segments, each with its best movie.
+
+    One row per user: the k-means ``segment``, the ``distance`` from its centre, and the centre's top movie.
+    """
     return segments.taste_segments(Tables(spark, data_dir).model())
 
 
 def capped_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A promotion audience of up to 100 users per movie, offering no user more than three movies."""
+    """A promotion audience of up to 100 users per movie, offering no user more than three movies.
+
+    One row per movie and ``rank``. Users apply for their three best unrated movies; who is cut gets no substitute.
+    """
     tables = Tables(spark, data_dir)
     return audiences.capped_audiences(tables.model(), valid_ratings(tables["ratings"]))
 
@@ -93,5 +119,8 @@ FROM offers QUALIFY rank <= 100
 
 
 def approx_audience_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per movie, about the predicted rating that its best half, tenth and hundredth of users reach."""
+    """Per movie, about the predicted rating that its best half, tenth and hundredth of users reach.
+
+    One row per movie with ``p50``, ``p90`` and ``p99``, each within half a percent of users of the true quantile.
+    """
     return audiences.score_quantiles(Tables(spark, data_dir).model())

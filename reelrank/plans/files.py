@@ -16,7 +16,10 @@ _PARSED_COLUMNS = ["line_no", "status", "user_id", "movie_id", "rating"]
 
 
 def parse_ratings_strict(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Parse every rating line by the four-field rule, with a reason for each one rejected."""
+    """Parse every rating line by the four-field rule, with a reason for each one rejected.
+
+    One row per line. Ids and rating are null unless ``status`` is ``ok``. ``strict`` fails on any other line.
+    """
     return parse_four_fields(Tables(spark, data_dir)["rating_lines"], strict).select(_PARSED_COLUMNS)
 
 
@@ -24,7 +27,10 @@ PARSE_RATINGS_STRICT_SQL = f"WITH {sql.FOUR_FIELDS} SELECT line_no, status, user
 
 
 def parse_ratings_lenient(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Parse every rating line by its first three fields, with a reason for each one rejected."""
+    """Parse every rating line by its first three fields, with a reason for each one rejected.
+
+    One row per line. Spaces around a field and further fields are allowed. ``strict`` fails on a bad line.
+    """
     return parse_first_three(Tables(spark, data_dir)["rating_lines"], strict).select(_PARSED_COLUMNS)
 
 
@@ -32,7 +38,10 @@ PARSE_RATINGS_LENIENT_SQL = f"WITH {sql.FIRST_THREE} SELECT line_no, status, use
 
 
 def load_movie_catalogue(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read the catalogue file into typed rows, and flag the lines that can't be used."""
+    """Read the catalogue file into typed rows, and flag the lines that can't be used.
+
+    One row per line, so a repeated id comes twice: ``status``, id, title, release date, URL and genre numbers.
+    """
     tables = Tables(spark, data_dir)
     rows = read_catalogue(spark, tables.export_lines("movie_lines"), strict).withColumnRenamed("line_no", "place")
     # A file numbers its lines without gaps, which the table needn't do.
@@ -54,7 +63,10 @@ SELECT line_no, status, typed.* EXCLUDE (line_no) FROM catalogue LEFT JOIN typed
 
 
 def lookup_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title of every movie in the rating log, with repeated catalogue entries run together."""
+    """The title of every movie in the rating log, with repeated catalogue entries run together.
+
+    One row per movie id, with its number of log rows and of catalogue lines. Without a line, the title is empty.
+    """
     tables = Tables(spark, data_dir)
     rated = tables["ratings"].select("movie_id").dropna().groupBy("movie_id").agg(F.count("*").alias("n_rows"))
     titles = joined_titles(tables["movie_lines"]).withColumnRenamed("n_lines", "n_titles")
@@ -69,21 +81,21 @@ FROM ratings LEFT JOIN titles USING (movie_id) WHERE movie_id IS NOT NULL GROUP
 
 
 def titles_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One title per movie, with ids read as decimal numbers and the last line of an id winning."""
+    """One title per movie, with ids read as decimal numbers and the last line of an id winning.
+
+    ``12``, ``+12`` and ``12.0`` are one id. One row per id, with its number of lines and the winning ``line_no``.
+    """
     return last_titles(Tables(spark, data_dir)["movie_lines"])
 
 
-TITLES_LAST_WINS_SQL = f"""
-SELECT id::BIGINT AS movie_id, count(*) AS n_lines, max(line_no) AS line_no, arg_max(f[2], line_no) AS title
-FROM (SELECT line_no, string_split(line, '|') AS f, TRY_CAST(f[1] AS DOUBLE) AS id FROM movie_lines)
-WHERE len(f) >= 2 AND regexp_full_match(f[1], ' *{sql.DECIMAL} *')
-    AND id = floor(id) AND id BETWEEN -2147483648 AND 2147483647
-GROUP BY 1
-"""
+TITLES_LAST_WINS_SQL = f"WITH {sql.LAST_TITLES} FROM last_titles"
 
 
 def profile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, good lines, distinct users and movies, and the first lines, per file and overall."""
+    """Lines, good lines, distinct users and movies, and the first lines, per file and overall.
+
+    One row per rating file, one for all of them and one for the catalogue, told apart by ``scope``.
+    """
     tables = Tables(spark, data_dir)
     return profile_files(tables["rating_lines"], tables["movie_lines"])
 
@@ -102,7 +114,10 @@ FROM catalogue
 
 
 def text_folder_roundtrip(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """Write the rating lines as a folder of text files, and count the copies of each line read back."""
+    """Write the rating lines as a folder of text files, and count the copies of each line read back.
+
+    One row per distinct line. It shows that an export loses nothing, not even empty or very long lines.
+    """
     files = files or max(2, spark.sparkContext.defaultParallelism)
     copy = copy_to_text_folder(Tables(spark, data_dir)["rating_lines"], scratch_path(spark, "lines"), files)
     return copy.lines.groupBy("line").agg(F.count("*").alias("copies"))

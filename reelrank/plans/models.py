@@ -19,7 +19,10 @@ from reelrank.sources.tables import Tables
 
 
 def model_folder_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the factor tables as a model folder, and load every vector back."""
+    """Save the factor tables as a model folder, and load every vector back.
+
+    One row per ``side`` and ``id``, with the rank from the metadata. It shows that saving changes no number.
+    """
     model = load_model(spark, Tables(spark, data_dir).export_model())
     return model.vectors().select("side", "id", F.lit(model.rank).alias("model_rank"), "features")
 
@@ -31,7 +34,10 @@ UNION ALL SELECT 'movie', id, len(features)::INTEGER, features FROM movie_factor
 
 
 def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table that numbers all users and all movies from 0, the model's first."""
+    """A stored table that numbers all users and all movies from 0, the model's first.
+
+    One row per ``side`` and ``id`` of the log or the model. It lets tools that take 32-bit ids work with any id.
+    """
     tables = Tables(spark, data_dir)
     return write_table(id_index(tables["ratings"], tables.model()), scratch_path(spark, "index"))
 
@@ -48,7 +54,11 @@ FROM seen WHERE id IS NOT NULL GROUP BY side, id
 
 
 def resumable_warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on the whole log from the saved user vectors, in a run that can be stopped and resumed."""
+    """Retrain on the whole log from the saved user vectors, in a run that can be stopped and resumed.
+
+    Twenty exact iterations in double precision. One row per ``side`` and ``id`` with ratings, from the saved
+    result.
+    """
     tables = Tables(spark, data_dir)
     ratings, model_path = valid_ratings(tables["ratings"]), scratch_path(spark, "model")
     train_resumably(ratings, tables["user_factors"], scratch_path(spark, "state"), model_path)
@@ -56,26 +66,42 @@ def resumable_warm_start_training(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and training error after each of ten iterations at rank 10, to choose how many to run."""
+    """Loss and training error after each of ten iterations at rank 10, to choose how many to run.
+
+    One row per ``iteration``. The start depends on the user ids alone, so the curve repeats; the loss never rises.
+    """
     return loss_curve(valid_ratings(Tables(spark, data_dir)["ratings"]), EXPLORATION)
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline that a factor model must beat: the overall mean and a bias per user and movie."""
+    """The baseline that a factor model must beat: the overall mean and a bias per user and movie.
+
+    One row per ``side`` and ``id``, after ten iterations. Biases with few ratings are pulled towards zero.
+    """
     return fit_biases(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
 def tune_rank_and_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare two ranks and two strengths of regularisation on held-out ratings, and save the best model."""
+    """Compare two ranks and two strengths of regularisation on held-out ratings, and save the best model.
+
+    One row per setting: its error on the training ratings and on the held-out fifth, next to that of movie means.
+    """
     return tune(valid_ratings(Tables(spark, data_dir)["ratings"]), scratch_path(spark, "model"))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1)) -> DataFrame:
-    """Train a fresh model, and put it in service only if it beats the saved one on the newest ratings."""
+    """Train a fresh model, and put it in service only if it beats the saved one on the newest ratings.
+
+    One row for the ``saved`` model and one for the ``new``, judged on the test ratings that both can score.
+    """
     tables = Tables(spark, data_dir)
     return challenge(tables.export_registry(), timed_ratings(tables["ratings"]), test_from)
 
 
 def implicit_recommendations(spark: SparkSession, data_dir: str, as_of: date = date(2024, 7, 1)) -> DataFrame:
-    """The ten movies that each user is most likely to watch next, and whether they did."""
+    """The ten movies that each user is most likely to watch next, and whether they did.
+
+    The model sees only who rated what before ``as_of``. One row per user and ``rank``; ``hit`` looks at the time
+    after.
+    """
     return watch_next(timed_ratings(Tables(spark, data_dir)["ratings"]), as_of)

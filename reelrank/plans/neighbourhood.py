@@ -10,7 +10,10 @@ from reelrank.sources.tables import Tables
 
 
 def co_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's ten nearest neighbours: people who rated this also rated that."""
+    """Each movie's ten nearest neighbours: people who rated this also rated that.
+
+    One row per movie and ``rank``, by the cosine of all users' votes. Neighbours share at least five raters.
+    """
     return nearest_neighbours(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
@@ -32,7 +35,11 @@ FROM cosines QUALIFY rank <= 10
 
 
 def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated movies for every user, from the neighbours of the movies that they rated."""
+    """Ten unrated movies for every user, from the neighbours of the movies that they rated.
+
+    One row per user and ``rank``. ``score`` sums vote times similarity over the rated movies that lead to the
+    movie.
+    """
     return recommend_from_neighbours(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
@@ -48,15 +55,25 @@ FROM candidates ANTI JOIN votes USING (user_id, movie_id) QUALIFY rank <= 10
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of movies whose audiences overlap by about a tenth or more."""
+    """The pairs of movies whose audiences overlap by about a tenth or more.
+
+    One row per pair of movies with 20 raters or more each. ``overlap`` estimates the raters of both as a share of
+    the raters of either.
+    """
     return audience_overlap(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate islands of users and movies, between which a model's scores mean nothing."""
+    """The separate islands of users and movies, between which a model's scores mean nothing.
+
+    One row per ``side`` and ``id``, with its island's lowest user id and size.
+    """
     return components(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
 def well_supported_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and movies that back one another with at least ten ratings each."""
+    """The users and movies that back one another with at least ten ratings each.
+
+    One row per member, with its ``degree`` inside the core. Outside it, too few ratings determine a rank-10 vector.
+    """
     return core(valid_ratings(Tables(spark, data_dir)["ratings"]))

@@ -15,20 +15,29 @@ from reelrank.sources.tables import Tables
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors for the users whom the model lacks, saved with it as an extended model."""
+    """Vectors for the users whom the model lacks, saved with it as an extended model.
+
+    One row per new user who rated a modelled movie: the least-squares vector against the fixed movie vectors.
+    """
     tables = Tables(spark, data_dir)
     newcomers = extend_with_new_users(tables.model(), valid_ratings(tables["ratings"]), scratch_path(spark, "model"))
     return newcomers.withColumnRenamed("id", "user_id")
 
 
 def audiences_for_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most likely fans of each movie that the model lacks, from its first ratings."""
+    """The ten most likely fans of each movie that the model lacks, from its first ratings.
+
+    One row per such movie and ``rank``. The movie is folded into the model first; its raters aren't listed.
+    """
     tables = Tables(spark, data_dir)
     return cold_start.audiences_for_new_movies(tables.model(), valid_ratings(tables["ratings"]))
 
 
 def popular_movies_for_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For users whom the model lacks, the ten most widely liked movies that they haven't rated."""
+    """For users whom the model lacks, the ten most widely liked movies that they haven't rated.
+
+    One row per such user of the log or the pair requests, and ``rank``. A liker counts once per movie.
+    """
     tables = Tables(spark, data_dir)
     visitors = tables["ratings"].select("user_id").union(tables["pair_requests"].select("user_id"))
     return cold_start.popular_for_cold_users(visitors, tables["user_factors"], valid_ratings(tables["ratings"]))
@@ -44,7 +53,11 @@ FROM (FROM cold, likers WHERE user_id IS NOT NULL) ANTI JOIN valid USING (user_i
 
 
 def new_movies_by_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, five movies that the model can't score, matched to the genres they liked."""
+    """For every user, five movies that the model can't score, matched to the genres they liked.
+
+    One row per user and ``rank``. ``similarity`` is the cosine of the user's likes per genre and the movie's
+    genres.
+    """
     tables = Tables(spark, data_dir)
     ratings, genres = valid_ratings(tables["ratings"]), movie_genres(tables["movie_lines"])
     return cold_start.new_movies_by_genre(genres, tables["movie_factors"], ratings)
@@ -68,8 +81,20 @@ FROM matches ANTI JOIN valid USING (user_id, movie_id) QUALIFY rank <= 5
 
 
 def refresh_changed_lists(spark: SparkSession, data_dir: str, since: date = date(2024, 12, 1)) -> DataFrame:
-    """Publish all top-ten lists, refresh those of the users who rated lately, and report what changed."""
+    """Publish all top-ten lists, refresh those of the users who rated lately, and report what changed.
+
+    One row per user and movie that was ``added``, ``dropped`` or ``moved``, with its old and new rank.
+    """
     tables = Tables(spark, data_dir)
     model, lists = tables.model(), PublishedLists(spark, scratch_path(spark, "lists"))
     lists.publish(model)
     return lists.refresh(model, valid_ratings(tables["ratings"]), since)
+
+
+def genre_vectors_for_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for catalogue movies that the model lacks, so that they can be scored before anyone rates them.
+
+    One row per such movie with a genre. Its ``features`` are what the modelled movies' genres predict.
+    """
+    tables = Tables(spark, data_dir)
+    return cold_start.vectors_from_genres(movie_genres(tables["movie_lines"]), tables.model())

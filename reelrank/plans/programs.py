@@ -14,30 +14,49 @@ from reelrank.sources.tables import Tables
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the rating files and save the model; its vectors as loaded again, with their rating counts."""
+    """Train on the rating files and save the model; its vectors as loaded again, with their rating counts.
+
+    Rank 5, 20 iterations, regularisation 0.1. Every good four-field line is one observation, repeats too. One row
+    per ``side`` and ``id``.
+    """
     model_path = scratch_path(spark, "model")
     training = train(spark, Tables(spark, data_dir).export_lines("rating_lines"), model_path)
     return training.counts.join(load_model(spark, model_path).vectors(), ["side", "id"])
 
 
 def train_then_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the rating files through a saved and reloaded model to ten titled movies for every user."""
+    """From the rating files through a saved and reloaded model to ten titled movies for every user.
+
+    One row per trained user and ``rank``, read from the written table. Rated movies compete too; ties go to the
+    lower id.
+    """
     model_path, lists_path = scratch_path(spark, "model"), scratch_path(spark, "lists")
     return train_and_recommend(spark, *_text_files(spark, data_dir), model_path, lists_path)
 
 
 def explore_and_recommend_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rank-10 model of the four-field lines, scored against one user and one movie."""
+    """A rank-10 model of the four-field lines, scored against one user and one movie.
+
+    One row per ``side`` and ``id``. A movie's ``score`` is for user 100 and a user's for movie 200; the best five
+    of each side have a ``rank``. The job logs a short report of the files and these probes.
+    """
     return explore(spark, *_text_files(spark, data_dir), STANDARD).table
 
 
 def explore_and_recommend_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rank-10 model of the leniently parsed lines, scored against one user and one movie."""
+    """A rank-10 model of the leniently parsed lines, scored against one user and one movie.
+
+    Like ``explore_and_recommend_strict``, but only a line's first three fields count, a movie's last catalogue line
+    gives its title, and a missing title is null.
+    """
     return explore(spark, *_text_files(spark, data_dir), LENIENT).table
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every request's arguments, choose its direction, and say why it can't be served."""
+    """Check every request's arguments, choose its direction, and say why it can't be served.
+
+    One row per request. ``status`` is ``usage``, ``bad_type``, ``bad_id``, ``unknown_id`` or ``served``.
+    """
     tables = Tables(spark, data_dir)
     return route(tables["rec_requests"], tables.model())
 
@@ -55,7 +74,11 @@ FROM calls
 
 
 def recommend_movies_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best movies, with titles, for every request about a user."""
+    """The ten best movies, with titles, for every request about a user.
+
+    Model and catalogue are loaded from files. One row per ``--U`` request for a modelled user and ``rank``; other
+    requests give none. Rated movies compete too.
+    """
     tables = Tables(spark, data_dir)
     return _recommender(tables).movies_for(tables["rec_requests"])
 
@@ -68,7 +91,11 @@ FROM user_calls JOIN top_movies USING (user_id) LEFT JOIN titles USING (movie_id
 
 
 def recommend_users_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most likely fans for every request about a movie."""
+    """The ten most likely fans for every request about a movie.
+
+    Model and catalogue are loaded from files. One row per ``--M`` request for a modelled movie and ``rank``; other
+    requests give none. Past raters compete too.
+    """
     tables = Tables(spark, data_dir)
     return _recommender(tables).users_for(tables["rec_requests"])
 
@@ -81,7 +108,10 @@ FROM movie_calls JOIN top_users USING (movie_id) LEFT JOIN titles USING (movie_i
 
 
 def recommend_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed report for requests of both kinds: a heading and ten titled lines each."""
+    """The printed report for requests of both kinds: a heading and ten titled lines each.
+
+    One row per served request and ``position``, where 0 is the heading. The same lines are written as text.
+    """
     tables = Tables(spark, data_dir)
     return _recommender(tables).write_report(tables["rec_requests"], scratch_path(spark, "report"))
 

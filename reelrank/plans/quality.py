@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.parsing.catalogue import joined_titles
-from reelrank.operators.ratings.log import timed_ratings, valid_ratings
+from reelrank.operators.ratings.log import rating_cells, timed_ratings, valid_ratings
 from reelrank.operators.scoring.audiences import exposure
 from reelrank.operators.training import evaluation
 from reelrank.operators.training.calibration import like_probabilities
-from reelrank.operators.training.fitting import PRODUCTION
+from reelrank.operators.training.drift import list_churn, vector_drift
+from reelrank.operators.training.fitting import PRODUCTION, refit
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 
@@ -18,7 +19,10 @@ MODEL_DATE = date(2024, 7, 1)
 
 
 def model_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps between ratings, model and catalogue that would spoil a recommendation."""
+    """The gaps between ratings, model and catalogue that would spoil a recommendation.
+
+    One row per ``side``, ``id`` and ``gap``: ``no_vector``, ``no_ratings``, ``zero_vector`` or ``no_title``.
+    """
     tables = Tables(spark, data_dir)
     ratings, titles = valid_ratings(tables["ratings"]), joined_titles(tables["movie_lines"])
     return evaluation.coverage_gaps(tables.model(), ratings, titles)
@@ -40,7 +44,10 @@ SELECT side, id, gap, coalesce(n, 0) AS n_ratings FROM gaps LEFT JOIN rated USIN
 
 
 def model_error_by_activity(spark: SparkSession, data_dir: str, since: date = MODEL_DATE) -> DataFrame:
-    """The model's error and coverage on later ratings, by how much each user had rated before."""
+    """The model's error and coverage on later ratings, by how much each user had rated before.
+
+    One row per ``band`` of earlier ratings and one for ``all``, with root mean square and mean absolute error.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.error_by_activity(tables.model(), timed_ratings(tables["ratings"]), since)
 
@@ -59,7 +66,10 @@ FROM errors GROUP BY band
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, since: date = MODEL_DATE) -> DataFrame:
-    """Precision, recall, reciprocal rank and NDCG of each user's top ten, against what they went on to like."""
+    """Precision, recall, reciprocal rank and NDCG of each user's top ten, against what they went on to like.
+
+    Lists leave out what the user had rated before ``since``. One row per modelled user who liked a new movie later.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.ranking_quality(tables.model(), timed_ratings(tables["ratings"]), since)
 
@@ -77,7 +87,10 @@ FROM relevant JOIN user_factors ON id = user_id LEFT JOIN lists USING (user_id,
 
 
 def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the users' top-ten lists spread over the catalogue, next to each movie's popularity."""
+    """How the users' top-ten lists spread over the catalogue, next to each movie's popularity.
+
+    One row per modelled movie, listed or not. ``cumulative_share`` shows how few movies fill most places.
+    """
     tables = Tables(spark, data_dir)
     return exposure(tables.model(), valid_ratings(tables["ratings"]))
 
@@ -92,11 +105,37 @@ FROM movie_factors LEFT JOIN top_movies t ON t.movie_id = id GROUP BY id
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the production settings: fit on four fifths of the pairs and predict the others."""
+    """Test the production settings: fit on four fifths of the pairs and predict the others.
+
+    One row per held-out pair: its mean rating, the movie's training mean, and the model's prediction if it has one.
+    """
     return evaluation.holdout_predictions(valid_ratings(Tables(spark, data_dir)["ratings"]), PRODUCTION)
 
 
 def like_probability(spark: SparkSession, data_dir: str, since: date = date(2024, 10, 1)) -> DataFrame:
-    """The model's scores of recent pairs as calibrated chances that the user likes the movie."""
+    """The model's scores of recent pairs as calibrated chances that the user likes the movie.
+
+    The curve is learned from the pairs rated before ``since``. One row per modelled pair that was rated from then
+    on.
+    """
     tables = Tables(spark, data_dir)
     return like_probabilities(tables.model(), timed_ratings(tables["ratings"]), since)
+
+
+def stale_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user's saved vector lags behind their ratings, to choose whom to refresh first.
+
+    One row per modelled user who rated a modelled movie. ``score_shift`` is in stars.
+    """
+    tables = Tables(spark, data_dir)
+    return vector_drift(tables.model(), valid_ratings(tables["ratings"]))
+
+
+def list_churn_after_retraining(spark: SparkSession, data_dir: str, iterations: int = 3) -> DataFrame:
+    """How much every user's top ten would change if the saved model went on training on the whole log.
+
+    One row per user of the saved model: the movies kept, those kept in place, and both first places.
+    """
+    tables = Tables(spark, data_dir)
+    saved = tables.model()
+    return list_churn(saved, refit(saved, rating_cells(valid_ratings(tables["ratings"])), iterations))

@@ -10,7 +10,8 @@ from reelrank.jobs.ingest import (
     validate_log,
     write_monthly_raters,
 )
-from reelrank.operators.parsing.catalogue import joined_titles, with_titles
+from reelrank.operators.parsing.catalogue import joined_titles, last_titles, with_titles
+from reelrank.operators.ratings.hygiene import shared_titles, suspect_accounts
 from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings, valid_ratings
 from reelrank.operators.ratings.statistics import bursts, matrix_growth, movie_chart, user_profiles
 from reelrank.plans import sql_parts as sql
@@ -19,7 +20,11 @@ from reelrank.sources.tables import Tables
 
 
 def validate_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the usable rows of the log, quarantine the rest, and report quality per day of arrival."""
+    """Store the usable rows of the log, quarantine the rest, and report quality per day of arrival.
+
+    One row per day and ``verdict``, with the rows that have no time, came over a day late or are ahead of the
+    clock.
+    """
     table_path, quarantine_path = scratch_path(spark, "ratings"), scratch_path(spark, "quarantine")
     return validate_log(Tables(spark, data_dir)["ratings"], table_path, quarantine_path)
 
@@ -37,7 +42,11 @@ FROM ratings GROUP BY ALL
 
 
 def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log's current ratings, upsert the rating files, and say what happened to each pair."""
+    """Store the log's current ratings, upsert the rating files, and say what happened to each pair.
+
+    One row per user and movie of the merged table. ``action`` is ``inserted``, ``updated`` by a strictly later
+    rating, or ``kept``.
+    """
     tables = Tables(spark, data_dir)
     table = current_ratings_table(spark, scratch_path(spark, "current"))
     delivery, _ = side_by_side(
@@ -65,7 +74,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC
 
 
 def movie_rating_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rated movies, ranked by a damped mean in which every user has one vote."""
+    """All rated movies, ranked by a damped mean in which every user has one vote.
+
+    One row per movie. ``damped_mean`` adds 25 average votes, so that a few fans can't top the chart.
+    """
     tables = Tables(spark, data_dir)
     chart = with_titles(movie_chart(valid_ratings(tables["ratings"])), joined_titles(tables["movie_lines"]))
     return chart.select("movie_id", "title", "n_ratings", "n_users", "mean_vote", "damped_mean", "rank")
@@ -84,7 +96,10 @@ FROM movies LEFT JOIN titles USING (movie_id)
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's habits: how much they rate, when, and how generously next to the crowd."""
+    """Each user's habits: how much they rate, when, and how generously next to the crowd.
+
+    One row per user. ``crowd_rating`` is what everybody gave the same movies; the median is exact.
+    """
     return user_profiles(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
@@ -98,7 +113,10 @@ FROM (SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS movie_mean FROM vali
 
 
 def matrix_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact size and density of the rating matrix, month by month."""
+    """The exact size and density of the rating matrix, month by month.
+
+    One row per month with ratings: its own activity, and the distinct users, movies and cells up to its end.
+    """
     return matrix_growth(timed_ratings(Tables(spark, data_dir)["ratings"]))
 
 
@@ -115,7 +133,10 @@ FROM months JOIN timed ON rated_at < month + INTERVAL 1 MONTH GROUP BY month, n_
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a movie was flooded with ratings, with the signs of vote stuffing."""
+    """The days on which a movie was flooded with ratings, with the signs of vote stuffing.
+
+    One row per movie and day with at least ten ratings and over five times the daily mean of the 28 days before.
+    """
     return bursts(timed_ratings(Tables(spark, data_dir)["ratings"]))
 
 
@@ -133,6 +154,51 @@ HAVING d.n_ratings > 5 * n_before / 28
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many users rated each movie, by month and overall, from stored sketches."""
+    """About how many users rated each movie, by month and overall, from stored sketches.
+
+    One row per movie and ``period``, a month or ``all``. Counts are exact for small audiences and within a few
+    percent for large ones.
+    """
     ratings = timed_ratings(Tables(spark, data_dir)["ratings"])
     return estimate_raters(write_monthly_raters(ratings, scratch_path(spark, "raters")))
+
+
+def suspect_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose ratings look like vote stuffing, to review before the next training.
+
+    One row per flagged user: their votes and movies, the most votes on one movie, and the ``reasons``.
+    """
+    return suspect_accounts(timed_ratings(Tables(spark, data_dir)["ratings"]))
+
+
+SUSPECT_RATERS_SQL = f"""
+WITH {sql.TIMED},
+repeats AS (SELECT *, count(DISTINCT rated_at) OVER (PARTITION BY user_id, movie_id) AS n FROM timed),
+accounts AS (
+    SELECT user_id, count(DISTINCT (movie_id, rated_at)) AS n_votes, count(DISTINCT movie_id) AS n_movies,
+        max(n) AS most_repeats,
+        if(most_repeats >= 5, ['repeat_voting'], [])
+            || if(n_movies >= 20 AND bool_and(rating IN (1, 5)), ['only_extremes'], [])
+            || if(n_movies >= 20 AND count(DISTINCT rating) = 1, ['one_rating'], []) AS reasons
+    FROM repeats GROUP BY user_id)
+FROM accounts WHERE len(reasons) > 0
+"""
+
+
+def duplicate_catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that stand under several movie ids, which splits their ratings between vectors.
+
+    One row per movie that shares its title, with its raters and the most-rated id of that title.
+    """
+    tables = Tables(spark, data_dir)
+    return shared_titles(last_titles(tables["movie_lines"]), valid_ratings(tables["ratings"]))
+
+
+DUPLICATE_CATALOGUE_TITLES_SQL = f"""
+WITH {sql.VALID}, {sql.LAST_TITLES},
+movies AS (
+    SELECT movie_id, title, count(DISTINCT user_id) AS n_raters
+    FROM last_titles LEFT JOIN valid USING (movie_id) WHERE trim(title, ' ') <> '' GROUP BY ALL)
+SELECT *, count(*) OVER same AS n_ids, first(movie_id ORDER BY n_raters DESC, movie_id) OVER same AS main_movie_id
+FROM movies WINDOW same AS (PARTITION BY nfc_normalize(lower(trim(title, ' ')))) QUALIFY n_ids > 1
+"""

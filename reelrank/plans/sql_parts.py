@@ -4,18 +4,22 @@ DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def integer(text: str, within: str = "INTEGER") -> str:
+    """A signed run of digits as a number, null otherwise."""
     return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {within}) END)::BIGINT"
 
 
 def dot(left: str, right: str) -> str:
+    """The dot product of two vectors of rank 5, summed left to right."""
     return "(" + " + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(1, 6)) + ")"
 
 
 def cosine(left: str, right: str) -> str:
+    """Their cosine, null if either is zero."""
     return f"({dot(left, right)} / nullif(sqrt({dot(left, left)}) * sqrt({dot(right, right)}), 0))"
 
 
 def three_decimals(score: str) -> str:
+    """A score as the reports print it."""
     return f"round({score}, 3)::DECIMAL(18, 3)::VARCHAR"
 
 
@@ -50,6 +54,13 @@ TITLES = f"""titles AS (
     FROM (SELECT line_no, string_split(rtrim(line, '|'), '|') AS f FROM movie_lines)
     WHERE len(f) >= 2 GROUP BY 1)"""
 
+LAST_TITLES = f"""last_titles AS (
+    SELECT id::BIGINT AS movie_id, count(*) AS n_lines, max(line_no) AS line_no, arg_max(f[2], line_no) AS title
+    FROM (SELECT line_no, string_split(line, '|') AS f, TRY_CAST(f[1] AS DOUBLE) AS id FROM movie_lines)
+    WHERE len(f) >= 2 AND regexp_full_match(f[1], ' *{DECIMAL} *')
+        AND id = floor(id) AND id BETWEEN -2147483648 AND 2147483647
+    GROUP BY 1)"""
+
 GENRES = f"""genres AS (
     SELECT DISTINCT {integer("f[1]", "BIGINT")} AS movie_id, genre::INTEGER AS genre
     FROM (SELECT string_split(line, '|') AS f, unnest(range(19)) AS genre FROM movie_lines)

@@ -12,7 +12,10 @@ from reelrank.streaming.serving import RequestServer, Uptake
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in rating lines as they land, and count per file what was stored and what quarantined."""
+    """Take in rating lines as they land, and count per file what was stored and what quarantined.
+
+    One row per file and ``status``, counted from the two tables that the stream wrote.
+    """
     return FileIngest(spark, scratch_path(spark, "ingest")).catch_up(Tables(spark, data_dir).stream("rating_lines"))
 
 
@@ -24,7 +27,10 @@ FROM parsed GROUP BY ALL
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current rating of each movie, kept up to date despite late and resent rows."""
+    """Each user's current rating of each movie, kept up to date despite late and resent rows.
+
+    One row per user and movie: the rating given last, the higher one if two share a time.
+    """
     return CurrentRatings(spark, scratch_path(spark, "current")).catch_up(Tables(spark, data_dir).stream("ratings"))
 
 
@@ -36,14 +42,20 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC
 
 
 def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' vectors that follow their latest opinions, against the saved movie vectors."""
+    """Users' vectors that follow their latest opinions, against the saved movie vectors.
+
+    One row per user: the least-squares vector for their current ratings of modelled movies.
+    """
     tables = Tables(spark, data_dir)
     job = UserVectors(spark, scratch_path(spark, "vectors"), tables["movie_factors"])
     return job.catch_up(tables.stream("ratings"))
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to a stream of requests in both directions, each given exactly once."""
+    """The answers to a stream of requests in both directions, each given exactly once.
+
+    One row per request: the ten best ``ids`` of the other side, or none if it can't be ``served``.
+    """
     tables = Tables(spark, data_dir)
     return RequestServer(spark, scratch_path(spark, "server"), tables.model()).catch_up(tables.stream("rec_requests"))
 
@@ -60,7 +72,10 @@ FROM calls LEFT JOIN lists USING (recommend_type, id)
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily chart of the ten movies with the most raters in a sliding week."""
+    """A daily chart of the ten movies with the most raters in a sliding week.
+
+    One row per ``window_start`` and ``rank``, with exact counts. Ratings that came over a day late are left out.
+    """
     return TrendingMovies(spark, scratch_path(spark, "trending")).catch_up(Tables(spark, data_dir).stream("ratings"))
 
 
@@ -77,7 +92,10 @@ FROM counts QUALIFY rank <= 10
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's error and cold starts per day of arrival, to see when to retrain."""
+    """The saved model's error and cold starts per day of arrival, to see when to retrain.
+
+    One row per day: its ratings, those with an unknown user or movie, and the error on the others.
+    """
     tables = Tables(spark, data_dir)
     return ErrorMonitor(spark, scratch_path(spark, "errors"), tables.model()).catch_up(tables.stream("ratings"))
 
@@ -92,7 +110,10 @@ FROM valid {sql.WITH_VECTORS} GROUP BY 1
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sittings: runs of ratings with no gap of more than 30 minutes."""
+    """Each user's sittings: runs of ratings with no gap of more than 30 minutes.
+
+    One row per sitting, open ones too, so that a user's list can be refreshed once per sitting.
+    """
     return RatingSessions(spark, scratch_path(spark, "sessions")).catch_up(Tables(spark, data_dir).stream("ratings"))
 
 
@@ -109,7 +130,10 @@ FROM numbered GROUP BY user_id, sitting
 
 
 def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommended movies that their user rated within a week of the request."""
+    """The recommended movies that their user rated within a week of the request.
+
+    One row per request and movie that was taken up, with its place in the list and the first such rating.
+    """
     tables = Tables(spark, data_dir)
     job = Uptake(spark, scratch_path(spark, "uptake"), tables.model())
     return job.catch_up(tables.stream("rec_requests"), tables.stream("ratings"))
@@ -125,7 +149,11 @@ QUALIFY row_number() OVER (PARTITION BY request_id, movie_id ORDER BY rated_at,
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All requests, answered by a running server that switches to each model retrained from the rating stream."""
+    """All requests, answered by a running server that switches to each model retrained from the rating stream.
+
+    The history is delivered in three periods, with a retraining after each. One row per request, as from
+    ``stream_serve_requests``, with the ``model_version`` that answered it.
+    """
     tables = Tables(spark, data_dir)
     registry, folder = tables.export_registry(), scratch_path(spark, "replay")
     return replay_history(tables["ratings"], tables["rec_requests"], registry, folder)

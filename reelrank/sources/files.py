@@ -47,6 +47,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
+    """Read what ``write_note`` wrote."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -29,9 +29,11 @@ class TrendingMovies(StreamJob):
         self.chart = UpsertTable(spark, f"{folder}/chart", schema, ["window_start", "rank"])
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
+        """Turn the ratings that came in time into visits: who rated what on which day."""
         return timed_ratings(rating_log).where(~is_late()).select(*PAIR, F.to_date("rated_at").alias("day"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the visits, and rank the windows that hold any of them again."""
         self.visits.append(rows.distinct(), batch)
         day_number = F.unix_date("day")
         first, last = self.visits.read_batches([batch]).agg(F.min(day_number), F.max(day_number)).first()
@@ -42,6 +44,7 @@ class TrendingMovies(StreamJob):
         self.chart.upsert(chart.where(_between("window_start", first - reach, last)), batch)
 
     def result(self) -> DataFrame:
+        """One row per ``window_start`` and ``rank``."""
         return self.chart.read()
 
 
@@ -58,9 +61,11 @@ class RatingSessions(StreamJob):
         self.sessions = UpsertTable(spark, f"{folder}/sessions", SPAN_SCHEMA, ["user_id", "started_at"])
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
+        """Keep the timed ratings."""
         return timed_ratings(rating_log).select("user_id", "rating", "rated_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Merge the batch with its users' sessions, and write those that changed."""
         if self.sessions.has(batch):
             return
         spans = materialize(rating_spans(rows, self.gap_minutes), self.spark)
@@ -74,6 +79,7 @@ class RatingSessions(StreamJob):
         self.sessions.upsert(changed.unionByName(absorbed), batch)
 
     def result(self) -> DataFrame:
+        """One row per session, with its first and last time and the number and mean of its ratings."""
         sessions = self.sessions.read().where("n_ratings > 0")
         return sessions.withColumn("mean_rating", F.col("total") / F.col("n_ratings")).drop("total")
 
@@ -90,9 +96,11 @@ class ErrorMonitor(StreamJob):
         self.days = UpsertTable(spark, f"{folder}/days", schema, ["day"])
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
+        """Keep the valid ratings, with their day of arrival."""
         return valid_ratings(rating_log).select(*PAIR, "rating", F.to_date("received_at").alias("day"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Add the batch's counts and squared errors to the days that it touches."""
         error = F.col("rating") - F.col("score")
         added = (
             with_score(rows, self.model)
@@ -115,6 +123,7 @@ class ErrorMonitor(StreamJob):
         self.days.upsert(totals.where("is_touched"), batch)
 
     def result(self) -> DataFrame:
+        """One row per day, with its counts and the ``rmse`` of its scored ratings."""
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
         return self.days.read().withColumn("rmse", rmse).drop("squared_error")
 

@@ -26,9 +26,11 @@ class FileIngest(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, status string")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
+        """Parse every line by the four-field rule."""
         return parse_four_fields(lines.select("file_name", "line")).drop("time_field")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Append the good lines as ratings, and the others with their text and status."""
         parsed = rows.withColumn("line", F.when(~is_ok(), F.col("line"))).persist()
         try:
             self.ratings.append(parsed.where(is_ok()), batch)
@@ -60,12 +62,15 @@ class CurrentRatings(StreamJob):
         self.current = current_ratings_table(spark, f"{folder}/current")
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
+        """Keep the timed ratings."""
         return timed_ratings(rating_log).select(*PAIR, "rating", "rated_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch's latest rating of each pair."""
         self.current.upsert(current_ratings(rows), batch)
 
     def result(self) -> DataFrame:
+        """One row per user and movie."""
         return self.current.read()
 
 
@@ -84,6 +89,7 @@ class UserVectors(CurrentRatings):
         self.vectors = UpsertTable(spark, f"{folder}/vectors", schema, ["user_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch's ratings, then the new vectors of its users."""
         super().apply(rows, batch)
         raters = store(self.current.changed_in(batch).select("user_id").distinct())
         theirs = self.current.read(lambda stored: lookup(stored, raters, "user_id", "semi"))
@@ -92,4 +98,5 @@ class UserVectors(CurrentRatings):
         self.vectors.upsert(solved.withColumnsRenamed({"id": "user_id", "n_ratings": "n_movies"}), batch)
 
     def result(self) -> DataFrame:
+        """One row per user who rated a movie that has a vector."""
         return self.vectors.read()

@@ -33,9 +33,11 @@ class Retrainer(StreamJob):
         self.cells = BatchTable(spark, f"{folder}/cells", "user_id bigint, movie_id bigint, n bigint, total double")
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
+        """Keep the valid ratings."""
         return valid_ratings(rating_log).select(*PAIR, "rating")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch's cells and retrain, unless this batch's model is in service already."""
         self.cells.append(rating_cells(rows), batch)
         settings = {"iterations": self.iterations, "reg": self.reg, "stream": self.folder, "batch": batch}
         is_promoted = self.registry.metadata(self.registry.version_in_service()).get("settings") == settings
@@ -45,6 +47,7 @@ class Retrainer(StreamJob):
             self.registry.promote(self.registry.add(model, settings))
 
     def result(self) -> DataFrame:
+        """The vectors of the model in service."""
         return self.registry.load().vectors()
 
 

@@ -35,14 +35,17 @@ class RequestServer(StreamJob):
         self._movie_answers = None
 
     def prepare(self, requests: DataFrame) -> DataFrame:
+        """Let each request through once."""
         return requests.select("request_id", "recommend_type", "input_id").dropDuplicates(["request_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the answers to a batch of new requests."""
         requests, _ = side_by_side(self.spark, lambda: materialize(rows, self.spark), self._take_up_model)
         answers = answer(requests, self._model, self._movie_answers, self.k)
         self.answers.append(answers.withColumn("model_version", F.lit(self._version).cast("int")), batch)
 
     def result(self) -> DataFrame:
+        """One row per request, by ``ANSWER_SCHEMA``."""
         answers = self.answers.read()
         return answers if self._registry else answers.drop("model_version")
 
@@ -76,11 +79,13 @@ class Uptake(StreamJob):
         self.matches = UpsertTable(spark, f"{folder}/matches", f"request_id bigint, {rating}", key)
 
     def prepare(self, requests: DataFrame, rating_log: DataFrame) -> DataFrame:
+        """Put the requests about users and the timed ratings into one stream."""
         asked = requests_about(requests, USER).selectExpr("id AS user_id", "request_id", "requested_at")
         rated = timed_ratings(rating_log).select(*PAIR, "rating", "rated_at")
         return asked.unionByName(rated, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch's two kinds of events, then its users' matches."""
         is_request = F.isnotnull("request_id")
         side_by_side(
             self.spark,
@@ -90,6 +95,7 @@ class Uptake(StreamJob):
         self.matches.upsert(self._match_touched_users(batch), batch)
 
     def result(self) -> DataFrame:
+        """One row per request and movie that was taken up."""
         return self.matches.read()
 
     def _of_listed_movies(self, ratings: DataFrame) -> DataFrame:

@@ -114,6 +114,7 @@ def _movie_lines(random):
     lines += [entry(spelling, f' "Twelve"\t{spelling} 🎬') for spelling in ("12.0", "12.5", " 12", "+12", "0012", "m12")]
     lines += [entry(13, "Again", day) for day in ("31-Feb-1999", "7-Mar-1999", "07-MAR-1999", "29-Feb-2000", "")]
     lines += [entry(8, ""), entry(14, "Stray|bar"), entry("1.5e1", "Fifteen"), "9|", "9||||", "16|Short", "17", ""]
+    lines += [f"{movie}|{' FILM 200' if movie % 2 else 'Film 200'}" for movie in range(7000, 7030)]
     return [(10 * i + 5, line) for i, line in enumerate(lines)]
 
 

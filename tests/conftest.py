@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the data folders that they read."""
+
 import os
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""Components and cores equal those found by plain Python."""
+
 import pandas as pd
 
 from reelrank.operators.ratings.graph import components, core

@@ -1,8 +1,15 @@
+"""Users and movies that the model lacks, and the refreshing of published lists."""
+
 from datetime import date, datetime
 
+import numpy as np
+
 from reelrank.jobs.publish import PublishedLists
 from reelrank.jobs.retrain import extend_with_new_users
+from reelrank.model import FactorModel
+from reelrank.operators.parsing.catalogue import movie_genres
 from reelrank.operators.ratings.log import valid_ratings
+from reelrank.operators.scoring.cold_start import vectors_from_genres
 from reelrank.plans import newcomers
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.tables import Tables
@@ -53,6 +60,30 @@ def test_new_movies_get_their_best_users_who_have_not_rated_them(spark, awkward_
     assert dict(zip(result.movie_id, result.n_ratings)) == usable.movie_id.value_counts().to_dict()
 
 
+def test_genre_vectors_are_a_ridge_regression_on_the_modelled_movies(spark, awkward_dir):
+    result = vectors_by_id(newcomers.genre_vectors_for_new_movies(spark, awkward_dir).toPandas(), "movie_id")
+
+    movies = read_vectors(awkward_dir, "movie")
+    genres = movie_genres(Tables(spark, awkward_dir)["movie_lines"]).collect()
+    flags = {movie: np.append(np.isin(range(19), own), 1.0) for movie, own in genres}
+    known = sorted(flags.keys() & movies.keys())
+    examples = np.vstack([[flags[movie] for movie in known], np.sqrt(5) * np.eye(19, 20)])
+    effects, *_ = np.linalg.lstsq(examples, np.vstack([[movies[movie] for movie in known], np.zeros((19, 5))]))
+    assert result
+    assert_same_vectors(result, {movie: flags[movie] @ effects for movie in flags.keys() - movies.keys()})
+
+
+def test_genre_vectors_of_held_out_movies_beat_the_mean_vector(spark, small_dir):
+    tables, movies = Tables(spark, small_dir), read_vectors(small_dir, "movie")
+    model = FactorModel(tables["user_factors"], tables["movie_factors"].where("id % 5 != 0"))
+
+    estimates = vectors_by_id(vectors_from_genres(movie_genres(tables["movie_lines"]), model).toPandas(), "movie_id")
+
+    held_out = sorted(estimates.keys() & movies.keys())
+    actual, estimated = (np.array([vectors[movie] for movie in held_out]) for vectors in (movies, estimates))
+    assert brute_force.rmse(actual, estimated) < 0.95 * brute_force.rmse(actual, actual.mean(axis=0))
+
+
 def lists_before_and_after(data_dir):
     def movie_ids(lists):
         return {user: [movie for movie, _ in best] for user, best in lists.items()}

@@ -1,3 +1,5 @@
+"""Files, model folders and tables keep what is written to them, even across a stop."""
+
 import json
 from pathlib import Path
 from types import SimpleNamespace

@@ -1,3 +1,5 @@
+"""Top-k lists equal sorting all scores, ties included."""
+
 import numpy as np
 import pytest
 from hypothesis import given, settings

@@ -1,3 +1,5 @@
+"""Trainers reach the least-squares solutions that numpy finds."""
+
 from dataclasses import replace
 
 import numpy as np
