@@ -16,12 +16,20 @@ from reelrank.jobs.train import train
 from reelrank.model import MOVIE, USER
 from reelrank.operators.scoring.requests import REQUEST_TYPES
 from reelrank.operators.training.fitting import EXPLORATION, PRODUCTION, Settings
-from reelrank.plans import find_queries
+from reelrank.plans import Query, find_queries
 from reelrank.session import build_session
 from reelrank.sources.files import write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_PATH_HELP = {
+    "--data": "rating file, or folder of them",
+    "--catalogue": "catalogue file",
+    "--model": "model folder",
+    "--output": "new folder for the result",
+    "--tables": "folder of Parquet tables",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if it fails, and 2, with the usage text, if it is misspelt."""
@@ -29,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command is _recommend and args.requests and not args.output:
         parser.error("recommend --requests needs --output")
+    if args.command is _query and args.keep_in and not _stores_anything(find_queries()[args.name]):
+        parser.error(f"{args.name} stores nothing but its result; use --output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
@@ -75,67 +85,75 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = find_queries()[args.name](spark, args.tables)
+    options = {"keep_in": args.keep_in} if args.keep_in else {}
+    result = find_queries()[args.name](spark, args.tables, **options)
     if args.output:
         write_table(result, args.output)
     else:
         result.show(truncate=60)
 
 
+def _stores_anything(query: Query) -> bool:
+    return "keep_in" in inspect.signature(query).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    required_paths = {
-        "--data": "rating file, or folder of them",
-        "--catalogue": "catalogue file",
-        "--model": "model folder",
-        "--output": "new folder for the result",
-        "--tables": "folder of Parquet tables",
-    }
 
     def command(name: str, run: Command, *paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, allow_abbrev=False)
         sub.set_defaults(command=run)
         for path in paths:
-            sub.add_argument(path, required=True, metavar="PATH", help=required_paths[path])
+            sub.add_argument(path, required=True, metavar="PATH", help=_PATH_HELP[path])
         sub.add_argument("--verbose", action="store_true", help="log what is read and skipped")
         if run is not _query:
             sub.add_argument("--strict", action="store_true", help="fail on bad input instead of skipping it")
         return sub
 
-    sub = command("train", _train, "--data", "--model")
-    sub.add_argument("--checkpoints", metavar="PATH", help="shared folder; by default spark.checkpoint.dir")
-    sub.add_argument("--overwrite", action="store_true", help="replace a model, keeping the old one beside it")
-    _add_settings(sub, PRODUCTION)
+    _add_train_options(command("train", _train, "--data", "--model"))
+    _add_recommend_options(command("recommend", _recommend, "--model", "--catalogue"))
+    both = command("train-and-recommend", _train_and_recommend, "--data", "--catalogue", "--model", "--output")
+    _add_top(both, 10)
+    _add_settings(both, PRODUCTION)
+    _add_explore_options(command("explore", _explore, "--data", "--catalogue"))
+    _add_query_options(command("query", _query, "--tables"))
+    return parser
+
+
+def _add_train_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoints", metavar="PATH", help="shared folder; by default spark.checkpoint.dir")
+    parser.add_argument("--overwrite", action="store_true", help="replace a model, keeping the old one beside it")
+    _add_settings(parser, PRODUCTION)
 
-    sub = command("recommend", _recommend, "--model", "--catalogue")
-    asked = sub.add_mutually_exclusive_group(required=True)
+
+def _add_recommend_options(parser: argparse.ArgumentParser) -> None:
+    asked = parser.add_mutually_exclusive_group(required=True)
     asked.add_argument(REQUEST_TYPES[USER], dest="user", type=int, help="recommend movies to this user")
     asked.add_argument(REQUEST_TYPES[MOVIE], dest="movie", type=int, help="recommend users for this movie")
     asked.add_argument("--requests", metavar="PATH", help="Parquet table of request_id, recommend_type, input_id")
-    sub.add_argument("--output", metavar="PATH", help="write the report to this new folder instead of printing it")
-    sub.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of the catalogue")
-    _add_top(sub, 10)
-
-    sub = command("train-and-recommend", _train_and_recommend, "--data", "--catalogue", "--model", "--output")
-    _add_top(sub, 10)
-    _add_settings(sub, PRODUCTION)
-
-    sub = command("explore", _explore, "--data", "--catalogue")
-    sub.add_argument("--lenient", action="store_true", help="use a line's first three fields; last title wins")
-    sub.add_argument("--user", type=int, default=Probes.user_id, help="user to recommend movies to")
-    sub.add_argument("--movie", type=int, default=Probes.movie_id, help="movie to recommend users for")
-    sub.add_argument("--predict", type=int, default=Probes.predicted_movie_id, help="movie to predict for the user")
-    _add_top(sub, Probes.k)
-    _add_settings(sub, EXPLORATION)
+    parser.add_argument("--output", metavar="PATH", help="write the report to this new folder instead of printing it")
+    parser.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of the catalogue")
+    _add_top(parser, 10)
+
+
+def _add_explore_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lenient", action="store_true", help="use a line's first three fields; last title wins")
+    parser.add_argument("--user", type=int, default=Probes.user_id, help="user to recommend movies to")
+    parser.add_argument("--movie", type=int, default=Probes.movie_id, help="movie to recommend users for")
+    parser.add_argument("--predict", type=int, default=Probes.predicted_movie_id, help="movie to predict for the user")
+    _add_top(parser, Probes.k)
+    _add_settings(parser, EXPLORATION)
 
+
+def _add_query_options(parser: argparse.ArgumentParser) -> None:
     queries = find_queries()
-    sub = command("query", _query, "--tables")
-    sub.add_argument("name", choices=sorted(queries), metavar="NAME", help="one of the queries below")
-    sub.add_argument("--output", metavar="PATH", help="write the result to this new table instead of showing its head")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
-    return parser
+    parser.add_argument("name", choices=sorted(queries), metavar="NAME", help="one of the queries below")
+    parser.add_argument("--output", metavar="PATH", help="write the result to this new table instead of showing some")
+    parser.add_argument("--keep-in", metavar="PATH", help="keep the models, tables and stream state that it makes here")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
+    parser.epilog = "\n".join(summaries)
 
 
 def _add_settings(parser: argparse.ArgumentParser, defaults: Settings) -> None:

@@ -5,6 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Short sums are spelled out term by term, because higher-order functions don't take part in code
+# generation. Long ones would make the generated methods too large for the JVM to compile.
+_LONGEST_SPELLED_OUT = 16
+
 
 def literal(vector: Iterable[float]) -> str:
     """A constant vector, to the last bit, for the functions below."""
@@ -12,11 +16,8 @@ def literal(vector: Iterable[float]) -> str:
 
 
 def dot(left: str, right: str, rank: int) -> Column:
-    """Dot product, summed left to right.
-
-    It is spelled out term by term because higher-order functions don't take part in code generation.
-    """
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(rank)))
+    """Dot product, summed left to right."""
+    return _sum_over_elements("{0} * {1}", left, right, rank)
 
 
 def times_matrix(vector: str, columns: Iterable[Iterable[float]]) -> Column:
@@ -26,9 +27,8 @@ def times_matrix(vector: str, columns: Iterable[Iterable[float]]) -> Column:
 
 
 def squared_distance(left: str, right: str, rank: int) -> Column:
-    """Squared Euclidean distance, spelled out like the dot product."""
-    gaps = (f"({left}[{i}] - {right}[{i}])" for i in range(rank))
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    """Squared Euclidean distance."""
+    return _sum_over_elements("({0} - {1}) * ({0} - {1})", left, right, rank)
 
 
 def squared_length(vector: str) -> Column:
@@ -39,3 +39,10 @@ def squared_length(vector: str) -> Column:
 def is_zero(vector: str) -> Column:
     """Whether all elements are zero."""
     return F.expr(f"array_min({vector}) = 0 AND array_max({vector}) = 0")
+
+
+def _sum_over_elements(term: str, left: str, right: str, rank: int) -> Column:
+    if rank <= _LONGEST_SPELLED_OUT:
+        return F.expr(" + ".join(term.format(f"{left}[{i}]", f"{right}[{i}]") for i in range(rank)))
+    terms = f"zip_with({left}, {right}, (x, y) -> {term.format('x', 'y')})"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.functions.times import month_of, parse_unix_seconds
 from reelrank.operators.parsing.rating_lines import parse_four_fields
 from reelrank.operators.ratings.log import (
@@ -44,9 +45,14 @@ def validate_log(rating_log: DataFrame, table_path: str, quarantine_path: str) -
 
     The counts are taken from what was written.
     """
-    require_absent(rating_log.sparkSession, quarantine_path)
-    stored = write_table(rating_log.where(is_valid()), table_path)
-    quarantined = write_table(rating_log.where(~is_valid()).withColumn("verdict", verdict()), quarantine_path)
+    spark = rating_log.sparkSession
+    for path in (table_path, quarantine_path):
+        require_absent(spark, path)
+    stored, quarantined = side_by_side(
+        spark,
+        lambda: write_table(rating_log.where(is_valid()), table_path),
+        lambda: write_table(rating_log.where(~is_valid()).withColumn("verdict", verdict()), quarantine_path),
+    )
     return daily_quality(stored.withColumn("verdict", F.lit(VALID)).unionByName(quarantined))
 
 

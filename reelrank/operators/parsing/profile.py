@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model import MOVIE, USER
 from reelrank.operators.parsing.catalogue import parse_catalogue
 from reelrank.operators.parsing.rating_lines import parse_four_fields
-from reelrank.operators.ratings.log import both_sides
+from reelrank.operators.ratings.log import PAIR
 from reelrank.operators.scale.ranking import top_per_group
 from reelrank.sources.scratch import materialize
 
@@ -17,10 +16,10 @@ def profile_files(rating_lines: DataFrame, movie_lines: DataFrame, lines_shown:
     ``file`` is one rating file, ``ratings`` all of them, and ``movies`` the catalogue.
     """
     # Bad lines have null ids, so this one small table holds both the counts and the distinct ids.
-    ids = parse_four_fields(rating_lines).select("file_name", both_sides())
+    ids = parse_four_fields(rating_lines).select("file_name", F.posexplode(F.array(*PAIR)).alias("side", "id"))
     per_file = materialize(ids.groupBy("file_name", "side", "id").agg(F.count("*").alias("n")))
     overall = per_file.groupBy("side", "id").agg(F.sum("n").alias("n"))
-    is_user, is_movie, is_good = F.col("side") == USER, F.col("side") == MOVIE, F.isnotnull("id")
+    is_user, is_movie, is_good = F.col("side") == 0, F.col("side") == 1, F.isnotnull("id")
     counts = [
         _sum_where(is_user, "n").alias("n_lines"),
         _sum_where(is_user & is_good, "n").alias("n_good"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
-from reelrank.operators.ratings.log import both_sides
+from reelrank.operators.ratings.log import rating_counts
 from reelrank.operators.scale.ranking import Order, with_row_number
 
 
@@ -21,7 +21,7 @@ def id_index(log: DataFrame, model: FactorModel) -> DataFrame:
 
     The model's ids come first, so that more ratings never change their numbers.
     """
-    logged = log.select(both_sides(), F.lit(False).alias("in_model")).where(F.isnotnull("id"))
+    logged = rating_counts(log).select("side", "id", F.lit(False).alias("in_model")).where(F.isnotnull("id"))
     modelled = model.vectors().select("side", "id", F.lit(True).alias("in_model"))
     ids = logged.unionByName(modelled).groupBy("side", "id").agg(F.max("in_model").alias("in_model"))
     return with_dense_id(ids, [F.desc("in_model"), "id"], ["side"])

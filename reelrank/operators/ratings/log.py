@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model import SIDES
+from reelrank.model import stack_sides
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.sizes import store
 
@@ -76,15 +76,10 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select(*PAIR, "latest.rating", "latest.rated_at")
 
 
-def both_sides() -> Column:
-    """Turns a row about a pair into two, each with the ``side`` and ``id`` of one end."""
-    ends = (F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
-    return F.inline(F.array(*ends))
-
-
 def rating_counts(ratings: DataFrame) -> DataFrame:
-    """``n_ratings`` per ``side`` and ``id``, in one pass."""
-    return ratings.select(both_sides()).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+    """``n_ratings`` per ``side`` and ``id``."""
+    n_ratings = F.count("*").alias("n_ratings")
+    return stack_sides(*(ratings.groupBy(F.col(key).alias("id")).agg(n_ratings) for key in PAIR))
 
 
 def daily_quality(rows: DataFrame) -> DataFrame:

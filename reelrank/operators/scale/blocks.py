@@ -45,6 +45,7 @@ def pack(cells: DataFrame, values: Sequence[str], tasks: int) -> DataFrame:
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             own_cells = pa.Table.from_batches(batches)
+            own_cells = own_cells.take(np.lexsort((numbers(own_cells, "movie_id"), numbers(own_cells, "user_id"))))
             user_ids = numbers(own_cells, "user_id")
             starts = np.unique(np.searchsorted(user_ids, user_ids[::_CELLS_PER_BLOCK]))
             for start, end in zip(starts, [*starts[1:], len(user_ids)]):
@@ -52,7 +53,7 @@ def pack(cells: DataFrame, values: Sequence[str], tasks: int) -> DataFrame:
 
     by_user = cells.select("user_id", "movie_id", *values).repartition(tasks, "user_id")
     schema = ", ".join(f"{name} binary" for name in _TYPES)
-    return by_user.sortWithinPartitions("user_id", "movie_id").mapInArrow(pack_task, schema)
+    return by_user.mapInArrow(pack_task, schema)
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -12,7 +12,10 @@ from reelrank.operators.scale.sizes import Table, measure
 _MAX_HOT_KEYS = 10_000
 
 # Hot keys are spotted in a sample that is expected to hold at least this many rows of each.
-_SIGHTINGS = 1000
+_SIGHTINGS = 100
+
+# Salts fall on tasks by chance. They even out only if a task gets several small ones.
+_SALTS_PER_TASK = 16
 
 
 def lookup(facts: DataFrame, table: Table, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,9 +68,10 @@ class SaltedJoin:
 
     def _find_hot_keys(self) -> DataFrame | None:
         spark = self.facts.sparkSession
-        rows_per_salt = GROUP_ROWS.of(spark)
+        rows_per_salt = GROUP_ROWS.of(spark) / _SALTS_PER_TASK
+        most_salts = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
         fraction = min(1.0, _SIGHTINGS / rows_per_salt)
-        salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts")
+        salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(most_salts)).alias("_salts")
         sample = self.facts.select(F.xxhash64(*self.keys).alias("_key")).sample(fraction, seed=0)
         hot = sample.groupBy("_key").agg(salts).where("_salts > 1")
         hottest = hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()

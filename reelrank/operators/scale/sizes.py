@@ -60,8 +60,9 @@ def measure(*tables: Table) -> list[Measured]:
 
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """Enough tasks that none gets over ``most`` of the work, and one per core if each still gets ``least``."""
-    return max(1, min(spark.sparkContext.defaultParallelism, work // least), math.ceil(work / most))
+    """So many tasks that none gets over ``most`` of the work; full waves of the cores if each gets ``least``."""
+    cores, needed = spark.sparkContext.defaultParallelism, max(1, math.ceil(work / most))
+    return max(needed, min(math.ceil(needed / cores) * cores, work // least))
 
 
 def _totals(frame: DataFrame) -> list[Column]:

@@ -1,6 +1,6 @@
 """Predicted ratings: for given pairs, and for every cell of the matrix that has no rating."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -13,7 +13,7 @@ from reelrank.model import SIDES, FactorModel
 from reelrank.operators.parsing.status import OK, require_status
 from reelrank.operators.scale.arrays import exact_dots, ids_and_vectors
 from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scale.sizes import Table, measure, store
+from reelrank.operators.scale.sizes import Table, measure
 from reelrank.operators.scale.sweep import skipped_cells, sweep
 
 CELL_SCHEMA = "user_id bigint, movie_id bigint, score double"
@@ -37,16 +37,27 @@ def with_score(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return scored.drop("user_vector", "movie_vector")
 
 
-def with_scores(pairs: DataFrame, models: Mapping[str, FactorModel]) -> DataFrame:
-    """Add one score column per model, under its name, joining the pairs only once per side."""
-    columns = pairs.columns
-    for side in SIDES:
-        key = f"{side}_id"
-        tables = (model.side(side).toDF(key, f"{name}_{side}") for name, model in models.items())
-        all_vectors = reduce(lambda left, right: left.join(right, key, "full"), tables)
-        pairs = lookup(pairs, store(all_vectors), key, "left")
-    scores = (dot(f"{name}_user", f"{name}_movie", model.rank).alias(name) for name, model in models.items())
-    return pairs.select(*columns, *scores)
+def with_each_score(pairs: DataFrame, models: Sequence[FactorModel]) -> DataFrame:
+    """Repeat each pair for every model that knows both its ids, with that model's ``place`` and ``score``.
+
+    However many models there are, the pairs are joined only once per side.
+    """
+    rank = max(model.rank for model in models)
+
+    def stacked(side: str) -> DataFrame:
+        tables = (
+            model.side(side).select(
+                F.col("id").alias(f"{side}_id"),
+                F.lit(place).alias("place"),
+                F.concat("features", F.array_repeat(F.lit(0.0), rank - model.rank)).alias(f"{side}_vector"),
+            )
+            for place, model in enumerate(models)
+        )
+        return reduce(DataFrame.union, tables)
+
+    users, movies = measure(*map(stacked, SIDES))
+    joined = lookup(lookup(pairs, users, "user_id"), movies, ["movie_id", "place"])
+    return joined.select(*pairs.columns, "place", dot("user_vector", "movie_vector", rank).alias("score"))
 
 
 def predict(pairs: DataFrame, model: FactorModel, strict: bool = False) -> DataFrame:

@@ -114,6 +114,8 @@ class _JoinIteration(Iteration):
         self._users = store(solve_side(cells, USER, movies, objective))
 
     def next(self) -> Iteration:
+        if not self._movies.rows:
+            return self
         movies = store(solve_side(self._cells, MOVIE, self._users, self._objective))
         return _JoinIteration(self._cells, self._objective, movies)
 

@@ -16,7 +16,7 @@ from reelrank.model import FactorModel, stack_sides
 from reelrank.operators.parsing.catalogue import with_titles
 from reelrank.operators.ratings.log import PAIR, is_like, rating_cells, rating_counts, with_movie_mean
 from reelrank.operators.scale.sizes import store
-from reelrank.operators.scoring.prediction import with_score, with_scores
+from reelrank.operators.scoring.prediction import with_each_score, with_score
 from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 from reelrank.operators.training.alternating import Alternation
 from reelrank.operators.training.fitting import Settings, fit
@@ -143,32 +143,35 @@ def holdout_errors(models: Sequence[FactorModel], ratings: DataFrame) -> DataFra
     ``n_scored`` counts the held-out ratings that they can score. ``baseline_rmse`` predicts the same
     ratings by their movie's mean training rating.
     """
-    named = {f"model_{place}": model for place, model in enumerate(models)}
     rows = ratings.select(*PAIR, "rating", is_held_out().alias("is_held_out"))
-    scored = with_scores(with_movie_mean(rows, rows.where("NOT is_held_out"), "baseline"), named)
-    errors = (rmse_of(F.col(name)).alias(name) for name in ("baseline", *named))
-    parts = scored.where(F.isnotnull("model_0")).groupBy("is_held_out").agg(F.count("*").alias("n"), *errors)
+    parts = (
+        with_each_score(with_movie_mean(rows, rows.where("NOT is_held_out"), "mean"), models)
+        .groupBy("place", "is_held_out")
+        .agg(F.count("*").alias("n"), rmse_of(F.col("mean")).alias("baseline"), rmse_of(F.col("score")).alias("rmse"))
+    )
 
     def of_part(held_out: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_held_out") == held_out, F.col(name)))
 
-    reports = (
-        F.struct(
-            F.lit(place).alias("place"),
+    places = ratings.sparkSession.range(0, len(models), numPartitions=1).selectExpr("int(id) AS place")
+    return (
+        parts.unionByName(places, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(
             F.zeroifnull(of_part(False, "n")).alias("n_train"),
             F.zeroifnull(of_part(True, "n")).alias("n_scored"),
             of_part(True, "baseline").alias("baseline_rmse"),
-            of_part(False, name).alias("train_rmse"),
-            of_part(True, name).alias("holdout_rmse"),
+            of_part(False, "rmse").alias("train_rmse"),
+            of_part(True, "rmse").alias("holdout_rmse"),
         )
-        for place, name in enumerate(named)
     )
-    return parts.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def compare_models(models: Mapping[str, FactorModel], ratings: DataFrame) -> DataFrame:
     """Per ``model``: the ratings it covers, those that all cover, and its ``rmse`` on the latter."""
-    scored = with_scores(ratings.select(*PAIR, "rating"), models)
+    scored = ratings.select(*PAIR, "rating")
+    for name, model in models.items():
+        scored = with_score(scored, model).select(*scored.columns, F.col("score").alias(name))
     is_common = reduce(operator.and_, map(F.isnotnull, models))
     rows = (
         F.struct(

@@ -9,7 +9,7 @@ from reelrank.operators.parsing.profile import profile_files
 from reelrank.operators.parsing.rating_lines import parse_first_three, parse_four_fields
 from reelrank.operators.scale.ranking import with_row_number
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
 _PARSED_COLUMNS = ["line_no", "status", "user_id", "movie_id", "rating"]
@@ -113,13 +113,15 @@ FROM catalogue
 """
 
 
-def text_folder_roundtrip(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+def text_folder_roundtrip(
+    spark: SparkSession, data_dir: str, files: int | None = None, keep_in: str | None = None
+) -> DataFrame:
     """Write the rating lines as a folder of text files, and count the copies of each line read back.
 
     One row per distinct line. It shows that an export loses nothing, not even empty or very long lines.
     """
-    files = files or max(2, spark.sparkContext.defaultParallelism)
-    copy = copy_to_text_folder(Tables(spark, data_dir)["rating_lines"], scratch_path(spark, "lines"), files)
+    lines, path = Tables(spark, data_dir)["rating_lines"], output_path(spark, keep_in, "lines")
+    copy = copy_to_text_folder(lines, path, files or max(2, spark.sparkContext.defaultParallelism))
     return copy.lines.groupBy("line").agg(F.count("*").alias("copies"))
 
 

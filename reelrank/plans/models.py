@@ -14,7 +14,7 @@ from reelrank.operators.training.fitting import EXPLORATION
 from reelrank.operators.training.implicit import watch_next
 from reelrank.sources.files import write_table
 from reelrank.sources.model_folder import load_model
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
 
@@ -33,13 +33,13 @@ UNION ALL SELECT 'movie', id, len(features)::INTEGER, features FROM movie_factor
 """
 
 
-def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_id_index(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """A stored table that numbers all users and all movies from 0, the model's first.
 
     One row per ``side`` and ``id`` of the log or the model. It lets tools that take 32-bit ids work with any id.
     """
     tables = Tables(spark, data_dir)
-    return write_table(id_index(tables["ratings"], tables.model()), scratch_path(spark, "index"))
+    return write_table(id_index(tables["ratings"], tables.model()), output_path(spark, keep_in, "id_index"))
 
 
 DENSE_ID_INDEX_SQL = """
@@ -53,16 +53,16 @@ FROM seen WHERE id IS NOT NULL GROUP BY side, id
 """
 
 
-def resumable_warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_warm_start_training(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Retrain on the whole log from the saved user vectors, in a run that can be stopped and resumed.
 
     Twenty exact iterations in double precision. One row per ``side`` and ``id`` with ratings, from the saved
     result.
     """
     tables = Tables(spark, data_dir)
-    ratings, model_path = valid_ratings(tables["ratings"]), scratch_path(spark, "model")
-    train_resumably(ratings, tables["user_factors"], scratch_path(spark, "state"), model_path)
-    return rating_counts(ratings).join(load_model(spark, model_path).vectors(), ["side", "id"])
+    ratings, folder = valid_ratings(tables["ratings"]), output_path(spark, keep_in, "warm_start")
+    train_resumably(ratings, tables["user_factors"], f"{folder}/state", f"{folder}/model")
+    return rating_counts(ratings).join(load_model(spark, f"{folder}/model").vectors(), ["side", "id"])
 
 
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +81,23 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_biases(valid_ratings(Tables(spark, data_dir)["ratings"]))
 
 
-def tune_rank_and_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_rank_and_lambda(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Compare two ranks and two strengths of regularisation on held-out ratings, and save the best model.
 
     One row per setting: its error on the training ratings and on the held-out fifth, next to that of movie means.
     """
-    return tune(valid_ratings(Tables(spark, data_dir)["ratings"]), scratch_path(spark, "model"))
+    return tune(valid_ratings(Tables(spark, data_dir)["ratings"]), output_path(spark, keep_in, "best_model"))
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1)) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1), keep_in: str | None = None
+) -> DataFrame:
     """Train a fresh model, and put it in service only if it beats the saved one on the newest ratings.
 
     One row for the ``saved`` model and one for the ``new``, judged on the test ratings that both can score.
     """
     tables = Tables(spark, data_dir)
-    return challenge(tables.export_registry(), timed_ratings(tables["ratings"]), test_from)
+    return challenge(tables.export_registry(keep_in), timed_ratings(tables["ratings"]), test_from)
 
 
 def implicit_recommendations(spark: SparkSession, data_dir: str, as_of: date = date(2024, 7, 1)) -> DataFrame:

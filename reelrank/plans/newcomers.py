@@ -10,17 +10,17 @@ from reelrank.operators.parsing.catalogue import movie_genres
 from reelrank.operators.ratings.log import valid_ratings
 from reelrank.operators.scoring import cold_start
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
 
-def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_new_users(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Vectors for the users whom the model lacks, saved with it as an extended model.
 
     One row per new user who rated a modelled movie: the least-squares vector against the fixed movie vectors.
     """
-    tables = Tables(spark, data_dir)
-    newcomers = extend_with_new_users(tables.model(), valid_ratings(tables["ratings"]), scratch_path(spark, "model"))
+    tables, path = Tables(spark, data_dir), output_path(spark, keep_in, "extended_model")
+    newcomers = extend_with_new_users(tables.model(), valid_ratings(tables["ratings"]), path)
     return newcomers.withColumnRenamed("id", "user_id")
 
 
@@ -80,14 +80,17 @@ FROM matches ANTI JOIN valid USING (user_id, movie_id) QUALIFY rank <= 5
 """
 
 
-def refresh_changed_lists(spark: SparkSession, data_dir: str, since: date = date(2024, 12, 1)) -> DataFrame:
+def refresh_changed_lists(
+    spark: SparkSession, data_dir: str, since: date = date(2024, 12, 1), keep_in: str | None = None
+) -> DataFrame:
     """Publish all top-ten lists, refresh those of the users who rated lately, and report what changed.
 
     One row per user and movie that was ``added``, ``dropped`` or ``moved``, with its old and new rank.
     """
     tables = Tables(spark, data_dir)
-    model, lists = tables.model(), PublishedLists(spark, scratch_path(spark, "lists"))
-    lists.publish(model)
+    model, lists = tables.model(), PublishedLists(spark, output_path(spark, keep_in, "published_lists"))
+    if not lists.table.batches():
+        lists.publish(model)
     return lists.refresh(model, valid_ratings(tables["ratings"]), since)
 
 

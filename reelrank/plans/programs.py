@@ -9,28 +9,28 @@ from reelrank.jobs.train import train
 from reelrank.operators.scoring.requests import route
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.model_folder import load_model
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
 
-def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_save_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Train on the rating files and save the model; its vectors as loaded again, with their rating counts.
 
     Rank 5, 20 iterations, regularisation 0.1. Every good four-field line is one observation, repeats too. One row
     per ``side`` and ``id``.
     """
-    model_path = scratch_path(spark, "model")
+    model_path = output_path(spark, keep_in, "model")
     training = train(spark, Tables(spark, data_dir).export_lines("rating_lines"), model_path)
     return training.counts.join(load_model(spark, model_path).vectors(), ["side", "id"])
 
 
-def train_then_recommend_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_recommend_all(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """From the rating files through a saved and reloaded model to ten titled movies for every user.
 
     One row per trained user and ``rank``, read from the written table. Rated movies compete too; ties go to the
     lower id.
     """
-    model_path, lists_path = scratch_path(spark, "model"), scratch_path(spark, "lists")
+    model_path, lists_path = output_path(spark, keep_in, "model"), output_path(spark, keep_in, "titled_lists")
     return train_and_recommend(spark, *_text_files(spark, data_dir), model_path, lists_path)
 
 
@@ -107,13 +107,13 @@ FROM movie_calls JOIN top_users USING (movie_id) LEFT JOIN titles USING (movie_i
 """
 
 
-def recommend_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_report_lines(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The printed report for requests of both kinds: a heading and ten titled lines each.
 
     One row per served request and ``position``, where 0 is the heading. The same lines are written as text.
     """
     tables = Tables(spark, data_dir)
-    return _recommender(tables).write_report(tables["rec_requests"], scratch_path(spark, "report"))
+    return _recommender(tables).write_report(tables["rec_requests"], output_path(spark, keep_in, "report"))
 
 
 RECOMMEND_REPORT_LINES_SQL = f"""

@@ -15,17 +15,17 @@ from reelrank.operators.ratings.hygiene import shared_titles, suspect_accounts
 from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings, valid_ratings
 from reelrank.operators.ratings.statistics import bursts, matrix_growth, movie_chart, user_profiles
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
 
-def validate_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_rating_log(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the usable rows of the log, quarantine the rest, and report quality per day of arrival.
 
     One row per day and ``verdict``, with the rows that have no time, came over a day late or are ahead of the
     clock.
     """
-    table_path, quarantine_path = scratch_path(spark, "ratings"), scratch_path(spark, "quarantine")
+    table_path, quarantine_path = (output_path(spark, keep_in, name) for name in ("valid_ratings", "quarantine"))
     return validate_log(Tables(spark, data_dir)["ratings"], table_path, quarantine_path)
 
 
@@ -41,18 +41,18 @@ FROM ratings GROUP BY ALL
 """
 
 
-def merge_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_files(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the log's current ratings, upsert the rating files, and say what happened to each pair.
 
     One row per user and movie of the merged table. ``action`` is ``inserted``, ``updated`` by a strictly later
     rating, or ``kept``.
     """
     tables = Tables(spark, data_dir)
-    table = current_ratings_table(spark, scratch_path(spark, "current"))
+    table = current_ratings_table(spark, output_path(spark, keep_in, "merged_ratings"))
     delivery, _ = side_by_side(
         spark,
         lambda: tables.export_lines("rating_lines"),
-        lambda: table.upsert(current_ratings(timed_ratings(tables["ratings"]))),
+        lambda: table.upsert(current_ratings(timed_ratings(tables["ratings"])), batch=0),
     )
     merge = merge_delivery(spark, delivery, table)
     return table.read().join(merge.changes.select(*PAIR, "action"), PAIR, "left").fillna({"action": "kept"})
@@ -153,14 +153,14 @@ HAVING d.n_ratings > 5 * n_before / 28
 """
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_raters(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """About how many users rated each movie, by month and overall, from stored sketches.
 
     One row per movie and ``period``, a month or ``all``. Counts are exact for small audiences and within a few
     percent for large ones.
     """
     ratings = timed_ratings(Tables(spark, data_dir)["ratings"])
-    return estimate_raters(write_monthly_raters(ratings, scratch_path(spark, "raters")))
+    return estimate_raters(write_monthly_raters(ratings, output_path(spark, keep_in, "monthly_raters")))
 
 
 def suspect_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path, scratch_path
 from reelrank.sources.tables import Tables
 from reelrank.streaming.monitors import ErrorMonitor, RatingSessions, TrendingMovies
 from reelrank.streaming.ratings import CurrentRatings, FileIngest, UserVectors
@@ -11,12 +11,14 @@ from reelrank.streaming.retraining import replay_history
 from reelrank.streaming.serving import RequestServer, Uptake
 
 
-def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rating_files(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take in rating lines as they land, and count per file what was stored and what quarantined.
 
     One row per file and ``status``, counted from the two tables that the stream wrote.
     """
-    return FileIngest(spark, scratch_path(spark, "ingest")).catch_up(Tables(spark, data_dir).stream("rating_lines"))
+    tables = Tables(spark, data_dir)
+    job = FileIngest(spark, output_path(spark, keep_in, "file_ingest"))
+    return job.catch_up(tables.stream("rating_lines"))
 
 
 STREAM_INGEST_RATING_FILES_SQL = f"""
@@ -26,12 +28,14 @@ FROM parsed GROUP BY ALL
 """
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each user's current rating of each movie, kept up to date despite late and resent rows.
 
     One row per user and movie: the rating given last, the higher one if two share a time.
     """
-    return CurrentRatings(spark, scratch_path(spark, "current")).catch_up(Tables(spark, data_dir).stream("ratings"))
+    tables = Tables(spark, data_dir)
+    job = CurrentRatings(spark, output_path(spark, keep_in, "current_ratings"))
+    return job.catch_up(tables.stream("ratings"))
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
@@ -41,23 +45,24 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC
 """
 
 
-def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_vectors(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Users' vectors that follow their latest opinions, against the saved movie vectors.
 
     One row per user: the least-squares vector for their current ratings of modelled movies.
     """
     tables = Tables(spark, data_dir)
-    job = UserVectors(spark, scratch_path(spark, "vectors"), tables["movie_factors"])
+    job = UserVectors(spark, output_path(spark, keep_in, "user_vectors"), tables["movie_factors"])
     return job.catch_up(tables.stream("ratings"))
 
 
-def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_requests(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The answers to a stream of requests in both directions, each given exactly once.
 
     One row per request: the ten best ``ids`` of the other side, or none if it can't be ``served``.
     """
     tables = Tables(spark, data_dir)
-    return RequestServer(spark, scratch_path(spark, "server"), tables.model()).catch_up(tables.stream("rec_requests"))
+    job = RequestServer(spark, output_path(spark, keep_in, "request_server"), tables.model())
+    return job.catch_up(tables.stream("rec_requests"))
 
 
 STREAM_SERVE_REQUESTS_SQL = f"""
@@ -71,12 +76,14 @@ FROM calls LEFT JOIN lists USING (recommend_type, id)
 """
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """A daily chart of the ten movies with the most raters in a sliding week.
 
     One row per ``window_start`` and ``rank``, with exact counts. Ratings that came over a day late are left out.
     """
-    return TrendingMovies(spark, scratch_path(spark, "trending")).catch_up(Tables(spark, data_dir).stream("ratings"))
+    tables = Tables(spark, data_dir)
+    job = TrendingMovies(spark, output_path(spark, keep_in, "trending_movies"))
+    return job.catch_up(tables.stream("ratings"))
 
 
 STREAM_TRENDING_MOVIES_SQL = f"""
@@ -91,13 +98,14 @@ FROM counts QUALIFY rank <= 10
 """
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_monitor(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The saved model's error and cold starts per day of arrival, to see when to retrain.
 
     One row per day: its ratings, those with an unknown user or movie, and the error on the others.
     """
     tables = Tables(spark, data_dir)
-    return ErrorMonitor(spark, scratch_path(spark, "errors"), tables.model()).catch_up(tables.stream("ratings"))
+    job = ErrorMonitor(spark, output_path(spark, keep_in, "error_monitor"), tables.model())
+    return job.catch_up(tables.stream("ratings"))
 
 
 STREAM_ERROR_MONITOR_SQL = f"""
@@ -109,12 +117,14 @@ FROM valid {sql.WITH_VECTORS} GROUP BY 1
 """
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_sessions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each user's sittings: runs of ratings with no gap of more than 30 minutes.
 
     One row per sitting, open ones too, so that a user's list can be refreshed once per sitting.
     """
-    return RatingSessions(spark, scratch_path(spark, "sessions")).catch_up(Tables(spark, data_dir).stream("ratings"))
+    tables = Tables(spark, data_dir)
+    job = RatingSessions(spark, output_path(spark, keep_in, "rating_sessions"))
+    return job.catch_up(tables.stream("ratings"))
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -129,13 +139,13 @@ FROM numbered GROUP BY user_id, sitting
 """
 
 
-def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_uptake(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The recommended movies that their user rated within a week of the request.
 
     One row per request and movie that was taken up, with its place in the list and the first such rating.
     """
     tables = Tables(spark, data_dir)
-    job = Uptake(spark, scratch_path(spark, "uptake"), tables.model())
+    job = Uptake(spark, output_path(spark, keep_in, "uptake"), tables.model())
     return job.catch_up(tables.stream("rec_requests"), tables.stream("ratings"))
 
 

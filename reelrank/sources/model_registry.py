@@ -38,6 +38,10 @@ class ModelRegistry:
         with staged(self.spark, self._entry("promotions", number)) as draft:
             write_note(self.spark, draft, str(version))
 
+    def is_serving(self) -> bool:
+        """Whether any version has been promoted."""
+        return bool(self._numbers("promotions"))
+
     def version_in_service(self) -> int:
         """The version that was promoted last."""
         promotions = self._numbers("promotions")

@@ -66,6 +66,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, keep_in: str | None, name: str) -> str:
+    """Where a job's product goes: under its name in the folder ``keep_in``, or else to scratch space."""
+    return f"{keep_in.rstrip('/')}/{name}" if keep_in else scratch_path(spark, name)
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by storing it as a scratch table.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.model import FACTOR_SCHEMA, FactorModel
 from reelrank.sources.model_folder import save_model
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import output_path, scratch_path
 from reelrank.sources.text import write_lines
 
 SCHEMAS = {
@@ -54,8 +54,9 @@ class Tables:
         save_model(self.model(), path)
         return path
 
-    def export_registry(self) -> ModelRegistry:
-        """Start a registry in which the two factor tables are the model in service."""
-        registry = ModelRegistry(self.spark, scratch_path(self.spark, "registry"))
-        registry.promote(registry.add(self.model()))
+    def export_registry(self, keep_in: str | None = None) -> ModelRegistry:
+        """Open a registry. If nothing is in service there yet, the two factor tables become its first model."""
+        registry = ModelRegistry(self.spark, output_path(self.spark, keep_in, "registry"))
+        if not registry.is_serving():
+            registry.promote(registry.add(self.model()))
         return registry

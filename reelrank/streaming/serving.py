@@ -40,6 +40,8 @@ class RequestServer(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store the answers to a batch of new requests."""
+        # The rows come in one partition per state store, which would make as many tiny files.
+        rows = rows.coalesce(self.spark.sparkContext.defaultParallelism)
         requests, _ = side_by_side(self.spark, lambda: materialize(rows, self.spark), self._take_up_model)
         answers = answer(requests, self._model, self._movie_answers, self.k)
         self.answers.append(answers.withColumn("model_version", F.lit(self._version).cast("int")), batch)

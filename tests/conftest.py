@@ -7,6 +7,7 @@ import pytest
 
 from reelrank import limits
 from reelrank.session import build_session
+from reelrank.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward_data import write_awkward_tables
 from tests.support import spark_settings
 
@@ -24,11 +25,20 @@ TINY_LIMITS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is far from UTC on purpose: no result may depend on it.
+def shared_dir(tmp_path_factory) -> Path:
+    """Stands for the folder that a cluster's executors share."""
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     settings = {
+        CHECKPOINT_SETTING: str(shared_dir),
         "spark.driver.memory": "4g",
+        # On so few rows, the JVM's optimizing compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # The zone is far from UTC on purpose: no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     session = build_session("reelrank-tests", "local[*]", settings)

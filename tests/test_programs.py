@@ -229,3 +229,21 @@ def test_lenient_exploring_reports_a_top_movie_without_title_or_fails_on_it(run,
 def test_any_query_can_be_run_by_name(run, paths, small_dir):
     assert run(f"query titles_last_wins --tables {small_dir} --output {{output}}") == (0, [])
     assert len(pd.read_parquet(paths["output"])) == run_sql(files.TITLES_LAST_WINS_SQL, small_dir).num_rows
+
+
+def test_a_stream_that_is_kept_takes_in_only_what_is_new_on_its_next_run(run, tmp_path):
+    inbox = tmp_path / "new" / "rating_lines.parquet"
+    inbox.mkdir(parents=True)
+
+    for name in ("a", "b"):
+        pd.DataFrame({"line_no": [1], "file_name": [name], "line": ["1\t2\t3\t4"]}).to_parquet(inbox / name)
+        assert run("query stream_ingest_rating_files --tables {new} --keep-in {output}")[0] == 0
+
+    stored = pd.read_parquet(tmp_path / "output" / "file_ingest" / "ratings")
+    assert list(zip(stored.file_name, stored.batch)) == [("a", 0), ("b", 1)]
+
+
+def test_only_a_query_that_stores_something_can_be_told_to_keep_it(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main("query similar_movies --tables t --keep-in k".split())
+    assert "stores nothing" in capsys.readouterr().err

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.mllib import recommendation as mllib
 
+from reelrank.concurrency import side_by_side
 from reelrank.errors import ModelLoadError, PathExistsError, ReelrankError
 from reelrank.jobs.inputs import copy_to_text_folder, read_catalogue
 from reelrank.model import FactorModel
@@ -163,17 +164,16 @@ def test_the_latest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
     assert rows_of(table.read(lambda rows: rows.where("id = 4"))) == [(4, 4)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_drops_only_its_own(spark, tmp_path):
-    def folder_of(table):
-        return Path(urlparse(table.inputFiles()[0]).path).parent
+def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_drops_only_its_own(spark, shared_dir):
+    def new_table():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path).parent
 
-    with spark_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        lasting = folder_of(materialize(spark.range(3)))
-        with scratch_scope(spark):
-            passing = folder_of(materialize(spark.range(3)))
+    lasting = new_table()
+    with scratch_scope(spark):
+        passing = [new_table(), *side_by_side(spark, new_table)]
 
-    assert tmp_path in lasting.parents and tmp_path in passing.parents
-    assert lasting.exists() and not passing.exists()
+    assert all(shared_dir in folder.parents for folder in (lasting, *passing))
+    assert lasting.exists() and not any(folder.exists() for folder in passing)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -92,6 +92,14 @@ def test_the_seed_decides_the_model_and_the_partitioning_does_not(spark, rated):
     assert not np.allclose(other_seed[100], first[100])
 
 
+@pytest.mark.parametrize("trainer", ["spark_ml", "wide_ids"], indirect=True)
+def test_a_fitted_model_lives_in_the_shared_folder_and_not_on_executors(spark, rated, shared_dir):
+    model = fit(spark.createDataFrame(rated), replace(BRIEF, iterations=1))
+
+    for side in (model.users, model.movies):
+        assert side.inputFiles() and all(str(shared_dir) in file for file in side.inputFiles())
+
+
 @pytest.mark.parametrize("user", [1, 2**40])
 def test_repeated_ratings_of_a_pair_each_count(spark, user):
     rows = [(user, 1, stars) for stars in (1.0, 5.0, 5.0)]
