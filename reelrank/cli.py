@@ -1,4 +1,4 @@
-"""The command line: train, recommend, explore, and run any ready-made query."""
+"""The command line: train, recommend, explore, take in files, and run any ready-made query."""
 
 import argparse
 import inspect
@@ -19,12 +19,16 @@ from reelrank.operators.training.fitting import EXPLORATION, PRODUCTION, Setting
 from reelrank.plans import Query, find_queries
 from reelrank.session import build_session
 from reelrank.sources.files import write_table
+from reelrank.sources.text import stream_lines
+from reelrank.streaming.ratings import FileIngest
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _PATH_HELP = {
     "--data": "rating file, or folder of them",
     "--catalogue": "catalogue file",
+    "--inbox": "folder in which rating files land",
+    "--keep-in": "folder for the tables and the stream's checkpoint",
     "--model": "model folder",
     "--output": "new folder for the result",
     "--tables": "folder of Parquet tables",
@@ -83,6 +87,15 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     print("\n".join(explore(spark, args.data, args.catalogue, rules, probes, _settings(args), args.strict).report))
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the new rating files of a folder into a table, and their bad lines into a quarantine."""
+    job, lines = FileIngest(spark, args.keep_in), stream_lines(spark, args.inbox)
+    if args.every:
+        job.start(lines, every=args.every).awaitTermination()
+    else:
+        job.catch_up(lines)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     options = {"keep_in": args.keep_in} if args.keep_in else {}
@@ -107,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             sub.add_argument(path, required=True, metavar="PATH", help=_PATH_HELP[path])
         sub.add_argument("--verbose", action="store_true", help="log what is read and skipped")
-        if run is not _query:
+        if run not in (_ingest, _query):
             sub.add_argument("--strict", action="store_true", help="fail on bad input instead of skipping it")
         return sub
 
@@ -117,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_top(both, 10)
     _add_settings(both, PRODUCTION)
     _add_explore_options(command("explore", _explore, "--data", "--catalogue"))
+    ingest = command("ingest", _ingest, "--inbox", "--keep-in")
+    ingest.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '5 minutes'")
     _add_query_options(command("query", _query, "--tables"))
     return parser
 

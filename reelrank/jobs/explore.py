@@ -15,7 +15,7 @@ from reelrank.model import MOVIE, USER, FactorModel, stack_sides
 from reelrank.operators.parsing.catalogue import joined_titles, last_titles
 from reelrank.operators.parsing.rating_lines import Parser, parse_first_three, parse_four_fields
 from reelrank.operators.scale.ranking import top_per_group
-from reelrank.operators.scoring.reports import DEMO_ENTRY, NOTEBOOK_ENTRY, RECORD
+from reelrank.operators.scoring.reports import LENIENT_PROBE_ENTRY, RECORD, STANDARD_PROBE_ENTRY
 from reelrank.operators.training.fitting import EXPLORATION, Settings, TrainingSet
 from reelrank.sources.scratch import materialize
 
@@ -34,8 +34,8 @@ class Rules:
     wording: str
 
 
-STANDARD = Rules(parse_four_fields, joined_titles, "", DEMO_ENTRY)
-LENIENT = Rules(parse_first_three, last_titles, None, NOTEBOOK_ENTRY)
+STANDARD = Rules(parse_four_fields, joined_titles, "", STANDARD_PROBE_ENTRY)
+LENIENT = Rules(parse_first_three, last_titles, None, LENIENT_PROBE_ENTRY)
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ ENTRIES = {
     USER: "user: {user_id}, recommended movie: {title}, rating: {score}",
     MOVIE: "movie: {title}, recommended user: {user_id}, rating: {score}",
 }
-DEMO_ENTRY = "user: {user_id}, recommended: {title}, rating: {score}"
-NOTEBOOK_ENTRY = "For user: {user_id}, we recommend: {title}, rating: {score}"
+STANDARD_PROBE_ENTRY = "user: {user_id}, recommended: {title}, rating: {score}"
+LENIENT_PROBE_ENTRY = "For user: {user_id}, we recommend: {title}, rating: {score}"
 RECORD = "Rating({user_id},{movie_id},{score})"
 
 

@@ -52,6 +52,7 @@ class Settings:
         return Objective(self.rank, self.reg / self.confidence, background=1 / self.confidence)
 
 
+# The settings of the model in service, and those for a first look at a data set.
 PRODUCTION = Settings(rank=5, iterations=20, reg=0.1)
 EXPLORATION = Settings(rank=10, iterations=10, reg=0.01)
 

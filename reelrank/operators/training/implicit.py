@@ -11,6 +11,7 @@ from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 from reelrank.operators.training.fitting import Settings, fit
 from reelrank.sources.scratch import materialize
 
+# A rated pair weighs six times as much as any other.
 IMPLICIT = Settings(rank=5, iterations=10, reg=0.05, confidence=5.0)
 
 

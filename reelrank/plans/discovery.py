@@ -56,13 +56,15 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
 WITH {sql.VALID}, {sql.SCORES}, {sql.TOP_MOVIES},
-liked AS (SELECT DISTINCT user_id, movie_id AS because_movie_id FROM valid WHERE rating >= 4),
+liked AS MATERIALIZED (
+    SELECT DISTINCT user_id, movie_id AS because_movie_id, features AS theirs
+    FROM valid JOIN movie_factors ON id = movie_id WHERE rating >= 4),
+listed AS MATERIALIZED (
+    SELECT user_id, rank, movie_id, features AS own FROM top_movies JOIN movie_factors ON id = movie_id),
 reasons AS (
-    SELECT user_id, rank, because_movie_id, {sql.cosine("a.features", "b.features")} AS similarity
-    FROM top_movies JOIN liked USING (user_id)
-        JOIN movie_factors a ON a.id = movie_id JOIN movie_factors b ON b.id = because_movie_id
-    WHERE a.id <> b.id AND similarity IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY round(similarity, 9) DESC, b.id) = 1)
+    SELECT user_id, rank, because_movie_id, {sql.cosine("own", "theirs")} AS similarity
+    FROM listed JOIN liked USING (user_id) WHERE movie_id <> because_movie_id AND similarity IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY round(similarity, 9) DESC, because_movie_id) = 1)
 SELECT user_id, rank, movie_id, because_movie_id, similarity FROM top_movies LEFT JOIN reasons USING (user_id, rank)
 """
 

@@ -52,7 +52,7 @@ class RatingSessions(StreamJob):
     """Keeps each user's sittings: runs of ratings with no gap longer than ``gap_minutes``.
 
     Spark's session windows need a watermark, which drops late rows. Here a batch is merged with the
-    stored sessions of its users instead, so a late rating can still extend one or join two.
+    stored sessions that it can reach instead, so a late rating can still extend one or join two.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
@@ -69,8 +69,11 @@ class RatingSessions(StreamJob):
         if self.sessions.has(batch):
             return
         spans = materialize(rating_spans(rows, self.gap_minutes), self.spark)
-        raters = spans.select("user_id").distinct()
-        known = self.sessions.read(lambda stored: lookup(stored, raters, "user_id", "semi")).where("n_ratings > 0")
+        since = (F.min("started_at") - F.expr(f"INTERVAL {self.gap_minutes} MINUTES")).alias("since")
+        raters = spans.groupBy("user_id").agg(since)
+        # A session's end never moves back, so this filter can't hide its newest version behind an older one.
+        in_reach = self.sessions.read(lambda stored: lookup(stored, raters, "user_id").where("ended_at >= since"))
+        known = in_reach.where("n_ratings > 0")
         merged = merge_spans(spans.unionByName(known), self.gap_minutes)
         # Sessions only grow, so one with the same start and count is unchanged and isn't written again.
         changed = merged.join(known, [*self.sessions.key, "n_ratings"], "anti")

@@ -226,6 +226,16 @@ def test_lenient_exploring_reports_a_top_movie_without_title_or_fails_on_it(run,
     assert (code, printed[-1]) == (1, "error: top movies without a title: [1311]")
 
 
+def test_ingesting_twice_stores_each_line_once(run, tmp_path):
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "delivery").write_text(RATING_FILE)
+
+    for _ in range(2):
+        assert run("ingest --inbox {new} --keep-in {output}") == (0, [])
+
+    assert [len(pd.read_parquet(tmp_path / "output" / table)) for table in ("ratings", "quarantine")] == [4, 1]
+
+
 def test_any_query_can_be_run_by_name(run, paths, small_dir):
     assert run(f"query titles_last_wins --tables {small_dir} --output {{output}}") == (0, [])
     assert len(pd.read_parquet(paths["output"])) == run_sql(files.TITLES_LAST_WINS_SQL, small_dir).num_rows
