@@ -87,7 +87,7 @@ def challenge(
 ) -> DataFrame:
     """Train a ``new`` model on the timed ratings before a day, and promote it if it beats the ``saved`` one.
 
-    Both are judged on the later ratings that both can score. The new model is registered either way;
+    Both are compared on the later ratings that both can score. The new model is registered either way;
     service changes only with the very last step.
     """
     is_test = F.col("rated_at") >= midnight(test_from)

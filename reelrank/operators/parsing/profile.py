@@ -19,12 +19,12 @@ def profile_files(rating_lines: DataFrame, movie_lines: DataFrame, lines_shown:
     ids = parse_four_fields(rating_lines).select("file_name", F.posexplode(F.array(*PAIR)).alias("side", "id"))
     per_file = materialize(ids.groupBy("file_name", "side", "id").agg(F.count("*").alias("n")))
     overall = per_file.groupBy("side", "id").agg(F.sum("n").alias("n"))
-    is_user, is_movie, is_good = F.col("side") == 0, F.col("side") == 1, F.isnotnull("id")
+    is_user, is_good = F.col("side") == PAIR.index("user_id"), F.isnotnull("id")
     counts = [
         _sum_where(is_user, "n").alias("n_lines"),
         _sum_where(is_user & is_good, "n").alias("n_good"),
         F.count_if(is_user & is_good).alias("n_users"),
-        F.count_if(is_movie & is_good).alias("n_movies"),
+        F.count_if(~is_user & is_good).alias("n_movies"),
     ]
     first_lines = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("first_lines")
 

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.limits import GROUP_ROWS
-from reelrank.operators.scale.sizes import Measured, Table, store
+from reelrank.operators.scale.sizes import Measured, Table, most_rows_per_key, store
 from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -60,7 +59,7 @@ class _Running:
         if not self.group:
             return self._in_slices(rows.frame if isinstance(rows, Measured) else rows, name)
         stored = rows if isinstance(rows, Measured) else store(rows)
-        frame, limit = stored.frame, GROUP_ROWS.of(stored.frame.sparkSession)
+        frame, limit = stored.frame, most_rows_per_key(stored.frame.sparkSession, stored.rows)
         if stored.rows <= limit or frame.groupBy(*self.group).count().where(F.col("count") > limit).isEmpty():
             return frame.withColumn(name, self._so_far(*self.group))
         return self._in_slices(frame, name)

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelrank.limits import BROADCAST_BYTES
+from reelrank.limits import BROADCAST_BYTES, GROUP_ROWS
 from reelrank.sources.scratch import materialize
 
+# A key with more than this share of a table holds up the other tasks, unless its rows are few anyway.
+_HOT_SHARE = 1 / 8
+_FEW_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -65,6 +69,11 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(needed, min(math.ceil(needed / cores) * cores, work // least))
 
 
+def most_rows_per_key(spark: SparkSession, all_rows: int) -> int:
+    """The number of rows beyond which a key of a table is hot, and has to be split over tasks."""
+    return min(GROUP_ROWS.of(spark), max(_FEW_ROWS, int(all_rows * _HOT_SHARE)))
+
+
 def _totals(frame: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS bytes")]
 

@@ -1 +1 @@
-"""Fitting models to ratings, and judging them."""
+"""Fitting models to ratings, and evaluating them."""

@@ -85,7 +85,7 @@ def error_by_activity(model: FactorModel, ratings: DataFrame, since: date) -> Da
 
 
 def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int = 10) -> DataFrame:
-    """Judge each user's top ``k`` unseen movies on a day by the new ones they liked from then on.
+    """Compare each user's top ``k`` unseen movies on a day with the new ones they liked from then on.
 
     Only modelled users who went on to like a new movie get a row.
     """
@@ -93,8 +93,8 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int
     pairs = materialize(ratings.groupBy(*PAIR).agg(F.max(is_earlier).alias("seen"), F.max(is_like()).alias("liked")))
     relevant = pairs.where("liked AND NOT seen")
     wanted = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    judged = store(wanted.join(model.users.withColumnRenamed("id", "user_id"), "user_id"))
-    lists = top_movies(judged.renamed(user_id="id"), model.movies, k, skip=pairs.where("seen"))
+    assessed = store(wanted.join(model.users.withColumnRenamed("id", "user_id"), "user_id"))
+    lists = top_movies(assessed.renamed(user_id="id"), model.movies, k, skip=pairs.where("seen"))
 
     def gain(rank: Column) -> Column:
         return 1 / F.log2(rank + 1)
@@ -112,7 +112,7 @@ def ranking_quality(model: FactorModel, ratings: DataFrame, since: date, k: int
     best_ranks = F.sequence(F.lit(1), F.least(F.lit(k), "n_relevant"))
     best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda total, rank: total + gain(rank))
     return (
-        judged.frame.join(hits, "user_id", "left")
+        assessed.frame.join(hits, "user_id", "left")
         .fillna(0, ["hits", "reciprocal_rank", "gain"])
         .select(
             "user_id",

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
 from reelrank.functions.numbers import hash_fraction
-from reelrank.limits import BLOCK_ROWS, GROUP_ROWS
+from reelrank.limits import BLOCK_ROWS
 from reelrank.model import FACTOR_SCHEMA, MOVIE, SIDES, USER, FactorModel
 from reelrank.operators.ratings.log import PAIR, rating_cells, rating_counts
-from reelrank.operators.scale.sizes import store
+from reelrank.operators.scale.sizes import most_rows_per_key, store
 from reelrank.operators.training.alternating import Alternation
 from reelrank.operators.training.least_squares import Objective
 from reelrank.sources.scratch import materialize
@@ -86,10 +86,11 @@ class TrainingSet:
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         self.counts = materialize(rating_counts(ratings))
-        is_awkward = F.col("id").try_cast("int").isNull() | (F.col("n_ratings") > GROUP_ROWS.of(self.spark))
-        ends, any_awkward = self.counts.agg(F.sum("n_ratings"), F.max(is_awkward)).first()
-        self.n_ratings = (ends or 0) // len(SIDES)
-        self.suits_spark_ml = not any_awkward
+        is_wide = F.col("id").try_cast("int").isNull()
+        facts = self.counts.agg(F.sum("n_ratings"), F.max("n_ratings"), F.count_if(is_wide)).first()
+        ends, heaviest, n_wide_ids = (fact or 0 for fact in facts)
+        self.n_ratings = ends // len(SIDES)
+        self.suits_spark_ml = not n_wide_ids and heaviest <= most_rows_per_key(self.spark, self.n_ratings)
         self._ratings = ratings.select(*PAIR, "rating")
         self._alternation = None if self.suits_spark_ml else Alternation(store(rating_cells(ratings)))
 

@@ -94,7 +94,7 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train a fresh model, and put it in service only if it beats the saved one on the newest ratings.
 
-    One row for the ``saved`` model and one for the ``new``, judged on the test ratings that both can score.
+    One row for the ``saved`` model and one for the ``new``, compared on the test ratings that both can score.
     """
     tables = Tables(spark, data_dir)
     return challenge(tables.export_registry(keep_in), timed_ratings(tables["ratings"]), test_from)

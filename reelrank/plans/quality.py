@@ -1,4 +1,4 @@
-"""Queries that judge a model: its gaps, errors, lists and calibration."""
+"""Queries that assess a model: its gaps, errors, lists and calibration."""
 
 from datetime import date
 

@@ -68,6 +68,14 @@ def test_every_trainer_ends_with_the_best_users_for_its_movies(spark, rated, tra
     assert_same_vectors(users, brute_force.best_vectors(rated, "user_id", movies), 1e-4)
 
 
+def test_a_movie_with_a_third_of_the_ratings_is_hot_well_below_the_row_limit(spark):
+    def suits_spark_ml(every):
+        columns = "id DIV 100 AS user_id", f"if(id % {every} = 0, -1, id % 100) AS movie_id", "3D AS rating"
+        return TrainingSet(spark.range(180_000).selectExpr(*columns)).suits_spark_ml
+
+    assert suits_spark_ml(every=100) and not suits_spark_ml(every=3)
+
+
 def test_every_trainer_minimises_the_same_implicit_loss(spark, rated):
     confidence = 4.0
     settings = replace(BRIEF, rank=1, iterations=8, confidence=confidence)
