@@ -5,6 +5,7 @@ so a batch is reduced to its distinct words and one code per occurrence. Whateve
 once per distinct word.
 """
 
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,10 +20,13 @@ Kernel = Callable[[pa.Array], pa.Array]
 # Text that a kernel sees at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 4 << 20
 
-# The white space of Unicode outside ASCII.
-_WIDE_SPACES = (
-    "\x85\xa0                　"
-)
+# What a byte of UTF-8 can be. A byte that ends some white space of Unicode may just as well end a letter.
+_SPACE, _MAYBE_SPACE, _LETTER, _MARK, _OTHER = range(5)
+_BYTE_KINDS = np.full(256, _OTHER, np.uint8)
+_BYTE_KINDS[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = _MAYBE_SPACE
+_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
+_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(b".,;:!?")] = _MARK
 
 
 class Words(NamedTuple):
@@ -38,20 +42,25 @@ class Words(NamedTuple):
 
 
 def text_column(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
-    """Apply a kernel, made once per task, to a text column in bounded slices. Null counts as empty."""
+    """Apply a kernel to a text column, in which null counts as empty."""
+    return kernel_column(or_empty(text), make_kernel, result_type)
+
+
+def kernel_column(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
+    """Apply a kernel, made once per task, to a text or binary column without nulls, in bounded slices."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
-        for texts in batches:
+        for batch in batches:
             kernel = kernel or make_kernel()
-            yield in_slices(kernel, texts)
+            yield in_slices(kernel, batch)
 
-    return F.arrow_udf(run, result_type)(or_empty(text))
+    return F.arrow_udf(run, result_type)(values)
 
 
 def or_empty(text: Column | str) -> Column:
-    """A text column with the empty text for null."""
-    return F.coalesce(text, F.lit(""))
+    """A text column with the empty text for null, and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -82,24 +91,37 @@ def from_lists(lists: pa.Array) -> Words:
 
 
 def split_chunks(texts: pa.Array) -> Words:
-    """Each text as a series of byte strings: a word with all the white space before it. Nothing is left out."""
+    """Each text as a series of byte strings, cut where a word ends and where a sentence mark follows a letter.
+
+    Nothing is left out: white space stays with the word after it, as it does in a tokenizer.
+    """
     data, bounds = raw_bytes(texts)
-    space = is_space(data)
-    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    kinds = _BYTE_KINDS.take(data)
+    before, after = kinds[:-1], kinds[1:]
     starts = np.zeros(len(data) + 1, bool)
-    starts[cuts] = True
-    after_wide = cuts[data[cuts - 1] >= 0x80]
-    endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
-    starts[after_wide[np.isin(endings, [int.from_bytes(wide.encode()[-2:]) for wide in _WIDE_SPACES])]] = False
+    starts[1:-1] = ((after == _SPACE) & (before > _MAYBE_SPACE)) | ((after == _MARK) & (before == _LETTER))
     starts[bounds] = True
     offsets = np.flatnonzero(starts)
     encoded = from_raw_bytes(data, offsets).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.diff(np.searchsorted(offsets, bounds)))
 
 
-def is_space(data: np.ndarray) -> np.ndarray:
-    """Which bytes separate words."""
-    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+def word_starts(texts: pa.Array) -> np.ndarray:
+    """For every word of every text, how many characters of its text come before it."""
+    data, bounds = raw_bytes(texts)
+    space = _BYTE_KINDS.take(data) == _SPACE
+    after_gap = np.concatenate(([True], space))
+    after_gap[bounds] = True
+    starts = np.flatnonzero(after_gap[:-1] & ~space)
+    trailing_bytes = np.flatnonzero(data >> 6 == 0b10)
+    counts = np.diff(np.searchsorted(starts, bounds))
+    starts, bounds = (places - np.searchsorted(trailing_bytes, places) for places in (starts, bounds))
+    return starts - np.repeat(bounds[:-1], counts)
+
+
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """Text or binary values as Python objects."""
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,3 +187,10 @@ def run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Named arrays of one length as a struct column."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one. The constants are those of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)

@@ -1,22 +1,26 @@
-"""Token ids of texts, by a tokenizer of the ``tokenizers`` library.
+"""Token ids of texts, by a vocabulary of the ``tokenizers`` or the ``tiktoken`` library.
 
 Throughout this package, a text's ids are one binary value of little-endian unsigned 32-bit integers.
 Spark moves, cuts and hashes that far faster than an array, and ``numpy.frombuffer(ids, "<u4")`` reads it.
 """
 
+import base64
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from reelrank.llm.text import (
     Kernel,
+    as_bytes,
     concatenate_runs,
     from_raw_bytes,
     raw_bytes,
@@ -28,15 +32,21 @@ from reelrank.llm.text import (
 
 ID_TYPE = np.dtype("<u4")
 
+# The pattern that splits a text into the words of a byte-level rank file.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Gives the ids of each of some UTF-8 strings.
+Encode = Callable[[Sequence[bytes]], pa.Array]
+
 # What a task remembers of the chunks that it has encoded, and about what one of them costs besides its content.
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 96 << 20
 _ENTRY_BYTES = 120
 
 # Texts per call of the tokenizer, whose results are large objects.
 _TEXTS_PER_CALL = 4096
 
-# Made-up text with the kinds of white space at which tokenizers differ.
-_PROBE = "It's  one\ttext,\n\n  of 12 words. \r\nÉtë \xa0 fin !\n"
+# Made-up text with the kinds of white space and marks at which tokenizers differ.
+_PROBE = "It's  one\ttext,\n\n  of 12 words.\nSee,e.g.,example.org \r\nÉtë \xa0 fin !\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,10 +57,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """A rank file: per line a token in base64 and its rank, which is also its id."""
+    lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class ChunkEncoder:
-    """A kernel from texts to ids that encodes each distinct chunk, a word with its leading space, only once."""
+    """A kernel from texts to ids that encodes each distinct chunk of ``split_chunks`` only once."""
 
-    def __init__(self, encode: Callable[[Sequence[bytes]], pa.Array]):
+    def __init__(self, encode: Encode):
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
         self._held_bytes = 0
@@ -59,10 +75,10 @@ class ChunkEncoder:
         if self._held_bytes > _MEMORY_BYTES:
             self._known, self._held_bytes = {}, 0
         chunks = split_chunks(texts)
-        distinct, known = _as_bytes(chunks.distinct), self._known
+        distinct, known = as_bytes(chunks.distinct), self._known
         if new := [chunk for chunk in distinct if chunk not in known]:
             encoded = self._encode(new)
-            known.update(zip(new, _as_bytes(encoded)))
+            known.update(zip(new, as_bytes(encoded)))
             self._held_bytes += 2 * encoded.nbytes + _ENTRY_BYTES * len(new)
         ids = pa.array([known[chunk] for chunk in distinct], pa.binary())
         return concatenate_runs(ids.take(chunks.codes), chunks.counts)
@@ -70,29 +86,36 @@ class ChunkEncoder:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends every document."""
+    """A tokenizer that travels with the tasks, the number of its ids, and the id that ends every document."""
 
-    definition: str
+    start_tokenizer: Callable[[], Encode]
     size: int
     end_id: int
-    by_chunk: bool
+    by_chunk: bool = True
 
     @classmethod
-    def load(cls, path: str, end_id: int) -> "Vocabulary":
-        """Read a tokenizer's JSON file. One whose tokens reach past the end of a word gets whole texts."""
+    def from_json(cls, path: str, end_id: int) -> "Vocabulary":
+        """Read a ``tokenizers`` file. A tokenizer whose tokens reach past the end of a chunk gets whole texts."""
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
-        encode = _plain_encoder(tokenizer)
-        by_chunk = ChunkEncoder(encode)(pa.array([_PROBE])) == encode([_PROBE.encode()])
-        return cls(definition, max(tokenizer.get_vocab_size(), end_id + 1), end_id, by_chunk)
+        tokenizer, encode = Tokenizer.from_str(definition), _start_tokenizers(definition)
+        probe = _PROBE + " ".join(added.content for added in tokenizer.get_added_tokens_decoder().values())
+        by_chunk = ChunkEncoder(encode)(pa.array([probe])) == encode([probe.encode()])
+        return cls(partial(_start_tokenizers, definition), max(tokenizer.get_vocab_size(), end_id + 1), end_id, by_chunk)
+
+    @classmethod
+    def from_ranks(cls, path: str) -> "Vocabulary":
+        """Read a rank file. The first id that it leaves free ends documents."""
+        ranks = read_ranks(path)
+        end_id = max(ranks.values()) + 1
+        return cls(partial(_start_tiktoken, ranks), end_id + 1, end_id)
 
     def encoder(self) -> Kernel:
         """Inside a task: a kernel that gives each text's ids, with no special token but the end id."""
-        encode = _plain_encoder(Tokenizer.from_str(self.definition))
+        encode = self.start_tokenizer()
         by_chunk = ChunkEncoder(encode)
 
         def with_end(texts: pa.Array) -> pa.Array:
-            ids, bounds = id_runs(by_chunk(texts) if self.by_chunk else encode(_as_bytes(texts)))
+            ids, bounds = id_runs(by_chunk(texts) if self.by_chunk else encode(as_bytes(texts)))
             return from_raw_bytes(np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
 
         return with_end
@@ -122,21 +145,27 @@ def id_runs(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
-def _plain_encoder(tokenizer: Tokenizer) -> Callable[[Sequence[bytes]], pa.Array]:
+def _start_tokenizers(definition: str) -> Encode:
     # Spark gives a task one core, and already runs a task on each of the others.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: Sequence[bytes]) -> pa.Array:
         ids = []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_PER_CALL]]
+            some = [text.decode() for text in texts[first : first + _TEXTS_PER_CALL]]
             ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return from_raw_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), run_bounds([*map(len, ids)]))
+        return _as_binary(ids)
 
     return encode
 
 
-def _as_bytes(values: pa.Array) -> list[bytes]:
-    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+def _start_tiktoken(ranks: dict[bytes, int]) -> Encode:
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: _as_binary([encoding.encode_ordinary(text.decode()) for text in texts])
+
+
+def _as_binary(ids: list[list[int]]) -> pa.Array:
+    return from_raw_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), run_bounds([*map(len, ids)]))
