@@ -1,13 +1,14 @@
 """The graph in which each rating links a user and a movie."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model import MOVIE, USER, stack_sides
 from reelrank.operators.ratings.log import PAIR
+from reelrank.operators.scale.components import contract, leader_among
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.rating_matrix import RatingMatrix
-from reelrank.operators.scale.sizes import Measured, store
+from reelrank.operators.scale.sizes import store
 from reelrank.sources.scratch import materialize
 
 
@@ -17,9 +18,9 @@ def components(ratings: DataFrame) -> DataFrame:
     Each user is first folded into one of their movies, which leaves a graph of movies only. That
     graph is contracted until no link is left.
     """
-    homes = store(ratings.groupBy("user_id").agg(_leader_among("movie_id").alias("node")))
+    homes = store(ratings.groupBy("user_id").agg(leader_among("movie_id").alias("node")))
     links = lookup(ratings.select(*PAIR), homes, "user_id").selectExpr("movie_id AS a", "node AS b")
-    roots = _contract(store(links.distinct()))
+    roots = contract(store(links.distinct()))
     users = lookup(homes.frame, roots, "node").selectExpr("user_id AS id", "root")
     members = stack_sides(users, roots.frame.withColumnRenamed("node", "id"))
     is_user = F.col("side") == USER
@@ -50,29 +51,3 @@ def core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
             movies = store(supported(matrix.with_users(users), "movie_id"))
         users = materialize(users)
     return stack_sides(users.withColumnRenamed("user_id", "id"), movies.frame.withColumnRenamed("movie_id", "id"))
-
-
-def _contract(links: Measured) -> Measured:
-    """For each ``node`` of the stored links between ``a`` and ``b``, the ``root`` node of its component.
-
-    Every node merges into the leader among itself and its neighbours, and the graph of leaders is
-    contracted in turn. As leaders are picked by hash, even a long chain of consecutive ids shrinks by
-    a constant factor each time.
-    """
-    ends = links.frame.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
-    near = ends.select("node", F.explode("ends").alias("near"))
-    leaders = store(near.groupBy("node").agg(_leader_among("near").alias("root")))
-    merged = links.frame
-    for end in ("a", "b"):
-        merged = lookup(merged, leaders.renamed(node=end, root=f"{end}_root"), end)
-    merged = merged.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-    links_left = store(merged.where("a != b").distinct())
-    if not links_left.rows:
-        return leaders
-    later = _contract(links_left).renamed(root="later_root").renamed(node="root")
-    onward = lookup(leaders.frame, later, "root", "left")
-    return store(onward.select("node", F.coalesce("later_root", "root").alias("root")))
-
-
-def _leader_among(node: str) -> Column:
-    return F.min_by(node, F.xxhash64(node))

@@ -7,9 +7,10 @@ own inside ``spark.checkpoint.dir``; that folder, and nothing else, goes when th
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
 _own_folders: dict[tuple[str, str], str] = {}
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("made_in_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -78,22 +80,40 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     It is read back in the frame's own session unless a ``reader`` is given.
     """
     path = scratch_path(frame.sparkSession, "table")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
     frame.write.parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    table = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    if (made := _made_in_scope.get()) is not None:
+        made.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and nothing will read again. Other frames stay."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            file_system, location = locate(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables that ``materialize`` makes in the block, so that a stream doesn't pile them up."""
-    made: list[str] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that ``materialize`` makes in the block, so that loops and streams don't pile them up.
+
+    It yields a function that spares one table, and leaves it to the enclosing block.
+    """
+    outer, made = _made_in_scope.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            if outer is not None:
+                outer.append(table)
+        return table
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
-    for path in made:
-        file_system, location = locate(spark, path)
-        file_system.delete(location, True)
+    release(*made)

@@ -43,7 +43,7 @@ class StreamJob(ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         def apply(rows: DataFrame, batch: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope():
                 self.apply(rows, batch)
 
         return (

@@ -169,7 +169,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_drops_only_its_own(
         return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path).parent
 
     lasting = new_table()
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = [new_table(), *side_by_side(spark, new_table)]
 
     assert all(shared_dir in folder.parents for folder in (lasting, *passing))
