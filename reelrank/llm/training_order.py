@@ -93,7 +93,7 @@ def write_training_order(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     texts = texts.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
-    with staged(spark, path) as draft, scratch_scope(spark):
+    with staged(spark, path) as draft, scratch_scope():
         placed, n_tokens = _place_in_stream(texts, vocabulary)
         id_type = "<u2" if vocabulary.size <= 1 << 16 else "<u4"
         layout = Layout(n_tokens, sequence_length, shard_sequences, id_type, vocabulary.end_id, key)
