@@ -1,6 +1,7 @@
 """Quality rules: two fixed rules, then an isolation forest over the statistics of the texts that pass them.
 
-The forest needs no labels to say how unusual a text is. Labels only say how unusual is too unusual.
+The forest needs no labels to say how unusual a text is. Labels only say in which statistics it is bad to be
+unusual, and how unusual is too unusual.
 """
 
 from dataclasses import dataclass, replace
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import hash_sample
 from reelrank.llm.isolation_forest import IsolationForest
-from reelrank.llm.text_statistics import COUNTS, ratios, text_statistics
+from reelrank.llm.text_statistics import COUNTS, RATIOS, ratios, text_statistics
 from reelrank.operators.scale.arrays import column, numbers
 from reelrank.operators.scale.joins import lookup
 from reelrank.sources.scratch import materialize
@@ -23,16 +24,20 @@ MAX_REPEAT_PERCENT = 50
 # Thresholds are multiples of the inverse of this, so that all labelled rows reduce to a small histogram.
 _GRID = 1000
 
+# A ratio tells if bad texts lie this many times as far from the good ones' mean as those do themselves.
+_TELLING_SPREAD = 3
+
 
 @dataclass(frozen=True)
 class Rules:
-    """A forest, and the anomaly score above which a text is rejected."""
+    """Which of the ``RATIOS`` a forest reads, the forest, and the anomaly score above which a text is rejected."""
 
+    telling: np.ndarray
     forest: IsolationForest
     threshold: float = 1.0
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the counts of its ``text``, ``base_failed``, ``anomaly`` and ``kept``.
 
     A null or empty text has no words and fails. Repeated rows are each returned, and equal texts get equal
@@ -43,19 +48,22 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, trees: int = 200, tr
     return judge(statistics, fit_rules(statistics, labels, trees, tree_rows))
 
 
-def fit_rules(statistics: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256, seed: int = 0) -> Rules:
+def fit_rules(statistics: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, seed: int = 0) -> Rules:
     """Grow a forest on the texts that pass the fixed rules, and calibrate it with all their ``labels``.
 
-    Each tree sees ``tree_rows`` rows, as the method asks, so ``trees * tree_rows`` rows are sampled. ``labels``
-    has ``doc_id`` and a ``quality`` of 1 or 0; other values and nulls are ignored. The threshold misjudges the
-    fewest labelled texts. Unless some threshold beats keeping them all, the forest rejects nothing.
+    Each tree sees only ``tree_rows`` rows, so that a kind of junk is too rare among them to pass for ordinary;
+    ``trees * tree_rows`` rows are sampled in all. ``labels`` has ``doc_id`` and a ``quality`` of 1 or 0; other values
+    and nulls are ignored. The threshold misjudges the fewest labelled texts. Unless some threshold beats keeping
+    them all, the forest rejects nothing.
     """
     passing = statistics.where(~_base_failed())
     sample = hash_sample(passing.select("doc_id", F.struct(*COUNTS).alias("counts")), trees * tree_rows, seed)
-    rules = Rules(IsolationForest.grow(ratios(column(sample.toArrow(), "counts")), trees, tree_rows, seed))
+    labelled = lookup(passing, labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id")
+    telling = _telling_ratios(labelled)
+    forest = IsolationForest.grow(ratios(column(sample.toArrow(), "counts"))[:, telling], trees, tree_rows, seed)
+    rules = Rules(telling, forest)
 
-    labelled = judge(lookup(passing, labels.select("doc_id", "quality"), "doc_id"), rules)
-    histogram = labelled.groupBy(F.ceil(F.col("anomaly") * _GRID).alias("step")).agg(
+    histogram = judge(labelled, rules).groupBy(F.ceil(F.col("anomaly") * _GRID).alias("step")).agg(
         (F.count_if(F.col("quality") == 1) - F.count_if(F.col("quality") == 0)).alias("gain")
     )
     steps = histogram.toArrow()
@@ -70,7 +78,7 @@ def judge(statistics: DataFrame, rules: Rules) -> DataFrame:
     """Add ``base_failed``, ``anomaly`` and ``kept`` to rows of counts, or replace them."""
 
     def anomaly(counts: pa.Array) -> pa.Array:
-        return pa.array(rules.forest.anomaly(ratios(counts)))
+        return pa.array(rules.forest.anomaly(ratios(counts)[:, rules.telling]))
 
     scored = statistics.withColumns(
         {"base_failed": _base_failed(), "anomaly": F.arrow_udf(anomaly, "double")(F.struct(*COUNTS))}
@@ -78,6 +86,19 @@ def judge(statistics: DataFrame, rules: Rules) -> DataFrame:
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= rules.threshold))
 
 
+def _telling_ratios(labelled: DataFrame) -> np.ndarray:
+    """The ratios in which bad texts stand out, or all if none is known to. The others would only raise false alarms."""
+    values = [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in RATIOS.values()]
+    moments = labelled.groupBy("quality").agg(F.array(*map(F.avg, values)), F.array(*map(F.var_pop, values)))
+    by_quality = {quality: np.array(both) for quality, *both in moments.collect()}
+    if len(by_quality) == 2:
+        (bad_mean, bad_variance), (good_mean, good_variance) = by_quality[0], by_quality[1]
+        telling = (bad_mean - good_mean) ** 2 + bad_variance > _TELLING_SPREAD**2 * good_variance
+        if telling.any():
+            return telling
+    return np.ones(len(RATIOS), bool)
+
+
 def _base_failed() -> Column:
     n_words = F.col("n_words")
     return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
