@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from reelrank.llm.byte_pairs import BytePairs
 from reelrank.llm.corpus import in_fold, read_table
 from reelrank.llm.language_id import identify, learn_languages
+from reelrank.llm.language_model import score_texts, train_language_model
+from reelrank.llm.near_duplicates import near_duplicates
 from reelrank.llm.packing import cut_documents, pack
 from reelrank.llm.quality_classifier import learn_quality, quality_score
 from reelrank.llm.quality_rules import apply_quality_rules
 from reelrank.llm.tokens import ID_TYPE, Vocabulary, read_ranks, tokenizer_file
 from reelrank.llm.training_order import write_training_order
+from reelrank.llm.vector_index import build_index, usable_vectors
+from reelrank.llm.vector_search import nearest_neighbours
+from reelrank.llm.warc_reader import read_archives, resolve_revisits
+from reelrank.llm.warc_writer import write_archives
 from reelrank.sources.scratch import output_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -21,6 +27,13 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 WORD_END_ID = 1
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of all with the largest inner product, as far as they are found."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("id") % 20 == 0))
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def training_shards(
     spark: SparkSession, data_dir: str, keep_in: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -30,6 +43,20 @@ def training_shards(
     return write_training_order(docs, output_path(spark, keep_in, "shards"), vocabulary, key="epoch-0")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log10 probability by word counts and by a hidden Markov model. A seventh is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.counts.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its group of near duplicates, at 85% of five-word shingles, and whether it is the one kept."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its rule statistics, whether it fails the fixed rules, its anomaly, and whether it is kept."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -37,6 +64,16 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Archive all pages in segments of 8 KiB and read them back: per page its payload's size and digest."""
+    path = output_path(spark, keep_in, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path, segment_bytes=8192)
+    records = read_archives(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    summary = ["payload_bytes", "payload_digest"]
+    records = records.select("record_id", "original_id", "page_id", "record_type", "status", *summary)
+    return resolve_revisits(records, summary).select("page_id", *summary, "record_type", "refers_to", "status")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document the number and digest of its byte-level ids, and the digest of what they decode to."""
     codec = BytePairs(read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
