@@ -32,7 +32,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, ""
         while (line := stream.readline().decode(errors="replace")).strip():
             if line[0] in " \t" and name:
-                fields[name] += f" {line.strip()}"
+                fields[name] = f"{fields[name]} {line.strip()}".lstrip()
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
