@@ -96,7 +96,7 @@ def split_chunks(texts: pa.Array) -> Words:
     Nothing is left out: white space stays with the word after it, as it does in a tokenizer.
     """
     data, bounds = raw_bytes(texts)
-    kinds = _BYTE_KINDS.take(data)
+    kinds = _byte_kinds(data)
     before, after = kinds[:-1], kinds[1:]
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = ((after == _SPACE) & (before > _MAYBE_SPACE)) | ((after == _MARK) & (before == _LETTER))
@@ -109,7 +109,7 @@ def split_chunks(texts: pa.Array) -> Words:
 def word_starts(texts: pa.Array) -> np.ndarray:
     """For every word of every text, how many characters of its text come before it."""
     data, bounds = raw_bytes(texts)
-    space = _BYTE_KINDS.take(data) == _SPACE
+    space = _byte_kinds(data) == _SPACE
     after_gap = np.concatenate(([True], space))
     after_gap[bounds] = True
     starts = np.flatnonzero(after_gap[:-1] & ~space)
@@ -194,3 +194,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)

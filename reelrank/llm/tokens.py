@@ -6,10 +6,11 @@ Spark moves, cuts and hashes that far faster than an array, and ``numpy.frombuff
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+import string
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,7 +25,6 @@ from reelrank.llm.text import (
     concatenate_runs,
     from_raw_bytes,
     raw_bytes,
-    run_bounds,
     run_owners,
     run_places,
     split_chunks,
@@ -42,9 +42,6 @@ Encode = Callable[[Sequence[bytes]], pa.Array]
 _MEMORY_BYTES = 96 << 20
 _ENTRY_BYTES = 120
 
-# Texts per call of the tokenizer, whose results are large objects.
-_TEXTS_PER_CALL = 4096
-
 # Made-up text with the kinds of white space and marks at which tokenizers differ.
 _PROBE = "It's  one\ttext,\n\n  of 12 words.\nSee,e.g.,example.org \r\nÉtë \xa0 fin !\n"
 
@@ -151,21 +148,42 @@ def _start_tokenizers(definition: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, as_model_word = tokenizer.model, _plain_word_rule(tokenizer)
+
+    def encode(text: bytes) -> list[int]:
+        if as_model_word and text[:1] == b" " and text[1:].isalpha():
+            return [token.id for token in model.tokenize(as_model_word(text[1:].decode()))]
+        return tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    return lambda texts: _as_binary(map(encode, texts))
+
 
-    def encode(texts: Sequence[bytes]) -> pa.Array:
-        ids = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode() for text in texts[first : first + _TEXTS_PER_CALL]]
-            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return _as_binary(ids)
+def _plain_word_rule(tokenizer: Tokenizer) -> Callable[[str], str] | None:
+    """What a word of A to Z after a space has become when it reaches the model, if that is simple to say.
 
-    return encode
+    Most words are such, and normalizing and splitting them takes three times as long as the model itself.
+    """
+    letters = string.ascii_letters + string.ascii_letters[::-1]
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(token.isalpha() or not token for token in added):
+        return None
+    normalized = tokenizer.normalizer.normalize_str(f" {letters}") if tokenizer.normalizer else f" {letters}"
+    match tokenizer.pre_tokenizer.pre_tokenize_str(normalized):
+        case [(word, _)] if word.endswith(letters):
+            return word.removesuffix(letters).__add__
+        case [(word, _)] if word == letters.lower():
+            return str.lower
+    return None
 
 
 def _start_tiktoken(ranks: dict[bytes, int]) -> Encode:
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: _as_binary([encoding.encode_ordinary(text.decode()) for text in texts])
+    return lambda texts: _as_binary(map(encoding.encode_ordinary, map(bytes.decode, texts)))
 
 
-def _as_binary(ids: list[list[int]]) -> pa.Array:
-    return from_raw_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), run_bounds([*map(len, ids)]))
+def _as_binary(encoded: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for own_ids in encoded:
+        ids.fromlist(own_ids)
+        bounds.append(len(ids))
+    return from_raw_bytes(np.array(ids, ID_TYPE), np.array(bounds))
