@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.numbers import hash_fraction
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings``."""
@@ -15,5 +17,9 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def hash_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """An even sample of at most ``size`` rows: always the same rows in the same order, however they are dealt."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(size)
+    """An even sample of at most ``size`` rows: always the same rows in the same order, however they are dealt.
+
+    They are the rows of lowest hash. A count says how low that is, so that hardly more than those meet in one task.
+    """
+    place = hash_fraction(F.lit(seed), *rows.columns)
+    return rows.where(place * rows.count() < 2 * size + 100).orderBy(place).limit(size)

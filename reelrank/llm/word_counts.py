@@ -4,7 +4,6 @@ A text's tokens are its words, with A to Z in lower case, and one end token. The
 of their own and travel with the tasks. All others stay in a table that grows with the corpus and is only joined.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -88,17 +87,26 @@ def count_words(docs: DataFrame, frequent_words: int = MOST_FREQUENT_WORDS, min_
     totals = table.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == "", F.col("n")))).first()
     tokens, distinct, ends = (total or 0 for total in totals)
     eligible = table.where(F.octet_length("word").between(1, _LONGEST_FREQUENT_WORD) & (F.col("n") >= min_count))
-    frequent = eligible.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
+    frequent = _most_frequent(eligible, frequent_words)
     counts = numbers(frequent, "n")
     symbols = Symbols(column(frequent, "word"), np.concatenate(([ends, tokens - ends - counts.sum()], counts)))
     return WordCounts(table, tokens, distinct, symbols)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """A histogram over powers of two says how frequent these are, so that hardly more than they meet in one task."""
+    least, above = 0, 0
+    for power, words in sorted(counts.groupBy(F.length(F.bin("n")) - 1).count().collect(), reverse=True):
+        if above < size:
+            least, above = 1 << power, above + words
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size).toArrow()
+
+
 def _lower_case_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
 def _exact_sum(value: Column) -> Column:
     """A sum in fixed point, whose last digits don't depend on the order in which rows arrive."""
-    scale = math.ldexp(1, 36)
+    scale = 2.0**32
     return F.sum(F.rint(value * scale).cast("long")) / scale
