@@ -93,7 +93,7 @@ class BytePairs:
     """The tables of a vocabulary, and column functions that use them.
 
     Null texts count as empty, and null ids as none. No text is special: one that spells a special token is
-    encoded like any other.
+    encoded like any other. Each row is handled on its own, so repeated rows and other columns play no part.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -140,7 +140,8 @@ class _Session:
     def decode(self, encoded: pa.Array) -> pa.Array:
         ids, bounds = id_runs(encoded)
         counts = np.diff(bounds)
-        rows = pa.table({"text": run_owners(counts).astype(np.int32), "pos": np.arange(len(ids), dtype=np.int32), "id": ids})
+        owners = run_owners(counts).astype(np.int32)
+        rows = pa.table({"text": owners, "pos": np.arange(len(ids), dtype=np.int32), "id": ids})
         tokens = [pa.array([], pa.binary())]
         for first in range(0, len(ids), _QUERY_ROWS):
             tokens.append(column(self._run(DECODE_SQL, ids=rows.slice(first, _QUERY_ROWS)), "tokens").flatten())
@@ -161,7 +162,8 @@ class _Session:
     def _encode_words(self, words: pa.Array, contracted: str) -> pa.Array:
         data, bounds = raw_bytes(words)
         owners = run_owners(np.diff(bounds)).astype(np.int32)
-        rows = pa.table({"word": owners, "pos": np.arange(len(data), dtype=np.int32) + owners, "id": self._byte_ids[data]})
+        positions = np.arange(len(data), dtype=np.int32) + owners
+        rows = pa.table({"word": owners, "pos": positions, "id": self._byte_ids[data]})
         tokens = self._run(ENCODE_SQL.format(contracted=contracted), single_bytes=rows)
         ids = column(tokens, "id").to_numpy().astype(ID_TYPE)
         return from_raw_bytes(ids, run_bounds(np.bincount(column(tokens, "word"))))

@@ -48,8 +48,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.counts.tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ class Vocabulary:
         tokenizer, encode = Tokenizer.from_str(definition), _start_tokenizers(definition)
         probe = _PROBE + " ".join(added.content for added in tokenizer.get_added_tokens_decoder().values())
         by_chunk = ChunkEncoder(encode)(pa.array([probe])) == encode([probe.encode()])
-        return cls(partial(_start_tokenizers, definition), max(tokenizer.get_vocab_size(), end_id + 1), end_id, by_chunk)
+        size = max(tokenizer.get_vocab_size(), end_id + 1)
+        return cls(partial(_start_tokenizers, definition), size, end_id, by_chunk)
 
     @classmethod
     def from_ranks(cls, path: str) -> "Vocabulary":

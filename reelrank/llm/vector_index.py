@@ -102,7 +102,8 @@ def build_index(vectors: DataFrame, block_dims: int = 16, sample_rows: int = 100
     schema = ", ".join([*own_types, "list int", "length double", *(f"{name} array<float>" for name in rotation.blocks)])
     rows = materialize(vectors.mapInArrow(place, schema))
     filled = rows.groupBy("list").agg(F.count("*").alias("size"), F.avg("length").alias("length")).toArrow()
-    sizes, lengths = (np.bincount(numbers(filled, "list"), numbers(filled, name), n_lists) for name in ("size", "length"))
+    lists = numbers(filled, "list")
+    sizes, lengths = (np.bincount(lists, numbers(filled, name), n_lists) for name in ("size", "length"))
     scale = (lengths / lengths.max(initial=0)).astype(np.float32)
     return VectorIndex(rows, rotation, Lists(centres * scale[:, None], sizes.astype(np.int64)))
 

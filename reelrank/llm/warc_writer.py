@@ -23,6 +23,10 @@ from reelrank.sources.scratch import scratch_scope
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _COMPRESSION_LEVEL = 3
 
+# The digits in which Spark writes a number to base 32, and those of RFC 4648.
+_RADIX_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
 
 def write_archives(
     pages: DataFrame,
@@ -68,7 +72,7 @@ def payload_digest(payload: Column) -> Column:
 
     def in_base32(hex_digits: Column) -> Column:
         parts = (F.lpad(F.conv(F.substring(hex_digits, first, 10), 16, 32), 8, "0") for first in range(1, 40, 10))
-        return F.translate(F.concat(*parts), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+        return F.translate(F.concat(*parts), _RADIX_32_DIGITS, _BASE32_DIGITS)
 
     # As the argument of a lambda, the hash is computed once for all four parts.
     return F.transform(F.array(F.sha1(payload)), in_base32)[0]

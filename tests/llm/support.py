@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "  It's  TWO\t\twords,they'll say.\r\n\n",
-    "no\xa0break here\x1c 　 \x85\n end\xa0 ",
-    "ÉÉ éé é İstanbul ΟΔΟΣ 映画 🎬🎬 \x00 ﻿",
+    "no\xa0break\u2003here\x1c \u3000 \x85\n end\xa0 ",
+    "ÉÉ éé e\u0301 İstanbul ΟΔΟΣ 映画 🎬🎬 \x00 \ufeff",
     "1234 56.78 #*$ %&| <> ... !?",
     "<|endoftext|> a<|startoftext|>b, 's 'S",
     "same line\nsame line\n \n \nsame line \nsame line",

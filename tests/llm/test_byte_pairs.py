@@ -40,7 +40,7 @@ def test_odd_texts_ties_and_very_long_words(spark, ranks):
     encoded = docs_frame(spark, texts).select("doc_id", codec.encode("text").alias("ids"))
 
     assert rows_of(encoded.withColumn("decoded", codec.decode("ids"))) == [
-        (number, ids, (text or "").encode()) for number, (text, ids) in enumerate(zip(texts, expected_ids(ranks, texts)))
+        (number, ids, (texts[number] or "").encode()) for number, ids in enumerate(expected_ids(ranks, texts))
     ]
 
 

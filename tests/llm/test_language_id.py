@@ -39,7 +39,8 @@ def test_viterbi_equals_trying_every_labelling():
         return sum(scores[label, word] for label, word in zip(path, words)) - 0.8 * np.count_nonzero(np.diff(path))
 
     for words, path in zip(*(np.split(values, lengths.cumsum()[:-1]) for values in (codes, labels))):
-        assert worth(path, words) == pytest.approx(max(worth(other, words) for other in product(range(3), repeat=len(words))))
+        best = max(worth(other, words) for other in product(range(3), repeat=len(words)))
+        assert worth(path, words) == pytest.approx(best)
 
 
 def test_held_out_sample_documents_get_their_language(spark, medium_dir):
@@ -51,7 +52,7 @@ def test_held_out_sample_documents_get_their_language(spark, medium_dir):
 
 
 def test_spans_follow_the_languages_but_not_one_stray_word(identified):
-    north, south, east = (prose(rng(1), count, LETTERS[lang]) for lang, count in (("north", 60), ("south", 30), ("east", 1)))
+    north, south, east = (prose(rng(1), count, letters) for count, letters in zip((60, 30, 1), LETTERS.values()))
 
     mixed, stray = identified([f"\n {south} {east}  {north} ", f"{north} kulép {north}"])
 

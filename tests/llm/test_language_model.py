@@ -93,4 +93,5 @@ def test_odd_texts_and_rare_words_get_their_exact_probability(spark):
 
 def test_a_model_of_no_text_knows_no_token(spark):
     model = train_language_model(docs_frame(spark, []), iterations=1)
-    assert rows_of(score_texts(docs_frame(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, pytest.approx(3 * math.log10(0.5)))]
+    scores = score_texts(docs_frame(spark, ["a b"]), model)
+    assert rows_of(scores) == [(0, 3, 0, 0.0, pytest.approx(3 * math.log10(0.5)))]

@@ -78,7 +78,8 @@ def test_odd_and_repeated_rows_are_all_packed_whatever_the_partitioning(spark, v
     packed = []
     for sequence in assemble(placed, capacity=12, pad_id=70_000).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens in (1, 2, 4, 8) else [70_000] * (12 - sequence.n_tokens))
+        padding = 0 if sequence.n_tokens in (1, 2, 4, 8) else 12 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [70_000] * padding
         packed += ids[: sequence.n_tokens]
     assert sorted(packed) == sorted(np.concatenate([*map(ids_of, texts)]))
 

@@ -76,7 +76,8 @@ def test_rules_carry_over_to_unlabelled_texts_and_take_odd_rows(spark, corpus):
 
     kept = dict(judged.select("doc_id", "kept").collect())
     assert np.mean([kept[doc_id] == is_good[doc_id] for doc_id in range(300, 600)]) > 0.98
-    assert rows_of(judged.where("doc_id IS NULL").select(*BASE_COUNTS, "kept")) == sorted((*plain_counts(text), False) for text in odd)
+    odd_rows = judged.where("doc_id IS NULL").select(*BASE_COUNTS, "kept")
+    assert rows_of(odd_rows) == sorted((*plain_counts(text), False) for text in odd)
     first, second = judged.where("doc_id = 1").collect()
     assert first == second
 
@@ -95,7 +96,8 @@ def test_the_prior_and_the_boundary_are_found_without_a_negative_label(prior):
     random = rng()
 
     def rows(is_positive):
-        return np.column_stack([np.ones(len(is_positive)), random.normal(np.where(is_positive, 2, -2), size=(2, len(is_positive))).T])
+        centres = np.where(is_positive, 2, -2)
+        return np.column_stack([np.ones(len(centres)), random.normal(centres), random.normal(centres)])
 
     truth = random.random(5000) < prior
     positives, unlabelled = rows(np.ones(2000, bool)), rows(truth)
@@ -117,7 +119,7 @@ def test_held_out_sample_documents_get_their_label(spark, medium_dir):
 
 def test_the_classifier_rejects_junk_that_no_label_names_and_scores_odd_texts(spark, corpus):
     texts, is_good = corpus
-    trusted = spark.createDataFrame([(None,), (1,), *((int(doc_id),) for doc_id in np.flatnonzero(is_good[:300]))], "doc_id long")
+    trusted = spark.createDataFrame(zip([None, 1, *np.flatnonzero(is_good[:300]).tolist()]), "doc_id long")
     model = learn_quality(docs_frame(spark, texts), trusted, sample_rows=500)
     docs = docs_frame(spark, [*texts[300:], *ODD_TEXTS, "long " * 200_000])
 

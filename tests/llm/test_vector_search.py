@@ -12,7 +12,8 @@ from tests.support import rows_of
 
 
 def vectors_of(spark, rows):
-    return usable_vectors(with_clashing_columns(spark.createDataFrame(rows, "key long, values array<double>")), "key", "values")
+    table = spark.createDataFrame(rows, "key long, values array<double>")
+    return usable_vectors(with_clashing_columns(table), "key", "values")
 
 
 def recall(found, vectors, query_ids, k):
@@ -58,7 +59,8 @@ def test_recall_on_the_sample_embeddings(spark, medium_dir):
 
     assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
     vectors = np.stack(sample_table(medium_dir, "embeddings").sort_values("vec_id").embedding).astype(float)
-    assert recall(found.toDF("query_id", "rank", "id", "score").toPandas(), vectors, range(0, len(vectors), 20), 20) >= 0.9
+    lists = found.withColumnRenamed("vec_id", "id").toPandas()
+    assert recall(lists, vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 
 def test_recall_with_unequal_lengths_and_a_third_of_copies_over_many_tasks(spark):
@@ -66,15 +68,17 @@ def test_recall_with_unequal_lengths_and_a_third_of_copies_over_many_tasks(spark
     vectors = random.normal(size=(1500, 21)) * random.lognormal(sigma=0.5, size=(1500, 1))
     vectors[::3] = 3 * vectors[0]
     rows = vectors_of(spark, list(enumerate(vectors.tolist())))
+    search = Search(k=10, shard_rows=200, task_queries=60)
 
-    found = nearest_neighbours(build_index(rows, block_dims=8), rows.where("id % 10 = 0"), Search(10, shard_rows=200, task_queries=60))
+    found = nearest_neighbours(build_index(rows, block_dims=8), rows.where("id % 10 = 0"), search)
 
     assert recall(found.toPandas(), vectors, range(0, 1500, 10), 10) >= 0.9
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = vectors_of(spark, [(1, [1.0, 2.0]), (3, [-1.0]), (2, [-1.0, 0.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)])
+    usable = [(1, [1.0, 2.0]), (3, [-1.0]), (2, [-1.0, 0.0])]
+    rows = vectors_of(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
 
     assert rows_of(nearest_neighbours(build_index(rows), rows.union(rows).where("id != 2"))) == [
         (1, 1, 2, -1.0),

@@ -21,12 +21,15 @@ def digest(payload):
 
 
 def test_chunked_framing_is_removed_with_its_extensions_and_trailers():
-    assert response_payload(CHUNKED + b"A;a=b\r\n0\r\n\r\n12345\r\n01\r\n!\r\n0\r\nTrailer: x\r\n\r\n") == b"0\r\n\r\n12345!"
+    body = b"A;a=b\r\n0\r\n\r\n12345\r\n01\r\n!\r\n0\r\nTrailer: x\r\n\r\n"
+    assert response_payload(CHUNKED + body) == b"0\r\n\r\n12345!"
     assert response_payload(b"HTTP/1.0 200 OK\n\n1\r\n!\r\n") == b"1\r\n!\r\n"
 
 
 # Made-up broken messages.
-@pytest.mark.parametrize("message", [b"HTTP/1.1 200", CHUNKED, CHUNKED + b"5\r\nabc", CHUNKED + b"1\r\na\r\n", CHUNKED + b"x\r\n"])
+@pytest.mark.parametrize(
+    "message", [b"HTTP/1.1 200", CHUNKED, CHUNKED + b"5\r\nabc", CHUNKED + b"1\r\na\r\n", CHUNKED + b"x\r\n"]
+)
 def test_broken_framing_is_noticed(message):
     with pytest.raises(FramingError):
         response_payload(message)
@@ -43,9 +46,11 @@ def test_the_sample_pages_come_back(spark, medium_dir):
 
 def test_odd_pages_revisits_and_repeated_rows(spark, tmp_path, tiny_limits):
     # A made-up page and URL that try to pass for parts of an archive.
-    forged, url = format_record({"WARC-Type": "response"}, CHUNKED).decode() * 3, "http://x.example/é\r\nWARC-Type: request"
+    forged = format_record({"WARC-Type": "response"}, CHUNKED).decode() * 3
+    url = "http://x.example/é\r\nWARC-Type: request"
     texts = [*ODD_TEXTS, forged, "é🎬" * 20_000]
-    rows = [*((number, url, text) for number, text in enumerate(texts)), (10, url, forged), (50, None, forged), (None, "", "z")]
+    rows = [(number, url, text) for number, text in enumerate(texts)]
+    rows += [(10, url, forged), (50, None, forged), (None, "", "z")]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
 
     assert write_archives(pages, str(tmp_path / "warc"), segment_bytes=101, chunk_bytes=37) == len(rows)
@@ -53,12 +58,13 @@ def test_odd_pages_revisits_and_repeated_rows(spark, tmp_path, tiny_limits):
 
     originals = {1: 0, 50: 10}
     expected = [
-        (page_id, "revisit" if page_id in originals else "response", originals.get(page_id), (html or "").encode(), "ok")
-        for page_id, _, html in rows
+        (page, "revisit" if page in originals else "response", originals.get(page), (html or "").encode(), "ok")
+        for page, _, html in rows
     ]
     actual = records.select("page_id", "record_type", "refers_to", "payload", "status")
     assert rows_of(actual) == [expected[-1], *sorted(expected[:-1])]
-    assert rows_of(records.select("url").distinct()) == [("about:blank",), ("http://x.example/%C3%A9%0D%0AWARC-Type:%20request",)]
+    escaped = "http://x.example/%C3%A9%0D%0AWARC-Type:%20request"
+    assert rows_of(records.select("url").distinct()) == [("about:blank",), (escaped,)]
 
 
 def test_payloads_under_the_minimum_are_all_responses(spark, tmp_path):
@@ -79,7 +85,7 @@ def test_segments_are_found_in_any_order_and_file_and_damage_shows(spark, tmp_pa
         parts = [block[start : start + 33] for start in range(0, len(block), 33)]
         fields = [{**head, "WARC-Record-ID": name}, *({"warc-segment-origin-id": f"\r\n {name}"} for _ in parts[1:])]
         fields[-1]["WARC-Segment-Total-Length"] = total
-        return [format_record({**own, "WARC-Segment-Number": n}, part) for n, (own, part) in enumerate(zip(fields, parts), 1)]
+        return [format_record({**fields[n], "WARC-Segment-Number": n + 1}, part) for n, part in enumerate(parts)]
 
     # Made-up records, all but the first deliberately damaged.
     records = [
