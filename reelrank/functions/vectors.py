@@ -36,6 +36,11 @@ def squared_length(vector: str) -> Column:
     return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
 
 
+def is_finite(vector: str) -> Column:
+    """Whether no element is infinite or NaN, which Spark sorts above all numbers."""
+    return F.expr(f"array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')")
+
+
 def is_zero(vector: str) -> Column:
     """Whether all elements are zero."""
     return F.expr(f"array_min({vector}) = 0 AND array_max({vector}) = 0")

@@ -68,15 +68,16 @@ def explore(
     probes: Probes = Probes(),
     settings: Settings = EXPLORATION,
     strict: bool = False,
+    encoding: str = "UTF-8",
 ) -> Exploration:
     """Run the whole flow without saving anything. ``strict`` fails on a bad line or an untitled top movie."""
     files, catalogue = side_by_side(
         spark,
         lambda: load_rating_files(spark, data_path, rules.parser, strict),
-        lambda: load_catalogue(spark, catalogue_path, rules.titles, strict),
+        lambda: load_catalogue(spark, catalogue_path, rules.titles, strict, encoding),
     )
-    training_set = TrainingSet(files.ratings)
-    scored = _score_against_probes(training_set.fit(settings), catalogue.titles.frame, rules, probes)
+    with TrainingSet(files.ratings) as training_set:
+        scored = _score_against_probes(training_set.fit(settings), catalogue.titles.frame, rules, probes)
     ranks = top_per_group(scored.where(F.isnotnull("score")), ["side"], [F.desc("score"), "id"], probes.k)
     table = materialize(
         scored.join(training_set.counts, ["side", "id"])

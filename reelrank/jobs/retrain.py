@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.errors import ReelrankError
 from reelrank.functions.times import midnight
 from reelrank.model import FACTOR_SCHEMA, USER, FactorModel
-from reelrank.operators.ratings.log import PAIR, rating_cells
+from reelrank.operators.ratings.log import cells_checksum, rating_cells
 from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.cold_start import fold_in
 from reelrank.operators.training.alternating import Alternation
@@ -61,6 +61,8 @@ def train_resumably(
             states.append(state.model().users, finished)
         state = state.next()
     save_model(state.model(), model_path, settings=asdict(settings))
+    state.close()
+    data.close()
 
 
 def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_GRID) -> DataFrame:
@@ -70,7 +72,8 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = TUNING_
     ``baseline_rmse`` is the error of each movie's mean training rating on the same ratings.
     """
     require_absent(ratings.sparkSession, model_path)
-    models = TrainingSet(ratings.where(~is_held_out())).fit_all(grid)
+    with TrainingSet(ratings.where(~is_held_out())) as training_set:
+        models = training_set.fit_all(grid)
     place = F.col("place")
     report = materialize(holdout_errors(models, ratings)).select(
         F.lit([settings.rank for settings in grid])[place].alias("model_rank"),
@@ -104,8 +107,8 @@ def challenge(
 def _claim_state_folder(cells: DataFrame, settings: Settings, state_path: str) -> None:
     """Note what is being trained, and refuse to go on from the state of another training."""
     spark, note = cells.sparkSession, f"{state_path}/training.json"
-    checksum = F.bit_xor(F.xxhash64(*PAIR, "n", F.col("total").cast("float")))
-    training = json.dumps({"rank": settings.rank, "reg": settings.reg, "ratings": cells.agg(checksum).first()[0]})
+    (checksum,) = cells.agg(cells_checksum()).first()
+    training = json.dumps({"rank": settings.rank, "reg": settings.reg, "ratings": checksum})
     if not exists(spark, note):
         with staged(spark, note) as draft:
             write_note(spark, draft, training)

@@ -8,7 +8,6 @@ from reelrank.jobs.inputs import RatingFiles, load_rating_files
 from reelrank.operators.training.fitting import PRODUCTION, Settings, TrainingSet
 from reelrank.sources.files import require_absent
 from reelrank.sources.model_folder import save_model
-from reelrank.sources.scratch import checkpoints_in
 
 
 @dataclass(frozen=True)
@@ -31,14 +30,13 @@ def train(
     """Fit a model to the rating files at ``data_path`` and save it at ``model_path``.
 
     A model that is already there stays untouched unless ``overwrite`` is set, and the job says so
-    before it spends any time on training. Checkpoints go to ``checkpoint_path``, by default to the
-    cluster's shared folder. The saved ids have 32 bits like the files', so MLlib can load the model.
+    before it spends any time on training. With a ``checkpoint_path``, a stopped training goes on from
+    the state that it kept there. The saved ids have 32 bits like the files', so MLlib can load the model.
     """
     if not overwrite:
         require_absent(spark, model_path)
-    with checkpoints_in(spark, checkpoint_path):
-        files = load_rating_files(spark, data_path, strict=strict)
-        training_set = TrainingSet(files.ratings)
-        model = training_set.fit(settings)
+    files = load_rating_files(spark, data_path, strict=strict)
+    with TrainingSet(files.ratings) as training_set:
+        model = training_set.fit(settings, checkpoint_path)
     save_model(model, model_path, overwrite, id_type="int", settings=asdict(settings))
     return Training(files, training_set.counts)

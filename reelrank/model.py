@@ -1,8 +1,14 @@
 """The factor model: one vector per user and per movie, whose dot product predicts a rating."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelrank.errors import BadInputError
+from reelrank.functions.vectors import is_finite
+
 USER, MOVIE = "user", "movie"
 SIDES = (USER, MOVIE)
 FACTOR_SCHEMA = "id bigint, features array<double>"
@@ -26,6 +32,15 @@ def rank_of(vectors: DataFrame) -> int:
     return sample[0] if sample else 1
 
 
+@contextmanager
+def finite_vectors(vectors: DataFrame, side: str) -> Iterator[DataFrame]:
+    """Yield one side's vectors for the block to write once, and then fail if any of them wasn't finite."""
+    seen = Observation()
+    yield vectors.observe(seen, F.min(F.when(~is_finite("features"), F.col("id"))).alias("id"))
+    if (misfit := seen.get["id"]) is not None:
+        raise BadInputError(f"the vector of {side} {misfit} is not finite; look for ratings far off the scale")
+
+
 class FactorModel:
     """Two tables of ``id`` and ``features``, each with one row per id."""
 
@@ -45,6 +60,11 @@ class FactorModel:
         """The users' or the movies' table."""
         return {USER: self.users, MOVIE: self.movies}[side]
 
+    def with_side(self, side: str, vectors: DataFrame) -> "FactorModel":
+        """The same model with other vectors, of the same rank, for one side."""
+        sides = {USER: self.users, MOVIE: self.movies, side: vectors}
+        return FactorModel(sides[USER], sides[MOVIE], self._rank)
+
     def ids(self, side: str) -> DataFrame:
         """The ids of one side, named as in a rating table: ``user_id`` or ``movie_id``."""
         return self.side(side).select(F.col("id").alias(f"{side}_id"))

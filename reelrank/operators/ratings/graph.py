@@ -9,7 +9,7 @@ from reelrank.operators.scale.components import contract, leader_among
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.rating_matrix import RatingMatrix
 from reelrank.operators.scale.sizes import store
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -43,11 +43,14 @@ def core(ratings: DataFrame, min_degree: int = 10) -> DataFrame:
     def supported(cells: DataFrame, key: str) -> DataFrame:
         return cells.groupBy(key).agg(F.count("*").alias("degree")).where(F.col("degree") >= min_degree)
 
-    movies, n_before = store(supported(pairs.frame, "movie_id")), None
+    movies = store(supported(pairs.frame, "movie_id"))
     with RatingMatrix(pairs, movies) as matrix:
-        while movies.rows != n_before:
-            n_before = movies.rows
+        while True:
             users = supported(matrix.with_movies(movies.frame), "user_id")
-            movies = store(supported(matrix.with_users(users), "movie_id"))
+            before, movies = movies, store(supported(matrix.with_users(users), "movie_id"))
+            if movies.rows == before.rows:
+                break
+            release(before.frame)
         users = materialize(users)
+    release(pairs.frame, before.frame)
     return stack_sides(users.withColumnRenamed("user_id", "id"), movies.frame.withColumnRenamed("movie_id", "id"))

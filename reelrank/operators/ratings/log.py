@@ -65,6 +65,11 @@ def rating_cells(ratings: DataFrame, *more: Column) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"), *more)
 
 
+def cells_checksum() -> Column:
+    """An aggregate that tells one set of ``rating_cells`` from another, whatever their order."""
+    return F.bit_xor(F.xxhash64(*PAIR, "n", F.col("total").cast("float")))
+
+
 def votes(ratings: DataFrame) -> DataFrame:
     """One row per rated pair, with the number ``n`` of its ratings and their mean as ``vote``."""
     return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.avg("rating").alias("vote"))

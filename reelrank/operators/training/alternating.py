@@ -1,7 +1,7 @@
-"""Alternating least squares, one iteration at a time, for what Spark ML's ALS doesn't offer.
+"""Alternating least squares, one iteration at a time.
 
-That is: 64-bit ids, starting from given vectors, stopping and looking after any iteration, double
-precision, and users or movies with more ratings than one task can hold.
+Spark ML's ALS isn't used, as it lacks 64-bit ids, double precision, starting from given vectors, stopping
+and looking after any iteration, and room for a user or movie with more ratings than one task can hold.
 """
 
 import threading
@@ -30,7 +30,7 @@ from reelrank.operators.training.least_squares import (
     solve,
     solve_side,
 )
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 # A prime that spreads consecutive ids over many starting directions.
 _START_MODULUS = 1009
@@ -50,7 +50,15 @@ class Iteration(ABC):
 
     @abstractmethod
     def next(self) -> "Iteration":
-        """Solve for all movies and then for all users. This state stays as it is."""
+        """Solve for all movies and then for all users. This state is closed by that."""
+
+    @abstractmethod
+    def close(self) -> None:
+        """Free what this state holds on the cluster. Frames that it has given out can't be read after that."""
+
+    @abstractmethod
+    def movies(self) -> DataFrame:
+        """The movies' ``id`` and ``features``, from which the whole state follows."""
 
     @abstractmethod
     def model(self) -> FactorModel:
@@ -69,7 +77,7 @@ class Iteration(ABC):
 
 
 class Alternation:
-    """Stored ``rating_cells``, on which any number of trainings can be started."""
+    """Stored ``rating_cells``, on which any number of trainings can be started until it is closed."""
 
     def __init__(self, cells: Measured):
         self.cells = cells.frame
@@ -78,6 +86,16 @@ class Alternation:
         self._blocks = None
         self._lock = threading.Lock()
 
+    def __enter__(self) -> "Alternation":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the space of the cells and their blocks."""
+        release(*(table for table in (self.cells, self._blocks) if table is not None))
+
     def starting_users(self, rank: int, known: DataFrame | None = None) -> DataFrame:
         """A vector for every user of the cells: the ``known`` one, or else one derived from the id."""
         derived = F.array(*(F.cos(k * F.pmod("id", F.lit(_START_MODULUS))) for k in range(1, rank + 1)))
@@ -117,8 +135,15 @@ class _JoinIteration(Iteration):
         if not self._movies.rows:
             return self
         movies = store(solve_side(self._cells, MOVIE, self._users, self._objective))
+        self.close()
         return _JoinIteration(self._cells, self._objective, movies)
 
+    def close(self) -> None:
+        release(self._users.frame, self._movies.frame)
+
+    def movies(self) -> DataFrame:
+        return self._movies.frame
+
     def model(self) -> FactorModel:
         return FactorModel(self._users.frame, self._movies.frame, self._objective.rank)
 
@@ -144,7 +169,16 @@ class _BlockIteration(Iteration):
         self._shared = data.spark.sparkContext.broadcast((movie_ids, movie_vectors))
 
     def next(self) -> Iteration:
-        return _BlockIteration(self._data, self._objective, self._movie_ids, solve(self._sums, self._objective))
+        movie_vectors = solve(self._sums, self._objective)
+        self.close()
+        return _BlockIteration(self._data, self._objective, self._movie_ids, movie_vectors)
+
+    def close(self) -> None:
+        self._shared.destroy()
+
+    def movies(self) -> DataFrame:
+        movies = pa.table({"id": self._movie_ids, "features": nest_rows(self._movie_vectors)})
+        return self._data.spark.createDataFrame(movies, FACTOR_SCHEMA).coalesce(1)
 
     def model(self) -> FactorModel:
         objective, shared = self._objective, self._shared
@@ -154,8 +188,7 @@ class _BlockIteration(Iteration):
                 yield pa.record_batch({"id": block.user_ids, "features": nest_rows(vectors)})
 
         users = self._data.blocks().mapInArrow(solve_users, FACTOR_SCHEMA)
-        movies = pa.table({"id": self._movie_ids, "features": nest_rows(self._movie_vectors)})
-        return FactorModel(users, self._data.spark.createDataFrame(movies, FACTOR_SCHEMA), self._objective.rank)
+        return FactorModel(users, self.movies(), self._objective.rank)
 
     def loss_parts(self) -> LossParts:
         # The movies' equations hold all that the loss needs, so no rating is scored.

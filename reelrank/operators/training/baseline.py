@@ -7,7 +7,7 @@ from reelrank.model import stack_sides
 from reelrank.operators.ratings.log import rating_cells
 from reelrank.operators.scale.rating_matrix import RatingMatrix
 from reelrank.operators.scale.sizes import store
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 # Iterations that run as one plan before their result is stored.
 _STORE_EVERY = 3
@@ -31,13 +31,16 @@ def fit_biases(
         )
 
     first = store(biases(cells.frame.withColumn("bias", F.lit(0.0)), "movie_id", movie_damping))
-    movies = first.frame
+    movies = stored = first.frame
     with RatingMatrix(cells, first) as matrix:
         for iteration in range(2, iterations + 1):
             users = biases(matrix.with_movies(movies), "user_id", user_damping)
             movies = biases(matrix.with_users(users), "movie_id", movie_damping)
             if (iterations - iteration) % _STORE_EVERY == 0:
                 movies = materialize(movies)
+                release(stored)
+                stored = movies
         users = materialize(biases(matrix.with_movies(movies), "user_id", user_damping))
+    release(cells.frame)
     both = stack_sides(users.withColumnRenamed("user_id", "id"), movies.withColumnRenamed("movie_id", "id"))
     return both.withColumn("global_mean", mean)

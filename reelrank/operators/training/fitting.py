@@ -1,26 +1,25 @@
 """Fitting a factor model to ratings by alternating least squares."""
 
-import math
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
 from reelrank.functions.numbers import hash_fraction
-from reelrank.limits import BLOCK_ROWS
-from reelrank.model import FACTOR_SCHEMA, MOVIE, SIDES, USER, FactorModel
-from reelrank.operators.ratings.log import PAIR, rating_cells, rating_counts
-from reelrank.operators.scale.sizes import most_rows_per_key, store
-from reelrank.operators.training.alternating import Alternation
+from reelrank.model import FACTOR_SCHEMA, MOVIE, USER, FactorModel, finite_vectors
+from reelrank.operators.ratings.log import cells_checksum, rating_cells, rating_counts
+from reelrank.operators.scale.sizes import Measured, measure, store
+from reelrank.operators.training.alternating import Alternation, Iteration
 from reelrank.operators.training.least_squares import Objective
-from reelrank.sources.scratch import materialize
+from reelrank.sources.batch_table import BatchTable
+from reelrank.sources.scratch import materialize, release
 
-# Spark ML's starting vectors depend on its number of blocks, so that follows the data and never the cluster.
-_MIN_BLOCKS = 8
+# Iterations between two checkpoints.
+_KEEP_EVERY = 5
 
 # Width of the range, centred on zero, from which the small elements of a starting vector are drawn.
 _START_SPREAD = 0.5
@@ -59,80 +58,92 @@ EXPLORATION = Settings(rank=10, iterations=10, reg=0.01)
 
 def fit(ratings: DataFrame, settings: Settings = PRODUCTION) -> FactorModel:
     """Fit one model. Each row of ``user_id``, ``movie_id`` and ``rating`` counts, repeats too."""
-    return TrainingSet(ratings).fit(settings)
+    with TrainingSet(ratings) as training_set:
+        return training_set.fit(settings)
 
 
 def refit(old: FactorModel, cells: DataFrame, iterations: int, reg: float = PRODUCTION.reg) -> FactorModel:
     """Go on training a model on some ``rating_cells``. Users and movies without any keep their vectors."""
-    data = Alternation(store(cells))
-    first = data.from_users(store(data.starting_users(old.rank, old.users)), Objective(old.rank, reg))
-    new = first.after(iterations - 1).model()
-
-    def with_unrated(side: str) -> DataFrame:
-        both = new.side(side).join(old.side(side).withColumnRenamed("features", "old_features"), "id", "full")
-        return both.withColumn("features", F.coalesce("features", "old_features"))
-
-    return _stored(with_unrated(USER), with_unrated(MOVIE), old.rank)
+    with Alternation(store(cells)) as data:
+        users = store(data.starting_users(old.rank, old.users))
+        last = data.from_users(users, Objective(old.rank, reg)).after(iterations - 1)
+        release(users.frame)
+        return _stored(last, old)
 
 
 class TrainingSet:
-    """Ratings, measured and prepared once for any number of fits. They are read more than once.
+    """Ratings, prepared once for any number of fits. As a context manager, it frees its space at the end.
 
-    Spark ML's ALS does the work where it can. It takes only 32-bit ids, though, and holds all ratings
-    of a user or movie in one task. Ratings with wider ids or such a hot key go to ``Alternation``.
-    ``counts`` has the ``n_ratings`` per ``side`` and ``id``.
+    The model depends on the ratings and the settings alone: sizes and limits only choose where its sums are
+    added up. ``counts`` has the ``n_ratings`` per ``side`` and ``id``.
     """
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
-        self.counts = materialize(rating_counts(ratings))
-        is_wide = F.col("id").try_cast("int").isNull()
-        facts = self.counts.agg(F.sum("n_ratings"), F.max("n_ratings"), F.count_if(is_wide)).first()
-        ends, heaviest, n_wide_ids = (fact or 0 for fact in facts)
-        self.n_ratings = ends // len(SIDES)
-        self.suits_spark_ml = not n_wide_ids and heaviest <= most_rows_per_key(self.spark, self.n_ratings)
-        self._ratings = ratings.select(*PAIR, "rating")
-        self._alternation = None if self.suits_spark_ml else Alternation(store(rating_cells(ratings)))
-
-    def fit(self, settings: Settings = PRODUCTION) -> FactorModel:
-        """Train a model. Its tables are stored, so nothing that uses it ever trains again."""
-        if not self.n_ratings:
+        self.counts = rating_counts(ratings)
+        self._seen = Observation()
+        cells, self._movies = side_by_side(
+            self.spark,
+            lambda: store(rating_cells(ratings).observe(self._seen, cells_checksum().alias("checksum"))),
+            lambda: store(ratings.select(F.col("movie_id").cast("bigint").alias("id")).distinct()),
+        )
+        self._alternation = Alternation(cells)
+
+    def __enter__(self) -> "TrainingSet":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._alternation.close()
+        release(self._movies.frame)
+
+    def fit(self, settings: Settings = PRODUCTION, checkpoint_path: str | None = None) -> FactorModel:
+        """Train a model. Its tables are stored, so nothing that uses it ever trains again.
+
+        With a ``checkpoint_path``, the state is kept there every few iterations, in a folder that is named for the
+        ratings and the settings. The same training goes on from its last state, and any other begins afresh.
+        """
+        if not self._movies.rows:
             nothing = self.spark.createDataFrame([], FACTOR_SCHEMA).limit(0)
             return FactorModel(nothing, nothing, settings.rank)
-        model = self._fit_with_spark_ml(settings) if self.suits_spark_ml else self._fit_in_steps(settings)
-        return _stored(model.users, model.movies, settings.rank)
+        states = self._states(settings, checkpoint_path) if checkpoint_path else None
+        done = max((kept for kept in states.batches() if kept <= settings.iterations), default=0) if states else 0
+        (movies,) = measure(states.read_batches([done]).drop("batch") if done else self._starting_movies(settings))
+        state = self._alternation.from_movies(movies, settings.objective)
+        for finished in range(done + 1, settings.iterations + 1):
+            state = state.next()
+            if states and finished % _KEEP_EVERY == 0 and finished < settings.iterations:
+                states.append(state.movies(), finished)
+        return _stored(state)
 
     def fit_all(self, candidates: Sequence[Settings]) -> list[FactorModel]:
         """Train several models, a few at a time."""
         return side_by_side(self.spark, *(partial(self.fit, settings) for settings in candidates))
 
-    def _fit_with_spark_ml(self, settings: Settings) -> FactorModel:
-        blocks = max(_MIN_BLOCKS, math.ceil(self.n_ratings / BLOCK_ROWS.of(self.spark)))
-        is_implicit = settings.confidence is not None
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            implicitPrefs=is_implicit,
-            alpha=settings.confidence or 1.0,
-            userCol="user_id",
-            itemCol="movie_id",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-        ).fit(self._ratings.withColumn("rating", F.lit(1.0)) if is_implicit else self._ratings)
-        widened = F.col("id").cast("bigint"), F.col("features").cast("array<double>")
-        return FactorModel(fitted.userFactors.select(*widened), fitted.itemFactors.select(*widened))
-
-    def _fit_in_steps(self, settings: Settings) -> FactorModel:
-        # Movies start alike but for a little noise, so the first thing learned is each user's mean rating.
+    def _starting_movies(self, settings: Settings) -> Measured:
+        """Movies start alike but for a little noise, so the first thing learned is each user's mean rating."""
         noise = (hash_fraction("id", F.lit(settings.seed), F.lit(k)) - 0.5 for k in range(1, settings.rank))
-        start = F.array(F.lit(1.0), *(_START_SPREAD * element for element in noise)).alias("features")
-        movies = store(self.counts.where(F.col("side") == MOVIE).select("id", start))
-        return self._alternation.from_movies(movies, settings.objective).after(settings.iterations).model()
-
-
-def _stored(users: DataFrame, movies: DataFrame, rank: int) -> FactorModel:
-    sides = side_by_side(users.sparkSession, lambda: materialize(users), lambda: materialize(movies))
-    return FactorModel(*sides, rank)
+        start = F.array(F.lit(1.0), *(_START_SPREAD * element for element in noise))
+        ids = self._movies
+        return replace(ids, frame=ids.frame.withColumn("features", start), bytes=ids.bytes * (2 + settings.rank))
+
+    def _states(self, settings: Settings, checkpoint_path: str) -> BatchTable:
+        training = repr((tuple(settings.objective), settings.seed, self._seen.get["checksum"]))
+        name = hashlib.sha256(training.encode()).hexdigest()[:16]
+        return BatchTable(self.spark, f"{checkpoint_path.rstrip('/')}/movies-{name}", FACTOR_SCHEMA)
+
+
+def _stored(last: Iteration, old: FactorModel | None = None) -> FactorModel:
+    """End a training and store its model, with the vectors of an ``old`` one for the ids that it lacks."""
+    model = last.model()
+
+    def stored_side(side: str) -> DataFrame:
+        vectors = model.side(side)
+        if old:
+            both = vectors.join(old.side(side).withColumnRenamed("features", "old_features"), "id", "full")
+            vectors = both.select("id", F.coalesce("features", "old_features").alias("features"))
+        with finite_vectors(vectors, side) as watched:
+            return materialize(watched)
+
+    sides = side_by_side(model.users.sparkSession, partial(stored_side, USER), partial(stored_side, MOVIE))
+    last.close()
+    return FactorModel(*sides, model.rank)

@@ -23,6 +23,9 @@ from reelrank.operators.scale.blocks import Block
 from reelrank.operators.scale.joins import lookup, lookup_for_users
 from reelrank.operators.scale.sizes import Table, measure
 
+# A share of a matrix's trace that is just above its rounding errors.
+_LEAST_PENALTY = 1e-13
+
 
 class Objective(NamedTuple):
     """What is minimised.
@@ -120,7 +123,12 @@ def solve(sums: np.ndarray, objective: Objective) -> np.ndarray:
     """The minimising vector for each column of sums."""
     n, matrices, targets = equations(sums, objective.rank)
     matrices += objective.reg * n[:, None, None] * np.eye(objective.rank)
-    return np.linalg.solve(matrices, targets[..., None])[..., 0]
+    try:
+        return np.linalg.solve(matrices, targets[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        # Next to a rating that is absurdly large, the penalty is lost in rounding. This one isn't.
+        matrices += _LEAST_PENALTY * np.einsum("mii->m", matrices)[:, None, None] * np.eye(objective.rank)
+        return np.linalg.solve(matrices, targets[..., None])[..., 0]
 
 
 def _triangle(rank: int) -> list[tuple[int, int]]:

@@ -8,7 +8,7 @@ from reelrank.jobs.recommend import Recommender, train_and_recommend
 from reelrank.jobs.train import train
 from reelrank.operators.scoring.requests import route
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.model_folder import load_model
+from reelrank.sources.model_folder import open_model
 from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 
@@ -19,9 +19,9 @@ def train_and_save_model(spark: SparkSession, data_dir: str, keep_in: str | None
     Rank 5, 20 iterations, regularisation 0.1. Every good four-field line is one observation, repeats too. One row
     per ``side`` and ``id``.
     """
-    model_path = output_path(spark, keep_in, "model")
-    training = train(spark, Tables(spark, data_dir).export_lines("rating_lines"), model_path)
-    return training.counts.join(load_model(spark, model_path).vectors(), ["side", "id"])
+    model_path, checkpoint_path = (output_path(spark, keep_in, name) for name in ("model", "checkpoints"))
+    training = train(spark, Tables(spark, data_dir).export_lines("rating_lines"), model_path, checkpoint_path)
+    return training.counts.join(open_model(spark, model_path).vectors(), ["side", "id"])
 
 
 def train_then_recommend_all(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
@@ -31,7 +31,8 @@ def train_then_recommend_all(spark: SparkSession, data_dir: str, keep_in: str |
     lower id.
     """
     model_path, lists_path = output_path(spark, keep_in, "model"), output_path(spark, keep_in, "titled_lists")
-    return train_and_recommend(spark, *_text_files(spark, data_dir), model_path, lists_path)
+    paths = *_text_files(spark, data_dir), model_path, lists_path
+    return train_and_recommend(spark, *paths, checkpoint_path=keep_in and output_path(spark, keep_in, "checkpoints"))
 
 
 def explore_and_recommend_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ Folders written by MLlib itself, and by ``pyspark.ml``'s ALS, load as well.
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
 from reelrank.errors import ModelLoadError
-from reelrank.model import FACTOR_SCHEMA, FactorModel
+from reelrank.functions.vectors import is_finite
+from reelrank.model import FACTOR_SCHEMA, SIDES, FactorModel, finite_vectors
 from reelrank.sources.files import exists, list_names, read_note, staged, write_note
 
 # The class that a folder's metadata names, with the folders of its user and movie tables.
@@ -42,29 +44,35 @@ def save_model(
 
     An existing path is refused unless ``overwrite`` is set; the model it held is then kept beside
     the new one. MLlib can load the folder if ``id_type`` is ``int``. ``settings`` go into the
-    metadata, as a record of how the model was trained.
+    metadata, as a record of how the model was trained. A vector that isn't finite is refused. Each file
+    is sorted by id, so that looking up one id reads one page of it.
     """
     spark = model.users.sparkSession
     metadata = {"class": MLLIB_CLASS, "version": MLLIB_VERSION, "rank": model.rank}
     if settings:
         metadata["settings"] = dict(settings)
-    user_folder, movie_folder = TABLE_FOLDERS[MLLIB_CLASS]
-    users, movies = (side.withColumn("id", F.col("id").cast(id_type)) for side in (model.users, model.movies))
+
+    def write(side: str, folder: str) -> None:
+        with finite_vectors(model.side(side), side) as vectors:
+            vectors.withColumn("id", F.col("id").cast(id_type)).sortWithinPartitions("id").write.parquet(folder)
+
     with staged(spark, path, replace=overwrite) as draft:
-        side_by_side(
-            spark,
-            lambda: users.write.parquet(f"{draft}/{user_folder}"),
-            lambda: movies.write.parquet(f"{draft}/{movie_folder}"),
-        )
+        tables = zip(SIDES, TABLE_FOLDERS[MLLIB_CLASS])
+        side_by_side(spark, *(partial(write, side, f"{draft}/{folder}") for side, folder in tables))
         write_note(spark, f"{draft}/metadata/part-00000", json.dumps(metadata))
 
 
-def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Load and check a model folder. Narrower ids and floats are widened to 64 bits."""
+def open_model(spark: SparkSession, path: str) -> FactorModel:
+    """Open a model folder without reading any vector. Narrower ids and floats are widened to 64 bits."""
     metadata = read_metadata(spark, path)
     users, movies = (_read_table(spark, path, folder) for folder in TABLE_FOLDERS[metadata["class"]])
-    model = FactorModel(users, movies, metadata["rank"])
-    is_whole = F.size(F.array_compact("features")).eqNullSafe(model.rank)
+    return FactorModel(users, movies, metadata["rank"])
+
+
+def load_model(spark: SparkSession, path: str) -> FactorModel:
+    """Open a model folder, and check that every vector is whole and finite."""
+    model = open_model(spark, path)
+    is_whole = F.size(F.array_compact("features")).eqNullSafe(model.rank) & is_finite("features")
     try:
         misfit = model.vectors().where(~is_whole | (F.size("features") != model.rank)).first()
     except (Py4JJavaError, PySparkException) as cause:

@@ -35,36 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not root and not context.master.startswith("local"):
             raise ReelrankError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="reelrank-"))
+        context.setCheckpointDir(root or _passing_folder(spark, tempfile.gettempdir()))
     return root or context.getCheckpointDir()
 
 
-@contextmanager
-def checkpoints_in(spark: SparkSession, folder: str | None) -> Iterator[None]:
-    """Send Spark's checkpoints to ``folder`` for the block. None leaves them in the shared folder."""
-    if folder is None:
-        yield
-        return
-    context = spark.sparkContext
-    before = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    context.setCheckpointDir(folder)
-    try:
-        yield
-    finally:
-        context.setCheckpointDir(before)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this application's own folder."""
     with _folder_lock:
         root = checkpoint_root(spark)
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _own_folders:
-            folder = f"{root.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
-            file_system, location = locate(spark, folder)
-            file_system.mkdirs(location)
-            file_system.deleteOnExit(location)
-            _own_folders[owner] = folder
+            _own_folders[owner] = _passing_folder(spark, root)
     return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -117,3 +98,12 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _made_in_scope.reset(token)
     release(*made)
+
+
+def _passing_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder that goes when the application ends."""
+    folder = f"{parent.rstrip('/')}/reelrank-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelrank import limits
-from reelrank.errors import ReelrankError
+from reelrank.errors import BadInputError, ReelrankError
 from reelrank.jobs.retrain import train_resumably
 from reelrank.operators.ratings.log import valid_ratings
 from reelrank.operators.training.baseline import fit_biases
@@ -17,7 +17,6 @@ from reelrank.sources.batch_table import BatchTable
 from reelrank.sources.model_folder import load_model
 from reelrank.sources.tables import Tables
 from tests import brute_force
-from tests.awkward_data import WIDE_IDS
 from tests.support import (
     assert_same_vectors,
     read_valid_ratings,
@@ -28,11 +27,10 @@ from tests.support import (
 )
 
 BRIEF = Settings(rank=3, iterations=3, reg=0.1)
-TRAINERS = {
-    "spark_ml": {},
-    "wide_ids": {},
-    "hot_keys": {limits.GROUP_ROWS.key: 100, limits.BLOCK_ROWS.key: 400},
-    "hot_keys_and_many_movies": {limits.GROUP_ROWS.key: 20, limits.BROADCAST_BYTES.key: 0},
+LAYOUTS = {
+    "one_block": {},
+    "many_blocks": {limits.GROUP_ROWS.key: 100, limits.BLOCK_ROWS.key: 400},
+    "salted_joins": {limits.GROUP_ROWS.key: 20, limits.BROADCAST_BYTES.key: 0},
 }
 
 
@@ -41,42 +39,69 @@ def ratings(spark, awkward_dir):
     return valid_ratings(Tables(spark, awkward_dir)["ratings"])
 
 
-@pytest.fixture(params=TRAINERS)
-def trainer(spark, request):
-    with spark_settings(spark, TRAINERS[request.param]):
-        yield request.param
+@pytest.fixture(params=LAYOUTS)
+def any_layout(spark, request):
+    with spark_settings(spark, LAYOUTS[request.param]):
+        yield
 
 
 @pytest.fixture
-def rated(awkward_dir, trainer):
-    """The ratings that lead to a trainer: wide ids alone rule out Spark ML, and so does a hot key alone."""
-    everything = read_valid_ratings(awkward_dir)[["user_id", "movie_id", "rating"]]
-    is_wide = everything.user_id.isin(WIDE_IDS) | everything.movie_id.isin(WIDE_IDS)
-    return everything[~is_wide] if trainer in ("spark_ml", "hot_keys") else everything
+def rated(awkward_dir):
+    return read_valid_ratings(awkward_dir)[["user_id", "movie_id", "rating"]]
 
 
 def vectors_of(model):
     return vectors_by_side(model.vectors().toPandas())
 
 
-def test_every_trainer_ends_with_the_best_users_for_its_movies(spark, rated, trainer):
-    training_set = TrainingSet(spark.createDataFrame(rated))
-    users, movies = vectors_of(training_set.fit(BRIEF))
+def test_training_ends_with_the_best_users_for_its_movies(spark, rated, any_layout):
+    users, movies = vectors_of(fit(spark.createDataFrame(rated), BRIEF))
 
-    assert training_set.suits_spark_ml == (trainer == "spark_ml")
     assert set(movies) == set(rated.movie_id)
-    assert_same_vectors(users, brute_force.best_vectors(rated, "user_id", movies), 1e-4)
+    assert_same_vectors(users, brute_force.best_vectors(rated, "user_id", movies))
 
 
-def test_a_movie_with_a_third_of_the_ratings_is_hot_well_below_the_row_limit(spark):
-    def suits_spark_ml(every):
-        columns = "id DIV 100 AS user_id", f"if(id % {every} = 0, -1, id % 100) AS movie_id", "3D AS rating"
-        return TrainingSet(spark.range(180_000).selectExpr(*columns)).suits_spark_ml
+@pytest.mark.parametrize("layout", ["many_blocks", "salted_joins"])
+def test_size_limits_do_not_change_the_model(spark, ratings, layout):
+    expected = vectors_of(fit(ratings, BRIEF))
 
-    assert suits_spark_ml(every=100) and not suits_spark_ml(every=3)
+    with spark_settings(spark, LAYOUTS[layout]):
+        for actual, wanted in zip(vectors_of(fit(ratings, BRIEF)), expected):
+            assert_same_vectors(actual, wanted)
 
 
-def test_every_trainer_minimises_the_same_implicit_loss(spark, rated):
+def test_a_training_leaves_only_its_two_tables_in_scratch_space(ratings, shared_dir, any_layout):
+    before = set(shared_dir.glob("*/table-*"))
+    fit(ratings, replace(BRIEF, iterations=2))
+    assert len(set(shared_dir.glob("*/table-*")) - before) == 2
+
+
+def test_checkpoints_go_to_the_given_folder_and_a_stopped_training_resumes(spark, ratings, tmp_path):
+    settings = replace(BRIEF, iterations=6)
+
+    with spark_settings(spark, LAYOUTS["many_blocks"]), TrainingSet(ratings) as training_set:
+        expected = vectors_of(training_set.fit(settings, str(tmp_path)))
+        assert list(tmp_path.glob("movies-*/batch=5/*.parquet"))
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(TrainingSet, "_starting_movies")
+            resumed = vectors_of(training_set.fit(settings, str(tmp_path)))
+        with stopped_at(TrainingSet, "_starting_movies"):
+            training_set.fit(replace(settings, seed=1), str(tmp_path))
+
+    for actual, wanted in zip(resumed, expected):
+        assert_same_vectors(actual, wanted)
+
+
+def test_a_rating_beyond_single_precision_trains_and_one_that_overflows_fails_clearly(spark, rated):
+    def fit_with(stars):
+        return fit(spark.createDataFrame(rated.assign(rating=[stars, *rated.rating[1:]])), BRIEF)
+
+    assert all(np.isfinite(list(side.values())).all() for side in vectors_of(fit_with(1e39)))
+    with pytest.raises(BadInputError, match="not finite"):
+        fit_with(1e300)
+
+
+def test_training_minimises_the_implicit_loss(spark, rated, any_layout):
     confidence = 4.0
     settings = replace(BRIEF, rank=1, iterations=8, confidence=confidence)
     users, movies = vectors_of(fit(spark.createDataFrame(rated.drop_duplicates(["user_id", "movie_id"])), settings))
@@ -90,7 +115,6 @@ def test_every_trainer_minimises_the_same_implicit_loss(spark, rated):
         assert_same_vectors(vectors, expected, tolerance)
 
 
-@pytest.mark.parametrize("trainer", ["spark_ml", "wide_ids"], indirect=True)
 def test_the_seed_decides_the_model_and_the_partitioning_does_not(spark, rated):
     ratings = spark.createDataFrame(rated)
     first = vectors_of(fit(ratings, BRIEF))[0]
@@ -100,7 +124,6 @@ def test_the_seed_decides_the_model_and_the_partitioning_does_not(spark, rated):
     assert not np.allclose(other_seed[100], first[100])
 
 
-@pytest.mark.parametrize("trainer", ["spark_ml", "wide_ids"], indirect=True)
 def test_a_fitted_model_lives_in_the_shared_folder_and_not_on_executors(spark, rated, shared_dir):
     model = fit(spark.createDataFrame(rated), replace(BRIEF, iterations=1))
 
