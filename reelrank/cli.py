@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from reelrank.errors import BadInputError, ReelrankError
 from reelrank.jobs.explore import LENIENT, STANDARD, Probes, explore
-from reelrank.jobs.recommend import Recommender, single_request, train_and_recommend
+from reelrank.jobs.recommend import Recommender, train_and_recommend, write_report
 from reelrank.jobs.train import train
 from reelrank.model import MOVIE, USER
 from reelrank.operators.scoring.requests import REQUEST_TYPES
@@ -64,12 +64,15 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the best movies for a user, the best users for a movie, or answer a table of requests."""
     recommender = Recommender.load(spark, args.model, args.catalogue, args.top, args.strict, args.encoding)
+    if args.requests:
+        recommender.write_report(spark.read.parquet(args.requests), args.output)
+        return
     side, input_id = (MOVIE, args.movie) if args.user is None else (USER, args.user)
-    requests = spark.read.parquet(args.requests) if args.requests else single_request(spark, side, input_id)
+    report = recommender.report_on(side, input_id)
     if args.output:
-        recommender.write_report(requests, args.output)
+        write_report(report, args.output)
         return
-    lines = recommender.report(requests).orderBy("position").take(args.top + 1)
+    lines = report.orderBy("position").take(args.top + 1)
     if not lines:
         raise BadInputError(f"{side} {input_id} is not in the model")
     print("\n".join(row.line for row in lines))
@@ -78,13 +81,14 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train_and_recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save a model unless that has been done, then write every user's list."""
     paths = args.data, args.catalogue, args.model, args.output
-    train_and_recommend(spark, *paths, _settings(args), args.top, args.strict)
+    train_and_recommend(spark, *paths, _settings(args), args.top, args.strict, args.encoding, args.checkpoints)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the files, fit a model without saving it, and try it on a user and a movie."""
     rules, probes = LENIENT if args.lenient else STANDARD, Probes(args.user, args.movie, args.predict, args.top)
-    print("\n".join(explore(spark, args.data, args.catalogue, rules, probes, _settings(args), args.strict).report))
+    exploration = explore(spark, args.data, args.catalogue, rules, probes, _settings(args), args.strict, args.encoding)
+    print("\n".join(exploration.report))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +126,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--verbose", action="store_true", help="log what is read and skipped")
         if run not in (_ingest, _query):
             sub.add_argument("--strict", action="store_true", help="fail on bad input instead of skipping it")
+        if "--catalogue" in paths:
+            sub.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of the catalogue")
+        if run in (_train, _train_and_recommend):
+            sub.add_argument("--checkpoints", metavar="PATH", help="shared folder; a stopped training resumes from it")
         return sub
 
     _add_train_options(command("train", _train, "--data", "--model"))
@@ -137,7 +145,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_train_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--checkpoints", metavar="PATH", help="shared folder; by default spark.checkpoint.dir")
     parser.add_argument("--overwrite", action="store_true", help="replace a model, keeping the old one beside it")
     _add_settings(parser, PRODUCTION)
 
@@ -148,7 +155,6 @@ def _add_recommend_options(parser: argparse.ArgumentParser) -> None:
     asked.add_argument(REQUEST_TYPES[MOVIE], dest="movie", type=int, help="recommend users for this movie")
     asked.add_argument("--requests", metavar="PATH", help="Parquet table of request_id, recommend_type, input_id")
     parser.add_argument("--output", metavar="PATH", help="write the report to this new folder instead of printing it")
-    parser.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"], help="of the catalogue")
     _add_top(parser, 10)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import side_by_side
+from reelrank.functions.numbers import parse_integer
 from reelrank.jobs.inputs import load_catalogue
 from reelrank.jobs.train import train
 from reelrank.model import MOVIE, SIDES, USER, FactorModel
@@ -14,7 +15,7 @@ from reelrank.operators.parsing.status import require_status
 from reelrank.operators.scale.sizes import Table
 from reelrank.operators.scoring.reports import report_lines
 from reelrank.operators.scoring.requests import REQUEST_TYPES, SERVED, requested_lists, route
-from reelrank.operators.scoring.top_k import ranked_rows, top_movies
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies, top_users
 from reelrank.operators.training.fitting import PRODUCTION, Settings
 from reelrank.sources.files import exists, require_absent, write_table
 from reelrank.sources.model_folder import load_model
@@ -76,28 +77,41 @@ class Recommender:
 
     def report(self, requests: DataFrame) -> DataFrame:
         """The printed answer to requests of both types: ``request_id``, ``position`` and ``line``."""
-        self._check(requests)
+        self._check(requests, self.model)
         for_users, for_movies = (report_lines(self._titled_lists(requests, side), side) for side in SIDES)
         return for_users.union(for_movies)
 
+    def report_on(self, side: str, input_id: int) -> DataFrame:
+        """The printed answer about one user or movie."""
+        return report_lines(self._serve(input_id, side), side)
+
     def write_report(self, requests: DataFrame, path: str) -> DataFrame:
         """Write the report as a new text folder, each request's lines together and in order, and return it."""
-        report = materialize(self.report(requests))
-        write_lines(report, path, order_by=["request_id", "position"])
-        return report
+        return write_report(self.report(requests), path)
 
     def _serve(self, asked: int | DataFrame, side: str) -> DataFrame:
-        if not isinstance(asked, DataFrame):
-            asked = single_request(self.model.users.sparkSession, side, asked)
-        self._check(asked.where(F.col("recommend_type") == REQUEST_TYPES[side]))
-        return self._titled_lists(asked, side)
+        if isinstance(asked, DataFrame):
+            self._check(asked.where(F.col("recommend_type") == REQUEST_TYPES[side]), self.model)
+            return self._titled_lists(asked, side)
+        # One id is a constant, which reaches the scan of its side's files.
+        model = self.model.with_side(side, self.model.side(side).where(F.col("id") == parse_integer(F.lit(str(asked)))))
+        self._check(single_request(model.users.sparkSession, side, asked), model)
+        lists = (top_movies if side == USER else top_users)(model.users, model.movies, self.k)
+        return with_titles(ranked_rows(lists.withColumn("request_id", F.lit(0).cast("bigint"))), self.titles)
 
     def _titled_lists(self, requests: DataFrame, side: str) -> DataFrame:
         return with_titles(ranked_rows(requested_lists(requests, self.model, side, self.k)), self.titles)
 
-    def _check(self, requests: DataFrame) -> None:
+    def _check(self, requests: DataFrame, model: FactorModel) -> None:
         if self.strict:
-            require_status(route(requests, self.model), "request", SERVED)
+            require_status(route(requests, model), "request", SERVED)
+
+
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report's lines as a new text folder, by ``request_id`` and ``position``, and return them."""
+    report = materialize(report)
+    write_lines(report, path, order_by=["request_id", "position"])
+    return report
 
 
 def train_and_recommend(
@@ -109,6 +123,8 @@ def train_and_recommend(
     settings: Settings = PRODUCTION,
     k: int = 10,
     strict: bool = False,
+    encoding: str = "UTF-8",
+    checkpoint_path: str | None = None,
 ) -> DataFrame:
     """Train and save a model, reload it, and write every user's titled list as a new table.
 
@@ -116,9 +132,9 @@ def train_and_recommend(
     on from there when it is run again.
     """
     require_absent(spark, lists_path)
-    titles = load_catalogue(spark, catalogue_path, strict=strict).titles
+    titles = load_catalogue(spark, catalogue_path, strict=strict, encoding=encoding).titles
     if exists(spark, model_path):
         log.info("%s: using the model that is already there", model_path)
     else:
-        train(spark, data_path, model_path, settings=settings, strict=strict)
+        train(spark, data_path, model_path, checkpoint_path, settings, strict)
     return write_table(Recommender(load_model(spark, model_path), titles, k).movies_for_everyone(), lists_path)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import GROUP_ROWS
-from reelrank.operators.scale.sizes import Table, measure
+from reelrank.operators.scale.sizes import Measured, Table, measure
+
+# More keys than this touch most pages of a file anyway.
+_MOST_FILTER_KEYS = 200
 
 # Only this many keys are salted. Any other holds under 1/10,000 of the rows and is joined as it is.
 _MAX_HOT_KEYS = 10_000
@@ -32,6 +35,17 @@ def lookup(facts: DataFrame, table: Table, key: str | Sequence[str], how: str =
     return SaltedJoin(facts, keys).join(table.frame, how)
 
 
+def restrict(table: DataFrame, keys: Measured) -> DataFrame:
+    """The rows of a stored table whose key is among some distinct, stored ``keys`` of one column.
+
+    A few keys become a filter that reaches the scan, so files that are sorted by the key are mostly skipped.
+    """
+    (key,) = keys.frame.columns
+    if keys.rows > _MOST_FILTER_KEYS:
+        return lookup(table, keys, key, "semi").select(table.columns)
+    return table.where(F.col(key).isin([value for (value,) in keys.frame.collect()]))
+
+
 def lookup_for_users(cells: DataFrame, movies: Table) -> DataFrame:
     """A ``lookup`` by ``movie_id`` for cells, one per user and movie, that are then aggregated by user.
 

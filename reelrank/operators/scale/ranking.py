@@ -55,9 +55,7 @@ class _Running:
     combine: Callable[[Column, Column], Column]
 
     def added_to(self, rows: Table, name: str) -> DataFrame:
-        """Small groups take a plain window; a large one, or a whole table, is cut into slices."""
-        if not self.group:
-            return self._in_slices(rows.frame if isinstance(rows, Measured) else rows, name)
+        """Small groups take a plain window; a large one is cut into slices. A whole table is one group."""
         stored = rows if isinstance(rows, Measured) else store(rows)
         frame, limit = stored.frame, most_rows_per_key(stored.frame.sparkSession, stored.rows)
         if stored.rows <= limit or frame.groupBy(*self.group).count().where(F.col("count") > limit).isEmpty():

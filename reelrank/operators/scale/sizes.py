@@ -33,6 +33,10 @@ class Measured:
         """Whether the frame is small enough to be sent whole to every executor."""
         return self.bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
+    def ids(self, name: str) -> "Measured":
+        """Just one column of the rows, which holds numbers."""
+        return Measured(self.frame.select(name), self.rows, 8 * self.rows)
+
     def renamed(self, **new_names: str) -> "Measured":
         """The same rows with some columns renamed, given as ``old="new"``."""
         return replace(self, frame=self.frame.withColumnsRenamed(new_names))

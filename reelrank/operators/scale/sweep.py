@@ -53,6 +53,8 @@ def sweep(
     spark, user_rows = users.frame.sparkSession, users.frame
     if not (users.rows and movies.rows):
         return Sweep(spark.createDataFrame([], schema).limit(0), True)
+    if skip is not None:
+        skip = lookup(skip.select("user_id", "movie_id"), users.ids("id").renamed(id="user_id"), "user_id", "semi")
     if not movies.fits_broadcast:
         user_blocks, movie_blocks = (math.ceil(side.rows / TILE_VECTORS.of(spark)) for side in (users, movies))
         grid = max(user_blocks, spark.sparkContext.defaultParallelism // movie_blocks), movie_blocks
@@ -60,9 +62,9 @@ def sweep(
 
     if skip is not None:
         # With unknown movies dropped first, a user's list is no longer than the broadcast table.
-        known = lookup(skip, movies.renamed(id="movie_id"), "movie_id", "semi")
+        known = lookup(skip, movies.ids("id").renamed(id="movie_id"), "movie_id", "semi")
         user_rows = user_rows.join(_skip_lists(known), "id", "left")
-    if movies.rows >= _FEW_MOVIES:
+    if movies.rows >= _FEW_MOVIES and users.rows > 1:
         tasks = task_count(spark, users.rows * movies.rows, _MIN_CELLS_PER_TASK, cells_per_task)
         # After a join by id, Spark would drop a shuffle by the bare id and then merge the tasks by their bytes.
         user_rows = user_rows.repartition(tasks, F.xxhash64("id"))

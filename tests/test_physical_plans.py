@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import limits
+from reelrank.jobs.recommend import Recommender
 from reelrank.model import USER
+from reelrank.operators.parsing.catalogue import joined_titles
 from reelrank.operators.ratings.log import rating_cells, valid_ratings
 from reelrank.operators.scale.ranking import top_per_group
 from reelrank.operators.scoring.top_k import top_movies
@@ -72,3 +74,19 @@ def test_scoring_keeps_all_cores_busy_even_after_a_join_with_the_rated_pairs(spa
         tasks = {task for task, _ in lists.select(F.spark_partition_id(), "user_id").collect()}
 
     assert len(tasks) == cores
+
+
+def test_one_requested_id_reaches_the_scan_of_the_vectors(spark, small_dir, plan_of):
+    tables = Tables(spark, small_dir)
+    recommender = Recommender(tables.model(), joined_titles(tables["movie_lines"]))
+
+    assert re.search(r"PushedFilters: .*EqualTo\(id,100\)", plan_of(recommender.movies_for(100)))
+
+
+def test_rated_pairs_are_gathered_only_for_the_users_who_are_scored(spark, small_dir, plan_of):
+    tables = Tables(spark, small_dir)
+
+    lists = top_movies(tables["user_factors"].where("id < 9"), tables["movie_factors"], skip=tables["ratings"])
+
+    before_gathering = plan_of(lists).split("partial_collect_set")[0]
+    assert re.search(r"Left keys \[1\]: \[user_id.*\n.*\nJoin type: LeftSemi", before_gathering)

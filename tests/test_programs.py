@@ -70,8 +70,9 @@ def assert_fits(table, rated, rank, reg, error_share):
     assert error < error_share * rated.rating.std()
 
 
-def test_the_saved_model_fits_the_good_lines(spark, small_dir):
-    table = programs.train_and_save_model(spark, small_dir).toPandas()
+def test_the_saved_model_fits_the_good_lines(spark, small_dir, tmp_path):
+    table = programs.train_and_save_model(spark, small_dir, str(tmp_path)).toPandas()
+    assert len(list(tmp_path.glob("checkpoints/movies-*/batch=*"))) == 3
     assert_fits(table, good_lines(files.PARSE_RATINGS_STRICT_SQL, small_dir), rank=5, reg=0.1, error_share=0.6)
 
 
@@ -120,8 +121,17 @@ def test_training_reports_its_input_and_checkpoints_where_told(spark, run, paths
         ["rating lines: 5 (1 skipped)", "first rating: Rating(100,200,5.0)", f"model saved to {paths['new']}"],
     )
     assert load_model(spark, paths["new"]).rank == 2
-    assert list((tmp_path / "checkpoints").glob("*/rdd-*/part-*"))
-    assert paths["checkpoints"] not in spark.sparkContext.getCheckpointDir()
+    assert list((tmp_path / "checkpoints").glob("movies-*/batch=5/part-*"))
+
+
+def test_every_command_with_a_catalogue_takes_its_encoding(run, paths, tmp_path):
+    (tmp_path / "catalogue").write_bytes("200|Misérables".encode("latin-1"))
+    options = "--data {data} --catalogue {catalogue} --encoding ISO-8859-1 --iterations 6 --top 1"
+
+    assert "Misérables" in run(f"explore {options}")[1][-1]
+    assert run("train-and-recommend --model {new} --output {output} --checkpoints {checkpoints} " + options) == (0, [])
+    assert "Misérables" in set(pd.read_parquet(paths["output"]).title)
+    assert list((tmp_path / "checkpoints").glob("movies-*/batch=5"))
 
 
 @pytest.mark.parametrize(
