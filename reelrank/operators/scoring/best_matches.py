@@ -39,12 +39,14 @@ def best_matches(
     rounded: bool,
     barred: Cells,
     to_beat: np.ndarray | float = -np.inf,
+    slack: float = 0.0,
 ) -> Matches:
     """Each query's ``k`` best candidates, exactly and in the order of ``keep_best``, without the ``barred``.
 
     No score exceeds the product of the two lengths. So the longest candidates are tried first, and
     the search widens only for queries whose k-th best a shorter one could still reach. Matches
-    below a query's ``to_beat`` may be left out.
+    below a query's ``to_beat`` may be left out. With a ``slack``, a query's search ends as soon as its k-th
+    best is within that share of what a shorter candidate could reach at best.
     """
     lengths, query_lengths = np.linalg.norm(candidates, axis=1), np.linalg.norm(queries, axis=1)
     longest_first = np.argsort(-lengths)
@@ -61,7 +63,7 @@ def best_matches(
     while is_open.any():
         for rows, estimates in _estimates(queries, is_open, candidates[:width], barred):
             floor = np.maximum(_at_most_kth_best(estimates, k), to_beat[rows]) - margin[rows]
-            settled = query_lengths[rows] * lengths[width] < floor if width < len(ids) else slice(None)
+            settled = (1 - slack) * query_lengths[rows] * lengths[width] < floor if width < len(ids) else slice(None)
             done = rows[settled]
             near = estimates[settled] >= np.maximum(floor[settled], np.finfo(float).min)[:, None]
             best = _best_of_near(near, queries[done], ids[:width], candidates[:width], k, rounded)

@@ -7,13 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import hash_fraction
 from reelrank.model import FactorModel
 from reelrank.operators.scale.arrays import column, exact_dots, numbers
-from reelrank.operators.scale.sizes import measure, store
+from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.best_matches import sort_key
-from reelrank.operators.scoring.top_k import ranked_rows, top_movie_ids, top_movies
-from reelrank.sources.scratch import materialize
+from reelrank.operators.scoring.top_k import ranked_rows, top_movies
 
 # Few enough for their candidates' vectors to stay in the processor's cache.
 _USERS_AT_ONCE = 256
@@ -42,26 +40,13 @@ def diversified(model: FactorModel, k: int = 10, candidates: int = 50) -> DataFr
     return lists.mapInArrow(pick, "user_id bigint, rank int, movie_id bigint, score double")
 
 
-def shortlisted_top_movies(
-    model: FactorModel, k: int = 10, miss_rate: float = 0.02, first_panel: int = 500
-) -> DataFrame:
-    """Nearly every user's top ``k``, with true scores, looking only at a shortlist of movies.
+def nearly_top_movies(model: FactorModel, k: int = 10, slack: float = 0.15) -> DataFrame:
+    """Nearly every user's top ``k``, with true scores, without scoring the movies that could hardly enter it.
 
-    Few movies are ever among anybody's best. The shortlist holds those in the exact lists of a panel
-    of users picked by hash. The share of the panel's places held by movies listed only once estimates
-    the share that other users will miss (Good and Turing); the panel grows until that is at most
-    ``miss_rate``. Its size thus depends on the movies and not on the number of users.
+    Movies are tried from the longest vector down, and each user stops when their list is within ``slack`` of the
+    most that the others could score. No user's list depends on any other user.
     """
-    users, movies = measure(model.users, model.movies)
-    panel_size = first_panel
-    while True:
-        panel = model.users.where(hash_fraction("id") * users.rows < panel_size)
-        places = top_movie_ids(panel, movies, k).select(F.explode("movie_ids").alias("id"))
-        listed = materialize(places.groupBy("id").count())
-        missed = listed.agg(F.count_if(F.col("count") == 1) / F.sum("count")).first()[0]
-        if panel_size >= users.rows or (missed is not None and missed <= miss_rate):
-            return ranked_rows(top_movies(users, model.movies.join(listed, "id", "semi"), k))
-        panel_size *= 4
+    return ranked_rows(top_movies(model.users, model.movies, k, slack=slack))
 
 
 def _pick_diverse(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:

@@ -31,17 +31,19 @@ def top_movies(
     rounded: bool = False,
     shelf: str | None = None,
     with_features: bool = False,
+    slack: float = 0.0,
 ) -> DataFrame:
     """The best movies of every user: ``user_id`` and ``matches`` of ``movie_id`` and ``score``.
 
     ``shelf`` names an int column of ``movies``; a user then gets one list for each of its values.
-    ``with_features`` adds the movie's ``features`` to every match.
+    ``with_features`` adds the movie's ``features`` to every match. A ``slack`` makes the lists approximate:
+    the last listed score may then fall short of an unlisted one by up to that share of it.
     """
     _require_positive(k)
     owner = ["user_id", shelf] if shelf else ["user_id"]
     fields = "movie_id bigint, score double" + (", features array<double>" if with_features else "")
     schema = f"user_id bigint, {f'{shelf} int, ' if shelf else ''}matches array<struct<{fields}>>"
-    kernel = partial(_best_movies_kernel, k=k, rounded=rounded, shelf=shelf, with_features=with_features)
+    kernel = partial(_best_movies_kernel, k=k, rounded=rounded, shelf=shelf, with_features=with_features, slack=slack)
     lists, are_final = sweep(users, movies, kernel, schema, skip)
     return lists if are_final else _merge(lists, owner, "movie_id", k, rounded)
 
@@ -81,6 +83,7 @@ def _best_movies_kernel(
     rounded: bool,
     shelf: str | None = None,
     with_features: bool = False,
+    slack: float = 0.0,
 ) -> Iterator[pa.RecordBatch]:
     """List each user's best among the given movies."""
     labels = numbers(movies, shelf) if shelf else np.zeros(movies.num_rows, np.int32)
@@ -89,7 +92,7 @@ def _best_movies_kernel(
         user_ids, user_vectors = ids_and_vectors(batch)
         for label, (movie_ids, movie_vectors) in shelves.items():
             barred = skipped_cells(batch, movie_ids)
-            best = best_matches(user_vectors, movie_ids, movie_vectors, k, rounded, barred)
+            best = best_matches(user_vectors, movie_ids, movie_vectors, k, rounded, barred, slack=slack)
             fields = {"movie_id": best.ids, "score": best.scores}
             if with_features:
                 fields["features"] = nest_rows(movie_vectors[np.searchsorted(movie_ids, best.ids)])

@@ -79,11 +79,11 @@ def diversified_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_movies_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's ten best movies, scoring only a shortlist of the catalogue.
+    """Nearly every user's ten best movies, scoring only those that have a fair chance with that user.
 
-    One row per user and ``rank``. Scores are exact; the shortlist is sized to miss about 2% of the true places.
+    One row per user and ``rank``. Scores are exact, and the tenth is within 15% of any that was missed.
     """
-    return shelves.shortlisted_top_movies(Tables(spark, data_dir).model())
+    return shelves.nearly_top_movies(Tables(spark, data_dir).model())
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reelrank.jobs.ingest import estimate_raters, write_monthly_raters
 from reelrank.model import FactorModel
 from reelrank.operators.ratings.neighbours import audience_overlap
 from reelrank.operators.scoring.audiences import score_quantiles
-from reelrank.operators.scoring.shelves import shortlisted_top_movies
+from reelrank.operators.scoring.shelves import nearly_top_movies
 from reelrank.operators.scoring.similarity import similar_users
 from reelrank.plans import discovery, neighbourhood, rating_log
 from tests.support import read_valid_ratings, read_vectors, spark_settings, vectors_frame
@@ -46,18 +46,30 @@ def assert_nearly_top_movies(lists, users, movies):
     assert (hits.sum(axis=1) >= 5).mean() >= 0.95
 
 
-def test_shortlisted_top_movies_of_the_sample_model(spark, medium_dir):
+def test_nearly_top_movies_of_the_sample_model(spark, medium_dir):
     lists = discovery.approx_top_movies_all_users(spark, medium_dir)
     assert_nearly_top_movies(lists, read_vectors(medium_dir, "user"), read_vectors(medium_dir, "movie"))
 
 
-def test_the_shortlist_grows_when_every_movie_is_somebodys_favourite(spark):
+def test_nearly_top_movies_when_every_movie_is_somebodys_favourite(spark):
     users = scattered(3000, 1)
     directions = np.random.default_rng(2).normal(size=(1500, 5))
     movies = dict(enumerate(directions / np.linalg.norm(directions, axis=1, keepdims=True)))
     model = FactorModel(vectors_frame(spark, users), vectors_frame(spark, movies))
 
-    assert_nearly_top_movies(shortlisted_top_movies(model, first_panel=50), users, movies)
+    assert_nearly_top_movies(nearly_top_movies(model), users, movies)
+
+
+def test_a_small_minority_of_opposite_taste_gets_its_own_short_vectors(spark):
+    random = np.random.default_rng(3)
+    users = dict(enumerate(random.normal(1, 0.2, (2000, 5)))) | {-1: -np.ones(5), -2: -np.arange(5.0)}
+    niche = dict(enumerate(random.normal(-0.1, 0.02, (20, 5)), 5000))
+    model = FactorModel(
+        vectors_frame(spark, users), vectors_frame(spark, dict(enumerate(random.normal(1, 0.2, (2000, 5)))) | niche)
+    )
+
+    minority = {user: users[user] for user in (-1, -2)}
+    assert_nearly_top_movies(nearly_top_movies(model).where("user_id < 0"), minority, niche)
 
 
 def assert_nearly_similar_users(lists, users):
