@@ -1,21 +1,25 @@
 """What movies have in common through their raters, without listing the pairs of a user's movies.
 
-This is the product of the rating matrix with its own transpose. Users are hashed into shards of
-bounded size. A task multiplies one shard and emits, per movie, one sparse row of sums; a second
-step adds up each movie's rows and keeps only the partners that the caller chooses. So a blockbuster
-is spread over all shards, and a user who rated thousands of movies adds arithmetic, not rows.
+This is the product of the rating matrix with its own transpose. A task owns a stripe of the movies and one
+group of the users. It streams the group past, shard by shard, into one sparse row of sums per movie. Groups
+follow the number of cores and not the size of the log, so more ratings make longer tasks but no more rows. A
+blockbuster is spread over all groups, and a user who rated thousands of movies over all stripes.
+
+The groups' rows are added up in a tree, and only the partners that the caller chooses are kept. With a single
+group, a task's rows are final and no pair is shuffled at all.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.limits import BLOCK_ROWS
@@ -24,10 +28,26 @@ from reelrank.operators.scale.blocks import Block, pack, unpack
 from reelrank.operators.scale.sizes import task_count
 
 _ENTRY = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
+_ROW_SCHEMA = "movie_id bigint, part bigint, entries binary"
 _PAIR_SCHEMA = "movie_id bigint, n_raters bigint, rank int, other_id bigint, n_common bigint, product double"
 _MIN_CELLS_PER_TASK = 20_000
 _ENTRIES_PER_BATCH = 100_000
 
+# Entries that a task gathers before it passes its rows on and begins anew.
+_MOST_ENTRIES = 10_000_000
+
+# Every cell is copied to each stripe, so a catalogue that needs more passes its rows on more often instead.
+_MOST_STRIPES = 32
+
+# Rows of one movie that one task adds up at each level of the tree.
+_FAN_IN = 32
+
+# A prime that keeps ids with a common factor from falling into one stripe.
+_STRIPE_MODULUS = 1009
+
+# A movie, the number of a partial row of it, and that row.
+_Row = tuple[int, int, np.ndarray]
+
 
 class Partners(NamedTuple):
     """One movie's number of raters, and the other movies that share any of them, by rising id."""
@@ -41,35 +61,72 @@ class Partners(NamedTuple):
 Choice = Callable[[Partners], np.ndarray]
 
 
-def common_raters(cells: DataFrame, n_cells: int, choose: Choice) -> DataFrame:
+@dataclass(frozen=True)
+class Grid:
+    """How the work is divided, and whether a task has room for its stripe's sums with every movie."""
+
+    stripes: int
+    groups: int
+    shards: int
+    shard_cells: int
+    holds_stripe: bool
+
+    @property
+    def parts(self) -> int:
+        """About how many partial rows a movie has at most. It is 1 only if a task's rows are sure to be final."""
+        return self.groups if self.holds_stripe else self.groups + self.shards
+
+    @classmethod
+    def of(cls, spark: SparkSession, n_cells: int, n_movies: int) -> "Grid":
+        """Enough stripes for a task to hold all its sums, and enough groups to keep the cores busy."""
+        tasks = max(1, min(spark.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK))
+        needed = math.ceil(n_movies**2 / _MOST_ENTRIES)
+        stripes = min(_MOST_STRIPES, max(needed, tasks))
+        groups, shard_cells = math.ceil(tasks / stripes), BLOCK_ROWS.of(spark)
+        shards = task_count(spark, n_cells, _MIN_CELLS_PER_TASK, shard_cells)
+        return cls(stripes, groups, shards, shard_cells, needed <= stripes)
+
+
+def common_raters(cells: DataFrame, n_cells: int, n_movies: int, choose: Choice) -> DataFrame:
     """Pairs of ``movie_id`` and ``other_id`` from at most ``n_cells`` of ``user_id``, ``movie_id``, ``weight``.
 
     ``n_common`` counts the users who have both movies, ``product`` sums the products of their two
     weights, and ``n_raters`` counts the users of ``movie_id``. ``choose`` runs in the tasks and
     returns the places of the partners to keep; ``rank`` numbers them in that order.
     """
-    spark = cells.sparkSession
-    shards = max(1, math.ceil(n_cells / BLOCK_ROWS.of(spark)))
-    # With fewer shards than cores, several tasks share a shard, each for its own stripe of movies.
-    stripes = task_count(spark, n_cells, _MIN_CELLS_PER_TASK, BLOCK_ROWS.of(spark)) // shards
-    blocks = pack(cells, ["weight"], shards * stripes).withColumn("task", F.spark_partition_id())
-    if stripes > 1:
-        first = F.col("task") - F.col("task") % stripes
-        copies = blocks.withColumn("task", F.explode(F.sequence(first, first + stripes - 1)))
-        blocks = copies.repartitionById(shards * stripes, "task")
-    rows = blocks.mapInArrow(partial(_multiply_shard, stripes=stripes), "movie_id bigint, entries binary")
-    by_movie = rows.repartition("movie_id").sortWithinPartitions("movie_id")
-    return by_movie.mapInArrow(partial(_chosen_pairs, choose=choose), _PAIR_SCHEMA)
-
-
-def _multiply_shard(batches: Iterator[pa.RecordBatch], stripes: int) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        stripe = slice(batches[0].column("task")[0].as_py() % stripes, None, stripes)
-        for movie_ids, rows in _in_batches(_partial_rows(list(unpack(batches)), stripe)):
-            yield pa.record_batch({"movie_id": movie_ids, "entries": [row.tobytes() for row in rows]})
-
-
-def _partial_rows(shard: list[Block], stripe: slice) -> Iterator[tuple[int, np.ndarray]]:
+    grid = Grid.of(cells.sparkSession, n_cells, n_movies)
+    first_task = F.spark_partition_id() % grid.groups * grid.stripes
+    blocks = pack(cells, ["weight"], grid.shards).withColumn("task", first_task)
+    copies = blocks.withColumn("task", F.explode(F.sequence("task", F.col("task") + grid.stripes - 1)))
+    dealt, summed = copies.repartitionById(grid.groups * grid.stripes, "task"), partial(_multiply, grid=grid)
+    parts = grid.parts
+    while parts > 1:
+        rows = dealt.mapInArrow(partial(_as_batches, summed=summed), _ROW_SCHEMA)
+        parts = math.ceil(parts / _FAN_IN)
+        salted = rows.withColumn("part", F.col("part") % parts)
+        dealt, summed = salted.repartition("movie_id", "part").sortWithinPartitions("movie_id", "part"), _add_parts
+    return dealt.mapInArrow(partial(_chosen_pairs, summed=summed, choose=choose), _PAIR_SCHEMA)
+
+
+def _multiply(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[_Row]:
+    """The sums of one stripe of movies over one group of users."""
+    if (first := next(batches, None)) is None:
+        return
+    part, stripe = divmod(first.column("task")[0].as_py(), grid.stripes)
+    rows, held = {}, 0
+    for shard in _gathered(unpack(chain([first], batches)), lambda block: len(block.users), grid.shard_cells):
+        for movie_id, row in _partial_rows(shard, stripe, grid.stripes):
+            before = rows.get(movie_id, row[:0])
+            rows[movie_id] = _add_rows(before, row) if len(before) else row
+            held += len(rows[movie_id]) - len(before)
+            if held > _MOST_ENTRIES and not grid.holds_stripe:
+                yield from ((own_id, part, sums) for own_id, sums in rows.items())
+                rows, held = {}, 0
+        part += grid.groups
+    yield from ((own_id, part, sums) for own_id, sums in rows.items())
+
+
+def _partial_rows(shard: list[Block], stripe: int, stripes: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each movie in a stripe of the shard's movies, its sums with all movies over the shard's users."""
     movie_ids = np.unique(np.concatenate([block.movie_ids for block in shard]))
     movies = np.concatenate([np.searchsorted(movie_ids, block.movie_ids)[block.movies] for block in shard])
@@ -77,16 +134,33 @@ def _partial_rows(shard: list[Block], stripe: slice) -> Iterator[tuple[int, np.n
     degrees = np.concatenate([np.bincount(block.users) for block in shard])
     users, user_ends = np.repeat(np.arange(len(degrees)), degrees), np.cumsum(degrees)
     cells_by_movie = np.split(np.argsort(movies, kind="stable"), np.cumsum(np.bincount(movies))[:-1])
-    for movie_id, cells in zip(movie_ids[stripe], cells_by_movie[stripe]):
+    for movie in np.flatnonzero(movie_ids % _STRIPE_MODULUS % stripes == stripe):
+        cells = cells_by_movie[movie]
         raters = users[cells]
         lengths = degrees[raters]
         their_cells = np.repeat(user_ends[raters] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
         products = weights[their_cells] * np.repeat(weights[cells], lengths)
-        yield movie_id, _sparse_row(movie_ids, movies[their_cells], None, products)
+        yield movie_ids[movie], _sparse_row(movie_ids, movies[their_cells], products)
+
 
+def _as_batches(batches: Iterator[pa.RecordBatch], summed: Callable) -> Iterator[pa.RecordBatch]:
+    for movie_ids, parts, rows in _in_batches(summed(batches)):
+        yield pa.record_batch({"movie_id": movie_ids, "part": parts, "entries": [row.tobytes() for row in rows]})
 
-def _chosen_pairs(batches: Iterator[pa.RecordBatch], choose: Choice) -> Iterator[pa.RecordBatch]:
-    for movie_ids, n_raters, rows in _in_batches(_chosen_rows(batches, choose)):
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Row]:
+    """Add up sorted rows that agree in movie and part. One running sum is held at a time."""
+    partial_rows = (
+        (movie_id, part, np.frombuffer(entries.as_buffer(), _ENTRY))
+        for batch in batches
+        for movie_id, part, entries in zip(numbers(batch, "movie_id"), numbers(batch, "part"), batch.column("entries"))
+    )
+    for (movie_id, part), rows in groupby(partial_rows, itemgetter(0, 1)):
+        yield movie_id, part, reduce(_add_rows, map(itemgetter(2), rows))
+
+
+def _chosen_pairs(batches: Iterator[pa.RecordBatch], summed: Callable, choose: Choice) -> Iterator[pa.RecordBatch]:
+    for movie_ids, n_raters, rows in _in_batches(_chosen_rows(summed(batches), choose)):
         lengths, entries = [len(row) for row in rows], np.concatenate(rows)
         yield pa.record_batch(
             {
@@ -100,32 +174,31 @@ def _chosen_pairs(batches: Iterator[pa.RecordBatch], choose: Choice) -> Iterator
         )
 
 
-def _chosen_rows(batches: Iterator[pa.RecordBatch], choose: Choice) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each movie, its raters and its chosen entries, from sorted partial rows. One running sum is held at a time."""
-    partial_rows = (
-        (movie_id, np.frombuffer(entries.as_buffer(), _ENTRY))
-        for batch in batches
-        for movie_id, entries in zip(numbers(batch, "movie_id"), batch.column("entries"))
-    )
-    for movie_id, parts in groupby(partial_rows, itemgetter(0)):
-        row = reduce(_add_rows, map(itemgetter(1), parts))
+def _chosen_rows(rows: Iterable[_Row], choose: Choice) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each movie, its raters and its chosen entries, from its final row."""
+    for movie_id, _, row in rows:
         own = np.searchsorted(row["id"], movie_id)
         n_raters, others = row["n_common"][own], np.delete(row, own)
         yield movie_id, n_raters, others[choose(Partners(n_raters, *(others[field] for field in _ENTRY.names)))]
 
 
 def _add_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    both = np.concatenate((left, right))
-    return _sparse_row(*np.unique(both["id"], return_inverse=True), both["n_common"], both["product"])
+    """Merge two rows that are sorted by id."""
+    places = np.searchsorted(left["id"], right["id"])
+    is_new = left["id"].take(places, mode="clip") != right["id"]
+    total = left.copy()
+    for field in ("n_common", "product"):
+        total[field][places[~is_new]] += right[field][~is_new]
+    return np.insert(total, places[is_new], right[is_new])
 
 
-def _sparse_row(ids: np.ndarray, places: np.ndarray, counts: np.ndarray | None, products: np.ndarray) -> np.ndarray:
-    """Sum counts (1 each if None) and products by their place in ``ids``."""
+def _sparse_row(ids: np.ndarray, places: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Count and sum products by their place in ``ids``."""
     # For a rare movie in a large catalogue, sorting its few places beats a pass over all ids.
     if len(places) * 16 < len(ids):
         used, places = np.unique(places, return_inverse=True)
         ids = ids[used]
-    n_common = np.bincount(places, counts, len(ids))
+    n_common = np.bincount(places, minlength=len(ids))
     present = np.flatnonzero(n_common)
     row = np.empty(len(present), _ENTRY)
     row["id"], row["n_common"] = ids[present], n_common[present]
@@ -135,12 +208,17 @@ def _sparse_row(ids: np.ndarray, places: np.ndarray, counts: np.ndarray | None,
 
 def _in_batches(records: Iterable[tuple]) -> Iterator[list[list]]:
     """Gather records that end in a sparse row until they hold enough entries, and give them field by field."""
-    batch, n_entries = [], 0
-    for record in records:
-        batch.append(record)
-        n_entries += 1 + len(record[-1])
-        if n_entries >= _ENTRIES_PER_BATCH:
-            yield [list(field) for field in zip(*batch)]
-            batch, n_entries = [], 0
-    if batch:
+    for batch in _gathered(records, lambda record: 1 + len(record[-1]), _ENTRIES_PER_BATCH):
         yield [list(field) for field in zip(*batch)]
+
+
+def _gathered(items: Iterable, size_of: Callable[..., int], enough: int) -> Iterator[list]:
+    gathered, size = [], 0
+    for item in items:
+        gathered.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered

@@ -64,7 +64,7 @@ def audience_overlap(
     def could_reach_minimum(partners: Partners) -> np.ndarray:
         return np.flatnonzero(partners.n_common / partners.n_raters >= min_overlap)
 
-    found = common_raters(sketches.frame, sketches.rows, could_reach_minimum)
+    found = common_raters(sketches.frame, sketches.rows, sizes.rows, could_reach_minimum)
     sized = lookup(lookup(found, sizes, "movie_id"), sizes.renamed(movie_id="other_id", size="other_size"), "other_id")
     is_larger = F.array("size", "movie_id") > F.array("other_size", "other_id")
     shared = F.least(F.col("size") * F.col("n_common") / F.col("n_raters"), F.col("other_size"))
@@ -77,18 +77,18 @@ def audience_overlap(
 
 
 def _neighbours(cells: Measured, k: int, min_common: int) -> DataFrame:
-    lengths = (
+    lengths = store(
         cells.frame.groupBy("movie_id")
         .agg(F.count("*").alias("n_raters"), F.sqrt(F.sum(F.col("vote") * F.col("vote"))).alias("length"))
         .where(F.col("n_raters") >= min_common)
     )
     weight = (F.col("vote") / F.col("length")).alias("weight")
-    weighted = lookup(cells.frame, store(lengths), "movie_id").select(*PAIR, weight)
+    weighted = lookup(cells.frame, lengths, "movie_id").select(*PAIR, weight)
 
     def most_similar(partners: Partners) -> np.ndarray:
         eligible = np.flatnonzero(partners.n_common >= min_common)
         return eligible[np.argsort(-np.rint(partners.product[eligible] * COMPARISON_SCALE), kind="stable")[:k]]
 
-    return common_raters(weighted, cells.rows, most_similar).selectExpr(
+    return common_raters(weighted, cells.rows, lengths.rows, most_similar).selectExpr(
         "movie_id", "rank", "other_id AS neighbour_id", "n_common", "product AS similarity"
     )
