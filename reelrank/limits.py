@@ -32,3 +32,6 @@ BLOCK_ROWS = Limit("spark.reelrank.blockRows", 5_000_000)
 
 # Vectors of one side that one task holds in memory as a tile of the score matrix.
 TILE_VECTORS = Limit("spark.reelrank.tileVectors", 250_000)
+
+# Partitions of a table that a stream or job keeps up to date. A table keeps the number that it was made with.
+TABLE_BUCKETS = Limit("spark.reelrank.tableBuckets", 8)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.concurrency import side_by_side
 from reelrank.plans import sql_parts as sql
-from reelrank.sources.scratch import output_path, scratch_path
+from reelrank.sources.scratch import output_path
 from reelrank.sources.tables import Tables
 from reelrank.streaming.monitors import ErrorMonitor, RatingSessions, TrendingMovies
 from reelrank.streaming.ratings import CurrentRatings, FileIngest, UserVectors
-from reelrank.streaming.retraining import replay_history
-from reelrank.streaming.serving import RequestServer, Uptake
+from reelrank.streaming.retraining import Retrainer
+from reelrank.streaming.serving import RequestServer, Uptake, prepare_for_service
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
@@ -158,12 +159,17 @@ QUALIFY row_number() OVER (PARTITION BY request_id, movie_id ORDER BY rated_at,
 """
 
 
-def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_and_swap(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """All requests, answered by a running server that switches to each model retrained from the rating stream.
 
-    The history is delivered in three periods, with a retraining after each. One row per request, as from
-    ``stream_serve_requests``, with the ``model_version`` that answered it.
+    The two streams run at the same time, and neither waits for the other. One row per request, as from
+    ``stream_serve_requests``, with the ``model_version`` that was in service when its batch was answered.
     """
     tables = Tables(spark, data_dir)
-    registry, folder = tables.export_registry(), scratch_path(spark, "replay")
-    return replay_history(tables["ratings"], tables["rec_requests"], registry, folder)
+    registry = tables.export_registry(keep_in)
+    prepare_for_service(registry, registry.version_in_service())
+    server = RequestServer(spark, output_path(spark, keep_in, "swapping_server"), registry)
+    retrainer = Retrainer(spark, output_path(spark, keep_in, "retrainer"), registry)
+    requests, ratings = tables.stream("rec_requests"), tables.stream("ratings")
+    answers, _ = side_by_side(spark, lambda: server.catch_up(requests), lambda: retrainer.catch_up(ratings))
+    return answers

@@ -5,13 +5,21 @@ already there does nothing, which is what lets a job or a stream run again after
 has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from reelrank.sources.files import exists, list_names, staged
+from reelrank.limits import TABLE_BUCKETS
+from reelrank.sources.files import exists, list_names, read_note, staged, write_note
+
+# Days that share a partition, so that the days around a batch lie in one or two.
+_DAYS_TOGETHER = 28
+
+# A batch tidies at most one in so many partitions.
+_TIDYING_TURNS = 8
 
 
 class BatchTable:
@@ -60,9 +68,9 @@ class BatchTable:
 class UpsertTable:
     """A table with one row per key: of a key's versions, the one that is highest in the columns ``latest_by``.
 
-    An upsert writes only its own rows. Every ``snapshot_every`` batches the whole table is written
-    as a snapshot, which bounds the versions of a key that a read has to choose from. Older
-    snapshots and the batches that the newest one covers are history: nothing reads them again.
+    Rows are partitioned by a hash of the key's first column, and sorted by key. An upsert writes its own rows,
+    and a reader can ask for just the partitions of some keys. Once a partition is spread over ``tidy_after``
+    batches, a later batch takes over all its rows; no batch does that for more than a few partitions.
     """
 
     def __init__(
@@ -71,52 +79,87 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        latest_by: Sequence[str] = ("batch",),
-        snapshot_every: int = 32,
+        latest_by: Sequence[str] = ("written_in",),
+        tidy_after: int = 32,
     ):
+        self.spark = spark
+        self.path = path
         self.key = list(key)
         self.latest_by = list(latest_by)
-        self.snapshot_every = snapshot_every
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.tidy_after = tidy_after
+        self._schema = StructType.fromDDL(f"{schema}, written_in bigint")
+        self.columns = self._schema.fieldNames()[:-1]
+        self._folders = BatchTable(spark, path, schema)
 
     def batches(self) -> list[int]:
         """The numbers of the complete upserts, rising."""
-        return self._changes.batches()
+        return self._folders.batches()
 
     def has(self, batch: int) -> bool:
         """Whether an upsert is complete."""
-        return self._changes.has(batch) or self._snapshots.has(batch)
+        return self._folders.has(batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store rows, at most one per key, as the given batch or else as the next one."""
-        snapshot, changes = self._live_batches()
         if batch is None:
-            batch = max(snapshot + changes, default=-1) + 1
+            batch = max(self.batches(), default=-1) + 1
         if self.has(batch):
             return
-        self._changes.append(rows, batch)
-        if len(changes) + 1 >= self.snapshot_every:
-            self._snapshots.append(self.read(), batch)
-
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current row of each key. ``only`` narrows the table by key before anything is shuffled."""
-        snapshot, changes = self._live_batches()
-        versions = self._changes.read_batches(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
-        if only and (snapshot or changes):
+        layout = self._layout()
+        scattered = [part for part, batches in enumerate(layout) if len(batches) >= self.tidy_after]
+        tidied = sorted(scattered, key=lambda part: -len(layout[part]))[: max(1, len(layout) // _TIDYING_TURNS)]
+        part = self._partition(len(layout))
+        rows = rows.select(*self.columns, F.lit(batch).alias("written_in")).to(self._schema)
+        if tidied:
+            merged = self._latest(rows.where(part.isin(tidied)).union(self._versions(layout, tidied)))
+            rows = rows.where(~part.isin(tidied)).union(merged)
+        with staged(self.spark, f"{self.path}/batch={batch}") as draft:
+            dealt = rows.withColumn("part", part).hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+            dealt.write.partitionBy("part").parquet(draft)
+            for name in list_names(self.spark, draft):
+                written = int(name.removeprefix("part="))
+                layout[written] = [batch] if written in tidied else [*layout[written], batch]
+            write_note(self.spark, f"{draft}/_layout.json", json.dumps(layout))
+
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The current row of each key. ``only`` narrows the table by key before anything is shuffled.
+
+        Given values of the key's first column to read ``around``, only their partitions are opened.
+        """
+        layout = self._layout()
+        parts = range(len(layout))
+        if around is not None and any(layout):
+            parts = [part for (part,) in around.select(self._partition(len(layout))).distinct().collect()]
+        versions = self._versions(layout, parts)
+        if only and any(layout):
             versions = only(versions)
-        if len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.latest_by))
-            versions = versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return versions.select(self._changes.columns)
+        if any(len(layout[part]) > 1 for part in parts):
+            versions = self._latest(versions)
+        return versions.select(self.columns)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._changes.read_batches([batch]).select(self._changes.columns)
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self.batches() if batch > max(snapshot, default=-1)]
+        rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch}")
+        return rows.where(F.col("written_in") == batch).select(self.columns)
+
+    def _layout(self) -> list[list[int]]:
+        """Per partition, the batches that hold its rows."""
+        if batches := self.batches():
+            return json.loads(read_note(self.spark, f"{self.path}/batch={batches[-1]}/_layout.json"))
+        return [[] for _ in range(TABLE_BUCKETS.of(self.spark))]
+
+    def _partition(self, buckets: int) -> Column:
+        field = self._schema[self.key[0]]
+        value = F.col(field.name).cast(field.dataType)
+        if isinstance(field.dataType, DateType):
+            return F.pmod(F.floor(F.unix_date(value) / _DAYS_TOGETHER), F.lit(buckets))
+        return F.pmod(F.xxhash64(value), F.lit(buckets))
+
+    def _versions(self, layout: list[list[int]], parts: Iterable[int]) -> DataFrame:
+        if folders := [f"{self.path}/batch={batch}/part={part}" for part in parts for batch in layout[part]]:
+            return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.createDataFrame([], self._schema).limit(0)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.latest_by))
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

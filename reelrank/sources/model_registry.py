@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from reelrank.errors import ModelLoadError
 from reelrank.model import FactorModel
 from reelrank.sources.files import list_names, read_note, staged, write_note
-from reelrank.sources.model_folder import load_model, read_metadata, save_model
+from reelrank.sources.model_folder import load_model, open_model, read_metadata, save_model
 
 
 class ModelRegistry:
@@ -53,6 +53,14 @@ class ModelRegistry:
         """Load a version, by default the one in service."""
         return load_model(self.spark, self._entry("versions", version or self.version_in_service()))
 
+    def open(self, version: int) -> FactorModel:
+        """A version as it was checked when it was saved. No vector is read."""
+        return open_model(self.spark, self._entry("versions", version))
+
+    def product_path(self, version: int, name: str) -> str:
+        """Where a table that is derived from a version is kept with it."""
+        return f"{self._entry('products', version)}/{name}"
+
     def metadata(self, version: int) -> dict:
         """A version's rank and the settings that were saved with it."""
         return read_metadata(self.spark, self._entry("versions", version))

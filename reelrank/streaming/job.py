@@ -5,9 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.operators.scale.joins import restrict
+from reelrank.operators.scale.sizes import Measured
+from reelrank.sources.batch_table import UpsertTable
 from reelrank.sources.scratch import scratch_scope
 
 
+def history_of(table: UpsertTable, keys: Measured) -> DataFrame:
+    """A table's rows for some stored values of its key's first column. Other partitions aren't opened."""
+    return table.read(lambda versions: restrict(versions, keys), around=keys.frame)
+
+
 class StreamJob(ABC):
     """A stream that keeps tables up to date. They lie in ``folder``, together with its checkpoint.
 
@@ -16,6 +24,8 @@ class StreamJob(ABC):
     fell between two tables.
     """
 
+    interval = "0 seconds"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -32,9 +42,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def start(self, *streams: DataFrame, every: str = "0 seconds") -> StreamingQuery:
-        """Keep running, and look for new input at the given interval."""
-        return self._start(streams, processingTime=every)
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep running, and look for new input at the given interval, or else at the job's own."""
+        return self._start(streams, processingTime=every or self.interval)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off the input that has arrived since the last run, then stop and return the result."""

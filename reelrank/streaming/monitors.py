@@ -1,16 +1,20 @@
 """Streams that watch the rating log: what is trending, who is in a sitting, and how the model ages."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.model import FactorModel
+from reelrank.concurrency import side_by_side
+from reelrank.model import SIDES, FactorModel
 from reelrank.operators.ratings.log import PAIR, is_late, timed_ratings, valid_ratings
 from reelrank.operators.ratings.timeline import SPAN_SCHEMA, merge_spans, rating_spans, sliding_chart
-from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.joins import lookup, restrict
+from reelrank.operators.scale.sizes import store
 from reelrank.operators.scoring.prediction import with_score
-from reelrank.sources.batch_table import BatchTable, UpsertTable
+from reelrank.sources.batch_table import UpsertTable
 from reelrank.sources.scratch import materialize
-from reelrank.streaming.job import StreamJob
+from reelrank.streaming.job import StreamJob, history_of
 
 
 class TrendingMovies(StreamJob):
@@ -24,7 +28,8 @@ class TrendingMovies(StreamJob):
         super().__init__(spark, folder)
         self.days = days
         self.k = k
-        self.visits = BatchTable(spark, f"{folder}/visits", "user_id bigint, movie_id bigint, day date")
+        visit = "user_id bigint, movie_id bigint, day date"
+        self.visits = UpsertTable(spark, f"{folder}/visits", visit, ["day", *PAIR])
         schema = "window_start date, rank int, movie_id bigint, n_users bigint"
         self.chart = UpsertTable(spark, f"{folder}/chart", schema, ["window_start", "rank"])
 
@@ -34,14 +39,12 @@ class TrendingMovies(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store the visits, and rank the windows that hold any of them again."""
-        self.visits.append(rows.distinct(), batch)
-        day_number = F.unix_date("day")
-        first, last = self.visits.read_batches([batch]).agg(F.min(day_number), F.max(day_number)).first()
-        if first is None:
-            return
-        reach = self.days - 1
-        chart = sliding_chart(self.visits.read().where(_between("day", first - reach, last + reach)), self.days, self.k)
-        self.chart.upsert(chart.where(_between("window_start", first - reach, last)), batch)
+        self.visits.upsert(rows.distinct(), batch)
+        touched, reach = self.visits.changed_in(batch).select("day").distinct(), self.days - 1
+        windows = store(touched.select(_days_from("day", -reach, 0).alias("window_start")).distinct())
+        days = store(windows.frame.select(_days_from("window_start", 0, reach).alias("day")).distinct())
+        chart = sliding_chart(history_of(self.visits, days), self.days, self.k)
+        self.chart.upsert(lookup(chart, windows, "window_start", "semi"), batch)
 
     def result(self) -> DataFrame:
         """One row per ``window_start`` and ``rank``."""
@@ -70,10 +73,9 @@ class RatingSessions(StreamJob):
             return
         spans = materialize(rating_spans(rows, self.gap_minutes), self.spark)
         since = (F.min("started_at") - F.expr(f"INTERVAL {self.gap_minutes} MINUTES")).alias("since")
-        raters = spans.groupBy("user_id").agg(since)
-        # A session's end never moves back, so this filter can't hide its newest version behind an older one.
-        in_reach = self.sessions.read(lambda stored: lookup(stored, raters, "user_id").where("ended_at >= since"))
-        known = in_reach.where("n_ratings > 0")
+        raters = store(spans.groupBy("user_id").agg(since))
+        theirs = lookup(history_of(self.sessions, raters.ids("user_id")), raters, "user_id")
+        known = theirs.where("ended_at >= since AND n_ratings > 0").drop("since")
         merged = merge_spans(spans.unionByName(known), self.gap_minutes)
         # Sessions only grow, so one with the same start and count is unchanged and isn't written again.
         changed = merged.join(known, [*self.sessions.key, "n_ratings"], "anti")
@@ -104,9 +106,9 @@ class ErrorMonitor(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the batch's counts and squared errors to the days that it touches."""
-        error = F.col("rating") - F.col("score")
+        rows, error = materialize(rows, self.spark), F.col("rating") - F.col("score")
         added = (
-            with_score(rows, self.model)
+            with_score(rows, self._part_of_model(rows))
             .groupBy("day")
             .agg(
                 F.count("*").alias("n_ratings"),
@@ -130,7 +132,16 @@ class ErrorMonitor(StreamJob):
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
         return self.days.read().withColumn("rmse", rmse).drop("squared_error")
 
+    def _part_of_model(self, rows: DataFrame) -> FactorModel:
+        """The vectors of a batch's users and movies, so that only those are measured and joined."""
+
+        def vectors(side: str) -> DataFrame:
+            ids = store(rows.select(F.col(f"{side}_id").alias("id")).distinct())
+            return materialize(restrict(self.model.side(side), ids))
+
+        return FactorModel(*side_by_side(self.spark, *(partial(vectors, side) for side in SIDES)), self.model.rank)
+
 
-def _between(day: str, first: int, last: int) -> Column:
-    """Whether a date column lies between two days, which are counted from 1970."""
-    return F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+def _days_from(day: str, first: int, last: int) -> Column:
+    """One row for each day from ``first`` to ``last`` days after a date."""
+    return F.explode(F.sequence(F.date_add(day, first), F.date_add(day, last)))

@@ -3,31 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.times import parse_unix_seconds
 from reelrank.jobs.ingest import current_ratings_table
 from reelrank.model import USER, rank_of
 from reelrank.operators.parsing.rating_lines import parse_four_fields
 from reelrank.operators.parsing.status import OK, is_ok
 from reelrank.operators.ratings.log import PAIR, current_ratings, timed_ratings
-from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.sizes import measure, store
 from reelrank.operators.training.fitting import PRODUCTION
 from reelrank.operators.training.least_squares import Objective, solve_side
 from reelrank.sources.batch_table import BatchTable, UpsertTable
-from reelrank.streaming.job import StreamJob
+from reelrank.streaming.job import StreamJob, history_of
 
 
 class FileIngest(StreamJob):
-    """Parses a stream of ``file_name`` and ``line`` into a table of ratings and a quarantine."""
+    """Parses a stream of ``file_name`` and ``line`` into a table of ratings and a quarantine.
+
+    A rating's ``rated_at`` is null unless its fourth field is a time in Unix seconds.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        rating_schema = "file_name string, user_id bigint, movie_id bigint, rating double"
+        rating_schema = "file_name string, user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
         self.ratings = BatchTable(spark, f"{folder}/ratings", rating_schema)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, status string")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Parse every line by the four-field rule."""
-        return parse_four_fields(lines.select("file_name", "line")).drop("time_field")
+        parsed = parse_four_fields(lines.select("file_name", "line"))
+        return parsed.withColumn("rated_at", parse_unix_seconds(F.col("time_field"))).drop("time_field")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Append the good lines as ratings, and the others with their text and status."""
@@ -92,8 +96,7 @@ class UserVectors(CurrentRatings):
         """Store the batch's ratings, then the new vectors of its users."""
         super().apply(rows, batch)
         raters = store(self.current.changed_in(batch).select("user_id").distinct())
-        theirs = self.current.read(lambda stored: lookup(stored, raters, "user_id", "semi"))
-        cells = theirs.select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"))
+        cells = history_of(self.current, raters).select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"))
         solved = solve_side(cells, USER, self.movies, self.objective)
         self.vectors.upsert(solved.withColumnsRenamed({"id": "user_id", "n_ratings": "n_movies"}), batch)
 

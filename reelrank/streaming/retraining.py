@@ -1,14 +1,15 @@
 """A model that keeps learning from the rating log while requests are being served."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.ratings.log import PAIR, rating_cells, valid_ratings
+from reelrank.operators.scale.sizes import store
 from reelrank.operators.training.fitting import PRODUCTION, refit
-from reelrank.sources.batch_table import BatchTable
+from reelrank.sources.batch_table import UpsertTable
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.streaming.job import StreamJob
-from reelrank.streaming.serving import RequestServer
+from reelrank.sources.scratch import materialize
+from reelrank.streaming.job import StreamJob, history_of
+from reelrank.streaming.serving import prepare_for_service
 
 
 class Retrainer(StreamJob):
@@ -16,8 +17,13 @@ class Retrainer(StreamJob):
 
     Training starts from the model in service, so a few iterations suffice and the vectors keep their
     meaning. Users and movies without ratings keep their vectors: a swap never makes an id unknown.
+
+    It is a stream of its own beside the ``RequestServer``, with which it shares only the registry, and does all
+    that a new model needs before the promotion. Training reads every cell, so batches come hourly by default.
     """
 
+    interval = "1 hour"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -25,64 +31,35 @@ class Retrainer(StreamJob):
         registry: ModelRegistry,
         iterations: int = 3,
         reg: float = PRODUCTION.reg,
+        k: int = 10,
     ):
         super().__init__(spark, folder)
         self.registry = registry
         self.iterations = iterations
         self.reg = reg
-        self.cells = BatchTable(spark, f"{folder}/cells", "user_id bigint, movie_id bigint, n bigint, total double")
+        self.k = k
+        schema = "user_id bigint, movie_id bigint, n bigint, total double"
+        self.cells = UpsertTable(spark, f"{folder}/cells", schema, PAIR)
 
     def prepare(self, rating_log: DataFrame) -> DataFrame:
         """Keep the valid ratings."""
         return valid_ratings(rating_log).select(*PAIR, "rating")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store the batch's cells and retrain, unless this batch's model is in service already."""
-        self.cells.append(rating_cells(rows), batch)
+        """Add the batch to its cells and retrain, unless this batch's model is in service already."""
+        if not self.cells.has(batch):
+            new = materialize(rating_cells(rows), self.spark)
+            known = history_of(self.cells, store(new.select("user_id").distinct())).join(new, PAIR, "semi")
+            self.cells.upsert(new.unionByName(known).groupBy(*PAIR).sum("n", "total").toDF(*self.cells.columns), batch)
         settings = {"iterations": self.iterations, "reg": self.reg, "stream": self.folder, "batch": batch}
-        is_promoted = self.registry.metadata(self.registry.version_in_service()).get("settings") == settings
-        if not is_promoted and not self.cells.read_batches([batch]).isEmpty():
-            cells = self.cells.read().groupBy(*PAIR).sum("n", "total").toDF(*self.cells.columns)
-            model = refit(self.registry.load(), cells, self.iterations, self.reg)
-            self.registry.promote(self.registry.add(model, settings))
+        in_service = self.registry.version_in_service()
+        if self.registry.metadata(in_service).get("settings") == settings or self.cells.changed_in(batch).isEmpty():
+            return
+        model = refit(self.registry.open(in_service), self.cells.read(), self.iterations, self.reg)
+        version = self.registry.add(model, settings)
+        prepare_for_service(self.registry, version, self.k)
+        self.registry.promote(version)
 
     def result(self) -> DataFrame:
         """The vectors of the model in service."""
         return self.registry.load().vectors()
-
-
-def replay_history(
-    rating_log: DataFrame, requests: DataFrame, registry: ModelRegistry, folder: str, periods: int = 3
-) -> DataFrame:
-    """Answer past requests as a service would have that retrained at the end of each of some periods.
-
-    One server and one retrainer run throughout. The history is cut into equally long periods, and
-    each period's requests and then its ratings are delivered to them. No answer knows its future.
-    """
-    spark = requests.sparkSession
-    server = RequestServer(spark, f"{folder}/server", registry)
-    retrainer = Retrainer(spark, f"{folder}/retrainer", registry)
-    first, last = requests.agg(F.min(_day_number("requested_at")), F.max(_day_number("requested_at"))).first()
-    start, length = first or 0, (last or 0) - (first or 0) + 1
-
-    def period_of(time: str) -> Column:
-        period = F.floor((_day_number(time) - start) * periods / length)
-        return F.greatest(F.lit(0), F.least(F.lit(periods - 1), period))
-
-    feeds = []
-    try:
-        for job, history, time in ((server, requests, "requested_at"), (retrainer, rating_log, "received_at")):
-            inbox = BatchTable(spark, f"{job.folder}/inbox", history.schema.toDDL())
-            feeds.append((job.start(inbox.stream()), inbox, history, time))
-        for period in range(periods):
-            for query, inbox, history, time in feeds:
-                inbox.append(history.where(period_of(time) == period), period)
-                query.processAllAvailable()
-    finally:
-        for query, *_ in feeds:
-            query.stop()
-    return server.result()
-
-
-def _day_number(time: str) -> Column:
-    return F.unix_date(F.to_date(time))

@@ -7,32 +7,47 @@ from reelrank.concurrency import side_by_side
 from reelrank.model import MOVIE, USER, FactorModel
 from reelrank.operators.ratings.log import PAIR, timed_ratings
 from reelrank.operators.ratings.timeline import first_rating_after
-from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scale.sizes import store
-from reelrank.operators.scoring.requests import ANSWER_SCHEMA, answer, prepared_answers, requests_about
+from reelrank.operators.scale.joins import lookup, restrict
+from reelrank.operators.scale.sizes import measure, store
+from reelrank.operators.scoring.requests import (
+    ANSWER_SCHEMA,
+    PREPARED_SCHEMA,
+    answer,
+    prepared_answers,
+    requests_about,
+)
 from reelrank.operators.scoring.top_k import top_movie_ids
 from reelrank.sources.batch_table import BatchTable, UpsertTable
-from reelrank.sources.files import write_table
+from reelrank.sources.files import exists, write_table
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.sources.scratch import materialize, scratch_path
-from reelrank.streaming.job import StreamJob
+from reelrank.sources.scratch import materialize
+from reelrank.streaming.job import StreamJob, history_of
+
+
+def prepare_for_service(registry: ModelRegistry, version: int, k: int = 10) -> None:
+    """Store every movie's answer with a version, so that a server has only a path to change when it is promoted."""
+    if not exists(registry.spark, path := _answers_path(registry, version, k)):
+        write_table(prepared_answers(registry.open(version), MOVIE, k).sortWithinPartitions("id"), path)
 
 
 class RequestServer(StreamJob):
     """Answers each request once, however often or late it arrives. A bad one gets an empty answer.
 
     Spark's state store remembers the ids of the requests. Given a registry, every batch is answered by
-    the model then in service, so a promotion takes effect without a restart; ``model_version`` records
-    which it was.
+    the model then in service, and ``model_version`` records which it was. Switching reads no vector. If
+    a version was promoted without ``prepare_for_service``, its movies' lists are made as they are asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: FactorModel | ModelRegistry, k: int = 10):
         super().__init__(spark, folder)
         self.k = k
         self.answers = BatchTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_version int")
-        self._registry, self._model = (source, None) if isinstance(source, ModelRegistry) else (None, source)
-        self._version = None
-        self._movie_answers = None
+        self._registry = self._version = self._model = self._movie_answers = None
+        if isinstance(source, ModelRegistry):
+            self._registry = source
+        else:
+            self._model = source
+            self._movie_answers = materialize(prepared_answers(source, MOVIE, k).sortWithinPartitions("id"))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Let each request through once."""
@@ -41,8 +56,9 @@ class RequestServer(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Store the answers to a batch of new requests."""
         # The rows come in one partition per state store, which would make as many tiny files.
-        rows = rows.coalesce(self.spark.sparkContext.defaultParallelism)
-        requests, _ = side_by_side(self.spark, lambda: materialize(rows, self.spark), self._take_up_model)
+        requests = materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism), self.spark)
+        if self._registry and (version := self._registry.version_in_service()) != self._version:
+            self._switch_to(version)
         answers = answer(requests, self._model, self._movie_answers, self.k)
         self.answers.append(answers.withColumn("model_version", F.lit(self._version).cast("int")), batch)
 
@@ -51,13 +67,10 @@ class RequestServer(StreamJob):
         answers = self.answers.read()
         return answers if self._registry else answers.drop("model_version")
 
-    def _take_up_model(self) -> None:
-        """Switch to the model in service, and prepare the answers about its movies if that is still to do."""
-        if self._registry and (version := self._registry.version_in_service()) != self._version:
-            self._model, self._version, self._movie_answers = self._registry.load(version), version, None
-        if self._movie_answers is None:
-            path = scratch_path(self.spark, "answers")
-            self._movie_answers = write_table(prepared_answers(self._model, MOVIE, self.k), path)
+    def _switch_to(self, version: int) -> None:
+        reader, path = self.spark.read.schema(PREPARED_SCHEMA), _answers_path(self._registry, version, self.k)
+        self._movie_answers = reader.parquet(path) if exists(self.spark, path) else None
+        self._model, self._version = self._registry.open(version), version
 
 
 class Uptake(StreamJob):
@@ -71,12 +84,13 @@ class Uptake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = 10, within_days: int = 7):
         super().__init__(spark, folder)
         self.model = model
+        (self._movies,) = measure(model.movies)
         self.k = k
         self.within_days = within_days
         request = "request_id bigint, user_id bigint, requested_at timestamp_ntz"
         rating = "movie_id bigint, user_id bigint, rank int, rated_at timestamp_ntz, rating double"
-        self.requests = BatchTable(spark, f"{folder}/requests", request)
-        self.ratings = BatchTable(spark, f"{folder}/ratings", rating)
+        self.requests = UpsertTable(spark, f"{folder}/requests", request, ["user_id", "request_id"])
+        self.ratings = UpsertTable(spark, f"{folder}/ratings", rating, [*PAIR, "rated_at", "rating"])
         key = ["request_id", "movie_id"]
         self.matches = UpsertTable(spark, f"{folder}/matches", f"request_id bigint, {rating}", key)
 
@@ -91,8 +105,8 @@ class Uptake(StreamJob):
         is_request = F.isnotnull("request_id")
         side_by_side(
             self.spark,
-            lambda: self.requests.append(rows.where(is_request), batch),
-            lambda: self.ratings.append(self._of_listed_movies(rows.where(~is_request)), batch),
+            lambda: self.requests.upsert(rows.where(is_request).distinct(), batch),
+            lambda: self.ratings.upsert(self._of_listed_movies(rows.where(~is_request)), batch),
         )
         self.matches.upsert(self._match_touched_users(batch), batch)
 
@@ -102,18 +116,24 @@ class Uptake(StreamJob):
 
     def _of_listed_movies(self, ratings: DataFrame) -> DataFrame:
         """The distinct ratings of movies on their user's list, with the movie's ``rank`` there."""
-        raters = store(self.model.users.join(ratings.selectExpr("user_id AS id").distinct(), "id", "semi"))
-        listed = lookup(ratings, store(top_movie_ids(raters, self.model.movies, self.k)), "user_id")
+        raters = store(restrict(self.model.users, store(ratings.selectExpr("user_id AS id").distinct())))
+        listed = lookup(ratings, store(top_movie_ids(raters, self._movies, self.k)), "user_id")
         ranked = listed.withColumn("rank", F.array_position("movie_ids", F.col("movie_id")).cast("int"))
         return ranked.where("rank > 0").select(self.ratings.columns).distinct()
 
     def _match_touched_users(self, batch: int) -> DataFrame:
         """Match the requests that the batch added, or that one of its ratings could answer."""
         earliest_request = f"rated_at - INTERVAL {self.within_days} DAYS AS since"
-        new_requests = self.requests.read_batches([batch]).selectExpr("user_id", "requested_at AS since")
-        new_ratings = self.ratings.read_batches([batch]).selectExpr("user_id", earliest_request)
+        new_requests = self.requests.changed_in(batch).selectExpr("user_id", "requested_at AS since")
+        new_ratings = self.ratings.changed_in(batch).selectExpr("user_id", earliest_request)
         touched = store(new_requests.union(new_ratings).groupBy("user_id").agg(F.min("since").alias("since")))
-        requests = lookup(self.requests.read(), touched, "user_id").where("requested_at >= since").drop("since")
-        ratings = lookup(self.ratings.read(), touched, "user_id").where("rated_at >= since")
-        offers = lookup(requests.distinct(), store(ratings.select(*PAIR, "rank").distinct()), "user_id")
+        requests, ratings = (
+            lookup(history_of(table, touched.ids("user_id")), touched, "user_id").where(f"{time} >= since")
+            for table, time in ((self.requests, "requested_at"), (self.ratings, "rated_at"))
+        )
+        offers = lookup(requests.drop("since"), store(ratings.select(*PAIR, "rank").distinct()), "user_id")
         return first_rating_after(offers, ratings, self.within_days)
+
+
+def _answers_path(registry: ModelRegistry, version: int, k: int) -> str:
+    return registry.product_path(version, f"top-{k}-users")

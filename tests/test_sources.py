@@ -10,14 +10,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.mllib import recommendation as mllib
 
 from reelrank.concurrency import side_by_side
-from reelrank.errors import ModelLoadError, PathExistsError, ReelrankError
+from reelrank.errors import BadInputError, ModelLoadError, PathExistsError, ReelrankError
 from reelrank.jobs.inputs import copy_to_text_folder, read_catalogue
 from reelrank.model import FactorModel
 from reelrank.sources import model_folder
 from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.model_folder import load_model, save_model
 from reelrank.sources.model_registry import ModelRegistry
-from reelrank.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, scratch_scope
+from reelrank.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize, release, scratch_scope
 from reelrank.sources.text import read_lines
 from tests.support import lines_frame, rows_of, spark_settings, stopped_at, vectors_frame
 
@@ -151,17 +151,45 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_the_latest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], snapshot_every=2)
-    expected = {}
-    for batch in range(5):
+def test_the_latest_row_of_a_key_wins_and_no_batch_rewrites_the_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], tidy_after=2)
+    table.upsert(spark.range(400).selectExpr("id", "-1 AS value"))
+    expected = dict.fromkeys(range(400), -1)
+    for batch in range(1, 6):
         table.upsert(spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS value"))
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
         assert rows_of(table.read()) == sorted(expected.items())
+        assert table.changed_in(batch).count() == 3
 
-    folders_read = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
-    assert folders_read == {"snapshots/batch=3", "changes/batch=4"}
-    assert rows_of(table.read(lambda rows: rows.where("id = 4"))) == [(4, 4)]
+    written = [spark.read.parquet(f"{tmp_path}/batch={batch}").count() for batch in range(1, 6)]
+    assert written[0] == 3 and all(3 < rows < 80 for rows in written[1:])
+    around = table.read(lambda rows: rows.where("id = 4"), around=spark.range(4, 5))
+    assert rows_of(around) == [(4, 4)]
+    assert len({file.split("/")[-2] for file in around.inputFiles()}) == 1 and len(around.inputFiles()) <= 3
+
+
+def test_a_vector_that_is_not_finite_is_neither_saved_nor_loaded(spark, tmp_path):
+    path, broken = str(tmp_path / "model"), small_model(spark, float("nan"))
+
+    with pytest.raises(BadInputError, match="user 1 is not finite"):
+        save_model(broken, path)
+    save_model(small_model(spark), path)
+    broken.users.write.mode("append").parquet(f"{path}/data/user")
+    with pytest.raises(ModelLoadError, match="user 1 has .nan"):
+        load_model(spark, path)
+
+
+def test_only_scratch_tables_can_be_released_and_a_scope_can_spare_one(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    foreign = spark.read.parquet(str(tmp_path / "table"))
+
+    with scratch_scope() as keep:
+        spared = keep(materialize(foreign))
+    assert spared.count() == 3
+    folder = Path(urlparse(spared.inputFiles()[0]).path).parent
+    release(spared, foreign)
+
+    assert foreign.count() == 3 and not folder.exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_drops_only_its_own(spark, shared_dir):

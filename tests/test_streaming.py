@@ -1,20 +1,24 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they were stopped."""
 
+import threading
 from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from reelrank.operators.scoring import requests as request_operators
 from reelrank.plans import streams
-from reelrank.sources.batch_table import BatchTable
+from reelrank.sources import batch_table
+from reelrank.sources.batch_table import BatchTable, UpsertTable
 from reelrank.sources.model_registry import ModelRegistry
 from reelrank.sources.tables import SCHEMAS, Tables
 from reelrank.sources.text import stream_lines
+from reelrank.streaming import retraining
 from reelrank.streaming.monitors import ErrorMonitor, RatingSessions, TrendingMovies
 from reelrank.streaming.ratings import CurrentRatings, FileIngest, UserVectors
-from reelrank.streaming.retraining import Retrainer, replay_history
-from reelrank.streaming.serving import RequestServer, Uptake
+from reelrank.streaming.retraining import Retrainer
+from reelrank.streaming.serving import RequestServer, Uptake, prepare_for_service
 from tests import brute_force
 from tests.support import (
     Stopped,
@@ -72,7 +76,7 @@ def run_with_stops(new_job, feeds, last_table):
     stop_after_the_last_write(new_job(), inputs)
     new_job().catch_up(*inputs)
     deliver()
-    with stopped_at(BatchTable, "append", lambda table, rows, batch: table.path.endswith(last_table)):
+    with stopped_at(batch_table, "staged", lambda spark, path: f"/{last_table}/batch=" in path):
         new_job().catch_up(*inputs)
     deliver()
     return new_job().catch_up(*inputs)
@@ -82,12 +86,12 @@ def run_with_stops(new_job, feeds, last_table):
     ("job_class", "needs_model", "tables", "last_table", "statement"),
     [
         (FileIngest, False, ["rating_lines"], "quarantine", streams.STREAM_INGEST_RATING_FILES_SQL),
-        (CurrentRatings, False, ["ratings"], "current/changes", streams.STREAM_CURRENT_RATINGS_SQL),
-        (TrendingMovies, False, ["ratings"], "chart/changes", streams.STREAM_TRENDING_MOVIES_SQL),
-        (RatingSessions, False, ["ratings"], "sessions/changes", streams.STREAM_RATING_SESSIONS_SQL),
-        (ErrorMonitor, True, ["ratings"], "days/changes", streams.STREAM_ERROR_MONITOR_SQL),
+        (CurrentRatings, False, ["ratings"], "current", streams.STREAM_CURRENT_RATINGS_SQL),
+        (TrendingMovies, False, ["ratings"], "chart", streams.STREAM_TRENDING_MOVIES_SQL),
+        (RatingSessions, False, ["ratings"], "sessions", streams.STREAM_RATING_SESSIONS_SQL),
+        (ErrorMonitor, True, ["ratings"], "days", streams.STREAM_ERROR_MONITOR_SQL),
         (RequestServer, True, ["rec_requests"], "answers", streams.STREAM_SERVE_REQUESTS_SQL),
-        (Uptake, True, ["rec_requests", "ratings"], "matches/changes", streams.STREAM_RECOMMENDATION_UPTAKE_SQL),
+        (Uptake, True, ["rec_requests", "ratings"], "matches", streams.STREAM_RECOMMENDATION_UPTAKE_SQL),
     ],
     ids=["ingest", "current", "trending", "sessions", "errors", "server", "uptake"],
 )
@@ -116,7 +120,7 @@ def test_user_vectors_of_the_sample_log(spark, small_dir):
 
 def test_user_vectors_follow_the_current_ratings_through_stops(spark, awkward_dir, tmp_path):
     movies, feed = Tables(spark, awkward_dir)["movie_factors"], Feed(spark, awkward_dir, "ratings", tmp_path)
-    result = run_with_stops(lambda: UserVectors(spark, str(tmp_path / "job"), movies), [feed], "vectors/changes")
+    result = run_with_stops(lambda: UserVectors(spark, str(tmp_path / "job"), movies), [feed], "vectors")
     assert_vectors_of_current_ratings(result, awkward_dir)
 
 
@@ -125,11 +129,12 @@ def test_text_files_are_picked_up_as_they_land(spark, tmp_path):
     inbox.mkdir()
     job = FileIngest(spark, str(tmp_path / "job"))
 
-    for name, text in (("a.tsv", "1\t2\t3\t4\n1\tx\t3\t4\n"), ("b.tsv", "1\t2\t3\t4\n")):
+    for name, text in (("a.tsv", "1\t2\t3\t4\n1\tx\t3\t4\n"), ("b.tsv", "1\t2\t3\tnow\n")):
         (inbox / name).write_text(text)
         job.catch_up(stream_lines(spark, str(inbox)))
 
-    assert rows_of(job.ratings.read()) == [("a.tsv", 1, 2, 3.0), ("b.tsv", 1, 2, 3.0)]
+    fourth_second = datetime(1970, 1, 1, 0, 0, 4)
+    assert rows_of(job.ratings.read()) == [("a.tsv", 1, 2, 3.0, fourth_second), ("b.tsv", 1, 2, 3.0, None)]
     assert rows_of(job.quarantine.read()) == [("a.tsv", "1\tx\t3\t4", "bad_movie")]
 
 
@@ -169,23 +174,76 @@ def test_retraining_counts_each_batch_once_through_stops(spark, awkward_dir, tmp
         assert_same_vectors(actual, kept | new)
 
 
-def test_a_running_server_answers_from_each_newly_promoted_model(spark, small_dir, tmp_path):
-    tables = Tables(spark, small_dir)
+@pytest.mark.parametrize("job_name", ["vectors", "sessions", "uptake"])
+def test_one_users_rating_opens_only_that_users_partition(spark, small_dir, tmp_path, monkeypatch, job_name):
+    tables, folder = Tables(spark, small_dir), str(tmp_path / "job")
+    inbox = BatchTable(spark, str(tmp_path / "inbox"), SCHEMAS["ratings"])
+    job, *inputs = {
+        "vectors": lambda: (UserVectors(spark, folder, tables["movie_factors"]), inbox.stream()),
+        "sessions": lambda: (RatingSessions(spark, folder), inbox.stream()),
+        "uptake": lambda: (Uptake(spark, folder, tables.model()), tables.stream("rec_requests"), inbox.stream()),
+    }[job_name]()
+    inbox.append(tables["ratings"], 0)
+    job.catch_up(*inputs)
+    opened, versions = [], UpsertTable._versions
+
+    def watched_versions(*arguments):
+        rows = versions(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "_versions", watched_versions)
+    long_ago = datetime(2020, 1, 1)
+    own_list = brute_force.top_lists({100: read_vectors(small_dir, "user")[100]}, read_vectors(small_dir, "movie"))
+    inbox.append(spark.createDataFrame([(100, own_list[100][0][0], 4.0, long_ago, long_ago)], SCHEMAS["ratings"]), 1)
+    job._start(inputs, availableNow=True).awaitTermination()
+
+    assert len({path.name for path in tmp_path.glob("job/*/batch=0/part=*")}) == 8
+    assert len({file.split("/")[-2] for file in opened}) == 1
+
+
+def test_the_server_keeps_answering_while_the_next_model_is_being_prepared(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, feed = Tables(spark, awkward_dir), Feed(spark, awkward_dir, "rec_requests", tmp_path)
     registry = tables.export_registry()
-
-    answers = replay_history(tables["ratings"], tables["rec_requests"], registry, str(tmp_path)).toPandas()
-
-    requests = read_table(small_dir, "rec_requests").drop_duplicates().fillna({"recommend_type": "", "input_id": ""})
+    prepare_for_service(registry, 1)
+    trained, may_go_on = threading.Event(), threading.Event()
+
+    def held_up(*arguments):
+        trained.set()
+        assert may_go_on.wait(300)
+        prepare_for_service(*arguments)
+
+    def versions_answering():
+        feed.deliver()
+        serving.processAllAvailable()
+        return {row.model_version for row in server.answers.read_batches(server.answers.batches()[-1:]).collect()}
+
+    monkeypatch.setattr(retraining, "prepare_for_service", held_up)
+    server = RequestServer(spark, str(tmp_path / "server"), registry)
+    serving = server.start(feed.stream)
+    retrainer = Retrainer(spark, str(tmp_path / "retrainer"), registry, iterations=1)
+    training = retrainer.start(tables.stream("ratings"), every="1 second")
+    try:
+        assert trained.wait(300)
+        assert versions_answering() == versions_answering() == {1}
+        may_go_on.set()
+        training.processAllAvailable()
+        # The new model's movies are answered from what was prepared, so the server scores none of them.
+        monkeypatch.delattr(request_operators, "top_users")
+        assert versions_answering() == {2}
+    finally:
+        may_go_on.set()
+        serving.stop()
+        training.stop()
+
+    answers = server.result().toPandas()
+    requests = read_table(awkward_dir, "rec_requests").drop_duplicates().fillna({"recommend_type": "", "input_id": ""})
     assert sorted(answers.request_id) == sorted(requests.request_id)
-    answers = answers.merge(requests).sort_values("requested_at")
-    assert answers.model_version.is_monotonic_increasing
-    assert (set(answers.model_version), registry.version_in_service()) == ({1, 2, 3}, 4)
-    assert not spark.streams.active
-    for version, rows in answers.groupby("model_version"):
+    for version, rows in answers.merge(requests).groupby("model_version"):
         users, movies = vectors_by_side(registry.load(version).vectors().toPandas())
         for row in rows.itertuples():
             own, others = {"--U": (users, movies), "--M": (movies, users)}.get(row.recommend_type, ({}, {}))
             key = int(row.input_id) if row.input_id.lstrip("+-").isdigit() else None
-            assert row.served == (key in own and key < 2**31)
+            assert row.served == (key in own and -(2**31) <= key < 2**31)
             best = brute_force.top_lists({key: own[key]}, others)[key] if row.served else []
             assert list(row.ids) == [other for other, _ in best]
