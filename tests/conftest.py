@@ -47,13 +47,20 @@ def spark(shared_dir):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(sample_root) -> str:
+    return str(sample_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root) -> str:
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
