@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.jobs.erase import UserStores, erase_users
 from reelrank.jobs.retrain import challenge, train_resumably, tune
 from reelrank.operators.ratings.dense_ids import id_index
 from reelrank.operators.ratings.log import rating_counts, timed_ratings, valid_ratings
@@ -14,7 +15,7 @@ from reelrank.operators.training.fitting import EXPLORATION
 from reelrank.operators.training.implicit import watch_next
 from reelrank.sources.files import write_table
 from reelrank.sources.model_folder import load_model
-from reelrank.sources.scratch import output_path
+from reelrank.sources.scratch import output_path, scratch_path
 from reelrank.sources.tables import Tables
 
 
@@ -107,3 +108,17 @@ def implicit_recommendations(spark: SparkSession, data_dir: str, as_of: date = d
     after.
     """
     return watch_next(timed_ratings(Tables(spark, data_dir)["ratings"]), as_of)
+
+
+def forget_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked for it from the stored ratings, model and lists, and refit the movies they rated.
+
+    One row per ``side`` and ``id`` of the new model, read back from the stores: its remaining rows in the log,
+    whether it was ``refitted``, its vector, and its published list.
+    """
+    tables, stores = Tables(spark, data_dir), UserStores(spark, scratch_path(spark, "stores"))
+    stores.publish(tables["ratings"], tables.model())
+    erase_users(stores, tables["erasure_requests"])
+    after, key = stores.read(), ["side", "id"]
+    rows = after.model.vectors().join(after.lists, key).join(rating_counts(after.ratings), key, "left")
+    return rows.select(*key, F.zeroifnull("n_ratings").alias("n_rows"), "refitted", "features", "top_ids")

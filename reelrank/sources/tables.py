@@ -1,4 +1,4 @@
-"""The rating service's data folder: seven Parquet tables named ``<table>.parquet``."""
+"""The rating service's data folder: eight Parquet tables named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ SCHEMAS = {
     "movie_factors": FACTOR_SCHEMA,
     "rec_requests": "request_id bigint, requested_at timestamp_ntz, recommend_type string, input_id string",
     "pair_requests": "pair_id bigint, user_id bigint, movie_id bigint",
+    "erasure_requests": "user_id bigint, requested_at timestamp_ntz",
 }
 
 

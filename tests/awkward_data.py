@@ -33,6 +33,7 @@ COLUMNS = {
         "input_id": pa.string(),
     },
     "pair_requests": {"pair_id": pa.int64(), "user_id": pa.int64(), "movie_id": pa.int64()},
+    "erasure_requests": {"user_id": pa.int64(), "requested_at": _TIME},
 }
 
 _START = datetime(2024, 4, 1)
@@ -40,7 +41,7 @@ _BURST = datetime(2024, 12, 5, 23, 30)
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """Write all seven tables; those without rows given are empty."""
+    """Write all tables; those without rows given are empty."""
     for table, columns in COLUMNS.items():
         records = [dict(zip(columns, row)) for row in rows.get(table, [])]
         pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{table}.parquet")
@@ -58,6 +59,7 @@ def write_awkward_tables(folder: Path) -> str:
         "movie_factors": [(HOT_MOVIE, [2.0] * 5), *_factors(random, MOVIES[1:-8] + [800])],
         "rec_requests": _requests(random),
         "pair_requests": _pairs(random),
+        "erasure_requests": [(user, _START) for user in (HOT_USER, HOT_USER, 2**40 + 3, 2**32 + 5, 50, 900, None)],
     }
     shuffled = {name: [rows[i] for i in random.permutation(len(rows))] for name, rows in tables.items()}
     return write_tables(folder, **shuffled)
