@@ -1,7 +1,9 @@
 """Queries on who rated what, without a factor model: neighbours, overlaps and the rating graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.operators.ratings.associations import liking_rules
 from reelrank.operators.ratings.graph import components, core
 from reelrank.operators.ratings.log import valid_ratings
 from reelrank.operators.ratings.neighbours import audience_overlap, nearest_neighbours, recommend_from_neighbours
@@ -77,3 +79,13 @@ def well_supported_core(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per member, with its ``degree`` inside the core. Outside it, too few ratings determine a rank-10 vector.
     """
     return core(valid_ratings(Tables(spark, data_dir)["ratings"]))
+
+
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from the sets of movies that many users like together: who liked all of these also liked that.
+
+    One row per rule that holds for at least half of the users it applies to. ``if_liked`` lists ids between commas.
+    A set counts if twenty users, and one in a hundred of those who like anything, gave all its movies four stars.
+    """
+    rules = liking_rules(valid_ratings(Tables(spark, data_dir)["ratings"]))
+    return rules.withColumn("if_liked", F.array_join(F.col("if_liked").cast("array<string>"), ","))
