@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.parsing.catalogue import joined_titles
+from reelrank.operators.parsing.catalogue import joined_titles, movie_genres
 from reelrank.operators.ratings.log import rating_cells, timed_ratings, valid_ratings
 from reelrank.operators.scoring.audiences import exposure
 from reelrank.operators.training import evaluation
 from reelrank.operators.training.calibration import like_probabilities
 from reelrank.operators.training.drift import list_churn, vector_drift
 from reelrank.operators.training.fitting import PRODUCTION, refit
+from reelrank.operators.training.hybrid import hybrid_predictions
 from reelrank.plans import sql_parts as sql
 from reelrank.sources.tables import Tables
 
@@ -139,3 +140,14 @@ def list_churn_after_retraining(spark: SparkSession, data_dir: str, iterations:
     tables = Tables(spark, data_dir)
     saved = tables.model()
     return list_churn(saved, refit(saved, rating_cells(valid_ratings(tables["ratings"])), iterations))
+
+
+def hybrid_rating_predictions(spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1)) -> DataFrame:
+    """Blend the saved model, rating histories and genres into a predictor for any pair, and test it on later ratings.
+
+    One row per pair rated from ``test_from`` on, new users and movies too: its ``actual`` mean rating, the
+    ``baseline`` that the saved model or a mean would give, and the ``prediction``, which has seen none of them.
+    """
+    tables = Tables(spark, data_dir)
+    ratings, genres = timed_ratings(tables["ratings"]), movie_genres(tables["movie_lines"])
+    return hybrid_predictions(ratings, tables.model(), MODEL_DATE, genres, test_from)
