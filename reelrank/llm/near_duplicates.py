@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.minmax_hash import MinMaxHash
 from reelrank.operators.scale.components import contract
-from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.joins import SaltedJoin, lookup
 from reelrank.operators.scale.ranking import top_per_group
 from reelrank.operators.scale.sizes import Measured, store
 from reelrank.sources.scratch import materialize, release, scratch_scope
@@ -41,12 +41,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, hashing: MinMaxHash = Mi
         sketched = texts.select("doc_id", hashing.sketch("text").alias("sketch"))
         sketches = materialize(sketched.select("doc_id", "sketch.*"))
         equal_sets = sketches.where("size > 0").groupBy("digest", "size", "buckets")
-        nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node")))
+        nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         roots = _link(nodes, texts, percent, hashing)
 
         lowest = store(roots.groupBy("root").agg(F.min("node").alias("lowest")))
-        named = lookup(nodes.select("digest", "node"), lookup(roots, lowest, "root"), "node", "left")
-        components = store(named.select("digest", F.coalesce("lowest", "node").alias("lowest")))
+        named = lookup(nodes.drop("buckets"), lookup(roots, lowest, "root"), "node", "left")
+        duplicated = named.where("copies > 1 OR lowest != node")
+        components = store(duplicated.select("digest", F.coalesce("lowest", "node").alias("lowest")))
         placed = lookup(sketches.drop("buckets"), components, "digest", "left")
         component_id = F.coalesce("lowest", "doc_id").alias("component_id")
         result = keep(materialize(placed.select("doc_id", F.col("size").alias("n_shingles"), component_id)))
@@ -104,7 +105,7 @@ class _Graph:
             as_partner = {name: f"pivot_{name}" for name in ("node", "size", "reach", "root")}
             met = lookup(members, pivots.renamed(**as_partner), "bucket").where("root != pivot_root")
             hopeful = met.where(self._enough(F.least("reach", "pivot_reach"), F.col("size"), F.col("pivot_size")))
-            self._merge(self._confirm(materialize(hopeful.select("node", "root", "pivot_node", "pivot_root").distinct())))
+            self._merge(self._confirm(store(hopeful.select("node", "root", "pivot_node", "pivot_root").distinct())))
             rest = self.still_open(lookup(members, pivots, ["bucket", "node"], "anti"))
             keep(self.roots.frame)
             keep(rest.frame)
@@ -145,12 +146,12 @@ class _Graph:
         loneliest = top_per_group(weighed, ["bucket"], ["count", "root", "node"], strays)
         return pivots.unionByName(loneliest.drop("count", "rank")).distinct()
 
-    def _confirm(self, pairs: DataFrame) -> Measured:
+    def _confirm(self, pairs: Measured) -> Measured:
         """The roots ``a`` and ``b`` of those pairs whose full sets are similar enough."""
-        compared = pairs
+        compared = pairs.frame
         for node, shingles in (("node", "shingles"), ("pivot_node", "pivot_shingles")):
-            wanted = lookup(self.sets.toDF(node, shingles), pairs.select(node), node, "semi")
-            compared = lookup(compared, wanted, node)
+            wanted = lookup(self.sets.toDF(node, shingles), pairs.ids(node), node, "semi")
+            compared = SaltedJoin(compared, [node]).join(wanted)
         shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
         linked = compared.where(self._enough(shared, F.size("shingles"), F.size("pivot_shingles")))
         return store(linked.selectExpr("root AS a", "pivot_root AS b"))
