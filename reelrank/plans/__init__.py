@@ -2,9 +2,9 @@
 
 They wire the folder's tables to the operators and jobs. A job that reads files gets the tables
 exported as files. The models and tables that it makes go to scratch space, unless the query is given a
-folder to ``keep_in``; a stream or a stopped job that is run again with that folder goes on where it was.
-Where SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, and the tests
-compare the two.
+folder to ``keep_in``; a stream or a stopped job that is run again with that folder goes on where it was,
+and a finished job refuses to overwrite what it made. Where SQL can state a result, a ``*_SQL`` constant
+beside the query does so for DuckDB, and the tests compare the two.
 
 Unless a query says otherwise, it uses the valid rows of the rating log: those with both ids and
 one to five stars. Repeats count. Queries that look at time also need ``rated_at``.

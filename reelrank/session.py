@@ -28,7 +28,7 @@ SETTINGS = {
 def build_session(
     name: str = "reelrank", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results never depend on it: any other session works too."""
+    """Start or reuse a session. Any other session works too, and gives the same results up to rounding."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
