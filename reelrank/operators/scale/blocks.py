@@ -5,7 +5,7 @@ the arithmetic on them, which matters where the same ratings are read many times
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +18,10 @@ from reelrank.operators.scale.arrays import numbers
 # Few enough cells for the arithmetic on one block to stay in the processor's cache.
 _CELLS_PER_BLOCK = 32_768
 
-# Partial sums that one task adds up at each level of the tree.
-_FAN_IN = 32
+# Partial sums that one task adds up at each level of the tree, even if they exceed the broadcast limit together.
+_LEAST_FAN_IN = 4
 
 _TYPES = {"user_ids": np.int64, "movie_ids": np.int64, "users": np.int32, "movies": np.int32, "values": np.float64}
-_SUM_SCHEMA = "sum binary"
 
 
 class Block(NamedTuple):
@@ -60,28 +59,24 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Inside a task: the blocks in some rows from ``pack``."""
     for batch in batches:
         for row in range(batch.num_rows):
-            user_ids, movie_ids, users, movies, values = (
-                np.frombuffer(batch.column(name)[row].as_buffer(), dtype).copy() for name, dtype in _TYPES.items()
-            )
-            places = users.astype(np.intp), movies.astype(np.intp)
-            yield Block(user_ids, movie_ids, *places, values.reshape(-1, len(users)))
+            yield _as_block(batch.column(name)[row].as_buffer() for name in _TYPES)
 
 
 def add_up(blocks: DataFrame, tasks: int, kernel: Callable[[Iterator[Block]], np.ndarray], size: int) -> np.ndarray:
-    """The flat sum of the arrays of doubles that a kernel makes, one per task and ``size`` bytes each.
+    """The sum of the arrays that a kernel makes, one per task and ``size`` bytes each.
 
-    They are added in a tree of tasks until those that are left fit the broadcast limit together.
+    They are added in a tree that is deep enough for only a few large ones to meet anywhere. It runs on the
+    frame's RDD, which is planned once however often a training comes back for another sum.
     """
-    limit = BROADCAST_BYTES.of(blocks.sparkSession)
+    fan_in = max(_LEAST_FAN_IN, BROADCAST_BYTES.of(blocks.sparkSession) // size)
+    rows = blocks.rdd if blocks.rdd.getNumPartitions() <= tasks else blocks.rdd.coalesce(tasks)
+    sums = rows.mapPartitions(lambda own_rows: [kernel(map(_as_block, own_rows))])
+    return sums.treeReduce(np.add, depth=max(1, math.ceil(math.log(tasks, fan_in))))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [kernel(unpack(batches)).tobytes()]})
 
-    sums = blocks.coalesce(tasks).mapInArrow(run, _SUM_SCHEMA)
-    while tasks > 1 and tasks * size > limit:
-        tasks = math.ceil(tasks / _FAN_IN)
-        sums = sums.repartition(tasks).mapInArrow(_add_rows, _SUM_SCHEMA)
-    return sum(np.frombuffer(row.as_buffer()) for row in sums.toArrow().column("sum"))
+def _as_block(fields: Iterable[bytes]) -> Block:
+    user_ids, movie_ids, users, movies, values = map(np.copy, map(np.frombuffer, fields, _TYPES.values()))
+    return Block(user_ids, movie_ids, users.astype(np.intp), movies.astype(np.intp), values.reshape(-1, len(users)))
 
 
 def _as_row(cells: pa.Table, values: Sequence[str]) -> pa.RecordBatch:
@@ -89,9 +84,3 @@ def _as_row(cells: pa.Table, values: Sequence[str]) -> pa.RecordBatch:
     movie_ids, movies = np.unique(numbers(cells, "movie_id"), return_inverse=True)
     block = Block(user_ids, movie_ids, users, movies, np.array([numbers(cells, name) for name in values]))
     return pa.record_batch({name: [array.astype(_TYPES[name]).tobytes()] for name, array in block._asdict().items()})
-
-
-def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (np.frombuffer(row.as_buffer()) for batch in batches for row in batch.column("sum"))
-    if (first := next(parts, None)) is not None:
-        yield pa.record_batch({"sum": [sum(parts, first).tobytes()]})

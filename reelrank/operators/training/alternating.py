@@ -201,8 +201,7 @@ class _BlockIteration(Iteration):
     def _sums(self) -> np.ndarray:
         data, objective, shared = self._data, self._objective, self._shared
         size = _bytes_of_sums(len(self._movie_ids), objective)
-        flat = add_up(data.blocks(), data.tasks, lambda blocks: _movie_sums(blocks, objective, *shared.value), size)
-        return flat.reshape(objective.n_terms, -1)
+        return add_up(data.blocks(), data.tasks, lambda blocks: _movie_sums(blocks, objective, *shared.value), size)
 
 
 def _bytes_of_sums(n_movies: int, objective: Objective) -> int:
