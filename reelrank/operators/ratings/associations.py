@@ -1,13 +1,27 @@
 """Sets of movies that many users like together, and the rules that follow from them."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.limits import BLOCK_ROWS
 from reelrank.operators.ratings.log import PAIR, is_like
+from reelrank.operators.scale.arrays import column, numbers
+from reelrank.operators.scale.blocks import Block, pack, unpack
 from reelrank.operators.scale.joins import lookup
-from reelrank.operators.scale.sizes import Measured, store
-from reelrank.sources.scratch import materialize
+from reelrank.operators.scale.sizes import Measured, store, task_count
+from reelrank.sources.scratch import materialize, scratch_scope
+
+_MIN_LIKES_PER_TASK = 30_000
+
+# Sets times frequent movies that a task counts in one pass.
+_COUNTS_AT_ONCE = 8_000_000
 
 
 def liking_rules(
@@ -35,17 +49,58 @@ def liking_rules(
 
 
 def frequent_sets(likes: DataFrame, min_users: int) -> Measured:
-    """Every set of ``movie_ids`` that at least ``min_users`` like, with their ``n_users``, by parallel FP-growth.
+    """Every sorted set of ``movie_ids`` that at least ``min_users`` like, with their ``n_users``.
 
-    Movies that aren't frequent on their own go first, so no basket outgrows the list of those that are.
+    Sets grow by one movie per pass over the users. Spark's FP-growth isn't used, as one user who likes a few
+    hundred frequent movies makes its trees deep enough to overflow the stack. No more movies are frequent than
+    there are likes per ``min_users``, so their ids can go to every task.
     """
-    frequent = store(likes.groupBy("movie_id").count().where(F.col("count") >= min_users))
-    by_user = lookup(likes, frequent, "movie_id", "semi").groupBy("user_id")
-    baskets = store(by_user.agg(F.collect_list("movie_id").alias("items")))
-    if not baskets.rows:
-        return store(baskets.frame.selectExpr("items AS movie_ids", "0L AS n_users"))
-    # Spark takes a share and rounds the count up, which half a user less makes exact.
-    growth = FPGrowth(minSupport=(min_users - 0.5) / baskets.rows)
-    tasks = min(frequent.rows, likes.sparkSession.sparkContext.defaultParallelism)
-    found = growth.setNumPartitions(tasks).fit(baskets.frame).freqItemsets
-    return store(found.select(F.sort_array("items").alias("movie_ids"), F.col("freq").alias("n_users")))
+    with scratch_scope() as keep:
+        singles = store(likes.groupBy("movie_id").agg(F.count("*").alias("n_users")).where(f"n_users >= {min_users}"))
+        cells = store(lookup(likes, singles, "movie_id", "semi").withColumn("liked", F.lit(1)))
+        tasks = task_count(likes.sparkSession, cells.rows, _MIN_LIKES_PER_TASK, BLOCK_ROWS.of(likes.sparkSession))
+        blocks = materialize(pack(cells.frame, ["liked"], tasks))
+        movie_ids = np.sort(numbers(singles.frame.toArrow(), "movie_id"))
+
+        levels = [replace(singles, frame=singles.frame.select(F.array("movie_id").alias("movie_ids"), "n_users"))]
+        while passes := math.ceil(levels[-1].rows * singles.rows / _COUNTS_AT_ONCE):
+            turn = F.pmod(F.xxhash64("movie_ids"), F.lit(passes))
+            portions = (levels[-1].frame.where(turn == number).toArrow() for number in range(passes))
+            grown = (_grow(blocks, movie_ids, sets, min_users) for sets in portions if sets.num_rows)
+            levels.append(reduce(_together, grown))
+        found = store(reduce(_together, levels).frame)
+        keep(found.frame)
+    return found
+
+
+def _grow(blocks: DataFrame, movie_ids: np.ndarray, sets: pa.Table, min_users: int) -> Measured:
+    """The frequent sets that add one movie of higher id to some sets of equal size."""
+    members = np.searchsorted(movie_ids, column(sets, "movie_ids").flatten()).reshape(sets.num_rows, -1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(members), len(movie_ids)), np.int64)
+        for fans in (_fans_as_bits(block, movie_ids) for block in unpack(batches)):
+            for own, own_counts in zip(members, counts):
+                shared = np.bitwise_and.reduce(fans[own]) & fans[own[-1] + 1 :]
+                own_counts[own[-1] + 1 :] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+        number, added = counts.nonzero()
+        yield pa.record_batch({"number": number, "added": movie_ids[added], "n_users": counts[number, added]})
+
+    partial_counts = blocks.mapInArrow(count, "number bigint, added bigint, n_users bigint")
+    totals = partial_counts.groupBy("number", "added").agg(F.sum("n_users").alias("n_users"))
+    numbered = pa.table({"number": np.arange(sets.num_rows), "movie_ids": column(sets, "movie_ids")})
+    known = F.broadcast(blocks.sparkSession.createDataFrame(numbered))
+    grown = totals.where(f"n_users >= {min_users}").join(known, "number")
+    return store(grown.select(F.array_append("movie_ids", F.col("added")).alias("movie_ids"), "n_users"))
+
+
+def _together(left: Measured, right: Measured) -> Measured:
+    return Measured(left.frame.union(right.frame), left.rows + right.rows, left.bytes + right.bytes)
+
+
+def _fans_as_bits(block: Block, movie_ids: np.ndarray) -> np.ndarray:
+    """Per movie, one bit for each user of a block."""
+    fans = np.zeros((len(movie_ids), -(-len(block.user_ids) // 64)), np.int64)
+    movies = np.searchsorted(movie_ids, block.movie_ids)[block.movies]
+    np.bitwise_or.at(fans, (movies, block.users // 64), 1 << block.users % 64)
+    return fans.view(np.uint64)
