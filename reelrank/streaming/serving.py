@@ -27,14 +27,14 @@ from reelrank.streaming.job import StreamJob, history_of
 def prepare_for_service(registry: ModelRegistry, version: int, k: int = 10) -> None:
     """Store every movie's answer with a version, so that a server has only a path to change when it is promoted."""
     if not exists(registry.spark, path := _answers_path(registry, version, k)):
-        write_table(prepared_answers(registry.open(version), MOVIE, k).sortWithinPartitions("id"), path)
+        write_table(_movie_answers(registry.open(version), k), path)
 
 
 class RequestServer(StreamJob):
     """Answers each request once, however often or late it arrives. A bad one gets an empty answer.
 
     Spark's state store remembers the ids of the requests. Given a registry, every batch is answered by
-    the model then in service, and ``model_version`` records which it was. Switching reads no vector. If
+    the model then in service, and ``model_version`` records which it was. Switching scores nothing. If
     a version was promoted without ``prepare_for_service``, its movies' lists are made as they are asked for.
     """
 
@@ -42,12 +42,11 @@ class RequestServer(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         self.answers = BatchTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_version int")
-        self._registry = self._version = self._model = self._movie_answers = None
+        self._registry = self._version = self._users = self._movies = self._movie_answers = None
         if isinstance(source, ModelRegistry):
             self._registry = source
         else:
-            self._model = source
-            self._movie_answers = materialize(prepared_answers(source, MOVIE, k).sortWithinPartitions("id"))
+            self._take_up(source, materialize(_movie_answers(source, k)))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Let each request through once."""
@@ -59,7 +58,7 @@ class RequestServer(StreamJob):
         requests = materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism), self.spark)
         if self._registry and (version := self._registry.version_in_service()) != self._version:
             self._switch_to(version)
-        answers = answer(requests, self._model, self._movie_answers, self.k)
+        answers = answer(requests, self._users, self._movies, self._movie_answers, self.k)
         self.answers.append(answers.withColumn("model_version", F.lit(self._version).cast("int")), batch)
 
     def result(self) -> DataFrame:
@@ -69,8 +68,12 @@ class RequestServer(StreamJob):
 
     def _switch_to(self, version: int) -> None:
         reader, path = self.spark.read.schema(PREPARED_SCHEMA), _answers_path(self._registry, version, self.k)
-        self._movie_answers = reader.parquet(path) if exists(self.spark, path) else None
-        self._model, self._version = self._registry.open(version), version
+        self._take_up(self._registry.open(version), reader.parquet(path) if exists(self.spark, path) else None)
+        self._version = version
+
+    def _take_up(self, model: FactorModel, movie_answers: DataFrame | None) -> None:
+        (self._movies,) = measure(model.movies)
+        self._users, self._movie_answers = model.users, movie_answers
 
 
 class Uptake(StreamJob):
@@ -135,5 +138,9 @@ class Uptake(StreamJob):
         return first_rating_after(offers, ratings, self.within_days)
 
 
+def _movie_answers(model: FactorModel, k: int) -> DataFrame:
+    return prepared_answers(model.users, model.movies, MOVIE, k).sortWithinPartitions("id")
+
+
 def _answers_path(registry: ModelRegistry, version: int, k: int) -> str:
     return registry.product_path(version, f"top-{k}-users")

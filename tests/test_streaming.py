@@ -247,3 +247,11 @@ def test_the_server_keeps_answering_while_the_next_model_is_being_prepared(spark
             assert row.served == (key in own and -(2**31) <= key < 2**31)
             best = brute_force.top_lists({key: own[key]}, others)[key] if row.served else []
             assert list(row.ids) == [other for other, _ in best]
+
+
+def test_a_version_that_was_promoted_unprepared_is_served_all_the_same(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+
+    answers = RequestServer(spark, str(tmp_path), tables.export_registry()).catch_up(tables.stream("rec_requests"))
+
+    assert_same_table(answers.drop("model_version").toArrow(), run_sql(streams.STREAM_SERVE_REQUESTS_SQL, awkward_dir))
