@@ -53,7 +53,7 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPAC
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 1024) -> DataFrame:
     """Add to pieces (``doc_id``, ``start``, ``length``) their ``sequence_id`` and their ``offset`` in it.
 
     Pieces are hashed into pools of about ``pool_pieces``, whatever their source, and each pool is packed by

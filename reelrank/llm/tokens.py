@@ -6,7 +6,7 @@ Spark moves, cuts and hashes that far faster than an array, and ``numpy.frombuff
 
 import base64
 import os
-import string
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -42,6 +42,9 @@ Encode = Callable[[Sequence[bytes]], pa.Array]
 _MEMORY_BYTES = 96 << 20
 _ENTRY_BYTES = 120
 
+# The letters of the Latin and Cyrillic alphabets, none of which combines with another.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+
 # Made-up text with the kinds of white space and marks at which tokenizers differ.
 _PROBE = "It's  one\ttext,\n\n  of 12 words.\nSee,e.g.,example.org \r\nÉtë \xa0 fin !\n"
 
@@ -149,32 +152,35 @@ def _start_tokenizers(definition: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model, as_model_word = tokenizer.model, _plain_word_rule(tokenizer)
+    tokenize, (prefix, spellings) = tokenizer.model.tokenize, _plain_spellings(tokenizer)
+    is_plain = re.compile(f" [{''.join(map(chr, spellings))}]+" if spellings else "(?!)").fullmatch
 
-    def encode(text: bytes) -> list[int]:
-        if as_model_word and text[:1] == b" " and text[1:].isalpha():
-            return [token.id for token in model.tokenize(as_model_word(text[1:].decode()))]
-        return tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    def encode(text: str) -> list[int]:
+        if is_plain(text):
+            return [token.id for token in tokenize(prefix + text[1:].translate(spellings))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return lambda texts: _as_binary(map(encode, texts))
+    return lambda texts: _as_binary(map(encode, map(bytes.decode, texts)))
 
 
-def _plain_word_rule(tokenizer: Tokenizer) -> Callable[[str], str] | None:
-    """What a word of A to Z after a space has become when it reaches the model, if that is simple to say.
+def _plain_spellings(tokenizer: Tokenizer) -> tuple[str, dict[int, str]]:
+    """How a space and the letters after it reach the model: as a prefix, and a spelling per letter.
 
-    Most words are such, and normalizing and splitting them takes three times as long as the model itself.
+    Most chunks are such, and normalizing and splitting them takes three times as long as the model itself. No
+    spelling is given if the tokenizer turns out to do more than go letter by letter.
     """
-    letters = string.ascii_letters + string.ascii_letters[::-1]
+
+    def model_word(letters: str) -> str:
+        text = tokenizer.normalizer.normalize_str(f" {letters}") if tokenizer.normalizer else f" {letters}"
+        words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return words[0][0] if len(words) == 1 else ""
+
     added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
-    if not tokenizer.pre_tokenizer or any(token.isalpha() or not token for token in added):
-        return None
-    normalized = tokenizer.normalizer.normalize_str(f" {letters}") if tokenizer.normalizer else f" {letters}"
-    match tokenizer.pre_tokenizer.pre_tokenize_str(normalized):
-        case [(word, _)] if word.endswith(letters):
-            return word.removesuffix(letters).__add__
-        case [(word, _)] if word == letters.lower():
-            return str.lower
-    return None
+    prefix = model_word("a").removesuffix("a")
+    spellings = {ord(letter): word.removeprefix(prefix) for letter in _PLAIN_LETTERS if (word := model_word(letter))}
+    mixed = "".join(map(chr, [*spellings, *reversed(spellings)]))
+    by_letter = model_word(mixed) == prefix + mixed.translate(spellings)
+    return prefix, spellings if by_letter and not any(token.isalpha() or not token for token in added) else {}
 
 
 def _start_tiktoken(ranks: dict[bytes, int]) -> Encode:
