@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +95,10 @@ class Alternation:
 
     def close(self) -> None:
         """Free the space of the cells and their blocks."""
-        release(*(table for table in (self.cells, self._blocks) if table is not None))
+        release(self.cells)
+        if self._blocks is not None:
+            self._blocks.rdd.unpersist()
+            release(self._blocks)
 
     def starting_users(self, rank: int, known: DataFrame | None = None) -> DataFrame:
         """A vector for every user of the cells: the ``known`` one, or else one derived from the id."""
@@ -115,10 +119,11 @@ class Alternation:
         return _JoinIteration(self.cells, objective, movies)
 
     def blocks(self) -> DataFrame:
-        """The cells as stored blocks, which are packed when the first training needs them."""
+        """The cells as stored blocks, which are packed when the first training needs them and cached for its sums."""
         with self._lock:
             if self._blocks is None:
                 self._blocks = materialize(pack(self.cells, ["n", "total"], self.tasks))
+                self._blocks.rdd.persist(StorageLevel.MEMORY_AND_DISK)
         return self._blocks
 
 
