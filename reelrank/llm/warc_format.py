@@ -8,6 +8,10 @@ _LINE_END = b"\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_LENGTH = re.compile(r"0*([0-9]{1,18})")
+
+# A block is read in steps of this size, so that a false length can't claim more memory than there are bytes.
+_READ_BYTES = 1 << 20
 
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -36,10 +40,9 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise FramingError("a record is shorter than it says")
-        yield fields, block
+        if not (length := _LENGTH.fullmatch(fields.get("content-length", ""))):
+            raise FramingError("a record doesn't say how long it is")
+        yield fields, _read_block(stream, int(length[1]))
 
 
 def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
@@ -64,3 +67,13 @@ def response_payload(message: bytes) -> bytes:
         chunks.append(message[size_line.end() : end])
         place = end + 2
     raise FramingError("a chunk is cut short")
+
+
+def _read_block(stream: BinaryIO, missing: int) -> bytes:
+    parts = []
+    while missing:
+        if not (part := stream.read(min(missing, _READ_BYTES))):
+            raise FramingError("a record is shorter than it says")
+        parts.append(part)
+        missing -= len(part)
+    return b"".join(parts)

@@ -3,11 +3,12 @@
 import base64
 import gzip
 import hashlib
+import io
 
 import pytest
 
 from reelrank.llm import queries
-from reelrank.llm.warc_format import FramingError, chunked_response, format_record, response_payload
+from reelrank.llm.warc_format import FramingError, chunked_response, format_record, parse_records, response_payload
 from reelrank.llm.warc_reader import read_archives, resolve_revisits
 from reelrank.llm.warc_writer import write_archives
 from tests.llm.support import ODD_TEXTS, sample_table, with_clashing_columns
@@ -35,6 +36,14 @@ def test_broken_framing_is_noticed(message):
         response_payload(message)
 
 
+# Made-up lengths that no block has.
+@pytest.mark.parametrize("length", ["", "-1", "6", "9" * 14, "9" * 30, pytest.param("9" * 5000, id="5000 digits")])
+def test_a_false_length_is_noticed_without_making_room_for_it(length):
+    stream = io.BufferedReader(io.BytesIO(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nblock".encode()))
+    with pytest.raises(FramingError):
+        next(parse_records(stream))
+
+
 def test_the_sample_pages_come_back(spark, medium_dir):
     pages = sample_table(medium_dir, "pages").sort_values("page_id")
 
