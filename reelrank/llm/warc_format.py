@@ -1,6 +1,8 @@
-"""The bytes of one WARC 1.1 record and of the HTTP response inside it."""
+"""The bytes of WARC 1.1 records and of the HTTP responses inside them."""
 
+import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -10,11 +12,20 @@ _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked[ \t]*\r?$", re.IGNOREC
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _LENGTH = re.compile(r"0*([0-9]{1,18})")
 
+# The first bytes of a record, and those of a gzip member.
+_RECORD_OPENING = b"WARC/1."
+_MEMBER_OPENING = b"\x1f\x8b\x08"
+
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
+
 # A block is read in steps of this size, so that a false length can't claim more memory than there are bytes.
 _READ_BYTES = 1 << 20
 
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
+# A record's fields, under names in lower case, and its block.
+Record = tuple[dict[str, str], bytes]
+
 
 class FramingError(ValueError):
     """Bytes don't end, or go on, where their framing says."""
@@ -26,8 +37,29 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"%b%b\r\n\r\n" % (f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode(), block)
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, under names in lower case, and its block."""
+def salvage_records(archive: bytes, zipped: bool) -> Iterator[Record | None]:
+    """The records of an archive, with one None for each damaged stretch between them.
+
+    After damage, reading goes on at the next bytes that open a gzip member, or a record if nothing is ``zipped``.
+    """
+    start, reported = 0, False
+    while start >= 0:
+        source = io.BytesIO(archive)
+        source.seek(start)
+        members = _Members(source)
+        try:
+            for record in parse_records(io.BufferedReader(members) if zipped else source):
+                start, reported = members.start if zipped else source.tell(), False
+                yield record
+            return
+        except (FramingError, zlib.error):
+            if not reported:
+                yield None
+        start, reported = archive.find(_MEMBER_OPENING if zipped else _RECORD_OPENING, start + 1), True
+
+
+def parse_records(stream: BinaryIO) -> Iterator[Record]:
+    """The records of a stream, up to its end or to a ``FramingError``."""
     while line := stream.readline():
         if not line.strip():
             continue
@@ -69,6 +101,32 @@ def response_payload(message: bytes) -> bytes:
     raise FramingError("a chunk is cut short")
 
 
+class _Members(io.RawIOBase):
+    """The content of a series of gzip members. Unlike ``gzip.open``, it tells the present one's ``start``."""
+
+    def __init__(self, source: BinaryIO):
+        self.start = source.tell()
+        self._source = source
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            if self._member.eof:
+                self.start, self._member = self._source.tell(), zlib.decompressobj(_GZIP_FORMAT)
+            if not (packed := self._source.read(io.DEFAULT_BUFFER_SIZE)):
+                if self._source.tell() > self.start:
+                    raise FramingError("a gzip member is cut short")
+                break
+            content = self._member.decompress(packed, len(buffer))
+            self._source.seek(-len(self._member.unused_data or self._member.unconsumed_tail), io.SEEK_CUR)
+        buffer[: len(content)] = content
+        return len(content)
+
+
 def _read_block(stream: BinaryIO, missing: int) -> bytes:
     parts = []
     while missing:

@@ -2,12 +2,9 @@
 
 Damage never fails the job and never passes unseen. It shows in a record's ``status``, which is ``ok`` or one of
 ``damaged archive``, ``missing segment``, ``wrong length``, ``bad framing``, ``wrong digest`` and
-``missing original``.
+``missing original``. Each unreadable stretch of an archive is one row, and the records after it are still read.
 """
 
-import gzip
-import io
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -15,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelrank.llm.warc_format import FramingError, parse_records, response_payload
+from reelrank.llm.warc_format import FramingError, response_payload, salvage_records
 from reelrank.llm.warc_writer import payload_digest
 from reelrank.operators.scale.joins import lookup
 from reelrank.operators.scale.sizes import store
@@ -113,7 +110,7 @@ def _scan(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.Recor
     schema, rows, size = _SEGMENT if segmented else _RECORD, [], 0
     for batch in files:
         for path, content in zip(batch.column("path"), batch.column("content")):
-            for row in _read_archive(path.as_py(), content.as_buffer()):
+            for row in _read_archive(path.as_py(), content.as_py()):
                 if (row.get("number") is not None) == segmented:
                     rows.append(row)
                     size += len(row.get("payload", b""))
@@ -123,14 +120,14 @@ def _scan(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _read_archive(path: str, content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    try:
-        for fields, block in parse_records(gzip.open(stream) if path.endswith(".gz") else stream):
+def _read_archive(path: str, content: bytes) -> Iterator[dict]:
+    for record in salvage_records(content, zipped=path.endswith(".gz")):
+        if record is None:
+            yield {"archive": path, "status": "damaged archive"}
+        else:
+            fields, block = record
             row = {name: fields.get(field) for name, field in (_FIELDS | _SEGMENT_FIELDS).items()}
             yield row | {"archive": path, "status": OK, "payload": block}
-    except (FramingError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"archive": path, "status": "damaged archive"}
 
 
 def _unframe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,21 @@ import hashlib
 import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelrank.llm import queries
-from reelrank.llm.warc_format import FramingError, chunked_response, format_record, parse_records, response_payload
+from reelrank.llm.warc_format import (
+    FramingError,
+    chunked_response,
+    format_record,
+    parse_records,
+    response_payload,
+    salvage_records,
+)
 from reelrank.llm.warc_reader import read_archives, resolve_revisits
 from reelrank.llm.warc_writer import write_archives
-from tests.llm.support import ODD_TEXTS, sample_table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, rng, sample_table, with_clashing_columns
 from tests.support import rows_of
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -21,6 +30,10 @@ def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def salvaged_blocks(parts, zipped):
+    return [record and record[1] for record in salvage_records(b"".join(parts), zipped)]
+
+
 def test_chunked_framing_is_removed_with_its_extensions_and_trailers():
     body = b"A;a=b\r\n0\r\n\r\n12345\r\n01\r\n!\r\n0\r\nTrailer: x\r\n\r\n"
     assert response_payload(CHUNKED + body) == b"0\r\n\r\n12345!"
@@ -44,6 +57,33 @@ def test_a_false_length_is_noticed_without_making_room_for_it(length):
         next(parse_records(stream))
 
 
+@pytest.mark.parametrize("member_bytes", [1000, 70_000, 10**7])
+def test_gzip_members_need_not_end_where_records_do(member_bytes):
+    blocks = [b"", rng().bytes(100_000), b"a" * 3_000_000, b"last"]
+    plain = b"".join(format_record({}, block) for block in blocks)
+    members = [gzip.compress(plain[start : start + member_bytes]) for start in range(0, len(plain), member_bytes)]
+    assert salvaged_blocks([gzip.compress(b""), *members], zipped=True) == blocks
+    assert salvaged_blocks([], zipped=True) == []
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_the_records_after_damage_are_still_read(zipped):
+    stored = gzip.compress if zipped else bytes
+    one, two, three = (stored(format_record({}, block)) for block in (b"one", b"two", b"three"))
+    # Made-up damage: stray bytes, a length that would swallow all later records, and a cut.
+    stray, greedy = b"\x1f\x8b\x08 stray\r\n" * 3, stored(b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n")
+    parts = [stray, one, greedy, two, stray, greedy, three, one[:20]]
+    assert salvaged_blocks(parts, zipped) == [None, b"one", None, b"two", None, b"three", None]
+
+
+@given(st.integers(0, 200), st.integers(1, 255))
+@settings(deadline=None)
+def test_an_altered_byte_costs_at_most_its_own_gzip_member(place, flipped_bits):
+    one, two, three = (bytearray(gzip.compress(format_record({}, block))) for block in (b"one", b"two", b"three"))
+    two[place % len(two)] ^= flipped_bits
+    assert salvaged_blocks([one, two, three], zipped=True) in ([b"one", None, b"three"], [b"one", b"two", b"three"])
+
+
 def test_the_sample_pages_come_back(spark, medium_dir):
     pages = sample_table(medium_dir, "pages").sort_values("page_id")
 
