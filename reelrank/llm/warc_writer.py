@@ -5,7 +5,6 @@ import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,13 +34,15 @@ def write_archives(
     chunk_bytes: int = 4096,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
+    archive_bytes: int = 32 << 20,
 ) -> int:
     """Write ``page_id``, ``url`` and ``html`` to a new folder, whole or not at all. Returns the number of pages.
 
-    Each task writes one archive, with a gzip member per record. Of pages with the same payload, if it has at least
-    ``min_revisit_bytes``, the lowest id and URL make the response and the others revisit it. A block of more than
-    ``segment_bytes`` goes on in continuation records. Null html is an empty payload, a missing URL is
-    ``about:blank``, and a null id is left unsaid. Repeated rows become repeated records; other columns are ignored.
+    An archive has a gzip member per record, and exceeds ``archive_bytes`` by less than one of them. Of pages with the
+    same payload, if it has at least ``min_revisit_bytes``, the lowest id and URL make the response and the others
+    revisit it. A block of more than ``segment_bytes`` goes on in continuation records, in the next archive if one
+    is full. Null html is an empty payload, a missing URL is ``about:blank``, and a null id is left unsaid. Repeated
+    rows become repeated records; other columns are ignored.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -50,14 +51,17 @@ def write_archives(
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_pages = (page for batch in batches for page in batch.to_pylist())
-        if (first := next(own_pages, None)) is None:
-            return
-        with whole_file(folder, f"part-{TaskContext.get().partitionId():06d}.warc.gz") as archive:
-            for count, page in enumerate(chain([first], own_pages), 1):
-                for record in _records(page, date, segment_bytes, chunk_bytes):
-                    archive.write(gzip.compress(record, _COMPRESSION_LEVEL, mtime=0))
-        yield pa.record_batch({"pages": [count]})
+        counts = []
+
+        def members() -> Iterator[bytes]:
+            for batch in batches:
+                counts.append(batch.num_rows)
+                for page in batch.to_pylist():
+                    for record in _records(page, date, segment_bytes, chunk_bytes):
+                        yield gzip.compress(record, _COMPRESSION_LEVEL, mtime=0)
+
+        fill_archives(members(), folder, f"part-{TaskContext.get().partitionId():06d}", archive_bytes)
+        yield pa.record_batch({"pages": [sum(counts)]})
 
     with staged(spark, path) as draft, scratch_scope():
         folder = make_folder(spark, draft)
@@ -67,6 +71,20 @@ def write_archives(
         return marked.mapInArrow(write, "pages long").agg(F.sum("pages")).first()[0] or 0
 
 
+def fill_archives(members: Iterator[bytes], folder: str, stem: str, archive_bytes: int) -> None:
+    """Inside a task: write gzip members to numbered files, cut where their total passes a multiple of the size.
+
+    The number of files thus doesn't depend on the members' order, so a repeated task replaces all that a lost one left.
+    """
+    member, written, number = next(members, None), 0, 0
+    while member:
+        with whole_file(folder, f"{stem}-{number:04d}.warc.gz") as archive:
+            number += 1
+            while member and written + len(member) <= number * archive_bytes:
+                written += archive.write(member)
+                member = next(members, None)
+
+
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of some bytes in upper-case base32."""
 

@@ -19,7 +19,7 @@ from reelrank.llm.warc_format import (
     salvage_records,
 )
 from reelrank.llm.warc_reader import read_archives, resolve_revisits
-from reelrank.llm.warc_writer import write_archives
+from reelrank.llm.warc_writer import fill_archives, write_archives
 from tests.llm.support import ODD_TEXTS, rng, sample_table, with_clashing_columns
 from tests.support import rows_of
 
@@ -116,6 +116,24 @@ def test_odd_pages_revisits_and_repeated_rows(spark, tmp_path, tiny_limits):
     assert rows_of(records.select("url").distinct()) == [("about:blank",), (escaped,)]
 
 
+def test_a_page_that_is_larger_than_an_archive_goes_on_in_the_next_ones(spark, tmp_path):
+    html = rng().bytes(20_000).hex()
+    pages = spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")
+
+    write_archives(pages, str(tmp_path / "warc"), segment_bytes=1000, archive_bytes=4000)
+
+    sizes = [archive.stat().st_size for archive in (tmp_path / "warc").iterdir()]
+    assert len(sizes) > 5 and max(sizes) < 5000
+    assert rows_of(read_archives(spark, str(tmp_path / "warc")).select("status", "payload")) == [("ok", html.encode())]
+
+
+def test_a_repeated_task_replaces_all_its_archives_though_its_rows_come_in_another_order(tmp_path):
+    members = [bytes([size]) * size for size in (60, 60, 60, 40, 40, 40, 250)]
+    for order in (members, members[::-1], members[::3] + members[1::3] + members[2::3]):
+        fill_archives(iter(order), str(tmp_path), "part", archive_bytes=100)
+        assert b"".join(archive.read_bytes() for archive in sorted(tmp_path.iterdir())) == b"".join(order)
+
+
 def test_payloads_under_the_minimum_are_all_responses(spark, tmp_path):
     pages = spark.createDataFrame(list(enumerate(["ab", "ab", "abc", "abc"])), "page_id long, html string")
 
