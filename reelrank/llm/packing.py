@@ -17,10 +17,14 @@ from pyspark.sql.types import LongType, StructType
 from reelrank.llm.text import from_raw_bytes, or_empty, run_bounds, slices
 from reelrank.llm.tokens import ID_TYPE, Vocabulary, cut_at_multiples, id_runs
 from reelrank.operators.scale.arrays import numbers
+from reelrank.operators.scale.joins import lookup
+from reelrank.operators.scale.ranking import with_row_number
 from reelrank.operators.scale.sizes import store
 
 CAPACITY = 2048
 
+_PIECE_ORDER = ["doc_id", "start", "length"]
+
 # A window's load, and the numbers of its pieces.
 Window = tuple[int, list[int]]
 
@@ -56,17 +60,17 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPAC
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 1024) -> DataFrame:
     """Add to pieces (``doc_id``, ``start``, ``length``) their ``sequence_id`` and their ``offset`` in it.
 
-    Pieces are hashed into pools of about ``pool_pieces``, whatever their source, and each pool is packed by
-    ``fill_windows``. The result doesn't depend on how the input is partitioned. Sequence ids are unique but
-    not quite consecutive. Other columns are carried along, so drop ``ids`` first if only the plan is wanted;
-    columns named like the two new ones are replaced. Repeated rows are each placed, equal lengths are taken
-    by ``doc_id`` and ``start``, and a length that is null or outside 0 to ``capacity`` fails the job.
+    Pieces are dealt into pools of about ``pool_pieces``, and at most three times as many, whatever their source
+    or id. Each pool is packed by ``fill_windows``. The plan doesn't depend on how the input is partitioned. Sequence
+    ids are unique but not quite consecutive. Other columns are carried along, so drop ``ids`` first if only the plan
+    is wanted; columns named like the two new ones are replaced. Repeated rows are each placed, equal lengths are
+    taken by ``doc_id`` and ``start``, and a length that is null or outside 0 to ``capacity`` fails the job.
     """
     stored = store(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(stored.rows / pool_pieces))
 
     def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
+        pool = pa.Table.from_struct_array(pool.column("piece")).sort_by([(name, "ascending") for name in _PIECE_ORDER])
         lengths = numbers(pool, "length").tolist()
         sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
         for number, members in enumerate(fill_windows(lengths, capacity)):
@@ -77,7 +81,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 1024) -
         return pool.append_column("sequence_id", [sequence_ids + key[0].as_py()]).append_column("offset", [offsets])
 
     schema = StructType([*stored.frame.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    return stored.frame.groupBy(F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))).applyInArrow(pack_pool, schema)
+    return deal_into_pools(stored.frame, pools, 2 * pool_pieces).groupBy("pool").applyInArrow(pack_pool, schema)
+
+
+def deal_into_pools(pieces: DataFrame, pools: int, crowd: int) -> DataFrame:
+    """Each stored row as a struct ``piece``, with its ``pool`` by a hash of ``doc_id`` and ``start``.
+
+    Rows that share their id, or have none, hash alike. A pool that gets more than ``crowd`` rows is therefore
+    dealt out over all pools in turn.
+    """
+    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))
+    hashed = pieces.select(pool.alias("pool"), F.struct("*").alias("piece"))
+    crowded = store(hashed.groupBy("pool").count().where(F.col("count") > crowd).select("pool"))
+    if not crowded.rows:
+        return hashed
+    surplus = lookup(hashed, crowded, "pool", "semi").select("piece", F.monotonically_increasing_id().alias("row"))
+    in_turn = with_row_number(surplus, "turn", [*(f"piece.{name}" for name in _PIECE_ORDER), "row"])
+    dealt = in_turn.select((F.col("turn") % pools).alias("pool"), "piece")
+    return lookup(hashed, crowded, "pool", "anti").unionByName(dealt)
 
 
 def assemble(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelrank.llm import queries
-from reelrank.llm.packing import assemble, cut_documents, difference, fill_windows, pack
+from reelrank.llm.packing import assemble, cut_documents, deal_into_pools, difference, fill_windows, pack
 from reelrank.llm.tokens import Vocabulary, tokenizer_file
 from tests.llm.support import ODD_TEXTS, docs_frame, sample_table, with_clashing_columns
 from tests.support import rows_of
@@ -84,6 +84,19 @@ def test_odd_and_repeated_rows_are_all_packed_whatever_the_partitioning(spark, v
     assert sorted(packed) == sorted(np.concatenate([*map(ids_of, texts)]))
 
 
+def test_rows_that_share_an_id_or_have_none_are_spread_over_all_pools(spark, any_limits):
+    doc_id = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS doc_id"
+    pieces = spark.range(900).selectExpr(doc_id, "0L AS start", "1 + id % 2 AS length", "'clash' AS pool", "1 AS piece")
+
+    sizes = deal_into_pools(pieces, pools=30, crowd=60).groupBy("pool").count().toPandas()["count"]
+    placed = pack(pieces, capacity=12, pool_pieces=30)
+
+    assert len(sizes) == 30 and sizes.max() <= 60
+    assert rows_of(placed.select(pieces.columns)) == rows_of(pieces)
+    assert rows_of(placed) == rows_of(pack(pieces.repartition(5), capacity=12, pool_pieces=30))
+    assert_gapless(placed.toPandas(), "sequence_id", "offset")
+
+
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, vocabulary, ids_of):
     placed = pack(cut_documents(docs_frame(spark, ["a b c"]), vocabulary))
     assert rows_of(assemble(placed)) == [(0, 4, [0], ids_of("a b c").tobytes())]
