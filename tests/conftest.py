@@ -41,7 +41,8 @@ def spark(shared_dir):
         # The zone is far from UTC on purpose: no result may depend on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("reelrank-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("reelrank-tests", "local[*,2]", settings)
     yield session
     session.stop()
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from reelrank.model import FACTOR_SCHEMA
 from reelrank.sources.tables import SCHEMAS
@@ -123,3 +124,25 @@ def stopped_at(owner, name, when=lambda *args, **kwargs: True):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(owner, name, dying)
         yield
+
+
+@contextmanager
+def losing_tasks(spark):
+    """Make the first attempt of every ``mapInArrow`` task in the block die once it has given some results."""
+    frame_type, repeated = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    original = frame_type.mapInArrow
+
+    def map_in_arrow(frame, function, schema):
+        def dying(batches):
+            for batch in function(batches):
+                yield batch
+                if not TaskContext.get().attemptNumber():
+                    raise OSError("lost on purpose")
+                repeated.add(1)
+
+        return original(frame, dying, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "mapInArrow", map_in_arrow)
+        yield
+    assert repeated.value, "no task was lost"
