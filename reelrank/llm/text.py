@@ -26,7 +26,11 @@ _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
 _BYTE_KINDS[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = _MAYBE_SPACE
 _BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
 _BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
-_BYTE_KINDS[list(b".,;:!?")] = _MARK
+# Marks that tokenizers keep apart from letters, and that don't occur in their special tokens.
+_BYTE_KINDS[list(b'!"#$%&()*+,.:;=?@')] = _MARK
+
+# No white space ends in the byte after one that is at least this high.
+_FIRST_LETTER_LEAD = 0xC3
 
 
 class Words(NamedTuple):
@@ -91,7 +95,7 @@ def from_lists(lists: pa.Array) -> Words:
 
 
 def split_chunks(texts: pa.Array) -> Words:
-    """Each text as a series of byte strings, cut where a word ends and where a sentence mark follows a letter.
+    """Each text as a series of byte strings, cut where a word ends and where a mark follows a letter.
 
     Nothing is left out: white space stays with the word after it, as it does in a tokenizer.
     """
@@ -100,6 +104,7 @@ def split_chunks(texts: pa.Array) -> Words:
     before, after = kinds[:-1], kinds[1:]
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = ((after == _SPACE) & (before > _MAYBE_SPACE)) | ((after == _MARK) & (before == _LETTER))
+    starts[2:-1] |= (kinds[2:] == _SPACE) & (data[:-2] >= _FIRST_LETTER_LEAD)
     starts[bounds] = True
     offsets = np.flatnonzero(starts)
     encoded = from_raw_bytes(data, offsets).dictionary_encode()

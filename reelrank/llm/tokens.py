@@ -46,7 +46,7 @@ _ENTRY_BYTES = 120
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 
 # Made-up text with the kinds of white space and marks at which tokenizers differ.
-_PROBE = "It's  one\ttext,\n\n  of 12 words.\nSee,e.g.,example.org \r\nÉtë \xa0 fin !\n"
+_PROBE = "It's  one\ttext,\n\n  of 12 words.\nSee,e.g.,example.org \r\nÉtë \xa0 là f(x)=a+b*c&d@e#f$g%h\" fin !\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -153,11 +153,13 @@ def _start_tokenizers(definition: str) -> Encode:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenize, (prefix, spellings) = tokenizer.model.tokenize, _plain_spellings(tokenizer)
-    is_plain = re.compile(f" [{''.join(map(chr, spellings))}]+" if spellings else "(?!)").fullmatch
+    ignores_gaps = len({_model_word(tokenizer, f"{gap}a") for gap in ("", " ", "  ", "\n", "\n\n", " \n ")}) == 1
+    gap = "[ \n]*" if ignores_gaps else " "
+    is_plain = re.compile(f"{gap}[{''.join(map(chr, spellings))}]+" if spellings else "(?!)").fullmatch
 
     def encode(text: str) -> list[int]:
         if is_plain(text):
-            return [token.id for token in tokenize(prefix + text[1:].translate(spellings))]
+            return [token.id for token in tokenize(prefix + text.lstrip().translate(spellings))]
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     return lambda texts: _as_binary(map(encode, map(bytes.decode, texts)))
@@ -171,9 +173,7 @@ def _plain_spellings(tokenizer: Tokenizer) -> tuple[str, dict[int, str]]:
     """
 
     def model_word(letters: str) -> str:
-        text = tokenizer.normalizer.normalize_str(f" {letters}") if tokenizer.normalizer else f" {letters}"
-        words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
-        return words[0][0] if len(words) == 1 else ""
+        return _model_word(tokenizer, f" {letters}")
 
     added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
     prefix = model_word("a").removesuffix("a")
@@ -183,6 +183,13 @@ def _plain_spellings(tokenizer: Tokenizer) -> tuple[str, dict[int, str]]:
     return prefix, spellings if by_letter and not any(token.isalpha() or not token for token in added) else {}
 
 
+def _model_word(tokenizer: Tokenizer, text: str) -> str:
+    """A text as it reaches the model, or nothing unless it does so as one word."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+    return words[0][0] if len(words) == 1 else ""
+
+
 def _start_tiktoken(ranks: dict[bytes, int]) -> Encode:
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda texts: _as_binary(map(encoding.encode_ordinary, map(bytes.decode, texts)))
