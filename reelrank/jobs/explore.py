@@ -84,14 +84,20 @@ def explore(
         .join(ranks.select("side", "id", "rank"), ["side", "id"], "left")
         .select("side", "id", "n_ratings", "title", "features", "score", "rank")
     )
+    n_users, first_lines, about_probes = side_by_side(
+        spark,
+        table.where(F.col("side") == USER).count,
+        lambda: catalogue.lines.orderBy("line_no").take(_CATALOGUE_LINES_SHOWN),
+        lambda: _describe_probes(table, rules, probes, strict),
+    )
     report = [
         f"rating lines: {files.n_lines} ({files.n_bad} skipped)",
         f"first line: {files.first_line}",
         f"first rating: {files.first_rating}",
-        f"distinct users: {table.where(F.col('side') == USER).count()}",
+        f"distinct users: {n_users}",
         f"catalogue lines: {catalogue.n_lines} ({catalogue.n_bad} skipped)",
-        *(row.line for row in catalogue.lines.orderBy("line_no").take(_CATALOGUE_LINES_SHOWN)),
-        *_describe_probes(table, rules, probes, strict),
+        *(row.line for row in first_lines),
+        *about_probes,
     ]
     log.info("%s", "\n".join(report))
     return Exploration(report, table)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.operators.parsing.catalogue import joined_titles, parse_catalogue
 from reelrank.operators.parsing.rating_lines import Parser, good_ratings, parse_four_fields
 from reelrank.operators.parsing.status import is_ok
@@ -79,10 +80,10 @@ def load_catalogue(
     spark: SparkSession, path: str, rule: TitleRule = joined_titles, strict: bool = False, encoding: str = "UTF-8"
 ) -> Catalogue:
     """Read titles from a catalogue file. Bad lines are skipped and counted, or fail the job if ``strict``."""
-    lines = read_lines(spark, path, encoding)
-    titles = store(rule(lines, strict))
-    n_lines, n_good = lines.agg(F.count("*")).select("*", titles.frame.agg(F.sum("n_lines")).scalar()).first()
-    catalogue = Catalogue(lines, titles, n_lines, n_lines - (n_good or 0))
+    lines, seen = read_lines(spark, path, encoding), Observation()
+    counted = rule(lines, strict).observe(seen, F.sum("n_lines").alias("n_good"))
+    titles, n_lines = side_by_side(spark, lambda: store(counted), lines.count)
+    catalogue = Catalogue(lines, titles, n_lines, n_lines - (seen.get["n_good"] or 0))
     log.info("%s: %d lines, %d skipped", path, catalogue.n_lines, catalogue.n_bad)
     return catalogue
 

@@ -1,6 +1,7 @@
 """The recommending job: a saved model and the catalogue in, titled lists or a printed report out."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ class Recommender:
     def report(self, requests: DataFrame) -> DataFrame:
         """The printed answer to requests of both types: ``request_id``, ``position`` and ``line``."""
         self._check(requests, self.model)
-        for_users, for_movies = (report_lines(self._titled_lists(requests, side), side) for side in SIDES)
+        lists = side_by_side(requests.sparkSession, *(partial(self._titled_lists, requests, side) for side in SIDES))
+        for_users, for_movies = map(report_lines, lists, SIDES)
         return for_users.union(for_movies)
 
     def report_on(self, side: str, input_id: int) -> DataFrame:

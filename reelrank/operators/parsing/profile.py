@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import side_by_side
 from reelrank.operators.parsing.catalogue import parse_catalogue
 from reelrank.operators.parsing.rating_lines import parse_four_fields
 from reelrank.operators.ratings.log import PAIR
@@ -17,7 +18,11 @@ def profile_files(rating_lines: DataFrame, movie_lines: DataFrame, lines_shown:
     """
     # Bad lines have null ids, so this one small table holds both the counts and the distinct ids.
     ids = parse_four_fields(rating_lines).select("file_name", F.posexplode(F.array(*PAIR)).alias("side", "id"))
-    per_file = materialize(ids.groupBy("file_name", "side", "id").agg(F.count("*").alias("n")))
+    per_file, heads = side_by_side(
+        rating_lines.sparkSession,
+        lambda: materialize(ids.groupBy("file_name", "side", "id").agg(F.count("*").alias("n"))),
+        lambda: materialize(top_per_group(rating_lines, ["file_name"], ["line_no"], lines_shown)),
+    )
     overall = per_file.groupBy("side", "id").agg(F.sum("n").alias("n"))
     is_user, is_good = F.col("side") == PAIR.index("user_id"), F.isnotnull("id")
     counts = [
@@ -32,7 +37,6 @@ def profile_files(rating_lines: DataFrame, movie_lines: DataFrame, lines_shown:
         head = lines.orderBy("line_no").limit(lines_shown).agg(first_lines).scalar()
         return totals.select(F.lit(scope).alias("scope"), F.lit("").alias("file_name"), "*", head.alias("first_lines"))
 
-    heads = materialize(top_per_group(rating_lines, ["file_name"], ["line_no"], lines_shown))
     files = per_file.groupBy("file_name").agg(*counts).join(heads.groupBy("file_name").agg(first_lines), "file_name")
     catalogue = parse_catalogue(movie_lines).agg(
         F.count("*").alias("n_lines"),
