@@ -39,20 +39,17 @@ class Block(NamedTuple):
 
 
 def pack(cells: DataFrame, values: Sequence[str], tasks: int) -> DataFrame:
-    """Hash the users of some cells over so many tasks, and pack each task's cells into blocks."""
+    """Hash the users of some cells over so many tasks, and pack each task's cells into blocks.
+
+    Spark sorts the cells, so Python holds only the block that it is filling, however many a task gets.
+    """
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            own_cells = pa.Table.from_batches(batches)
-            own_cells = own_cells.take(np.lexsort((numbers(own_cells, "movie_id"), numbers(own_cells, "user_id"))))
-            user_ids = numbers(own_cells, "user_id")
-            starts = np.unique(np.searchsorted(user_ids, user_ids[::_CELLS_PER_BLOCK]))
-            for start, end in zip(starts, [*starts[1:], len(user_ids)]):
-                yield _as_row(own_cells[start:end], values)
+        return (_as_row(own_cells, values) for own_cells in _cut_between_users(batches))
 
     by_user = cells.select("user_id", "movie_id", *values).repartition(tasks, "user_id")
     schema = ", ".join(f"{name} binary" for name in _TYPES)
-    return by_user.mapInArrow(pack_task, schema)
+    return by_user.sortWithinPartitions("user_id", "movie_id").mapInArrow(pack_task, schema)
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -62,6 +59,15 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield _as_block(batch.column(name)[row].as_buffer() for name in _TYPES)
 
 
+def map_blocks(blocks: DataFrame, kernel: Callable[[Iterator[Block]], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that a kernel makes of each task's blocks.
+
+    The frame's RDD hands the blocks over as the kernel asks for them. An Arrow batch would hold them by the hundred.
+    """
+    rows = blocks.rdd.mapPartitions(lambda own_rows: kernel(map(_as_block, own_rows)))
+    return blocks.sparkSession.createDataFrame(rows, schema, verifySchema=False)
+
+
 def add_up(blocks: DataFrame, tasks: int, kernel: Callable[[Iterator[Block]], np.ndarray], size: int) -> np.ndarray:
     """The sum of the arrays that a kernel makes, one per task and ``size`` bytes each.
 
@@ -74,6 +80,23 @@ def add_up(blocks: DataFrame, tasks: int, kernel: Callable[[Iterator[Block]], np
     return sums.treeReduce(np.add, depth=max(1, math.ceil(math.log(tasks, fan_in))))
 
 
+def _cut_between_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut cells that are sorted by user into runs of whole users, each about a block long."""
+    held, n_held, last_user = [], 0, None
+    for batch in batches:
+        while batch.num_rows:
+            user_ids, room = numbers(batch, "user_id"), _CELLS_PER_BLOCK - n_held
+            taken = min(room, len(user_ids)) if room > 0 else np.searchsorted(user_ids, last_user, "right")
+            if taken:
+                held.append(batch[:taken])
+                batch, n_held, last_user = batch[taken:], n_held + taken, user_ids[taken - 1]
+            else:
+                yield pa.Table.from_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _as_block(fields: Iterable[bytes]) -> Block:
     user_ids, movie_ids, users, movies, values = map(np.copy, map(np.frombuffer, fields, _TYPES.values()))
     return Block(user_ids, movie_ids, users.astype(np.intp), movies.astype(np.intp), values.reshape(-1, len(users)))

@@ -20,7 +20,7 @@ from reelrank.functions.vectors import dot, squared_length
 from reelrank.limits import BLOCK_ROWS, BROADCAST_BYTES
 from reelrank.model import FACTOR_SCHEMA, MOVIE, USER, FactorModel
 from reelrank.operators.scale.arrays import ids_and_vectors, nest_rows
-from reelrank.operators.scale.blocks import Block, add_up, pack, unpack
+from reelrank.operators.scale.blocks import Block, add_up, map_blocks, pack
 from reelrank.operators.scale.sizes import Measured, Table, store, task_count
 from reelrank.operators.scoring.prediction import with_vectors
 from reelrank.operators.training.least_squares import (
@@ -188,11 +188,11 @@ class _BlockIteration(Iteration):
     def model(self) -> FactorModel:
         objective, shared = self._objective, self._shared
 
-        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, _, vectors in _solved_blocks(unpack(batches), objective, *shared.value):
-                yield pa.record_batch({"id": block.user_ids, "features": nest_rows(vectors)})
+        def solve_users(blocks: Iterator[Block]) -> Iterator[tuple[int, list[float]]]:
+            for block, _, vectors in _solved_blocks(blocks, objective, *shared.value):
+                yield from zip(block.user_ids.tolist(), vectors.tolist())
 
-        users = self._data.blocks().mapInArrow(solve_users, FACTOR_SCHEMA)
+        users = map_blocks(self._data.blocks(), solve_users, FACTOR_SCHEMA)
         return FactorModel(users, self.movies(), self._objective.rank)
 
     def loss_parts(self) -> LossParts:

@@ -1,6 +1,7 @@
 """Blocks hold every cell once, keep a user's cells together, and can be summed over in a tree."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank import limits
@@ -38,3 +39,21 @@ def test_the_sum_over_blocks_counts_every_cell(spark, cells, limit):
         sums = add_up(blocks, 40, lambda own: sum((block.values.sum(axis=1) for block in own), np.zeros(2)), size=16)
 
     assert list(sums) == list(cells.groupBy().sum("n", "total").first())
+
+
+def test_a_task_gives_out_blocks_while_it_is_still_reading(cells, monkeypatch):
+    map_in_arrow = type(cells).mapInArrow
+
+    def counting_what_is_read(frame, function, _):
+        def run(batches):
+            read = []
+            for _ in function(read.append(batch.num_rows) or batch for batch in batches):
+                yield pa.record_batch({"read": [sum(read)]})
+                read.clear()
+
+        return map_in_arrow(frame, run, "read bigint")
+
+    monkeypatch.setattr(type(cells), "mapInArrow", counting_what_is_read)
+    read_per_block = [row.read for row in pack(cells.where("user_id > 0"), ["n"], tasks=1).collect()]
+
+    assert sum(read_per_block) == 80_000 and max(read_per_block) <= 40_000
