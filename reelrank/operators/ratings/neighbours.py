@@ -9,9 +9,13 @@ from reelrank.operators.ratings.cooccurrence import Partners, common_raters
 from reelrank.operators.ratings.log import PAIR, votes
 from reelrank.operators.scale.joins import lookup, lookup_for_users
 from reelrank.operators.scale.ranking import top_per_group
-from reelrank.operators.scale.sizes import Measured, store
+from reelrank.operators.scale.sizes import Measured, store, task_count
 from reelrank.sources.scratch import materialize
 
+# Votes for a candidate that one task adds up. It may have to hold a sum for each of them.
+_MIN_LEADS_PER_TASK = 200_000
+_MOST_LEADS_PER_TASK = 2_000_000
+
 
 def nearest_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` most similar others among those with which it shares ``min_common`` raters.
@@ -35,8 +39,10 @@ def recommend_from_neighbours(
     leads = neighbours.selectExpr(
         "stack(2, movie_id, neighbour_id, similarity, neighbour_id, neighbour_id, NULL)"
     ).toDF("movie_id", "candidate", "similarity")
+    n_leads = cells.rows * (neighbours_per_movie + 1)
+    tasks = task_count(ratings.sparkSession, n_leads, _MIN_LEADS_PER_TASK, _MOST_LEADS_PER_TASK)
     candidates = (
-        lookup_for_users(cells.frame, store(leads.distinct()))
+        lookup_for_users(cells.frame, store(leads.distinct()), tasks)
         .groupBy("user_id", F.col("candidate").alias("movie_id"))
         .agg(F.sum(F.col("vote") * F.col("similarity")).alias("score"), F.max(F.isnull("similarity")).alias("rated"))
         .where(~F.col("rated"))

@@ -46,15 +46,17 @@ def restrict(table: DataFrame, keys: Measured) -> DataFrame:
     return table.where(F.col(key).isin([value for (value,) in keys.frame.collect()]))
 
 
-def lookup_for_users(cells: DataFrame, movies: Table) -> DataFrame:
+def lookup_for_users(cells: DataFrame, movies: Table, tasks: int | None = None) -> DataFrame:
     """A ``lookup`` by ``movie_id`` for cells, one per user and movie, that are then aggregated by user.
 
     If the table is small, no user has more matching cells than it has rows. The cells can then safely
     move to their user before the join widens them, and the aggregation needs no shuffle of its own.
+    Spark sizes those tasks by the cells alone, so give the number of ``tasks`` if the join multiplies them.
     """
     (movies,) = measure(movies)
     if movies.fits_broadcast:
-        cells = lookup(cells, movies, "movie_id", "semi").repartition("user_id")
+        cells = lookup(cells, movies, "movie_id", "semi")
+        cells = cells.repartition(tasks, "user_id") if tasks else cells.repartition("user_id")
     return lookup(cells, movies, "movie_id")
 
 
