@@ -1,5 +1,7 @@
 """What would bend a model if it were trained on the log as it is: stuffed votes and split movies."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelrank.operators.ratings.log import PAIR, is_extreme
+from reelrank.operators.scale.grouping import summarise_by
 from reelrank.operators.scale.joins import lookup
 from reelrank.sources.scratch import materialize
 
@@ -18,6 +21,25 @@ def suspect_accounts(ratings: DataFrame, min_repeats: int = 5, min_movies: int =
     ``only_extremes`` and ``one_rating`` are giving ``min_movies`` movies nothing but the ends of the
     scale, and always the same stars.
     """
+    suspects = partial(_suspects, min_repeats=min_repeats, min_movies=min_movies)
+    return summarise_by(ratings.select(*PAIR, "rating", "rated_at"), "user_id", suspects)
+
+
+def shared_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The movies whose title stands under several ids, so that their ratings may be split between vectors.
+
+    Titles are compared without regard to case, outer spaces and the way accents are encoded.
+    ``main_movie_id`` is the one of the ``n_ids`` with most raters, and so the one to merge into.
+    """
+    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
+    keyed = titles.select("movie_id", "title", _decomposed(F.lower(F.trim("title"))).alias("key"))
+    movies = materialize(keyed.join(raters, "movie_id", "left").fillna({"n_raters": 0})).where("key != ''")
+    main = F.min_by("movie_id", F.struct(-F.col("n_raters"), "movie_id")).alias("main_movie_id")
+    groups = movies.groupBy("key").agg(F.count("*").alias("n_ids"), main).where("n_ids > 1")
+    return lookup(movies, groups, "key").drop("key")
+
+
+def _suspects(ratings: DataFrame, min_repeats: int, min_movies: int) -> DataFrame:
     per_movie = ratings.groupBy(*PAIR).agg(
         F.count_distinct("rated_at").alias("n"),
         F.bool_and(is_extreme()).alias("only_extremes"),
@@ -39,20 +61,6 @@ def suspect_accounts(ratings: DataFrame, min_repeats: int = 5, min_movies: int =
     return accounts.where(F.size("reasons") > 0)
 
 
-def shared_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The movies whose title stands under several ids, so that their ratings may be split between vectors.
-
-    Titles are compared without regard to case, outer spaces and the way accents are encoded.
-    ``main_movie_id`` is the one of the ``n_ids`` with most raters, and so the one to merge into.
-    """
-    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
-    keyed = titles.select("movie_id", "title", _decomposed(F.lower(F.trim("title"))).alias("key"))
-    movies = materialize(keyed.join(raters, "movie_id", "left").fillna({"n_raters": 0})).where("key != ''")
-    main = F.min_by("movie_id", F.struct(-F.col("n_raters"), "movie_id")).alias("main_movie_id")
-    groups = movies.groupBy("key").agg(F.count("*").alias("n_ids"), main).where("n_ids > 1")
-    return lookup(movies, groups, "key").drop("key")
-
-
 @F.arrow_udf(StringType())
 def _decomposed(text: pa.Array) -> pa.Array:
     return pc.utf8_normalize(text, "NFD")
