@@ -1,8 +1,8 @@
 """What movies have in common through their raters, without listing the pairs of a user's movies.
 
 This is the product of the rating matrix with its own transpose. A task owns a stripe of the movies and one
-group of the users. It streams the group past, shard by shard, into one sparse row of sums per movie. Groups
-follow the number of cores and not the size of the log, so more ratings make longer tasks but no more rows. A
+group of the users. It streams the group past, shard by shard, into one sparse row of sums per movie. A group
+spans several shards, which keeps the rows few, but is bounded, so more ratings make more tasks and no longer ones. A
 blockbuster is spread over all groups, and a user who rated thousands of movies over all stripes.
 
 The groups' rows are added up in a tree, and only the partners that the caller chooses are kept. With a single
@@ -33,6 +33,9 @@ _PAIR_SCHEMA = "movie_id bigint, n_raters bigint, rank int, other_id bigint, n_c
 _MIN_CELLS_PER_TASK = 20_000
 _ENTRIES_PER_BATCH = 100_000
 
+# Cells that one task reads. Each further group costs a partial row per movie.
+_MOST_CELLS_PER_GROUP = 10_000_000
+
 # Entries that a task gathers before it passes its rows on and begins anew.
 _MOST_ENTRIES = 10_000_000
 
@@ -78,13 +81,14 @@ class Grid:
 
     @classmethod
     def of(cls, spark: SparkSession, n_cells: int, n_movies: int) -> "Grid":
-        """Enough stripes for a task to hold all its sums, and enough groups to keep the cores busy."""
+        """Enough stripes for a task to hold all its sums, and enough groups for short tasks on all cores."""
         tasks = max(1, min(spark.sparkContext.defaultParallelism, n_cells // _MIN_CELLS_PER_TASK))
         needed = math.ceil(n_movies**2 / _MOST_ENTRIES)
         stripes = min(_MOST_STRIPES, max(needed, tasks))
-        groups, shard_cells = math.ceil(tasks / stripes), BLOCK_ROWS.of(spark)
-        shards = task_count(spark, n_cells, _MIN_CELLS_PER_TASK, shard_cells)
-        return cls(stripes, groups, shards, shard_cells, needed <= stripes)
+        groups = max(math.ceil(tasks / stripes), math.ceil(n_cells / _MOST_CELLS_PER_GROUP))
+        shard_cells = BLOCK_ROWS.of(spark)
+        shards_per_group = math.ceil(task_count(spark, n_cells, _MIN_CELLS_PER_TASK, shard_cells) / groups)
+        return cls(stripes, groups, groups * shards_per_group, shard_cells, needed <= stripes)
 
 
 def common_raters(cells: DataFrame, n_cells: int, n_movies: int, choose: Choice) -> DataFrame:

@@ -1,5 +1,7 @@
 """Common raters equal a dense matrix product however the work is divided, and no task adds up many rows."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -30,9 +32,12 @@ def assert_all_pairs(spark):
 def test_more_shards_make_no_more_partial_rows(spark):
     grids = [Grid.of(spark, n_cells, n_movies=5000) for n_cells in (10**7, 10**9, 10**12)]
     assert grids[0].shards < grids[1].shards < grids[2].shards
-    assert len({grid.parts for grid in grids}) == 1
+    assert [grid.parts for grid in grids[1:]] == [100, 100_000]
+    assert grids[0].parts == math.ceil(spark.sparkContext.defaultParallelism / grids[0].stripes)
 
     with spark_settings(spark, {limits.BLOCK_ROWS.key: 60}):
+        finer = Grid.of(spark, 10**9, n_movies=5000)
+        assert finer.shards > grids[1].shards and finer.parts == grids[1].parts
         assert_all_pairs(spark)
 
 
@@ -48,3 +53,16 @@ def test_each_level_of_the_tree_adds_up_only_a_few_rows_of_a_movie(spark, monkey
     monkeypatch.setattr(cooccurrence, "_MOST_ENTRIES", 50)
     monkeypatch.setattr(cooccurrence, "reduce", adding_at_most_two)
     assert_all_pairs(spark)
+
+
+def test_no_task_reads_the_whole_of_a_long_log(spark, monkeypatch):
+    unpack, most = cooccurrence.unpack, np.count_nonzero(WEIGHTS) // 2
+
+    def unpacking_few(batches):
+        blocks = list(unpack(batches))
+        assert sum(len(block.users) for block in blocks) < most
+        return blocks
+
+    monkeypatch.setattr(cooccurrence, "_MOST_CELLS_PER_GROUP", 100)
+    monkeypatch.setattr(cooccurrence, "unpack", unpacking_few)
+    assert_all_pairs(spark)
