@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from reelrank.errors import BadInputError
 from reelrank.llm.lockstep import Lockstep
 from reelrank.llm.scripts import SCRIPT_COUNT, scripts_of
+from reelrank.llm.task_memory import then_free_memory
 from reelrank.llm.text import (
+    SMALL_SLICE_BYTES,
     code_points,
     in_slices,
     or_empty,
@@ -85,7 +87,9 @@ def learn_languages(docs: DataFrame, max_languages: int = 256) -> Languages:
     has a fixed size per language, and more than ``max_languages`` of them are refused.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", or_empty("text").alias("text"))
-    partial_counts = labelled.mapInArrow(_count_features, "lang string, feature long, n double")
+    partial_counts = labelled.mapInArrow(
+        lambda batches: then_free_memory(_count_features(batches)), "lang string, feature long, n double"
+    )
     with scratch_scope():
         counts = materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
         by_size = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
@@ -111,8 +115,8 @@ def identify(text: Column | str, languages: Languages, switch_penalty: float = 1
     without languages get ``und``, 0 and no span. ``switch_penalty`` is the price of a switch in nats.
     """
     decode = partial(_identify, languages=languages, switch_penalty=switch_penalty)
-    slice_bytes = _SLICE_CELLS // max(1, len(languages.names))
-    return text_column(text, lambda: partial(in_slices, decode, slice_bytes=slice_bytes), _RESULT_TYPE)
+    slice_bytes = min(SMALL_SLICE_BYTES, _SLICE_CELLS // max(1, len(languages.names)))
+    return text_column(text, lambda: decode, _RESULT_TYPE, slice_bytes)
 
 
 def best_labels(scores: np.ndarray, codes: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
@@ -162,7 +166,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang in batch.column("lang").unique():
             total = totals[lang.as_py()]
-            for _, texts in slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
+            own_texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
+            for _, texts in slices(own_texts, SMALL_SLICE_BYTES):
                 words = split_words(texts)
                 spelling = _spell(words.distinct)
                 uses = np.bincount(words.codes) * (spelling.letters > 0).astype(float)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from reelrank.llm.text import Kernel, as_bytes, mix, run_bounds, split_words, struct_of, text_column
+from reelrank.llm.text import SMALL_SLICE_BYTES, Kernel, as_bytes, mix, run_bounds, split_words, struct_of, text_column
 from reelrank.operators.scale.arrays import nest
 
 # Shingles that are permuted at once, few enough to stay in the processor's cache.
@@ -43,11 +43,12 @@ class MinMaxHash:
             sets = self.shingle_sets(texts)
             return nest(np.concatenate(sets).view(np.int64), np.array([*map(len, sets)]))
 
-        return text_column(text, lambda: kernel, "array<bigint>")
+        return text_column(text, lambda: kernel, "array<bigint>", SMALL_SLICE_BYTES)
 
     def sketch(self, text: Column | str) -> Column:
         """A struct of the ``size`` of a text's set, a 128-bit ``digest`` of it, and one of ``buckets`` per band."""
-        return text_column(text, self._sketcher, "struct<size: bigint, digest: binary, buckets: array<bigint>>")
+        sketch_type = "struct<size: bigint, digest: binary, buckets: array<bigint>>"
+        return text_column(text, self._sketcher, sketch_type, SMALL_SLICE_BYTES)
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Inside a task: ``shingles`` of some texts."""

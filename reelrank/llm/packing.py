@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from reelrank.llm.text import from_raw_bytes, or_empty, run_bounds, slices
+from reelrank.llm.task_memory import then_free_memory
+from reelrank.llm.text import SMALL_SLICE_BYTES, from_raw_bytes, or_empty, run_bounds, slices
 from reelrank.llm.tokens import ID_TYPE, Vocabulary, cut_at_multiples, id_runs
 from reelrank.operators.scale.arrays import numbers
 from reelrank.operators.scale.joins import lookup
@@ -39,7 +40,7 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPAC
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder()
         for batch in batches:
-            for rows, texts in slices(batch.column("text")):
+            for rows, texts in slices(batch.column("text"), SMALL_SLICE_BYTES):
                 ids, bounds = id_runs(encode(texts))
                 lengths = np.diff(bounds)
                 pieces = cut_at_multiples(lengths, np.zeros_like(lengths), capacity)
@@ -54,7 +55,8 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPAC
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(lambda batches: then_free_memory(cut(batches)), schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 1024) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from reelrank.llm.corpus import hash_sample
 from reelrank.llm.positive_unlabelled import estimate_prior, minimise_risk, sigmoid
-from reelrank.llm.text import text_column
+from reelrank.llm.text import SMALL_SLICE_BYTES, text_column
 from reelrank.llm.text_statistics import count_all, ratios, text_statistics
 from reelrank.operators.scale.arrays import column
 from reelrank.operators.scale.joins import lookup
@@ -79,7 +79,7 @@ def learn_quality(
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """A whole text's score from 0 to 1; a half or more means good. A null text is scored as the empty one."""
-    return text_column(text, lambda: model.scores, "double")
+    return text_column(text, lambda: model.scores, "double", SMALL_SLICE_BYTES)
 
 
 def _sample(docs: DataFrame, ids: DataFrame, size: int, seed: int) -> np.ndarray:

@@ -15,11 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.llm.task_memory import then_free_memory
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 # Text that a kernel sees at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 4 << 20
 
+# For kernels that gain little from seeing more words at once.
+SMALL_SLICE_BYTES = 1 << 20
+
 # What a byte of UTF-8 can be. A byte that ends some white space of Unicode may just as well end a letter.
 _SPACE, _MAYBE_SPACE, _LETTER, _MARK, _OTHER = range(5)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
@@ -45,19 +50,26 @@ class Words(NamedTuple):
         return run_sums(per_distinct.take(self.codes), self.counts)
 
 
-def text_column(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
+def text_column(
+    text: Column | str, make_kernel: Callable[[], Kernel], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply a kernel to a text column, in which null counts as empty."""
-    return kernel_column(or_empty(text), make_kernel, result_type)
+    return kernel_column(or_empty(text), make_kernel, result_type, slice_bytes)
 
 
-def kernel_column(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
+def kernel_column(
+    values: Column, make_kernel: Callable[[], Kernel], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply a kernel, made once per task, to a text or binary column without nulls, in bounded slices."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
             kernel = kernel or make_kernel()
-            yield in_slices(kernel, batch)
+            yield in_slices(kernel, batch, slice_bytes)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_free_memory(apply(batches))
 
     return F.arrow_udf(run, result_type)(values)
 
