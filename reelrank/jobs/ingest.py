@@ -21,7 +21,6 @@ from reelrank.operators.ratings.log import (
 from reelrank.operators.scale.sizes import store
 from reelrank.sources.batch_table import UpsertTable
 from reelrank.sources.files import require_absent, write_table
-from reelrank.sources.scratch import materialize
 from reelrank.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -33,11 +32,15 @@ _SKETCH_BITS = 13
 
 @dataclass(frozen=True)
 class Merge:
-    """What a delivery did. ``changes`` has the rows it ``inserted`` or ``updated``, by ``action``."""
+    """What a delivery did. ``changes`` has the rows it ``inserted`` or ``updated``, by ``action``.
+
+    They are in the table's ``batch``, which is None if nothing changed.
+    """
 
     n_lines: int
     n_unusable: int
     changes: DataFrame
+    batch: int | None
 
 
 def validate_log(rating_log: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -69,18 +72,23 @@ def merge_delivery(spark: SparkSession, files_path: str, table: UpsertTable) ->
     """
     parsed = parse_four_fields(read_lines(spark, files_path))
     is_usable = is_valid() & F.isnotnull("rated_at")
+    lines = parsed.withColumn("rated_at", parse_unix_seconds(F.col("time_field")))
+    # Unusable lines lose their ids and so fold into one row, which carries their number and matches nothing.
+    keyed = lines.withColumns({key: F.when(is_usable, F.col(key)) for key in PAIR})
+    incoming = current_ratings(keyed, F.count("*").alias("n_lines"))
+    stored = table.read().select(*PAIR, F.col("rated_at").alias("stored_at"))
+    # The totals are taken after the shuffle, where a task that is run again doesn't count twice.
     seen = Observation()
-    lines = parsed.withColumn("rated_at", parse_unix_seconds(F.col("time_field"))).observe(
-        seen, F.count("*").alias("n_lines"), F.count_if(~is_usable).alias("n_unusable")
+    compared = incoming.join(stored, PAIR, "left").observe(
+        seen,
+        F.expr("coalesce(sum(n_lines), 0) AS n_lines"),
+        F.expr("coalesce(sum(if(user_id IS NULL, n_lines, 0)), 0) AS n_unusable"),
     )
-    incoming = current_ratings(materialize(lines.where(is_usable).select(*PAIR, "rating", "rated_at")))
-    stored = table.read().select(*PAIR, F.col("rated_at").alias("stored_at"))
     action = F.when(F.isnull("stored_at"), "inserted").when(F.col("rated_at") > F.col("stored_at"), "updated")
-    compared = incoming.join(stored, PAIR, "left").withColumn("action", action).drop("stored_at")
-    changes = store(compared.where(F.isnotnull("action")))
-    if changes.rows:
-        table.upsert(changes.frame)
-    merge = Merge(**seen.get, changes=changes.frame)
+    judged = compared.select(*PAIR, "rating", "rated_at", action.alias("action"))
+    changes = store(judged.where(F.isnotnull("user_id") & F.isnotnull("action")))
+    batch = table.upsert(changes.frame) if changes.rows else None
+    merge = Merge(**seen.get, changes=changes.frame, batch=batch)
     log.info("%s: %d lines, %d unusable", files_path, merge.n_lines, merge.n_unusable)
     return merge
 

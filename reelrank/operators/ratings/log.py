@@ -75,10 +75,13 @@ def votes(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.avg("rating").alias("vote"))
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each pair's latest timed rating, ties to the higher one. Works on batches and on streams."""
-    latest = ratings.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest"))
-    return latest.select(*PAIR, "latest.rating", "latest.rated_at")
+def current_ratings(ratings: DataFrame, *more: Column) -> DataFrame:
+    """Each pair's latest timed rating, ties to the higher one. Works on batches and on streams.
+
+    Any ``more`` aggregates are taken over all of the pair's ratings.
+    """
+    latest = ratings.groupBy(*PAIR).agg(F.max(F.struct("rated_at", "rating")).alias("latest"), *more)
+    return latest.select("*", "latest.rating", "latest.rated_at").drop("latest")
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:

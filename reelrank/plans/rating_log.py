@@ -55,7 +55,7 @@ def merge_rating_files(spark: SparkSession, data_dir: str, keep_in: str | None =
         lambda: table.upsert(current_ratings(timed_ratings(tables["ratings"])), batch=0),
     )
     merge = merge_delivery(spark, delivery, table)
-    return table.read().join(merge.changes.select(*PAIR, "action"), PAIR, "left").fillna({"action": "kept"})
+    return table.read_with_actions(merge.batch)
 
 
 MERGE_RATING_FILES_SQL = f"""

@@ -7,8 +7,9 @@ has one writer at a time.
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -99,12 +100,12 @@ class UpsertTable:
         """Whether an upsert is complete."""
         return self._folders.has(batch)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Store rows, at most one per key, as the given batch or else as the next one."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Store rows, at most one per key, as the given batch or else as the next one, and return its number."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         if self.has(batch):
-            return
+            return batch
         layout = self._layout()
         scattered = [part for part, batches in enumerate(layout) if len(batches) >= self.tidy_after]
         tidied = sorted(scattered, key=lambda part: -len(layout[part]))[: max(1, len(layout) // _TIDYING_TURNS)]
@@ -120,6 +121,7 @@ class UpsertTable:
                 written = int(name.removeprefix("part="))
                 layout[written] = [batch] if written in tidied else [*layout[written], batch]
             write_note(self.spark, f"{draft}/_layout.json", json.dumps(layout))
+        return batch
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None, around: DataFrame | None = None) -> DataFrame:
         """The current row of each key. ``only`` narrows the table by key before anything is shuffled.
@@ -137,14 +139,29 @@ class UpsertTable:
             versions = self._latest(versions)
         return versions.select(self.columns)
 
+    def read_with_actions(self, batch: int | None) -> DataFrame:
+        """The table as a batch left it, with the ``action`` that it took: ``inserted``, ``updated`` or ``kept``.
+
+        Without a batch, these are the current rows, all kept.
+        """
+        if batch is None:
+            return self.read().withColumn("action", F.lit("kept"))
+        # A partition that the batch tidied no longer holds the replaced versions; the layout before it does.
+        layouts = zip_longest(self._layout(batch - 1), self._layout(batch), fillvalue=[])
+        layout = [sorted({*before, *after}) for before, after in layouts]
+        is_first = F.isnull(F.lead("written_in").over(self._newest_first()))
+        action = F.when(F.col("written_in") != batch, "kept").when(is_first, "inserted").otherwise("updated")
+        versions = self._versions(layout, range(len(layout))).withColumn("action", action)
+        return self._latest(versions).select(*self.columns, "action")
+
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         rows = self.spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch}")
         return rows.where(F.col("written_in") == batch).select(self.columns)
 
-    def _layout(self) -> list[list[int]]:
-        """Per partition, the batches that hold its rows."""
-        if batches := self.batches():
+    def _layout(self, as_of: int | None = None) -> list[list[int]]:
+        """Per partition, the batches that hold its rows: now, or as of some batch."""
+        if batches := [batch for batch in self.batches() if as_of is None or batch <= as_of]:
             return json.loads(read_note(self.spark, f"{self.path}/batch={batches[-1]}/_layout.json"))
         return [[] for _ in range(TABLE_BUCKETS.of(self.spark))]
 
@@ -160,6 +177,8 @@ class UpsertTable:
             return self.spark.read.schema(self._schema).parquet(*folders)
         return self.spark.createDataFrame([], self._schema).limit(0)
 
+    def _newest_first(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*map(F.desc, self.latest_by))
+
     def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.latest_by))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return versions.withColumn("_age", F.row_number().over(self._newest_first())).where("_age = 1").drop("_age")

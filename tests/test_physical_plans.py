@@ -53,6 +53,14 @@ def test_a_model_is_broadcast_only_while_it_is_within_the_limit(spark, small_dir
     assert joins(0) == ["SortMergeJoin", "SortMergeJoin"]
 
 
+def test_a_merged_table_is_read_back_in_one_scan_without_a_join(spark, small_dir, tmp_path, plan_of):
+    merged = rating_log.merge_rating_files(spark, small_dir, str(tmp_path))
+
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange|\w+Join|Sort)", plan_of(merged), re.M)
+    assert steps == ["Scan", "Exchange", "Sort"]
+    assert all("/merged_ratings/" in file for file in merged.inputFiles())
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, plan_of):
     plan = plan_of(top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3))
     assert re.search(r"\) WindowGroupLimit\n.*\n.*Partial\n\n\(\d+\) Exchange", plan)

@@ -3,16 +3,23 @@
 from datetime import datetime
 
 import pandas as pd
+import pytest
 
 from reelrank.jobs.ingest import current_ratings_table, merge_delivery, validate_log
 from reelrank.jobs.publish import complete_matrix
 from reelrank.model import FactorModel
 from reelrank.operators.ratings.log import CURRENT_RATING_SCHEMA
+from reelrank.plans.rating_log import merge_rating_files
 from reelrank.sources import files
 from reelrank.sources.tables import Tables
+from tests.awkward_data import write_tables
 from tests.support import read_table, read_valid_ratings, rows_of, stopped_at, vectors_frame
 
 
+def second(number):
+    return datetime(1970, 1, 1, 0, 0, number)
+
+
 def test_every_log_row_is_either_stored_or_quarantined(spark, awkward_dir, tmp_path):
     table, quarantine = tmp_path / "table", tmp_path / "quarantine"
     report = validate_log(Tables(spark, awkward_dir)["ratings"], str(table), str(quarantine)).toPandas()
@@ -24,9 +31,6 @@ def test_every_log_row_is_either_stored_or_quarantined(spark, awkward_dir, tmp_p
 
 
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path):
-    def second(number):
-        return datetime(1970, 1, 1, 0, 0, number)
-
     stored = [(1, movie, 3.0, second(10)) for movie in (1, 2, 3)]
     table, delivery = current_ratings_table(spark, str(tmp_path / "table")), tmp_path / "delivery"
     table.upsert(spark.createDataFrame(stored, CURRENT_RATING_SCHEMA))
@@ -45,6 +49,57 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [*stored[:2], (1, 3, 1.0, second(11)), (1, 4, 4.0, second(7))]
 
 
+def test_a_merge_keeps_only_its_changes_in_scratch_space(spark, tmp_path, shared_dir):
+    (delivery := tmp_path / "delivery").write_text("1\t1\t5\t9\n1\t1\t4\t8")
+    before = set(shared_dir.glob("*/table-*"))
+
+    merge_delivery(spark, str(delivery), current_ratings_table(spark, str(tmp_path / "table")))
+
+    assert [len(pd.read_parquet(table)) for table in set(shared_dir.glob("*/table-*")) - before] == [1]
+
+
+# The broken lines are made up for the test.
+@pytest.mark.parametrize("lines", [[], ["", "x", "x", "1\t1\t9\t11", "1\t1\t5\tsoon"]], ids=["empty", "unusable"])
+@pytest.mark.parametrize("stored", [[], [(1, 1, 3.0, second(10))]], ids=["empty table", "filled table"])
+def test_a_delivery_without_ratings_is_counted_and_changes_nothing(spark, tmp_path, lines, stored):
+    table = current_ratings_table(spark, str(tmp_path / "table"))
+    table.upsert(spark.createDataFrame(stored, CURRENT_RATING_SCHEMA))
+    (delivery := tmp_path / "delivery").write_text("\n".join(lines))
+
+    merge = merge_delivery(spark, str(delivery), table)
+
+    assert (merge.n_lines, merge.n_unusable, table.batches()) == (len(lines), len(lines), [0])
+    assert rows_of(table.read_with_actions(merge.batch)) == [(*row, "kept") for row in stored]
+
+
+def test_a_merge_skips_null_rows_folds_repeats_and_keeps_everything_the_second_time(spark, tmp_path):
+    rated = [(1, movie, 3.0, second(10)) for movie in (1, 2, None)] + [(None, 1, 3.0, second(10)), (1, 3, 3.0, None)]
+    # The lines, the last two of them broken, are made up for the test.
+    lines = ["1\t1\t5\t10", "1\t2\t1\t11", "1\t3\t2\t7", "\t1\t5\t12", None]
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[(*row, second(20)) for row in rated * 2],
+        rating_lines=[(number, "delivery", line) for number, line in enumerate(lines * 2)],
+    )
+    merged = [(1, 1, 3.0, second(10)), (1, 2, 1.0, second(11)), (1, 3, 2.0, second(7))]
+
+    for actions in (["kept", "updated", "inserted"], ["kept"] * 3):
+        result = merge_rating_files(spark, data_dir, str(tmp_path / "kept"))
+        assert rows_of(result) == [(*row, action) for row, action in zip(merged, actions)]
+
+
+def test_an_update_is_told_from_an_insert_in_a_partition_that_it_tidied(spark, tmp_path):
+    table = current_ratings_table(spark, str(tmp_path / "table"))
+    table.tidy_after = 1
+    table.upsert(spark.createDataFrame([(1, movie, 3.0, second(10)) for movie in (1, 2)], CURRENT_RATING_SCHEMA))
+    (delivery := tmp_path / "delivery").write_text("1\t2\t5\t11\n1\t3\t5\t11")
+
+    merged = table.read_with_actions(merge_delivery(spark, str(delivery), table).batch)
+
+    assert all("/batch=1/" in file for file in table.read().inputFiles())
+    assert rows_of(merged.select("movie_id", "action")) == [(1, "kept"), (2, "updated"), (3, "inserted")]
+
+
 def test_every_missing_cell_is_written_once(spark, tmp_path, any_limits):
     model = FactorModel(vectors_frame(spark, {1: [1], 2: [2], 3: [3]}), vectors_frame(spark, {7: [1], 8: [2], 9: [4]}))
     asked_for = spark.createDataFrame([(1,), (2,), (2,), (4,)], "id bigint")
