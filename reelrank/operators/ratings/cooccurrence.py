@@ -3,7 +3,8 @@
 This is the product of the rating matrix with its own transpose. A task owns a stripe of the movies and one
 group of the users. It streams the group past, shard by shard, into one sparse row of sums per movie. A group
 spans several shards, which keeps the rows few, but is bounded, so more ratings make more tasks and no longer ones. A
-blockbuster is spread over all groups, and a user who rated thousands of movies over all stripes.
+blockbuster is spread over all groups, and a user who rated thousands of movies over all stripes. The shards are
+stored once, and all stripes read that one copy.
 
 The groups' rows are added up in a tree, and only the partners that the caller chooses are kept. With a single
 group, a task's rows are final and no pair is shuffled at all.
@@ -26,6 +27,7 @@ from reelrank.limits import BLOCK_ROWS
 from reelrank.operators.scale.arrays import numbers
 from reelrank.operators.scale.blocks import Block, pack, unpack
 from reelrank.operators.scale.sizes import task_count
+from reelrank.sources.scratch import checkpoint
 
 _ENTRY = np.dtype([("id", np.int64), ("n_common", np.int64), ("product", np.float64)])
 _ROW_SCHEMA = "movie_id bigint, part bigint, entries binary"
@@ -39,7 +41,7 @@ _MOST_CELLS_PER_GROUP = 10_000_000
 # Entries that a task gathers before it passes its rows on and begins anew.
 _MOST_ENTRIES = 10_000_000
 
-# Every cell is copied to each stripe, so a catalogue that needs more passes its rows on more often instead.
+# Every cell is read by each stripe, so a catalogue that needs more passes its rows on more often instead.
 _MOST_STRIPES = 32
 
 # Rows of one movie that one task adds up at each level of the tree.
@@ -98,11 +100,13 @@ def common_raters(cells: DataFrame, n_cells: int, n_movies: int, choose: Choice)
     weights, and ``n_raters`` counts the users of ``movie_id``. ``choose`` runs in the tasks and
     returns the places of the partners to keep; ``rank`` numbers them in that order.
     """
-    grid = Grid.of(cells.sparkSession, n_cells, n_movies)
-    first_task = F.spark_partition_id() % grid.groups * grid.stripes
-    blocks = pack(cells, ["weight"], grid.shards).withColumn("task", first_task)
-    copies = blocks.withColumn("task", F.explode(F.sequence("task", F.col("task") + grid.stripes - 1)))
-    dealt, summed = copies.repartitionById(grid.groups * grid.stripes, "task"), partial(_multiply, grid=grid)
+    spark = cells.sparkSession
+    grid = Grid.of(spark, n_cells, n_movies)
+    shards = checkpoint(pack(cells, ["weight"], grid.shards))
+    groups = shards.coalesce(grid.groups).withColumn("group", F.spark_partition_id())
+    stripes = spark.range(grid.stripes, numPartitions=grid.stripes).toDF("stripe")
+    # The hint asks for a Cartesian product, which has one task per pair of partitions and shuffles neither side.
+    dealt, summed = groups.crossJoin(stripes.hint("shuffle_replicate_nl")), partial(_multiply, grid=grid)
     parts = grid.parts
     while parts > 1:
         rows = dealt.mapInArrow(partial(_as_batches, summed=summed), _ROW_SCHEMA)
@@ -116,7 +120,7 @@ def _multiply(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[_Row]:
     """The sums of one stripe of movies over one group of users."""
     if (first := next(batches, None)) is None:
         return
-    part, stripe = divmod(first.column("task")[0].as_py(), grid.stripes)
+    part, stripe = first.column("group")[0].as_py(), first.column("stripe")[0].as_py()
     rows, held = {}, 0
     for shard in _gathered(unpack(chain([first], batches)), lambda block: len(block.users), grid.shard_cells):
         for movie_id, row in _partial_rows(shard, stripe, grid.stripes):

@@ -1,7 +1,8 @@
 """Working space in the cluster's shared checkpoint folder.
 
 What is written here survives the loss of any executor. Each application makes one folder of its
-own inside ``spark.checkpoint.dir``; that folder, and nothing else, goes when the application ends.
+own inside ``spark.checkpoint.dir``; that folder and the checkpoints made here, and nothing else, go when
+the application ends.
 """
 
 import tempfile
@@ -69,6 +70,16 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return table
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, like ``materialize``, but keep its partitions and read its rows one at a time."""
+    checkpoint_root(frame.sparkSession)
+    stored = frame.checkpoint()
+    # Spark has just made a folder for this frame alone, and would leave it behind when the application ends.
+    file_system, location = locate(frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.deleteOnExit(location)
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and nothing will read again. Other frames stay."""
     for table in tables:

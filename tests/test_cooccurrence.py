@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.operators.ratings import cooccurrence
@@ -55,6 +56,18 @@ def test_each_level_of_the_tree_adds_up_only_a_few_rows_of_a_movie(spark, monkey
     assert_all_pairs(spark)
 
 
+def test_each_stripe_has_its_own_task_but_no_shuffled_copy_of_the_cells(spark, monkeypatch, capsys):
+    monkeypatch.setattr(Grid, "of", lambda *_: Grid(4, 1, 3, 200, True))
+    cells = spark.range(400).selectExpr("id DIV 20 AS user_id", "id % 20 AS movie_id", "1D AS weight")
+
+    pairs = common_raters(cells, 400, 20, lambda partners: np.arange(len(partners.ids)))
+
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert list(pairs.groupBy(F.spark_partition_id()).count().toPandas()["count"]) == [5 * 19] * 4
+    assert_all_pairs(spark)
+
+
 def test_no_task_reads_the_whole_of_a_long_log(spark, monkeypatch):
     unpack, most = cooccurrence.unpack, np.count_nonzero(WEIGHTS) // 2
 

@@ -1,10 +1,13 @@
 """Candidates are scored in tasks that are sized by the votes for them, not by the ratings that they come from."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import neighbours
 from reelrank.operators.ratings.neighbours import recommend_from_neighbours
-from tests.support import assert_same_table
+from reelrank.plans.neighbourhood import co_rated_movies, neighbour_recommendations
+from tests.awkward_data import write_tables
+from tests.support import assert_same_table, run_sql, statement_of
 
 
 def test_more_candidates_make_more_tasks_and_the_same_lists(spark, monkeypatch):
@@ -18,3 +21,17 @@ def test_more_candidates_make_more_tasks_and_the_same_lists(spark, monkeypatch):
 
     assert len(lists["task"].unique()) >= 10
     assert_same_table(lists.drop_columns("task"), expected)
+
+
+@pytest.mark.parametrize("query", [co_rated_movies, neighbour_recommendations])
+def test_null_rows_are_left_out_and_repeats_are_averaged(spark, tmp_path, query, any_limits):
+    rated = [(user, movie, 1 + user * movie % 5) for user in range(-2, 12) for movie in (-1, 2, 3, 2**40)]
+    rated = [row for place, row in enumerate(rated) if place % 5]
+    # These faulty rows are made up for the test.
+    odd = [(None, 2, 4), (1, None, 4), (1, 2, None), (1, 2, float("nan")), (1, 3, 9)]
+    data_dir = write_tables(tmp_path, ratings=[*rated, *rated[:9], (1, 2, 1.7), (1, 99, 5), *odd * 5])
+
+    expected = run_sql(statement_of(query), data_dir)
+
+    assert expected.num_rows > 0
+    assert_same_table(query(spark, data_dir).toArrow(), expected)
