Shuffle only plain votes when comparing movies

Symptom: co_rated_movies still wrote and read 130 MB of shuffle for 0.08 GB of ratings.
Evidence: Votes were divided by their movie's length before the shuffle by user, and those quotients barely compress (71 MB). The shuffle by pair carried a count that nothing reads (59 MB).
Fix: Only the ids and the plain vote are shuffled, and the finished sums are divided by the lengths, which is the same cosine up to rounding. Lengths beyond the broadcast limit are never sent to all tasks; votes are then divided first, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 680 s, shuffle 7.93 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 3519 -> 3061 s, shuffle 57.34 -> 12.10 GB, spill 11.03 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 531 -> 468 s, shuffle 5.95 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,12 +94,17 @@ class Grid:
         return cls(stripes, groups, groups * shards_per_group, shard_cells, needed <= stripes)
 
 
-def common_raters(cells: DataFrame, n_cells: int, n_movies: int, choose: Choice) -> DataFrame:
+def common_raters(
+    cells: DataFrame, n_cells: int, n_movies: int, choose: Choice, lengths: DataFrame | None = None
+) -> DataFrame:
     """Pairs of ``movie_id`` and ``other_id`` from at most ``n_cells`` of ``user_id``, ``movie_id``, ``weight``.
 
     ``n_common`` counts the users who have both movies, ``product`` sums the products of their two
     weights, and ``n_raters`` counts the users of ``movie_id``. ``choose`` runs in the tasks and
     returns the places of the partners to keep; ``rank`` numbers them in that order.
+
+    Given the ``length`` of every ``movie_id``, in a table that fits a broadcast, ``product`` is divided by
+    both movies' ``lengths`` before ``choose`` sees it.
     """
     spark = cells.sparkSession
     grid = Grid.of(spark, n_cells, n_movies)
@@ -113,6 +119,9 @@ def common_raters(cells: DataFrame, n_cells: int, n_movies: int, choose: Choice)
         parts = math.ceil(parts / _FAN_IN)
         salted = rows.withColumn("part", F.col("part") % parts)
         dealt, summed = salted.repartition("movie_id", "part").sortWithinPartitions("movie_id", "part"), _add_parts
+    if lengths is not None:
+        shared = spark.sparkContext.broadcast(lengths.select("movie_id", "length").toArrow().sort_by("movie_id"))
+        summed = partial(_divided, summed=summed, shared=shared)
     return dealt.mapInArrow(partial(_chosen_pairs, summed=summed, choose=choose), _PAIR_SCHEMA)
 
 
@@ -167,6 +176,17 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Row]:
         yield movie_id, part, reduce(_add_rows, map(itemgetter(2), rows))
 
 
+def _divided(batches: Iterator[pa.RecordBatch], summed: Callable, shared: Broadcast) -> Iterator[_Row]:
+    """The final rows, with each product divided by the lengths of its two movies. A length of zero is an error."""
+    movie_ids, lengths = numbers(shared.value, "movie_id"), numbers(shared.value, "length")
+    for movie_id, part, row in summed(batches):
+        own, others = np.searchsorted(movie_ids, movie_id), np.searchsorted(movie_ids, row["id"])
+        divided = row.copy()
+        with np.errstate(invalid="raise"):
+            divided["product"] /= lengths[own] * lengths[others]
+        yield movie_id, part, divided
+
+
 def _chosen_pairs(batches: Iterator[pa.RecordBatch], summed: Callable, choose: Choice) -> Iterator[pa.RecordBatch]:
     for movie_ids, n_raters, rows in _in_batches(_chosen_rows(summed(batches), choose)):
         lengths, entries = [len(row) for row in rows], np.concatenate(rows)

@@ -22,7 +22,7 @@ def nearest_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 5) ->
 
     ``similarity`` is the cosine of the two movies' votes over all users, no vote counting as 0.
     """
-    return _neighbours(store(votes(ratings)), k, min_common)
+    return _neighbours(store(votes(ratings).drop("n")), k, min_common)
 
 
 def recommend_from_neighbours(
@@ -32,7 +32,7 @@ def recommend_from_neighbours(
 
     A candidate's ``score`` sums vote times similarity over the rated movies that lead to it.
     """
-    cells = store(votes(ratings))
+    cells = store(votes(ratings).drop("n"))
     neighbours = _neighbours(cells, neighbours_per_movie, min_common)
     # A candidate also leads to itself, without a similarity. That marks it as rated in the very
     # aggregation that scores it, and saves a second join with the ratings.
@@ -88,13 +88,18 @@ def _neighbours(cells: Measured, k: int, min_common: int) -> DataFrame:
         .agg(F.count("*").alias("n_raters"), F.sqrt(F.sum(F.col("vote") * F.col("vote"))).alias("length"))
         .where(F.col("n_raters") >= min_common)
     )
-    weight = (F.col("vote") / F.col("length")).alias("weight")
-    weighted = lookup(cells.frame, lengths, "movie_id").select(*PAIR, weight)
+    # Stars and the sums of their products compress well, but quotients don't. So the division by the lengths
+    # comes after the shuffles, unless there are too many lengths to send to every task.
+    if lengths.fits_broadcast:
+        weight, divide_by = F.col("vote"), lengths.frame
+    else:
+        weight, divide_by = F.col("vote") / F.col("length"), None
+    weighted = lookup(cells.frame, lengths, "movie_id").select(*PAIR, weight.alias("weight"))
 
     def most_similar(partners: Partners) -> np.ndarray:
         eligible = np.flatnonzero(partners.n_common >= min_common)
         return eligible[np.argsort(-np.rint(partners.product[eligible] * COMPARISON_SCALE), kind="stable")[:k]]
 
-    return common_raters(weighted, cells.rows, lengths.rows, most_similar).selectExpr(
+    return common_raters(weighted, cells.rows, lengths.rows, most_similar, divide_by).selectExpr(
         "movie_id", "rank", "other_id AS neighbour_id", "n_common", "product AS similarity"
     )

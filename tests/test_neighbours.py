@@ -1,19 +1,24 @@
-"""Candidates are scored in tasks that are sized by the votes for them, not by the ratings that they come from."""
+"""Neighbours come from plain votes, and candidates are scored in tasks that are sized by the votes for them."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.ratings import neighbours
-from reelrank.operators.ratings.neighbours import recommend_from_neighbours
+from reelrank import limits
+from reelrank.operators.ratings import cooccurrence, neighbours
+from reelrank.operators.ratings.neighbours import nearest_neighbours, recommend_from_neighbours
 from reelrank.plans.neighbourhood import co_rated_movies, neighbour_recommendations
 from tests.awkward_data import write_tables
-from tests.support import assert_same_table, run_sql, statement_of
+from tests.support import assert_same_table, run_sql, spark_settings, statement_of
 
 
-def test_more_candidates_make_more_tasks_and_the_same_lists(spark, monkeypatch):
-    ratings = spark.range(2000).selectExpr(
+@pytest.fixture
+def ratings(spark):
+    return spark.range(2000).selectExpr(
         "id DIV 10 AS user_id", "pmod(xxhash64(id), 40) AS movie_id", "double(1 + pmod(hash(id), 5)) AS rating"
     )
+
+
+def test_more_candidates_make_more_tasks_and_the_same_lists(ratings, monkeypatch):
     expected = recommend_from_neighbours(ratings).toArrow()
 
     monkeypatch.setattr(neighbours, "_MOST_LEADS_PER_TASK", 2000)
@@ -23,6 +28,34 @@ def test_more_candidates_make_more_tasks_and_the_same_lists(spark, monkeypatch):
     assert_same_table(lists.drop_columns("task"), expected)
 
 
+@pytest.mark.parametrize("groups", [1, 3])
+def test_votes_are_shuffled_undivided_while_the_lengths_fit_a_broadcast(spark, ratings, monkeypatch, groups):
+    pack, highest_weights = cooccurrence.pack, []
+
+    def noting_the_weights(cells, values, tasks):
+        highest_weights.append(cells.agg(F.max("weight")).first()[0])
+        return pack(cells, values, tasks)
+
+    monkeypatch.setattr(cooccurrence, "pack", noting_the_weights)
+    monkeypatch.setattr(cooccurrence.Grid, "of", lambda *_: cooccurrence.Grid(2, groups, 3, 500, True))
+    divided_last = nearest_neighbours(ratings).toArrow()
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("broadcast beyond the limit"))
+    with spark_settings(spark, {limits.BROADCAST_BYTES.key: 100}):
+        divided_first = nearest_neighbours(ratings).toArrow()
+
+    assert highest_weights[0] == 5 and highest_weights[1] < 1
+    assert divided_last.num_rows == 40 * 10
+    assert_same_table(divided_last, divided_first)
+
+
+def test_a_movie_whose_votes_are_all_zero_fails_the_job(ratings):
+    zeroed = ratings.withColumn("rating", F.expr("if(movie_id = 3, 0, rating)"))
+
+    with pytest.raises(Exception, match="(?i)divide"):
+        nearest_neighbours(zeroed).collect()
+
+
 @pytest.mark.parametrize("query", [co_rated_movies, neighbour_recommendations])
 def test_null_rows_are_left_out_and_repeats_are_averaged(spark, tmp_path, query, any_limits):
     rated = [(user, movie, 1 + user * movie % 5) for user in range(-2, 12) for movie in (-1, 2, 3, 2**40)]
